@@ -1,0 +1,244 @@
+"""A Parquet sink that takes keyed changes atomically and exactly once.
+
+Plain Parquet has no MERGE. Here a change is written as a new folder and becomes visible through
+one small commit file, which also records the batch it came from, so a retried batch is skipped.
+Reading combines rows of equal key with an ordinary aggregation. A write therefore costs as much
+as the change, not the table. A table has one writer at a time and any number of readers.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from knockwatch.functions.times import floor_div
+from knockwatch.sources.filesystem import FileSystem, join
+from knockwatch.sources.outputs import in_few_files, observed
+from knockwatch.sources.scratch import cached
+
+# Timed rows carry the number of their five-minute slot, by which reads skip files.
+SLOT_SECONDS = 300
+
+# This many folders of one generation are rewritten as one of the next, so the number of folders
+# and the number of rewrites of a row both grow only with the logarithm of the number of changes.
+_FOLDERS_PER_GENERATION = 8
+
+
+def newest(column: str) -> Column:
+    """Combine rule: the value of the latest change that gave one."""
+    return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_commit")))
+
+
+def oldest(column: str) -> Column:
+    """Combine rule: the value with which the row was inserted."""
+    return F.min_by(column, "_commit")
+
+
+def slots_around(slots: Iterable[int], earliest: int, latest: int) -> set[int]:
+    """The slots of all times that lie `earliest` to `latest` seconds after one in `slots`."""
+    shifts = range(earliest // SLOT_SECONDS, -(-latest // SLOT_SECONDS) + 1)
+    return {slot + shift for slot in slots for shift in shifts}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Columns, keys, and the aggregate by which each other column takes in a change.
+
+    Without `combine` rules rows are only ever added. `time` names a key of epoch seconds.
+    """
+
+    schema: str
+    keys: tuple[str, ...] = ()
+    combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    time: str | None = None
+
+
+class Origin(NamedTuple):
+    """Where a change comes from: a named feed, and a batch number that rises within it."""
+
+    feed: str
+    batch: int = 0
+
+
+@dataclass(frozen=True)
+class Part:
+    """One written folder."""
+
+    name: str
+    rows: int
+    first_slot: int
+    last_slot: int
+    generation: int
+
+
+@dataclass(frozen=True)
+class Change:
+    """What one batch wrote: its folder, the slots that it touched and its observed figures."""
+
+    batch: int
+    part: Part
+    slots: list[int]
+    figures: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    parts: list[Part] = field(default_factory=list)
+    changes: dict[str, Change] = field(default_factory=dict)
+
+
+class KeyedTable:
+    """The table at `path`; it is empty until the first change."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.spark, self.path, self.layout = spark, path, layout
+        self._schema = StructType.fromDDL(layout.schema)
+        self._files = FileSystem(spark, path)
+        self._log = join(path, "_commits")
+        self._superseded: list[Part] = []
+
+    def read(self, slots: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, one per key; with `slots`, only those timed in one of them."""
+        if slots is None:
+            parts = self._head().parts
+            return self._combined(self._scan(parts), parts)
+        slots = sorted(slots)
+        parts = self.parts_in(slots)
+        wanted = f"_slot IN ({', '.join(map(str, slots))})" if parts else "false"
+        return self._combined(self._scan(parts).where(wanted), parts)
+
+    def parts_in(self, slots: Iterable[int]) -> list[Part]:
+        """The folders that may hold rows of `slots`."""
+        slots = list(slots)
+        return [
+            part
+            for part in self._head().parts
+            if any(part.first_slot <= slot <= part.last_slot for slot in slots)
+        ]
+
+    def rows_of(self, change: Change) -> DataFrame:
+        """The rows that the latest change brought, before they were combined with older ones."""
+        return self._scan([change.part]).select(*self._schema.names)
+
+    def last_change(self, feed: str) -> Change | None:
+        return self._head().changes.get(feed)
+
+    def merge(self, rows: DataFrame, origin: Origin, **figures: Column) -> Change:
+        """Update or insert `rows`, which hold each key once, unless `origin` is already in."""
+        return self._apply(rows, origin, figures, keep_stored=True)
+
+    def replace(self, rows: DataFrame, origin: Origin, **figures: Column) -> Change:
+        """Make `rows` the whole table, unless `origin` is already in."""
+        return self._apply(rows, origin, figures, keep_stored=False)
+
+    def insert_absent(
+        self, rows: DataFrame, origin: Origin, slots: Iterable[int] | None = None
+    ) -> Change:
+        """Insert the rows whose key is new. Naming all `slots` that they lie in saves a pass."""
+        if not self._head().parts:
+            return self.merge(rows, origin)
+        if slots is None:
+            with cached(rows):
+                slots = self._stamped(rows, 0).agg(F.collect_set("_slot")).first()[0]
+                return self.insert_absent(rows, origin, slots)
+        stored = self.read(slots)
+        same_key = [rows[key].eqNullSafe(stored[key]) for key in self.layout.keys]
+        return self.merge(rows.join(stored, same_key, "left_anti"), origin)
+
+    def next_origin(self, feed: str) -> Origin:
+        """The origin for a change that is safe to repeat and so has no batch number of its own."""
+        last = self.last_change(feed)
+        return Origin(feed, last.batch + 1 if last else 0)
+
+    def _apply(
+        self, rows: DataFrame, origin: Origin, figures: Mapping[str, Column], keep_stored: bool
+    ) -> Change:
+        head = self._head()
+        last = head.changes.get(origin.feed)
+        if last and origin.batch == last.batch:
+            return last
+        if last and origin.batch < last.batch:
+            raise ValueError(f"{self.path} is at batch {last.batch}, ahead of {origin}")
+
+        number = head.number + 1
+        stamped = self._stamped(rows.to(self._schema), number)
+        part, slots, measured = self._write(stamped, 0, figures)
+        kept = self._compacted(head) if keep_stored else []
+        parts = [*kept, part] if part.rows else kept
+        change = Change(origin.batch, part, slots, measured)
+        commit = _Commit(number, parts, {**head.changes, origin.feed: change})
+        self._files.write_marker(self._log, _commit_name(number), json.dumps(asdict(commit)))
+        self._tidy(commit, [old for old in head.parts if old not in parts])
+        return change
+
+    def _compacted(self, head: _Commit) -> list[Part]:
+        """The stored folders, with every full generation among the youngest rewritten as one."""
+        older, full, generation = list(head.parts), [], 0
+        while True:
+            peers = [part for part in older if part.generation == generation]
+            if len(peers) + bool(full) < _FOLDERS_PER_GENERATION:
+                break
+            older, full, generation = older[: -len(peers)], peers + full, generation + 1
+        if not full:
+            return older
+        rows = self._stamped(self._combined(self._scan(full), full), head.number)
+        arranged = in_few_files(rows, "_slot") if self.layout.time else in_few_files(rows)
+        return [*older, self._write(arranged, generation, {})[0]]
+
+    def _tidy(self, commit: _Commit, superseded: list[Part]) -> None:
+        """Drop own folders one rewrite after they left the table, giving readers time to end."""
+        self._files.discard(join(self._log, _commit_name(commit.number - _FOLDERS_PER_GENERATION)))
+        if superseded:
+            for part in self._superseded:
+                self._files.discard(join(self.path, part.name))
+            self._superseded = superseded
+
+    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
+        time = F.col(self.layout.time) if self.layout.time else F.lit(0)
+        stamps = {"_slot": floor_div(time, SLOT_SECONDS), "_commit": F.lit(number).cast("bigint")}
+        return rows.withColumns(stamps)
+
+    def _write(
+        self, rows: DataFrame, generation: int, figures: Mapping[str, Column]
+    ) -> tuple[Part, list[int], dict[str, Any]]:
+        folder = self._files.new_folder_name(self.path, "part")
+        ordered = rows.sortWithinPartitions("_slot") if self.layout.time else rows
+        own_figures = {"_rows": F.count("*"), "_slots": F.collect_set("_slot")}
+        watched, read_figures = observed(ordered, {**figures, **own_figures})
+        watched.write.parquet(folder)
+        measured = dict(read_figures())
+        count, slots = measured.pop("_rows"), sorted(measured.pop("_slots"))
+        if not count:
+            self._files.discard(folder)
+        span = (slots[0], slots[-1]) if slots else (0, 0)
+        return Part(folder.rpartition("/")[2], count, *span, generation), slots, measured
+
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.layout.schema}, _slot bigint, _commit bigint")
+        return reader.parquet(*[join(self.path, part.name) for part in parts if part.rows])
+
+    def _combined(self, rows: DataFrame, parts: list[Part]) -> DataFrame:
+        if len(parts) > 1 and self.layout.combine:
+            rules = [rule(name).alias(name) for name, rule in self.layout.combine.items()]
+            rows = rows.groupBy(*self.layout.keys).agg(*rules)
+        return rows.select(*self._schema.names)
+
+    def _head(self) -> _Commit:
+        names = self._files.names(self._log)
+        if not names:
+            return _Commit()
+        stored = json.loads(self._files.read_marker(join(self._log, names[-1])))
+        changes = {
+            feed: Change(**{**change, "part": Part(**change["part"])})
+            for feed, change in stored["changes"].items()
+        }
+        return _Commit(stored["number"], [Part(**part) for part in stored["parts"]], changes)
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
