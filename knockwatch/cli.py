@@ -1,0 +1,391 @@
+"""The command line: one subcommand per job. A failed check gives exit status 1."""
+
+import argparse
+import logging
+import time
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from knockwatch.functions.sshd import NOMINAL_YEAR
+from knockwatch.operators.quality import POLICIES
+from knockwatch.plans import alerts, end_to_end, ingest, landing, measurements, serving, views
+from knockwatch.plans.inputs import read_records, read_state
+from knockwatch.plans.result import JobResult, listing
+from knockwatch.queries.catalog import named_queries
+from knockwatch.session import build_session
+from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, PANEL_ROWS, AlertRule
+from knockwatch.sources.outputs import publish, require_apart
+from knockwatch.sources.tables import read_table, read_view, stream_table
+from knockwatch.sources.text_files import CLOCKS, read_log_lines, stream_log_lines
+from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
+from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
+from knockwatch.streaming.landing import RawLanding
+from knockwatch.streaming.store import StoredAlerts, StoredCounts
+from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
+from knockwatch.streaming.watermarked import ClosedWindowAlerts
+
+Option = tuple[str, dict[str, Any]]
+Job = Callable[[SparkSession, Namespace], JobResult]
+
+CONSUMERS = {
+    "landing": RawLanding,
+    "alerts": SpeedLayer,
+    "log-alerts": LogAlerts,
+    "early-alerts": EarlyAlerts,
+    "closed-alerts": ClosedWindowAlerts,
+    "priority": LivePriority,
+    "stored-counts": StoredCounts,
+    "stored-alerts": StoredAlerts,
+    "counts": BucketCounts,
+    "distinct-counts": DistinctBucketCounts,
+    "expiring-counts": ExpiringCounts,
+    "view": RunningView,
+    "sessions": AttackSessions,
+    "lag": LagMonitor,
+}
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Option]]] = {}
+
+
+def option(name: str, description: str, **settings: Any) -> Option:
+    return name, {"help": description, **settings}
+
+
+def number(name: str, description: str, default: int | None = None) -> Option:
+    return option(name, description, type=int, default=default)
+
+
+def command(*options: Option) -> Callable[[Job], Job]:
+    """Offer a function as the subcommand of its name, with its docstring as the help."""
+
+    def register(job: Job) -> Job:
+        _COMMANDS[job.__name__.replace("_", "-")] = job, options
+        return job
+
+    return register
+
+
+LOGS = option("logs", "log file or folder tree, plain or gzip, or a .parquet table of lines")
+ZONE = option("zone", "landing zone, a folder in one, or a .parquet table of landed lines")
+RECORDS = option("records", "landing zone, compacted zone, or a .parquet table of records")
+VIEW = option("view", "folder of the batch view")
+STATE = option("state", "folder of an alerting consumer, or a .parquet export of the keyed store")
+OUTPUT = option("output", "folder to write to")
+DAY = option("--day", "only this day's folders, as yyyy-mm-dd", type=date.fromisoformat)
+THE_DAY = option("day", "the day, as yyyy-mm-dd", type=date.fromisoformat)
+NOW = number("--now", "epoch second to take for the present, if not the clock's")
+BAR = number("--min-failed", "failures that make a repeat offender", MIN_FAILED)
+THRESHOLD = number("--threshold", "failures per window that alert", DEFAULT_RULE.threshold)
+CLOCK = option("--clock", "what times a line of a log file", choices=CLOCKS, default="now")
+YEAR = number("--year", "year of the lines' stamps under --clock log", NOMINAL_YEAR)
+
+
+@command(
+    LOGS,
+    option("output", "folder to append to", nargs="?"),
+    option("--dry-run", "parse and count, but write nothing", action="store_true"),
+    number("--shards", "number of shard folders", 8),
+    CLOCK,
+    YEAR,
+)
+def ingest_logs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Parse sshd logs into JSON login records."""
+    if not (args.output or args.dry_run):
+        raise SystemExit("give an output folder or --dry-run")
+    require_apart(spark, args.logs, args.output)
+    lines = read_log_lines(spark, args.logs, args.clock, args.year)
+    return ingest.ingest_logs(lines, None if args.dry_run else args.output, args.shards)
+
+
+@command(LOGS, number("--window", "window in seconds", 300), number("--top", "rows to report", 15))
+def study_threshold(spark: SparkSession, args: Namespace) -> JobResult:
+    """Report the worst bursts in a log, as evidence for the alert threshold."""
+    return ingest.study_threshold(read_log_lines(spark, args.logs), args.window, args.top)
+
+
+@command(
+    ZONE,
+    OUTPUT,
+    option("--csv-out", "folder for an ordered CSV copy"),
+    number("--top", "offenders to report", 10),
+    DAY,
+    option("--on-fault", "what to do with faulty lines", choices=POLICIES, default="keep"),
+    option("--validate-to", "validate first, into this folder, and publish only if that passes"),
+)
+def batch_view(spark: SparkSession, args: Namespace) -> JobResult:
+    """Build the per-source reputation view from the landing zone."""
+    if args.validate_to:
+        require_apart(spark, args.validate_to, args.output, args.csv_out)
+        validated = landing.validate(spark, args.zone, args.validate_to, args.day)
+        if not validated.passed:
+            return validated
+    return views.build_view(
+        spark, args.zone, args.output, args.csv_out, args.top, args.day, args.on_fault
+    )
+
+
+@command(
+    option("input", "logs or landed JSON: a file, a folder tree or a .parquet table of lines"),
+    OUTPUT,
+    option("--format", "what the input is", choices=views.INPUT_FORMATS, default="log"),
+    number("--top", "offenders to report", 10),
+)
+def count_sources(spark: SparkSession, args: Namespace) -> JobResult:
+    """Count statuses per source into an ordered CSV, as ground truth for the view."""
+    return views.count_sources(spark, args.input, args.format, args.output, args.top)
+
+
+@command(ZONE, OUTPUT)
+def export_counts(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write the counts of complete records as tab-separated text."""
+    return views.export_counts(spark, args.zone, args.output)
+
+
+@command(ZONE, OUTPUT)
+def reconcile(spark: SparkSession, args: Namespace) -> JobResult:
+    """Check that lenient and strict counting agree."""
+    return views.reconcile_views(spark, args.zone, args.output)
+
+
+@command(VIEW, option("csv", "CSV counts with header, such as count-sources writes"))
+def compare(spark: SparkSession, args: Namespace) -> JobResult:
+    """Check a stored view against counts from elsewhere."""
+    counts = views.read_counts_csv(spark, args.csv)
+    return views.compare_views(read_view(spark, args.view), counts, ("view", "csv"))
+
+
+@command(ZONE)
+def smoke_check(spark: SparkSession, args: Namespace) -> JobResult:
+    """Check that the landed records have the agreed fields and types."""
+    return landing.smoke_check(spark, args.zone)
+
+
+@command(ZONE, OUTPUT, DAY)
+def validate(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write out every landed line that breaks the record format."""
+    return landing.validate(spark, args.zone, args.output, args.day)
+
+
+@command(ZONE, OUTPUT, DAY)
+def compact(spark: SparkSession, args: Namespace) -> JobResult:
+    """Rewrite landed files as typed Parquet by day."""
+    return landing.compact(spark, args.zone, args.output, args.day)
+
+
+@command(
+    ZONE,
+    OUTPUT,
+    THE_DAY,
+    number("--copies", "number of copies", 100),
+    option("--compression", "codec of the copies", default="none"),
+)
+def replicate(spark: SparkSession, args: Namespace) -> JobResult:
+    """Multiply one landed day into input for scaling tests."""
+    return landing.replicate(spark, args.zone, args.output, args.day, args.copies, args.compression)
+
+
+@command(
+    VIEW,
+    option("--database", "database of the table", default=views.DATABASE),
+    option("--table", "name of the table", default=views.TABLE),
+    BAR,
+    number("--limit", "offenders to report", 1000),
+)
+def offenders(spark: SparkSession, args: Namespace) -> JobResult:
+    """Expose a stored view as an external table and list its worst offenders."""
+    name = views.register_view(spark, args.view, args.database, args.table)
+    worst = views.worst_offenders(spark, name, args.min_failed, args.limit)
+    return JobResult(worst, {"table": name, "offenders": listing(worst, args.limit)})
+
+
+@command(RECORDS, option("view", "folder of the growing view"), THE_DAY)
+def merge_day(spark: SparkSession, args: Namespace) -> JobResult:
+    """Fold one day of records into a growing view."""
+    return views.merge_day(read_records(spark, args.records), args.view, args.day)
+
+
+@command(RECORDS, option("alerts", "folder of the alert table"), THRESHOLD)
+def backfill(spark: SparkSession, args: Namespace) -> JobResult:
+    """Add the alerts that the live rule should have raised over the history."""
+    records = read_records(spark, args.records)
+    return alerts.backfill_alerts(records, args.alerts, AlertRule(args.threshold))
+
+
+@command(
+    option("consumer", "which consumer to run", choices=CONSUMERS),
+    option("input", "Parquet file or growing folder of batches; logs for log-alerts"),
+    option("folder", "folder for the consumer's checkpoint and tables"),
+    number("--every", "keep running with this many seconds between micro-batches"),
+    number("--files-per-trigger", "most input files per micro-batch"),
+    option("--inherit", "Parquet export of a keyed store, for stored-counts and stored-alerts"),
+    option("--view", "batch view that priority takes reputation from"),
+    THRESHOLD,
+    BAR,
+    CLOCK,
+    YEAR,
+)
+def stream(spark: SparkSession, args: Namespace) -> JobResult:
+    """Run a stream consumer, carrying on where it last stopped."""
+    kind, rule = CONSUMERS[args.consumer], AlertRule(args.threshold)
+    if (kind is LivePriority) != bool(args.view):
+        raise SystemExit("--view goes with the priority consumer, which needs it")
+    if args.inherit and not issubclass(kind, StoredCounts):
+        raise SystemExit("--inherit goes with stored-counts and stored-alerts")
+    require_apart(spark, args.input, args.folder)
+
+    if kind is LivePriority:
+        consumer = kind(spark, args.folder, args.view, rule, args.min_failed)
+    else:
+        consumer = kind(spark, args.folder, rule)
+    if args.inherit:
+        consumer.inherit(read_table(spark, args.inherit, "speed_state"))
+    if kind is LogAlerts:
+        rows = stream_log_lines(spark, args.input, args.files_per_trigger, args.clock, args.year)
+    else:
+        rows = stream_table(spark, args.input, "stream_batches", args.files_per_trigger)
+    consumer.start(rows, args.every).awaitTermination()
+    return JobResult(consumer.result(), {"folder": args.folder})
+
+
+@command(option("folder", "folder of a stopped stored-counts or stored-alerts consumer"), NOW)
+def purge(spark: SparkSession, args: Namespace) -> JobResult:
+    """Delete expired counts and alerts from a keyed store."""
+    store = StoredCounts(spark, args.folder)
+    remaining = store.purge(_now(args))
+    return JobResult(store.rows(), {"rows remaining": remaining})
+
+
+@command(VIEW, STATE, NOW, BAR, number("--top", "rows to report", 20))
+def serve(spark: SparkSession, args: Namespace) -> JobResult:
+    """Merge reputation and live alerts into the ranked offender list."""
+    view, state = read_view(spark, args.view), read_state(spark, args.state)
+    return serving.serve_offenders(view, state, _now(args), args.min_failed, args.top)
+
+
+@command(VIEW, STATE, OUTPUT, NOW, BAR, number("--rows", "rows per panel", PANEL_ROWS))
+def dashboard(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write the data of every dashboard panel as JSON."""
+    require_apart(spark, args.view, args.state, args.output)
+    view, state = read_view(spark, args.view), read_state(spark, args.state)
+    return serving.refresh_panels(view, state, _now(args), args.output, args.min_failed, args.rows)
+
+
+@command(
+    LOGS,
+    OUTPUT,
+    NOW,
+    number("--last-batch-run", "epoch second up to which the view reaches, if not the present"),
+    option("--load-id", "name under which these logs land, once", default="logs"),
+    THRESHOLD,
+    BAR,
+    option("--clock", "what times a line of a log file", choices=CLOCKS, default="log"),
+    YEAR,
+)
+def run_all(spark: SparkSession, args: Namespace) -> JobResult:
+    """Take logs through landing, batch view and alerts to the classified offender list."""
+    require_apart(spark, args.logs, args.output)
+    lines, now = read_log_lines(spark, args.logs, args.clock, args.year), _now(args)
+    settled = now if args.last_batch_run is None else args.last_batch_run
+    return end_to_end.run_all_layers(
+        lines, args.output, now, settled, args.load_id, AlertRule(args.threshold), args.min_failed
+    )
+
+
+@command(
+    option("steps", "Parquet table of cluster steps"),
+    option("nodes", "Parquet table of cluster nodes"),
+    OUTPUT,
+    number("expected_records", "records that every run should have aggregated"),
+)
+def recover_runs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Rebuild the runs of a scaling test from step output, as CSV."""
+    steps = read_table(spark, args.steps, "cluster_steps")
+    nodes = read_table(spark, args.nodes, "cluster_nodes")
+    require_apart(spark, args.steps, args.nodes, args.output)
+    return measurements.recover_runs(steps, nodes, args.output, args.expected_records)
+
+
+@command(
+    option("runs", "CSV of recovered runs"),
+    OUTPUT,
+    option("--keep-warmups", "count warm-up runs too", action="store_true"),
+)
+def summarize_runs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write median time, speedup and efficiency per cluster size, as CSV."""
+    return measurements.summarize_runs(spark, args.runs, args.output, args.keep_warmups)
+
+
+@command(
+    option("tiers", "Parquet table of load tiers"),
+    option("points", "Parquet table of metric points"),
+    option("logs", "Parquet table of the consumer's log"),
+    OUTPUT,
+)
+def load_report(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write throughput, backlog and latency per load tier, as CSV."""
+    inputs = {"load_tiers": args.tiers, "metric_points": args.points, "handler_logs": args.logs}
+    require_apart(spark, *inputs.values(), args.output)
+    tables = [read_table(spark, path, table) for table, path in inputs.items()]
+    return measurements.report_load_test(*tables, args.output)
+
+
+@command(
+    option("name", "name of the query", choices=named_queries(), metavar="name"),
+    option("data_dir", "folder that holds the input tables"),
+    option("--output", "folder for the whole result, as Parquet"),
+    number("--top", "rows to report", 20),
+)
+def query(spark: SparkSession, args: Namespace) -> JobResult:
+    """Run a named query over a data folder."""
+    require_apart(spark, args.data_dir, args.output)
+    rows = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        publish(rows, args.output)
+        rows = spark.read.schema(rows.schema).parquet(args.output)
+    shown = rows.orderBy("rank_no") if "rank_no" in rows.columns else rows
+    return JobResult(rows, {args.name: listing(shown, args.top)})
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("knockwatch", description="Threat analytics for SSH logins.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (job, options) in _COMMANDS.items():
+        subparser = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        subparser.set_defaults(job=job)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+    return parser
+
+
+def format_report(report: dict[str, Any]) -> str:
+    """One `name: value` line per figure, and an indented line for each row of a listing."""
+    lines = []
+    for name, value in report.items():
+        if isinstance(value, list):
+            lines.append(f"{name}:")
+            lines += ["".join(f"  {key}={cell}" for key, cell in row.items()) for row in value]
+        else:
+            lines.append(f"{name}: {value}")
+    return "\n".join(lines)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("knockwatch.streaming").setLevel(logging.INFO)
+    result = args.job(SparkSession.getActiveSession() or build_session(), args)
+    print(format_report({**result.report, "result": "passed" if result.passed else "FAILED"}))
+    return 0 if result.passed else 1
+
+
+def _now(args: Namespace) -> int:
+    return int(time.time()) if args.now is None else args.now

@@ -7,27 +7,48 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import with_pinned
 from knockwatch.functions.text import strip
-from knockwatch.schemas import RECORD_FIELDS
+from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 
 # What counting and alerting need of a record.
 CORE_FIELDS = ("producer_ts", "source_ip", "status")
 
+_COLUMN_OF = dict(zip(RECORD_FIELDS, RECORD_COLUMNS))
+_FRAME = "knockwatch_frame"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_FRAME = "knockwatch_frame"
 
-# A record as senders write it: the six fields in order and no escapes.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+# A plain record is one as senders write it: the six fields in order, and no escapes.
+_TEXT = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_RECORD = (
-    rf'\A\{{"producer_ts": ?{_PLAIN_TEXT}, ?"source_ip": ?{_PLAIN_TEXT}, ?"status": ?{_PLAIN_TEXT},'
-    rf' ?"user": ?(?:null|{_PLAIN_TEXT}), ?"port": ?(?:null|[1-9]\d*+), ?"host": ?{_PLAIN_TEXT}\}}'
-    r"\n?\z"
+    rf'\A\{{"producer_ts": ?{_TEXT}, ?"source_ip": ?{_TEXT}, ?"status": ?{_TEXT},'
+    rf' ?"user": ?(?:null|{_TEXT}), ?"port": ?(?:null|[1-9]\d*), ?"host": ?{_TEXT}\}}\n?\z'
 )
-# Where the core values stand once such a record is cut at its quotes.
-_PLAIN_POSITIONS = {"producer_ts": 3, "source_ip": 7, "status": 11}
+
+
+def is_plain_record(text: Column) -> Column:
+    """Whether `text` is a record with exactly the six fields, in order and of the agreed types."""
+    return text.rlike(_PLAIN_RECORD)
+
+
+def plain_value(text: Column, field: str) -> Column:
+    """A field of a plain record as text, found by counting quotes; null for a JSON null."""
+
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+    def after_quote_from_end(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', -number), '"', 1)
+
+    if field == "user":
+        return F.when(~before_quote(15).contains("null"), before_quote(16))
+    if field == "port":
+        return F.nullif(F.btrim(after_quote_from_end(5), F.lit(": ,")), F.lit("null"))
+    if field == "host":
+        return after_quote_from_end(2)
+    return before_quote(4 * (RECORD_FIELDS.index(field) + 1))
 
 
 def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
@@ -46,7 +67,6 @@ def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame
     schema = f"{_FRAME} array<{data_type}>, {_FRAME}_end boolean, broken string"
     whole = F.expr(
         f"_frame.broken IS NULL AND _frame.{_FRAME}_end AND size(_frame.{_FRAME}) = 2"
-        f" AND get(_frame.{_FRAME}, 1) IS NULL"
     )
     return (
         rows.withColumn("_frame", F.from_json(framed, schema, _STRICT))
@@ -59,32 +79,28 @@ def decode_records(rows: DataFrame, text: str, fields: Sequence[str] = CORE_FIEL
     """Add `is_record` and the record `fields` found in column `text`; `user` becomes `user_name`.
 
     Text that is not exactly one JSON object gives null fields. A missing field is null, and so is
-    a port that is no 64-bit integer. Other non-string values read as their JSON text.
+    a port that is no 64-bit integer. Other non-string values read as their JSON text. Plain
+    records, which are nearly all, are cut apart in less than half the time that parsing takes.
     """
-    line = F.col(text)
-    # Nearly all lines are plain, and cutting them takes half the time of the JSON parser.
-    cuttable = set(fields) <= set(_PLAIN_POSITIONS)
-    plain = line.rlike(_PLAIN_RECORD) if cuttable else F.lit(False)
-    cut = rows.withColumn("_pieces", F.when(plain, F.split(line, '"', 13)))
-    uncut = F.col("_pieces").isNull()
-
+    line, plain = F.col(text), F.col("_plain")
     types = ", ".join(f"{name}: {'variant' if name == 'port' else 'string'}" for name in fields)
-    parsed = with_json_object(cut, F.when(uncut, line), f"struct<{types}>")
+    marked = rows.withColumn("_plain", F.coalesce(is_plain_record(line), F.lit(False)))
+    parsed = with_json_object(marked, F.when(~plain, line), f"struct<{types}>")
 
-    def value(name: str) -> Column:
-        found = F.col(f"object.{name}")
-        if name == "port":
-            return json_integer(found)
-        return F.coalesce(F.get("_pieces", _PLAIN_POSITIONS[name]), found) if cuttable else found
+    def value(field: str) -> Column:
+        cut, found = plain_value(line, field), F.col(f"object.{field}")
+        if field == "port":
+            cut, found = cut.try_cast("bigint"), json_integer(found)
+        return F.when(plain, cut).otherwise(found)
 
-    values = {_column_name(name): value(name) for name in fields}
-    is_record = ~uncut | F.col("object").isNotNull()
-    return with_pinned(parsed, is_record=is_record, **values).drop("_pieces", "object")
+    values = {_COLUMN_OF[field]: value(field) for field in fields}
+    is_record = plain | F.col("object").isNotNull()
+    return with_pinned(parsed, is_record=is_record, **values).drop("_plain", "object")
 
 
 def encode_record() -> Column:
     """The six record columns as one JSON object, nulls written out."""
-    record = F.struct(*[F.col(_column_name(name)).alias(name) for name in RECORD_FIELDS])
+    record = F.struct(*[F.col(column).alias(field) for field, column in _COLUMN_OF.items()])
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
@@ -109,7 +125,3 @@ def json_number(variant: Column) -> Column:
     """A JSON value as a double if it is a number, else null."""
     numeric = F.substring_index(F.schema_of_variant(variant), "(", 1)
     return F.when(numeric.isin("BIGINT", "DECIMAL", "DOUBLE"), variant.try_cast("double"))
-
-
-def _column_name(field: str) -> str:
-    return "user_name" if field == "user" else field

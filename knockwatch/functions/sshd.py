@@ -20,7 +20,9 @@ ATTEMPTS = {
 HOST_GROUP, MESSAGE_GROUP = 1, 2
 USER_GROUP, ADDRESS_GROUP, PORT_GROUP = 1, 2, 3
 
-# Words without which an attempt's pattern cannot match; looking for them is far cheaper.
+# Words without which these patterns cannot match; looking for them first is far cheaper.
+FOLD_KEYWORD = "message repeated"
+PAM_KEYWORD = "authentication failure"
 KEYWORDS = {
     "failed": "Failed password",
     "accepted": "Accepted password",

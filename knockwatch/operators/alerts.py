@@ -24,7 +24,7 @@ from knockwatch.operators.windows import (
     trailing_sum,
     with_trailing_sums,
 )
-from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, PRIORITY, SPIKING_NEW, AlertRule
+from knockwatch.settings import ALERT_KEY_OFFSET, DEFAULT_RULE, MIN_FAILED, PRIORITY, SPIKING_NEW, AlertRule
 
 # Windows per block: a day of buckets, or an hour of milliseconds, under the default rule.
 _BUCKET_BLOCK_WINDOWS = 288
@@ -51,6 +51,12 @@ def window_start(rule: AlertRule = DEFAULT_RULE) -> Column:
     return (F.col("bucket") - rule.reach_seconds).alias("window_start")
 
 
+def bucket_ages(rule: AlertRule = DEFAULT_RULE) -> Column:
+    """One row for each `age`, in seconds, that a bucket can have within a window."""
+    ages = F.sequence(F.lit(0), F.lit(rule.reach_seconds), F.lit(rule.bucket_seconds))
+    return F.explode(ages).alias("age")
+
+
 def alerting_category(failed: Column, min_failed: int) -> Column:
     """The category of an alerting source with `failed` failures in its history."""
     return F.when(failed >= min_failed, PRIORITY).otherwise(SPIKING_NEW)
@@ -92,6 +98,12 @@ def due_alerts(windows: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
+def as_store_rows(alerts: DataFrame) -> DataFrame:
+    """Add the `bucket` and `kind` under which the keyed store holds alerts."""
+    key = F.col("window_start") + ALERT_KEY_OFFSET
+    return alerts.withColumns({"bucket": key, "kind": F.lit("alert")})
+
+
 def episodes(windows: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Fold a source's alerts that are at most one window apart into incidents."""
     stretches = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.times import DAY, HOUR, floor_div, period_start, record_time
-from knockwatch.operators.alerts import bucket_of, timed_failures, timed_records, window_start
+from knockwatch.operators.alerts import bucket_ages, bucket_of, timed_failures, timed_records, window_start
 from knockwatch.operators.components import connected_components
 from knockwatch.operators.ranking import top_per_group
 from knockwatch.operators.windows import in_time_blocks, trailing_sum
@@ -21,13 +21,12 @@ def stuffing_windows(
     """
     uses = failures.groupBy("source_ip", "user_name", bucket_of(rule)).count()
     same_name = Window.partitionBy("source_ip", "user_name", "block").orderBy("bucket")
-    ages = F.sequence(F.lit(0), F.lit(rule.reach_seconds), F.lit(rule.bucket_seconds))
     previous_has_left = F.coalesce(F.col("since_previous") + F.col("age") > rule.reach_seconds, F.lit(True))
     return (
         in_time_blocks(uses, "bucket", rule.reach_seconds, max(DAY, rule.window_seconds))
         .withColumn("since_previous", F.col("bucket") - F.lag("bucket").over(same_name))
         .where("lent = 0")
-        .withColumn("age", F.explode(ages))
+        .select("*", bucket_ages(rule))
         .groupBy("source_ip", F.expr("bucket + age AS bucket"))
         .agg(
             F.min("age").alias("youngest"),

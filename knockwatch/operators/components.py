@@ -4,18 +4,26 @@ Follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). T
 grows, a chain halves with every pass, and a hub's neighbours are only ever aggregated and joined.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.sources.scratch import stage
 
+# A task holds about this many edges in memory at a time.
+_EDGES_PER_CHUNK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node in a link (`a`, `b`)."""
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = stage(_contracted_within_partitions(edges), "components")
+    edges = stage(_contracted_locally(edges), "components")
     while not _are_stars(edges):
-        edges = stage(_contracted_within_partitions(_large_star(edges)), "components")
+        edges = stage(_contracted_locally(_small_star(_large_star(edges))), "components")
     return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
 
 
@@ -32,8 +40,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
-def _contracted_within_partitions(edges: DataFrame) -> DataFrame:
-    return _small_star(edges)
+def _contracted_locally(edges: DataFrame) -> DataFrame:
+    """Turn whatever edges happen to share a task into stars, which saves passes but is optional."""
+    chunk_edges = _EDGES_PER_CHUNK
+
+    def stars(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        chunk = pa.Table.from_batches(batches)
+        names = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["root"].chunks)).sort()
+        ends = np.array([pc.index_in(column, names).to_numpy() for column in chunk.columns])
+        parent = np.arange(len(names))
+        while ((roots := parent[ends])[0] != roots[1]).any():
+            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+            while ((grandparent := parent[parent]) != parent).any():
+                parent = grandparent
+        leaves = np.flatnonzero(parent != np.arange(len(names)))
+        return pa.table({"node": names.take(leaves), "root": names.take(parent[leaves])}).to_batches()
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield from stars(chunk)
+                chunk = []
+        if chunk:
+            yield from stars(chunk)
+
+    return edges.mapInArrow(contract, edges.schema.toNullable())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from knockwatch.functions.columns import leader, with_pinned
 from knockwatch.functions.json_lines import CORE_FIELDS, decode_records
 from knockwatch.functions.text import is_padded_base64, lenient_base64
 from knockwatch.functions.times import HOUR, floor_div, floor_to, record_millis, record_time
-from knockwatch.operators.alerts import bucket_of, window_start, with_window_counts
+from knockwatch.operators.alerts import bucket_ages, bucket_of, window_start, with_window_counts
 from knockwatch.operators.ranking import nearest_rank
 from knockwatch.operators.windows import with_running_max, with_running_sum
 from knockwatch.settings import DEFAULT_RULE, AlertRule
@@ -118,21 +118,23 @@ def checked_windows(additions: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Dat
     """Every due alert, as seen by a consumer that checks only each batch's newest buckets.
 
     `additions` are `batch_buckets`. `checked` tells whether it ever looks at the window, and
-    `raised` is the first look that finds the threshold reached, if there is one.
+    `raised` is the first look that finds the threshold reached, if there is one. Only windows that
+    end up due are followed batch by batch, and an addition belongs to at most ten of them.
     """
-    ages = F.sequence(F.lit(0), F.lit(rule.reach_seconds), F.lit(rule.bucket_seconds))
-    per_window = additions.withColumn("age", F.explode(ages)).withColumns(
-        {"bucket": F.expr("bucket + age"), "is_check": F.expr("is_newest AND age = 0")}
-    )
-    window, order = ["source_ip", "bucket"], ["handled_at", "batch_id"]
-    raises = F.col("is_check") & (F.col("running") >= rule.threshold)
+    counts = additions.groupBy("source_ip", "bucket").agg(F.sum("fail_count").alias("fail_count"))
+    due = with_window_counts(counts, rule).where(F.col("window_count") >= rule.threshold)
+    members = due.select("source_ip", window_start(rule), "bucket", bucket_ages(rule))
+    feeding = additions.join(members.withColumn("bucket", F.expr("bucket - age")), ["source_ip", "bucket"])
+
+    window, order = ["source_ip", "window_start"], ["handled_at", "batch_id"]
+    raises = F.col("is_newest") & (F.col("running") >= rule.threshold)
     return (
-        with_running_sum(per_window, window, order, _delivery_block(), "fail_count")
-        .where((F.col("age") == 0) & (F.col("overall") >= rule.threshold))
-        .groupBy("source_ip", window_start(rule))
+        with_running_sum(feeding, window, order, _delivery_block(), "fail_count")
+        .where("age = 0")
+        .groupBy(*window)
         .agg(
             F.max("overall").alias("window_count"),
-            F.bool_or("is_check").alias("checked"),
+            F.bool_or("is_newest").alias("checked"),
             F.min(F.when(raises, F.struct(*order, "running", "first_ms"))).alias("raised"),
         )
     )

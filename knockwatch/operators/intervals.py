@@ -44,17 +44,31 @@ def join_intervals(
     )
 
 
-def active_counts(spans: DataFrame, key: str, probes: DataFrame | None = None) -> DataFrame:
-    """How many of a key's spans are `active` at each of their edges and at each probe (`at`).
+def active_timeline(spans: DataFrame, key: str) -> DataFrame:
+    """Each instant (`at`) at which a key's number of `active` spans changes.
 
-    A span lasts from `since`, inclusive, to `until`, exclusive or null for no end; one without a
-    start or a length never counts. `change` is the net change at that instant.
+    A span lasts from `since`, inclusive, to `until`, exclusive or null for no end. One without a
+    start or a length never counts.
     """
+    changes = _edges(spans, key).groupBy(key, "at").agg(F.sum("change").alias("change"))
+    return _with_active(changes.where("change <> 0"), key).select(key, "at", "active")
+
+
+def with_active_count(probes: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Add to each probe the number of its key's spans that are `active` at its time `at`.
+
+    Probes are sorted in among the spans' edges, so no probe is ever paired with a span.
+    """
+    events = _edges(spans, key).unionByName(probes, allowMissingColumns=True)
+    return _with_active(events, key).where("change IS NULL").select(*probes.columns, "active")
+
+
+def _edges(spans: DataFrame, key: str) -> DataFrame:
     lasting = spans.where("since IS NOT NULL AND (until IS NULL OR until > since)")
-    edges = lasting.selectExpr(key, "stack(2, since, 1, until, -1) AS (at, change)")
-    if probes is not None:
-        edges = edges.unionByName(probes.select(key, "at", F.lit(0).alias("change")))
-    instants = edges.dropna().groupBy(key, "at").agg(F.sum("change").alias("change"))
+    return lasting.selectExpr(key, "stack(2, since, 1, until, -1) AS (at, change)").dropna()
+
+
+def _with_active(events: DataFrame, key: str) -> DataFrame:
     hour = floor_div(F.unix_seconds("at"), HOUR)
-    counted = with_running_sum(instants, [key], ["at"], hour, "change")
-    return counted.select(key, "at", "change", F.col("running").alias("active"))
+    counted = with_running_sum(events, [key], ["at"], hour, "change")
+    return counted.withColumnRenamed("running", "active")

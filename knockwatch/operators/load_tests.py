@@ -56,12 +56,19 @@ def minute_statistics(points: DataFrame, key: str = "deployment_id") -> DataFram
     )
 
 
-def tier_report(tiers: DataFrame, points: DataFrame, logs: DataFrame) -> DataFrame:
-    """All `TIER_FIGURES` and `TIER_LAGS` for every tier, null where nothing was published."""
+def batch_lags(logs: DataFrame) -> DataFrame:
+    """The lag figures of every logged batch summary that has a median lag."""
+    lags = {field: json_number(F.col(f"object.{field}")) for field, _ in TIER_LAGS.values()}
+    summaries = with_pinned(_with_fields(logs, *lags), **lags).where("lag_ms_p50 IS NOT NULL")
+    return summaries.select("deployment_id", "logged_at", *lags)
+
+
+def tier_report(tiers: DataFrame, points: DataFrame, lags: DataFrame) -> DataFrame:
+    """Each tier's `TIER_FIGURES`, and its `TIER_LAGS` from `batch_lags`; null without values."""
     incoming, *other_figures = TIER_FIGURES
     return (
         _with_figures(tiers, points, *TIER_FIGURES)
-        .join(_tier_lags(tiers, logs), "tier_id", "left")
+        .join(_tier_lags(tiers, lags), "tier_id", "left")
         .select("tier_id", "target_rate", "hold_seconds", incoming, "achieved_rate", *other_figures, *TIER_LAGS)
     )
 
@@ -127,14 +134,12 @@ def _with_figures(tiers: DataFrame, points: DataFrame, *names: str) -> DataFrame
     return tiers.join(measured, "tier_id", "left").withColumn("achieved_rate", achieved)
 
 
-def _tier_lags(tiers: DataFrame, logs: DataFrame) -> DataFrame:
+def _tier_lags(tiers: DataFrame, lags: DataFrame) -> DataFrame:
     """Exact percentiles over the batches' own percentiles, per tier."""
-    lags = {field: json_number(F.col(f"object.{field}")) for field, _ in TIER_LAGS.values()}
-    summaries = with_pinned(_with_fields(logs, *lags), **lags).where("lag_ms_p50 IS NOT NULL")
     stacked = ", ".join(f"{percent}, {field}" for field, percent in TIER_LAGS.values())
     samples = (
-        _in_tiers(summaries, "logged_at", tiers)
-        .selectExpr("tier_id", f"stack({len(lags)}, {stacked}) AS (percent, lag)")
+        _in_tiers(lags, "logged_at", tiers)
+        .selectExpr("tier_id", f"stack({len(TIER_LAGS)}, {stacked}) AS (percent, lag)")
         .where(is_finite(F.col("lag")))
     )
     reached = F.col("running") > nearest_rank(F.col("percent"), F.col("overall"))
@@ -142,4 +147,5 @@ def _tier_lags(tiers: DataFrame, logs: DataFrame) -> DataFrame:
         F.expr(f"min(lag) FILTER (WHERE percent = {percent}) AS {name}")
         for name, (_, percent) in TIER_LAGS.items()
     ]
-    return value_ranks(samples, ["tier_id", "percent"], "lag").where(reached).groupBy("tier_id").agg(*picks)
+    ranked = value_ranks(samples, ["tier_id", "percent"], "lag")
+    return ranked.where(reached).groupBy("tier_id").agg(*picks)

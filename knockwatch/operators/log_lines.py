@@ -27,12 +27,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         ).otherwise("")
         for status, pattern in sshd.ATTEMPTS.items()
     }
-    unclaimed = F.concat(*addresses) == ""
+    may_echo = message.contains(sshd.FOLD_KEYWORD) | message.contains(sshd.PAM_KEYWORD)
+    unclaimed = ~F.col("_echo") & (F.concat(*addresses) == "")
     matched = (
         lines.withColumn("text", strip_line_end(F.col("line")))
         .withColumn("message", sshd.capture(text, sshd.HEADER, sshd.MESSAGE_GROUP))
-        .withColumns({**addresses, "_echo": sshd.found(message, sshd.ECHO)})
-        .withColumn("_other", F.when(~F.col("_echo") & unclaimed, sshd.capture(message, sshd.ADDRESS, 1)))
+        .withColumns({**addresses, "_echo": may_echo & sshd.found(message, sshd.ECHO)})
+        .withColumn("_other", F.when(unclaimed, sshd.capture(message, sshd.ADDRESS, 1)))
     )
 
     outcome = (
@@ -95,7 +96,7 @@ def folded_failures(lines: DataFrame) -> DataFrame:
     """Per source with folded lines: the failures counted and those that the folding hides."""
     message = F.col("message")
     times = whole_number(sshd.capture(message, sshd.FOLD, 1))
-    folded = (F.col("outcome") == "skipped") & ~message.contains("authentication failure")
+    folded = (F.col("outcome") == "skipped") & ~message.contains(sshd.PAM_KEYWORD)
     inner_address = sshd.capture(message, sshd.ATTEMPTS["failed"], sshd.ADDRESS_GROUP)
     mentions = with_pinned(
         _failure_mentions(lines).where(F.col("outcome").isin("failed", "skipped")),

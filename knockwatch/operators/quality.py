@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero, with_pinned
-from knockwatch.functions.json_lines import CORE_FIELDS, decode_records, json_type, with_json_object
+from knockwatch.functions.json_lines import (
+    CORE_FIELDS,
+    decode_records,
+    is_plain_record,
+    json_type,
+    plain_value,
+    with_json_object,
+)
 from knockwatch.functions.text import strip
 from knockwatch.functions.times import record_millis
 from knockwatch.operators.reputation import COUNT_COLUMNS, status_counts
+from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.settings import STATUSES
-from knockwatch.sources.text_files import FOLDER_MARKER
+from knockwatch.sources.landing import is_leftover
 
 # What to do with a faulty line: count it as it reads, leave it out, or stop the job.
 POLICIES = ("keep", "drop", "fail")
@@ -29,12 +37,6 @@ EXPECTED_TYPES = {
 }
 
 
-def is_ignored_object() -> Column:
-    """Whether `object_key` names a leftover of an upload or a folder marker."""
-    name = F.substring_index("object_key", "/", -1)
-    return F.left(name, F.lit(1)).isin(".", "_") | F.col("object_key").endswith(FOLDER_MARKER)
-
-
 def is_blank_line() -> Column:
     return ~F.col("line").startswith("{") & (strip(F.col("line")) == "")
 
@@ -43,11 +45,6 @@ def has_source() -> Column:
     return F.coalesce(F.col("source_ip") != "", F.lit(False))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The landed lines that are meant to be records."""
-    return lines.where(~is_ignored_object() & ~is_blank_line())
-
-
 def fault(*also_required: str) -> Column:
     """Why a decoded record cannot be counted: bad_json, missing_field, unknown_status or null."""
     missing = " OR ".join(
@@ -63,10 +60,10 @@ def fault(*also_required: str) -> Column:
 def landed_records(
     lines: DataFrame, fields: Sequence[str] = CORE_FIELDS, on_fault: str = "keep"
 ) -> DataFrame:
-    """Decode the `data_lines`, treating those with a `fault` by one of the `POLICIES`."""
+    """Decode the lines that are not blank, treating a `fault` by one of the `POLICIES`."""
     if on_fault not in POLICIES:
         raise ValueError(f"on_fault must be one of {POLICIES}, not {on_fault!r}")
-    records = decode_records(data_lines(lines), "line", fields)
+    records = decode_records(lines.where(~is_blank_line()), "line", fields)
     if on_fault == "keep":
         return records
     if on_fault == "drop":
@@ -101,7 +98,7 @@ def folder_counters(lines: DataFrame) -> DataFrame:
         .groupBy("object_key")
         .agg(*[F.expr(f"count_if(verdict = '{value}') AS {name}") for name, value in verdicts.items()])
     )
-    used = ~is_ignored_object()
+    used = ~is_leftover()
     folder = F.regexp_extract("object_key", r"(?s)\A(.*)/", 1)
     return per_object.groupBy(folder.alias("folder")).agg(
         F.count_if(used).alias("objects"),
@@ -110,21 +107,32 @@ def folder_counters(lines: DataFrame) -> DataFrame:
     )
 
 
-def field_types(lines: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type found in the records, without any declared schema.
+def with_shapes(records: DataFrame) -> DataFrame:
+    """Add the `names` and `types` of the top-level fields in each `line`, using no schema."""
+    line, plain = F.col("line"), F.col("plain")
+    plain_types = {
+        "user": F.when(plain_value(line, "user").isNotNull(), "STRING"),
+        "port": F.when(plain_value(line, "port").isNotNull(), "BIGINT"),
+    }
+    agreed = F.array(*[plain_types.get(field, F.lit("STRING")) for field in RECORD_FIELDS])
+    found = F.transform(F.map_values("object"), F.schema_of_variant)
+    marked = records.withColumn("plain", is_plain_record(line))
+    return with_json_object(marked, F.when(~plain, line), "map<string, variant>").select(
+        *records.columns,
+        F.when(plain, F.lit(list(RECORD_FIELDS))).otherwise(F.map_keys("object")).alias("names"),
+        F.when(plain, agreed).otherwise(found).alias("types"),
+    )
+
+
+def field_types(shapes: DataFrame) -> DataFrame:
+    """Lines per field and JSON type, from the `count` of lines with each of `with_shapes`.
 
-    Lines are first counted by shape, so the fields of a shape are taken apart only once.
+    Of a name that a line gives twice, the last counts.
     """
-    objects = with_json_object(data_lines(lines), F.col("line"), "map<string, variant>")
-    shapes = objects.groupBy(
-        F.map_keys("object").alias("names"),
-        F.transform(F.map_values("object"), F.schema_of_variant).alias("types"),
-    ).count()
-    last_mention = "array_position(reverse(names), field_name) = size(names) - place"
     allowed = [f"{kind} {name}" for name, kinds in EXPECTED_TYPES.items() for kind in kinds]
     return (
-        shapes.select("*", F.posexplode_outer("names").alias("place", "field_name"))
-        .where(last_mention)
+        shapes.select("*", F.posexplode("names").alias("place", "field_name"))
+        .where("array_position(reverse(names), field_name) = size(names) - place")
         .groupBy("field_name", json_type(F.expr("types[place]")).alias("json_type"))
         .agg(F.sum("count").alias("lines"))
         .withColumn("expected", F.concat_ws(" ", "json_type", "field_name").isin(allowed))

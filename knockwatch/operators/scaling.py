@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import named, with_pinned
-from knockwatch.operators.intervals import active_counts
+from knockwatch.functions.columns import named
+from knockwatch.operators.intervals import active_timeline, with_active_count
 from knockwatch.operators.ranking import median, value_ranks
 
 # A timed step's name (nodes, run) and the two figures that the batch job prints.
@@ -15,35 +15,33 @@ RECORDS = r"records aggregated\s*:\s*(\d+)"
 
 def node_timeline(nodes: DataFrame) -> DataFrame:
     """Each instant at which a cluster's number of serving core nodes changes."""
-    counts = active_counts(_core_spans(nodes), "cluster_id")
-    changes = with_pinned(counts, changed=F.col("change") != 0).where("changed")
-    return changes.selectExpr("cluster_id", "at AS changed_at", "active AS nodes")
-
-
-def timed_steps(steps: DataFrame) -> DataFrame:
-    """The steps that are runs of a scaling test, with the figures from their name and output."""
-    candidates = steps.dropna(subset=["started_at", "ended_at"]).where(F.col("step_name").rlike(STEP_NAME))
-    runs = with_pinned(
-        candidates,
-        labelled_nodes=F.regexp_extract("step_name", STEP_NAME, 1).try_cast("bigint"),
-        run_index=F.regexp_extract("step_name", STEP_NAME, 2).try_cast("bigint"),
-        elapsed_seconds=F.regexp_extract("stdout", ELAPSED, 1).try_cast("double"),
-        records=F.regexp_extract("stdout", RECORDS, 1).try_cast("bigint"),
-    )
-    return runs.where("elapsed_seconds IS NOT NULL").drop("step_name", "step_state", "stdout")
+    timeline = active_timeline(_core_spans(nodes), "cluster_id")
+    return timeline.selectExpr("cluster_id", "at AS changed_at", "active AS nodes")
 
 
-def verified_runs(runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`timed_steps` with the core nodes that really served at their start and their end."""
-    edges = runs.selectExpr("*", "stack(2, started_at, true, ended_at, false) AS (at, is_start)")
-    serving = active_counts(_core_spans(nodes), "cluster_id", probes=edges)
+def verified_runs(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The runs among `steps`, each with the core nodes that served at its start and its end."""
+    figures = {
+        "labelled_nodes": F.regexp_extract("step_name", STEP_NAME, 1).try_cast("bigint"),
+        "run_index": F.regexp_extract("step_name", STEP_NAME, 2).try_cast("bigint"),
+        "elapsed_seconds": F.regexp_extract("stdout", ELAPSED, 1).try_cast("double"),
+        "records": F.regexp_extract("stdout", RECORDS, 1).try_cast("bigint"),
+    }
+    edges = (
+        steps.dropna(subset=["started_at", "ended_at"])
+        .where(F.col("step_name").rlike(STEP_NAME))
+        .select("step_id", "cluster_id", "started_at", "ended_at", *named(**figures))
+        .selectExpr("*", "stack(2, started_at, true, ended_at, false) AS (at, is_start)")
+    )
     return (
-        edges.join(serving, ["cluster_id", "at"])
-        .groupBy(*runs.columns)
+        with_active_count(edges, _core_spans(nodes), "cluster_id")
+        .groupBy("step_id", "cluster_id", "started_at")
         .agg(
+            *[F.max(name).alias(name) for name in figures],
             F.expr("max(active) FILTER (WHERE is_start) AS actual_nodes_start"),
             F.expr("max(active) FILTER (WHERE NOT is_start) AS actual_nodes_end"),
         )
+        .where("elapsed_seconds IS NOT NULL")
         .selectExpr(
             "step_id",
             "cluster_id",

@@ -56,9 +56,11 @@ def with_running_sum(
 
     `block` must never fall as `order` rises. Keys must not be null.
     """
-    return _with_running(
-        rows, keys, order, block, value, F.sum, lambda here, past: here + F.coalesce(past, F.lit(0))
-    )
+
+    def add(here: Column, past: Column) -> Column:
+        return F.coalesce(here, F.lit(0)) + F.coalesce(past, F.lit(0))
+
+    return _with_running(rows, keys, order, block, value, F.sum, add)
 
 
 def with_running_max(

@@ -9,7 +9,7 @@ from knockwatch.functions.columns import sum_or_zero
 from knockwatch.functions.json_lines import CORE_FIELDS
 from knockwatch.functions.times import record_time
 from knockwatch.operators import quality, serving
-from knockwatch.operators.alerts import timed_failures
+from knockwatch.operators.alerts import as_store_rows, timed_failures
 from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans.alerts import backfill_alerts
 from knockwatch.plans.result import JobResult
@@ -18,6 +18,7 @@ from knockwatch.session import side_by_side
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
 from knockwatch.sources.filesystem import join
 from knockwatch.sources.landing import land_records, read_landing
+from knockwatch.sources.outputs import publish
 from knockwatch.sources.scratch import stage, stage_measured
 from knockwatch.streaming.consumer import drain_together
 from knockwatch.streaming.counts import BucketCounts
@@ -47,10 +48,13 @@ def run_all_layers(
         partial(store_view, settled, join(folder, "view")),
         partial(backfill_alerts, landed, join(folder, "alerts"), rule),
     )
-    live = alerts.table.where(F.col("ttl") > now).withColumn("bucket", F.col("window_start"))
+    live = serving.live_alerts(as_store_rows(alerts.table), now)
     merged = serving.merge_offenders(view, serving.newest_alerts(live), min_failed)
     listed = merged.select("source_ip", "category", "failed", "window_start", "window_count")
-    return JobResult(listed, {"records in the view": totals["records"], **alerts.report})
+    output = join(folder, "offenders")
+    figures = publish(listed, output, figures={"offenders": F.count("*")})
+    report = {"records in the view": totals["records"], **alerts.report, **figures}
+    return JobResult(spark.read.schema(listed.schema).parquet(output), report)
 
 
 def feed_both_layers(stream: DataFrame, folder: str, rule: AlertRule = DEFAULT_RULE) -> JobResult:

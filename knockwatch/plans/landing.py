@@ -11,7 +11,7 @@ from knockwatch.plans.result import JobResult, listing
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from knockwatch.sources.landing import RAW, land_records, read_landing
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, in_few_files, publish, require_apart
-from knockwatch.sources.scratch import stage, stage_measured
+from knockwatch.sources.scratch import stage_measured
 
 # Reports list at most this many field types or statuses; the tables hold all of them.
 _REPORT_ROWS = 100
@@ -28,17 +28,17 @@ def smoke_check(spark: SparkSession, landing: str) -> JobResult:
     """Discover the fields and types of the landed records; passes if all are of the record format."""
     if not landing:
         raise ValueError("no input path was given")
-    lines = read_landing(spark, landing)
-    records = quality.landed_records(lines).where("is_record")
+    records = quality.landed_records(read_landing(spark, landing)).where("is_record")
+    failing_source = F.expr("if(status = 'failed', source_ip, NULL) AS source_ip")
     tallies, found = stage_measured(
-        records.groupBy("status", F.expr("if(status = 'failed', source_ip, NULL) AS source_ip")).count(),
+        quality.with_shapes(records).groupBy("names", "types", "status", failing_source).count(),
         "tallies",
         records=sum_or_zero("count"),
     )
     if not found["records"]:
         raise LandingError(f"no record was found in {landing}")
-    fields, schema = stage_measured(quality.field_types(lines), "fields", unexpected=F.count_if(~F.col("expected")))
-    failing = tallies.where("status = 'failed'").selectExpr("source_ip", "count AS failed")
+    fields, schema = stage_measured(quality.field_types(tallies), "fields", unexpected=F.count_if(~F.col("expected")))
+    failing = tallies.where("status = 'failed'").groupBy("source_ip").agg(F.sum("count").alias("failed"))
     statuses = tallies.groupBy("status").agg(F.sum("count").alias("records"))
     report = {
         "records": found["records"],

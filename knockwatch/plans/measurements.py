@@ -11,15 +11,10 @@ from knockwatch.sources.outputs import CSV, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage, stage_measured
 
 
-def recovered_runs(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The `verified_runs`, for which the long output of the steps is searched only once."""
-    return scaling.verified_runs(stage(scaling.timed_steps(steps), "runs"), nodes)
-
-
 def recover_runs(steps: DataFrame, nodes: DataFrame, csv_output: str, expected_records: int) -> JobResult:
     """Write every run of the scaling tests to CSV in order of start, and account for them."""
     runs, figures = stage_measured(
-        recovered_runs(steps, nodes), "verified_runs", **scaling.exclusion_figures(expected_records)
+        scaling.verified_runs(steps, nodes), "verified_runs", **scaling.exclusion_figures(expected_records)
     )
     publish(_arranged(runs.orderBy("started", "step_id"), SCALING_RUNS), csv_output, "csv", CSV)
     return JobResult(runs.drop("started"), figures)
@@ -39,7 +34,7 @@ def summarize_runs(spark: SparkSession, runs_csv: str, csv_output: str, keep_war
 def report_load_test(tiers: DataFrame, points: DataFrame, logs: DataFrame, csv_output: str) -> JobResult:
     """Write throughput, backlog and latency per load tier to one decimal; the table is not rounded."""
     report, figures = stage_measured(
-        load_tests.tier_report(tiers, points, logs),
+        load_tests.tier_report(tiers, points, stage(load_tests.batch_lags(logs), "batch_lags")),
         "load_report",
         tiers=F.count("*"),
         unmeasured=F.expr("count_if(incoming_records IS NULL)"),

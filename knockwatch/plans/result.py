@@ -18,7 +18,10 @@ class JobResult:
     passed: bool = True
 
     def __post_init__(self) -> None:
-        log.log(logging.INFO if self.passed else logging.WARNING, "passed=%s %s", self.passed, self.report)
+        log.info("report: %s", self.report)
+        if not self.passed:
+            figures = {name: value for name, value in self.report.items() if not isinstance(value, list)}
+            log.warning("check failed: %s", figures)
 
 
 def listing(rows: DataFrame, count: int) -> list[dict[str, Any]]:

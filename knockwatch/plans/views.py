@@ -17,13 +17,14 @@ from knockwatch.settings import MIN_FAILED, STATUSES
 from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.keyed_table import KeyedTable, Layout, Origin, newest, oldest
 from knockwatch.sources.landing import read_landing
-from knockwatch.sources.outputs import CSV, TSV, in_few_files, publish, require_apart
+from knockwatch.sources.outputs import CSV, TSV, in_few_files, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage_measured
 from knockwatch.sources.tables import read_view
 from knockwatch.sources.text_files import read_log_lines
 from knockwatch.streaming.views import VIEW
 
 INPUT_FORMATS = ("log", "json")
+DATABASE, TABLE = "knockwatch", "batch_view"
 
 # The view with the loads that first and last touched each row.
 GROWING_VIEW = Layout(
@@ -113,6 +114,11 @@ def reconcile_views(spark: SparkSession, landing: str, output: str) -> JobResult
     return compare_views(lenient, read_view(spark, strict_path), names)
 
 
+def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV copy of the view, with or without its two time columns."""
+    return read_csv(spark, path, BATCH_VIEW)
+
+
 def compare_views(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left", "right")) -> JobResult:
     """List the sources on whose counts two views disagree; passes if there is none."""
     differences = quality.view_differences(left, right, names)
@@ -137,11 +143,17 @@ def register_view(spark: SparkSession, location: str, database: str, table: str)
     return name
 
 
+def worst_offenders(spark: SparkSession, table: str, min_failed: int, limit: int) -> DataFrame:
+    """The first `limit` offenders of a registered view, ranked."""
+    offenders = reputation.offenders(spark.table(table), min_failed)
+    return ranking.top(offenders, reputation.worst_first(), limit)
+
+
 def publish_offenders(
     records: DataFrame,
     location: str,
-    database: str = "knockwatch",
-    table: str = "batch_view",
+    database: str = DATABASE,
+    table: str = TABLE,
     min_failed: int = MIN_FAILED,
     limit: int = 1000,
 ) -> JobResult:
@@ -149,8 +161,7 @@ def publish_offenders(
     spark = records.sparkSession
     _, totals = store_view(records, location)
     name = register_view(spark, location, database, table)
-    served = reputation.offenders(spark.table(name), min_failed)
-    return JobResult(ranking.top(served, reputation.worst_first(), limit), {"table": name, **totals})
+    return JobResult(worst_offenders(spark, name, min_failed, limit), {"table": name, **totals})
 
 
 def start_growing_view(history: DataFrame, location: str) -> None:

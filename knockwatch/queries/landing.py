@@ -44,7 +44,7 @@ def validate_landing_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count files, good records and each sort of skipped line per landing folder."""
-    return quality.folder_counters(read_landing(spark, _zone(data_dir)))
+    return quality.folder_counters(read_landing(spark, _zone(data_dir), with_leftovers=True))
 
 
 def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from knockwatch.operators.reputation import failure_counts
 from knockwatch.plans.end_to_end import feed_both_layers
 from knockwatch.settings import DEFAULT_RULE, AlertRule
-from knockwatch.sources.scratch import scratch_folder, stage
+from knockwatch.sources.outputs import publish
+from knockwatch.sources.scratch import scratch_folder
 from knockwatch.sources.tables import load, stream_table, table_path
 from knockwatch.sources.text_files import stream_log_lines
 from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
@@ -47,7 +48,8 @@ def stream_closed_window_alerts(spark: SparkSession, data_dir: str, rule: AlertR
 
 def stream_live_priority(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Label each alerting source as a known offender or a new attacker as its alerts come."""
-    history = stage(failure_counts(load(spark, data_dir, "auth_events")), "history")
+    history = scratch_folder(spark, "history")
+    publish(failure_counts(load(spark, data_dir, "auth_events")), history)
     return _consume(LivePriority(spark, scratch_folder(spark, "priority"), history, rule), data_dir)
 
 

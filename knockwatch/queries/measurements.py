@@ -68,4 +68,4 @@ def _clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measurements.recovered_runs(*_clusters(spark, data_dir))
+    return scaling.verified_runs(*_clusters(spark, data_dir))

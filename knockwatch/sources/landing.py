@@ -14,7 +14,7 @@ from knockwatch.schemas import TABLES
 from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.outputs import in_few_files
 from knockwatch.sources.tables import is_table, read_table
-from knockwatch.sources.text_files import read_lines
+from knockwatch.sources.text_files import FOLDER_MARKER, read_lines
 
 RAW = "raw"
 ERROR_FOLDER = "errors"
@@ -29,17 +29,28 @@ def hour_folder(seconds: Column) -> Column:
     return F.concat(F.lit(f"{RAW}/"), hour_path(seconds))
 
 
+def is_leftover() -> Column:
+    """Whether `object_key` names the remains of an upload or a folder marker, and so no data."""
+    name = F.substring_index("object_key", "/", -1)
+    return F.left(name, F.lit(1)).isin(".", "_") | F.col("object_key").endswith(FOLDER_MARKER)
+
+
 def read_landing(
-    spark: SparkSession, path: str, day: date | None = None, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    day: date | None = None,
+    numbered: bool = False,
+    with_leftovers: bool = False,
 ) -> DataFrame:
     """`object_key` and `line` of everything landed, or of one day's folders only.
 
     `path` is a landing zone, a folder or file in one, or a Parquet table of landed lines.
-    `numbered` asks for `line_no` too, which costs files a second pass.
+    `numbered` asks for `line_no` too, which costs files a second pass. Only a table can show its
+    leftovers, because Spark never lists hidden files.
     """
     day_folder = f"{RAW}/{day:%Y/%m/%d}/" if day else None
     if is_table(path):
-        lines = read_table(spark, path, "landing_lines")
+        lines = read_table(spark, path, "landing_lines").where(F.lit(with_leftovers) | ~is_leftover())
     else:
         lines = _read_files(spark, path, day_folder or RAW, numbered)
     return lines.where(F.col("object_key").startswith(day_folder)) if day else lines

@@ -1,6 +1,7 @@
 """The Parquet input tables, as batch DataFrames and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from knockwatch.schemas import BATCH_VIEW, TABLES
 from knockwatch.sources.filesystem import FileSystem, join
@@ -45,16 +46,19 @@ def read_view(spark: SparkSession, path: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet file or growing folder. A backlog is taken a few waves of tasks at once."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
+    """Follow a Parquet file or a growing folder under the schema of `table`."""
+    reader = paced_reader(spark, files_per_trigger).schema(TABLES[table])
     return _spread(reader.parquet(as_stream_path(spark, path)), path, table)
 
 
+def paced_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
+    """A reader that takes a backlog so many files, or else a few waves of tasks, at a time."""
+    if files_per_trigger:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
+
+
 def as_stream_path(spark: SparkSession, path: str) -> str:
     """File streams follow folders and patterns only, so a single file is given as a pattern."""
     files = FileSystem(spark, path)

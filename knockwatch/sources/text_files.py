@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions import sshd
 from knockwatch.sources.scratch import stage
-from knockwatch.sources.tables import as_stream_path, is_table, read_table, stream_table
+from knockwatch.sources.tables import as_stream_path, is_table, paced_reader, read_table, stream_table
 
 FOLDER_MARKER = "_$folder$"
 
@@ -35,14 +35,26 @@ def read_log_lines(
     return _as_log_lines(read_lines(spark, path), clock, year)
 
 
+def stream_lines(
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """`read_lines` as a stream that picks up files as they are delivered."""
+    reader = paced_reader(spark, files_per_trigger)
+    text = reader.text(as_stream_path(spark, path), recursiveFileLookup=True)
+    return _described(text).drop("split")
+
+
 def stream_log_lines(
-    spark: SparkSession, path: str, clock: str = "now", year: int = sshd.NOMINAL_YEAR
+    spark: SparkSession,
+    path: str,
+    files_per_trigger: int | None = None,
+    clock: str = "now",
+    year: int = sshd.NOMINAL_YEAR,
 ) -> DataFrame:
-    """`read_log_lines` as a stream that picks up files as they are delivered."""
+    """`read_log_lines` as a stream."""
     if is_table(path):
-        return stream_table(spark, path, "sshd_lines")
-    text = spark.readStream.text(as_stream_path(spark, path), recursiveFileLookup=True)
-    return _as_log_lines(_described(text), clock, year)
+        return stream_table(spark, path, "sshd_lines", files_per_trigger)
+    return _as_log_lines(stream_lines(spark, path, files_per_trigger), clock, year)
 
 
 def _described(text: DataFrame) -> DataFrame:

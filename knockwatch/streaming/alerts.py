@@ -18,6 +18,7 @@ from knockwatch.operators.log_lines import failures_by_read_time
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
 from knockwatch.sources.keyed_table import Change, KeyedTable, Layout, Origin, newest, slots_around
 from knockwatch.sources.scratch import cached
+from knockwatch.sources.tables import read_view
 from knockwatch.streaming.consumer import Consumer
 
 _ALERT_COLUMNS = "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, ttl bigint"
@@ -144,22 +145,25 @@ class EarlyAlerts(WindowAlerts):
 
 
 class LivePriority(WindowAlerts):
-    """Keeps one row per alerting source, labelled by its `failed` count in `history`."""
+    """Keeps one row per alerting source, labelled by the batch view stored at `view`.
+
+    The view is opened anew for each micro-batch, so a rebuilt one takes effect without a restart.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        history: DataFrame,
+        view: str,
         rule: AlertRule = DEFAULT_RULE,
         min_failed: int = MIN_FAILED,
     ):
         super().__init__(spark, folder, rule)
-        self.history = history.selectExpr("source_ip", "failed AS history_failed")
-        self.min_failed = min_failed
+        self.view, self.min_failed = view, min_failed
 
     def store_alerts(self, due: DataFrame, counted: Change, origin: Origin) -> Change:
         written = super().store_alerts(due, counted, origin)
+        history = read_view(self.spark, self.view).selectExpr("source_ip", "failed AS history_failed")
         sources = (
             self.table("alerts", REVISED_ALERTS)
             .read(written.slots)
@@ -169,7 +173,7 @@ class LivePriority(WindowAlerts):
                 F.max(F.struct("window_start", "window_count")).alias("latest"),
                 F.count_if(F.col("raised_in") == origin.batch).alias("alert_rows"),
             )
-            .join(self.history, "source_ip", "left")
+            .join(history, "source_ip", "left")
             .fillna(0, "history_failed")
             .withColumn("category", alerting_category(F.col("history_failed"), self.min_failed))
         )

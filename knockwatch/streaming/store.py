@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.operators.alerts import due_alerts
+from knockwatch.operators.alerts import as_store_rows, due_alerts
 from knockwatch.operators.deliveries import stream_failures
 from knockwatch.schemas import TABLES
 from knockwatch.settings import ALERT_KEY_OFFSET
@@ -86,10 +86,8 @@ class StoredAlerts(StoredCounts):
         # A null leaves the stored value in place.
         is_new = F.col("inherited").isNull()
         alerts = (
-            due_alerts(streamed, self.rule)
-            .withColumns(
-                {"bucket": F.col("window_start") + ALERT_KEY_OFFSET, "kind": F.lit("alert"), "due": F.lit(True)}
-            )
+            as_store_rows(due_alerts(streamed, self.rule))
+            .withColumn("due", F.lit(True))
             .join(inherited, ["source_ip", "bucket"], "left")
             .withColumns({name: F.when(is_new, F.col(name)) for name in _OVERWRITTEN})
         )

@@ -1,14 +1,26 @@
 """Comparing a DataFrame with a DuckDB statement over the same tables."""
 
+import importlib
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from knockwatch.queries.catalog import named_queries
 from knockwatch.schemas import TABLES
 
 
+def statement_of(name):
+    """The DuckDB statement beside the named query, if it has one."""
+    statements = importlib.import_module(f"{named_queries()[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
+
+
+def expected_table(name, data_dir):
+    return duckdb_over(data_dir).sql(statement_of(name)).to_arrow_table()
+
+
 def duckdb_over(data_dir):
     connection = duckdb.connect()
     for table in TABLES:
