@@ -20,35 +20,14 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-# A plain record is one as senders write it: the six fields in order, and no escapes.
+# A plain record is one as senders write it: the six fields in order, and no escapes. Split at its
+# quotes, it has the core fields at fixed places.
 _TEXT = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_RECORD = (
     rf'\A\{{"producer_ts": ?{_TEXT}, ?"source_ip": ?{_TEXT}, ?"status": ?{_TEXT},'
     rf' ?"user": ?(?:null|{_TEXT}), ?"port": ?(?:null|[1-9]\d*), ?"host": ?{_TEXT}\}}\n?\z'
 )
-
-
-def is_plain_record(text: Column) -> Column:
-    """Whether `text` is a record with exactly the six fields, in order and of the agreed types."""
-    return text.rlike(_PLAIN_RECORD)
-
-
-def plain_value(text: Column, field: str) -> Column:
-    """A field of a plain record as text, found by counting quotes; null for a JSON null."""
-
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
-
-    def after_quote_from_end(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', -number), '"', 1)
-
-    if field == "user":
-        return F.when(~before_quote(15).contains("null"), before_quote(16))
-    if field == "port":
-        return F.nullif(F.btrim(after_quote_from_end(5), F.lit(": ,")), F.lit("null"))
-    if field == "host":
-        return after_quote_from_end(2)
-    return before_quote(4 * (RECORD_FIELDS.index(field) + 1))
+_PLAIN_PLACES = {"producer_ts": 3, "source_ip": 7, "status": 11}
 
 
 def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
@@ -65,9 +44,7 @@ def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame
         F.lit(f',null],"{_FRAME}_end":true}}'),
     )
     schema = f"{_FRAME} array<{data_type}>, {_FRAME}_end boolean, broken string"
-    whole = F.expr(
-        f"_frame.broken IS NULL AND _frame.{_FRAME}_end AND size(_frame.{_FRAME}) = 2"
-    )
+    whole = F.expr(f"_frame.broken IS NULL AND _frame.{_FRAME}_end AND size(_frame.{_FRAME}) = 2")
     return (
         rows.withColumn("_frame", F.from_json(framed, schema, _STRICT))
         .withColumn("object", F.when(whole, F.get(f"_frame.{_FRAME}", 0)))
@@ -79,23 +56,28 @@ def decode_records(rows: DataFrame, text: str, fields: Sequence[str] = CORE_FIEL
     """Add `is_record` and the record `fields` found in column `text`; `user` becomes `user_name`.
 
     Text that is not exactly one JSON object gives null fields. A missing field is null, and so is
-    a port that is no 64-bit integer. Other non-string values read as their JSON text. Plain
-    records, which are nearly all, are cut apart in less than half the time that parsing takes.
+    a port that is no 64-bit integer. Other non-string values read as their JSON text. If only
+    core fields are wanted, plain records, which are nearly all, skip the slower JSON parser.
     """
-    line, plain = F.col(text), F.col("_plain")
+    line, pieces = F.col(text), F.col("_pieces")
+    is_plain = F.lit(set(fields) <= set(_PLAIN_PLACES)) & line.rlike(_PLAIN_RECORD)
+    at_quotes = F.split(line, '"', max(_PLAIN_PLACES.values()) + 2)
     types = ", ".join(f"{name}: {'variant' if name == 'port' else 'string'}" for name in fields)
-    marked = rows.withColumn("_plain", F.coalesce(is_plain_record(line), F.lit(False)))
-    parsed = with_json_object(marked, F.when(~plain, line), f"struct<{types}>")
+    parsed = with_json_object(
+        rows.withColumn("_pieces", F.when(is_plain, at_quotes)),
+        F.when(pieces.isNull(), line),
+        f"struct<{types}>",
+    )
 
     def value(field: str) -> Column:
-        cut, found = plain_value(line, field), F.col(f"object.{field}")
-        if field == "port":
-            cut, found = cut.try_cast("bigint"), json_integer(found)
-        return F.when(plain, cut).otherwise(found)
+        found = F.col(f"object.{field}")
+        if field in _PLAIN_PLACES:
+            return F.coalesce(F.get(pieces, _PLAIN_PLACES[field]), found)
+        return json_integer(found) if field == "port" else found
 
     values = {_COLUMN_OF[field]: value(field) for field in fields}
-    is_record = plain | F.col("object").isNotNull()
-    return with_pinned(parsed, is_record=is_record, **values).drop("_plain", "object")
+    is_record = pieces.isNotNull() | F.col("object").isNotNull()
+    return with_pinned(parsed, is_record=is_record, **values).drop("_pieces", "object")
 
 
 def encode_record() -> Column:

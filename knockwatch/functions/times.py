@@ -7,7 +7,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_RECORD_TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ\z"
+_RECORD_TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ\z"
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -27,10 +27,8 @@ def period_start(millis: Column, seconds: int) -> Column:
 
 def record_millis(text: Column) -> Column:
     """Epoch milliseconds of a real time written like 2026-01-04T09:30:00.123Z, else null."""
-    whole_seconds = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    elapsed = (whole_seconds - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
-    well_formed = text.rlike(_RECORD_TIME_SHAPE) & (text >= "0001")
-    return F.when(well_formed, elapsed * 1000 + F.substring(text, 21, 3).try_cast("int"))
+    well_formed = text.rlike(_RECORD_TIME_SHAPE)
+    return F.when(well_formed, F.unix_millis(text.try_cast("timestamp_ltz")))
 
 
 def record_time(millis: Column) -> Column:

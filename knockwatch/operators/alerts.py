@@ -24,7 +24,14 @@ from knockwatch.operators.windows import (
     trailing_sum,
     with_trailing_sums,
 )
-from knockwatch.settings import ALERT_KEY_OFFSET, DEFAULT_RULE, MIN_FAILED, PRIORITY, SPIKING_NEW, AlertRule
+from knockwatch.settings import (
+    ALERT_KEY_OFFSET,
+    DEFAULT_RULE,
+    MIN_FAILED,
+    PRIORITY,
+    SPIKING_NEW,
+    AlertRule,
+)
 
 # Windows per block: a day of buckets, or an hour of milliseconds, under the default rule.
 _BUCKET_BLOCK_WINDOWS = 288
@@ -71,6 +78,11 @@ def bucket_counts(failures: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFr
     )
 
 
+def expiring_counts(failures: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """`bucket_counts` with the `ttl` after which the live rule no longer needs them."""
+    return bucket_counts(failures, rule).withColumn("ttl", F.col("bucket") + rule.count_ttl_seconds)
+
+
 def with_window_counts(
     counts: DataFrame, rule: AlertRule = DEFAULT_RULE, **more_sums: str
 ) -> DataFrame:
@@ -87,6 +99,24 @@ def window_counts(failures: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFr
     return with_window_counts(bucket_counts(failures, rule), rule)
 
 
+def affected_windows(
+    counts: DataFrame, changed: DataFrame, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
+    """The bucket `counts` whose window may hold a `changed` bucket, with their `window_count`.
+
+    Time is cut into tiles one window long. A changed bucket affects the windows that end in its
+    own tile and the next, and those need no counts from before the previous tile.
+    """
+    tile = floor_div(F.col("bucket"), rule.window_seconds)
+    tiles = (
+        changed.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("source_ip", (tile + F.col("shift")).alias("tile"))
+        .agg((F.max("shift") >= 0).alias("affected"))
+    )
+    nearby = counts.withColumn("tile", tile).join(tiles, ["source_ip", "tile"])
+    return with_window_counts(nearby, rule).where("affected").drop("tile", "affected")
+
+
 def due_alerts(windows: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """One alert for each of the `window_counts` that reaches the threshold."""
     return windows.where(F.col("window_count") >= rule.threshold).select(

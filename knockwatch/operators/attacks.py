@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.times import DAY, HOUR, floor_div, period_start, record_time
-from knockwatch.operators.alerts import bucket_ages, bucket_of, timed_failures, timed_records, window_start
+from knockwatch.operators.alerts import (
+    bucket_ages,
+    bucket_of,
+    timed_failures,
+    timed_records,
+    window_start,
+)
 from knockwatch.operators.components import connected_components
 from knockwatch.operators.ranking import top_per_group
 from knockwatch.operators.windows import in_time_blocks, trailing_sum
@@ -21,7 +27,7 @@ def stuffing_windows(
     """
     uses = failures.groupBy("source_ip", "user_name", bucket_of(rule)).count()
     same_name = Window.partitionBy("source_ip", "user_name", "block").orderBy("bucket")
-    previous_has_left = F.coalesce(F.col("since_previous") + F.col("age") > rule.reach_seconds, F.lit(True))
+    previous_has_left = F.expr(f"coalesce(since_previous + age > {rule.reach_seconds}, true)")
     return (
         in_time_blocks(uses, "bucket", rule.reach_seconds, max(DAY, rule.window_seconds))
         .withColumn("since_previous", F.col("bucket") - F.lag("bucket").over(same_name))
@@ -101,9 +107,10 @@ def distributed_attacks(failures: DataFrame, min_sources: int = 10) -> DataFrame
 def profiles(failures: DataFrame, min_failed: int = MIN_FAILED, favourites: int = 3) -> DataFrame:
     """Hosts, account names and days of each repeat offender, with its most tried names."""
     day = floor_div(F.col("ms"), DAY * 1000).cast("string")
+    stacked = "stack(3, 'host', host, 'user', user_name, 'day', day) AS (facet, value)"
     facets = (
         failures.withColumn("day", day)
-        .selectExpr("source_ip", "stack(3, 'host', host, 'user', user_name, 'day', day) AS (facet, value)")
+        .selectExpr("source_ip", stacked)
         .dropna()
         .groupBy("source_ip", "facet", "value")
         .count()

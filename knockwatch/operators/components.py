@@ -41,20 +41,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _contracted_locally(edges: DataFrame) -> DataFrame:
-    """Turn whatever edges happen to share a task into stars, which saves passes but is optional."""
+    """Turn whatever edges happen to share a task into stars, which saves passes but is optional.
+
+    The helpers are nested so that they travel with the task; executors need not have this package.
+    """
     chunk_edges = _EDGES_PER_CHUNK
 
+    def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+        parent, roots = np.arange(nodes), ends
+        while (roots[0] != roots[1]).any():
+            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            roots = parent[ends]
+        return parent
+
     def stars(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         chunk = pa.Table.from_batches(batches)
         names = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["root"].chunks)).sort()
         ends = np.array([pc.index_in(column, names).to_numpy() for column in chunk.columns])
-        parent = np.arange(len(names))
-        while ((roots := parent[ends])[0] != roots[1]).any():
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while ((grandparent := parent[parent]) != parent).any():
-                parent = grandparent
-        leaves = np.flatnonzero(parent != np.arange(len(names)))
-        return pa.table({"node": names.take(leaves), "root": names.take(parent[leaves])}).to_batches()
+        root = least_connected(ends, len(names))
+        leaves = np.flatnonzero(root != np.arange(len(names)))
+        return pa.table({"node": names.take(leaves), "root": names.take(root[leaves])}).to_batches()
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
@@ -71,6 +79,6 @@ def _contracted_locally(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one root and no root has a root of its own."""
-    roles = edges.selectExpr("stack(2, node, 1, root, 0) AS (name, as_node)")
-    tangled = roles.groupBy("name").agg(F.max("as_node").alias("as_node"), F.count("*").alias("uses"))
-    return tangled.where("as_node = 1 AND uses > 1").isEmpty()
+    roles = edges.selectExpr("stack(2, node, true, root, false) AS (name, is_leaf)")
+    names = roles.groupBy("name").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS tangled"))
+    return names.where("tangled").isEmpty()

@@ -45,13 +45,15 @@ def decoded_records(batches: DataFrame, fields: Sequence[str] = CORE_FIELDS) ->
         .when(F.col("content").isNull(), "bad_payload")
         .otherwise("bad_json")
     )
-    return decode_records(texts, "text", fields).withColumn("outcome", outcome).drop("text", "content")
+    decoded = decode_records(texts, "text", fields)
+    return decoded.withColumn("outcome", outcome).drop("text", "content")
 
 
 def marked_failures(batches: DataFrame) -> DataFrame:
     """`decoded_records` with `ms` set on the failures that have a source and a valid time."""
-    counts = F.expr("status = 'failed' AND source_ip <> ''")
-    return with_pinned(decoded_records(batches), ms=F.when(counts, record_millis(F.col("producer_ts"))))
+    is_failure = F.expr("status = 'failed' AND source_ip <> ''")
+    millis = F.when(is_failure, record_millis(F.col("producer_ts")))
+    return with_pinned(decoded_records(batches), ms=millis)
 
 
 def stream_failures(batches: DataFrame) -> DataFrame:
@@ -86,7 +88,8 @@ def batch_summaries(batches: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataF
         )
     )
     counted = F.size("failures").cast("bigint")
-    updates, lookups = (F.size(F.array_distinct(f"failures.{name}")) for name in ("key", "key.source_ip"))
+    updates = F.size(F.array_distinct("failures.key"))
+    lookups = F.size(F.array_distinct("failures.key.source_ip"))
     percents = {"lag_ms_p50": 50, "lag_ms_p95": 95, "lag_ms_max": 100}
     return gathered.select(
         "batch_id",
@@ -124,7 +127,8 @@ def checked_windows(additions: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Dat
     counts = additions.groupBy("source_ip", "bucket").agg(F.sum("fail_count").alias("fail_count"))
     due = with_window_counts(counts, rule).where(F.col("window_count") >= rule.threshold)
     members = due.select("source_ip", window_start(rule), "bucket", bucket_ages(rule))
-    feeding = additions.join(members.withColumn("bucket", F.expr("bucket - age")), ["source_ip", "bucket"])
+    members = members.withColumn("bucket", F.expr("bucket - age"))
+    feeding = additions.join(members, ["source_ip", "bucket"])
 
     window, order = ["source_ip", "window_start"], ["handled_at", "batch_id"]
     raises = F.col("is_newest") & (F.col("running") >= rule.threshold)
@@ -154,7 +158,8 @@ def raised_alerts(windows: DataFrame) -> DataFrame:
 def missed_alerts(windows: DataFrame) -> DataFrame:
     """Of the `checked_windows`, the alerts that the consumer never raises, and why."""
     reason = "if(checked, 'below_threshold', 'never_checked') AS reason"
-    return windows.where("raised IS NULL").selectExpr("source_ip", "window_start", "window_count", reason)
+    missed = windows.where("raised IS NULL")
+    return missed.selectExpr("source_ip", "window_start", "window_count", reason)
 
 
 def inflated_alerts(failures: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:

@@ -31,7 +31,9 @@ def behaviour_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def reputation_scores(records: DataFrame, verdicts: DataFrame, held_out_from: datetime) -> DataFrame:
+def reputation_scores(
+    records: DataFrame, verdicts: DataFrame, held_out_from: datetime
+) -> DataFrame:
     """Every source's `score`, the learned chance that it is an attacker.
 
     A logistic regression learns from the verdicts given before `held_out_from`. Sources with a
@@ -51,16 +53,17 @@ def reputation_scores(records: DataFrame, verdicts: DataFrame, held_out_from: da
     if seen["attacker_share"] in (None, 0, 1):
         return sources.select("source_ip", F.lit(0.5).alias("score"), "held_out", "label")
     features = _reputation_features()
-    examples = sources.where(teaches).select("label", array_to_vector(F.array(*features)).alias("features"))
+    examples = sources.where(teaches).withColumn("features", array_to_vector(F.array(*features)))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
     # Scoring by a plain expression keeps it in generated code, and the model out of the tasks.
-    terms = (weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features))
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return sources.select("source_ip", score.alias("score"), "held_out", "label")
 
 
 def held_out_quality(scores: DataFrame) -> dict[str, float | int | None]:
-    """The held-out verdicts of each kind, and the chance that the attacker of a pair scores higher."""
+    """The held-out verdicts of each kind, and the chance that an attacker outscores the rest."""
     tested = scores.where("held_out")
     attackers, benign = tested.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -71,7 +74,9 @@ def held_out_quality(scores: DataFrame) -> dict[str, float | int | None]:
     }
 
 
-def behaviour_groups(records: DataFrame, groups: int = 5, tolerable_spread: float = 0.3) -> DataFrame:
+def behaviour_groups(
+    records: DataFrame, groups: int = 5, tolerable_spread: float = 0.3
+) -> DataFrame:
     """Every source with its `BEHAVIOUR` on a log scale and its k-means `group_no`.
 
     Sources with equal counts are clustered as one weighted point, which shrinks the input by
@@ -84,16 +89,18 @@ def behaviour_groups(records: DataFrame, groups: int = 5, tolerable_spread: floa
         "behaviour",
         spread=F.expr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in BEHAVIOUR)})"),
     )
-    points, distinct = stage_measured(sources.groupBy(*BEHAVIOUR).count(), "points", count=F.count("*"))
-    if distinct["count"] <= groups:
-        numbered = top(points, BEHAVIOUR, groups).withColumn("group_no", F.expr("int(rank_no - 1)"))
-        return sources.join(F.broadcast(numbered), list(BEHAVIOUR)).select(*sources.columns, "group_no")
+    weighted = sources.groupBy(*BEHAVIOUR).count()
+    points, found = stage_measured(weighted, "points", points=F.count("*"))
+    if found["points"] <= groups:
+        numbered = sources.join(F.broadcast(top(points, BEHAVIOUR, groups)), list(BEHAVIOUR))
+        return numbered.selectExpr(*sources.columns, "int(rank_no - 1) AS group_no")
 
     features = array_to_vector(F.array(*BEHAVIOUR))
     examples = points.withColumn("features", features)
+    k_means = KMeans(k=groups, weightCol="count", predictionCol="group_no", maxIter=100)
     starts = []
     for seed in range(_CLUSTERING_STARTS):
-        model = KMeans(k=groups, seed=seed, weightCol="count", predictionCol="group_no", maxIter=100).fit(examples)
+        model = k_means.setSeed(seed).fit(examples)
         unused, spread = model.summary.clusterSizes.count(0), model.summary.trainingCost
         starts.append((unused, spread, seed, model))
         if not unused and spread <= tolerable_spread * overall["spread"]:

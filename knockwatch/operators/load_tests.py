@@ -66,10 +66,11 @@ def batch_lags(logs: DataFrame) -> DataFrame:
 def tier_report(tiers: DataFrame, points: DataFrame, lags: DataFrame) -> DataFrame:
     """Each tier's `TIER_FIGURES`, and its `TIER_LAGS` from `batch_lags`; null without values."""
     incoming, *other_figures = TIER_FIGURES
+    shown = [incoming, "achieved_rate", *other_figures, *TIER_LAGS]
     return (
         _with_figures(tiers, points, *TIER_FIGURES)
         .join(_tier_lags(tiers, lags), "tier_id", "left")
-        .select("tier_id", "target_rate", "hold_seconds", incoming, "achieved_rate", *other_figures, *TIER_LAGS)
+        .select("tier_id", "target_rate", "hold_seconds", *shown)
     )
 
 
@@ -88,7 +89,7 @@ def saturation(tiers: DataFrame, points: DataFrame) -> DataFrame:
 
 def call_savings(logs: DataFrame) -> DataFrame:
     """Per deployment, the store calls that its consumer made against those without batching."""
-    counts = {name: json_integer(F.col(f"object.{field}")) for name, field in SUMMARY_COUNTS.items()}
+    counts = {name: json_integer(F.col("object")[field]) for name, field in SUMMARY_COUNTS.items()}
     is_summary = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in counts))
     return (
         with_pinned(_with_fields(logs, *SUMMARY_COUNTS.values()), **counts)

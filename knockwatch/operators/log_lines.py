@@ -44,7 +44,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     source_ip = F.when(F.col("_echo"), None)
     for status in STATUSES:
         address = F.col(f"_{status}")
-        outcome, source_ip = outcome.when(address != "", status), source_ip.when(address != "", address)
+        outcome = outcome.when(address != "", status)
+        source_ip = source_ip.when(address != "", address)
     classified = with_pinned(matched, outcome=outcome.otherwise("no_ip"), source_ip=source_ip)
     return classified.drop(*addresses, "_echo", "_other")
 
@@ -159,8 +160,9 @@ def _failure_lines(lines: DataFrame) -> DataFrame:
 
 def _attempt_group(group: int, *statuses: str) -> Column:
     """A group of the pattern that gave the line its status, if that is one of `statuses`."""
+    message = F.col("message")
     captures = [
-        F.when(F.col("outcome") == status, sshd.capture(F.col("message"), sshd.ATTEMPTS[status], group))
+        F.when(F.col("outcome") == status, sshd.capture(message, sshd.ATTEMPTS[status], group))
         for status in statuses
     ]
     return F.coalesce(*captures)

@@ -6,23 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero, with_pinned
-from knockwatch.functions.json_lines import (
-    CORE_FIELDS,
-    decode_records,
-    is_plain_record,
-    json_type,
-    plain_value,
-    with_json_object,
-)
+from knockwatch.functions.json_lines import CORE_FIELDS, decode_records, json_type, with_json_object
 from knockwatch.functions.text import strip
 from knockwatch.functions.times import record_millis
 from knockwatch.operators.reputation import COUNT_COLUMNS, status_counts
-from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.settings import STATUSES
-from knockwatch.sources.landing import is_leftover
-
-# What to do with a faulty line: count it as it reads, leave it out, or stop the job.
-POLICIES = ("keep", "drop", "fail")
+from knockwatch.sources.landing import is_leftover, numbered_lines
 
 EXCERPT_CHARACTERS = 120
 
@@ -57,30 +46,19 @@ def fault(*also_required: str) -> Column:
     )
 
 
-def landed_records(
-    lines: DataFrame, fields: Sequence[str] = CORE_FIELDS, on_fault: str = "keep"
-) -> DataFrame:
-    """Decode the lines that are not blank, treating a `fault` by one of the `POLICIES`."""
-    if on_fault not in POLICIES:
-        raise ValueError(f"on_fault must be one of {POLICIES}, not {on_fault!r}")
-    records = decode_records(lines.where(~is_blank_line()), "line", fields)
-    if on_fault == "keep":
-        return records
-    if on_fault == "drop":
-        return records.where(fault().isNull())
-    place = F.concat_ws(":", *[name for name in ("object_key", "line_no") if name in lines.columns])
-    complaint = F.concat_ws(": ", place, fault(), _excerpt())
-    return records.where(F.assert_true(fault().isNull(), complaint).isNull())
-
-
-def problems(lines: DataFrame) -> DataFrame:
-    """Every numbered line that breaks the record format, its time included."""
+def landed_records(lines: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+    """Decode the lines that are not blank; one that is no record has only null `fields`."""
+    return decode_records(lines.where(~is_blank_line()), "line", fields)
+
+
+def problems(lines: DataFrame, check_time: bool = True) -> DataFrame:
+    """File, line number, `problem` and an excerpt of every line that breaks the record format."""
     bad_time = F.when(record_millis(F.col("producer_ts")).isNull(), "bad_time")
-    return (
-        with_pinned(landed_records(lines), problem=F.coalesce(fault("producer_ts"), bad_time))
-        .where("problem IS NOT NULL")
-        .select("object_key", "line_no", "problem", _excerpt().alias("excerpt"))
-    )
+    problem = F.coalesce(fault("producer_ts"), bad_time) if check_time else fault()
+    judged = with_pinned(decode_records(lines, "line"), problem=F.when(~is_blank_line(), problem))
+    faulty = numbered_lines(judged, F.col("problem").isNotNull(), "problem", "line")
+    excerpt = F.substring(strip(F.col("line")), 1, EXCERPT_CHARACTERS)
+    return faulty.withColumn("excerpt", excerpt).drop("line")
 
 
 def folder_counters(lines: DataFrame) -> DataFrame:
@@ -96,7 +74,7 @@ def folder_counters(lines: DataFrame) -> DataFrame:
     per_object = (
         with_pinned(decode_records(lines, "line"), verdict=verdict)
         .groupBy("object_key")
-        .agg(*[F.expr(f"count_if(verdict = '{value}') AS {name}") for name, value in verdicts.items()])
+        .agg(*[F.count_if(F.col("verdict") == kind).alias(name) for name, kind in verdicts.items()])
     )
     used = ~is_leftover()
     folder = F.regexp_extract("object_key", r"(?s)\A(.*)/", 1)
@@ -107,25 +85,27 @@ def folder_counters(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_shapes(records: DataFrame) -> DataFrame:
-    """Add the `names` and `types` of the top-level fields in each `line`, using no schema."""
-    line, plain = F.col("line"), F.col("plain")
-    plain_types = {
-        "user": F.when(plain_value(line, "user").isNotNull(), "STRING"),
-        "port": F.when(plain_value(line, "port").isNotNull(), "BIGINT"),
-    }
-    agreed = F.array(*[plain_types.get(field, F.lit("STRING")) for field in RECORD_FIELDS])
-    found = F.transform(F.map_values("object"), F.schema_of_variant)
-    marked = records.withColumn("plain", is_plain_record(line))
-    return with_json_object(marked, F.when(~plain, line), "map<string, variant>").select(
-        *records.columns,
-        F.when(plain, F.lit(list(RECORD_FIELDS))).otherwise(F.map_keys("object")).alias("names"),
-        F.when(plain, agreed).otherwise(found).alias("types"),
+def record_shapes(lines: DataFrame) -> DataFrame:
+    """Count the JSON objects by the `names` and `types` of their fields, using no schema.
+
+    The count is also broken down by `status` and, for failures, by `source_ip`.
+    """
+
+    def text_of(field: str) -> Column:
+        return F.col("object")[field].try_cast("string")
+
+    shapes = with_pinned(
+        with_json_object(lines, F.col("line"), "map<string, variant>"),
+        names=F.map_keys("object"),
+        types=F.transform(F.map_values("object"), F.schema_of_variant),
+        status=text_of("status"),
+        source_ip=F.when(text_of("status") == "failed", text_of("source_ip")),
     )
+    return shapes.dropna(subset="names").groupBy("names", "types", "status", "source_ip").count()
 
 
 def field_types(shapes: DataFrame) -> DataFrame:
-    """Lines per field and JSON type, from the `count` of lines with each of `with_shapes`.
+    """Lines per field and JSON type, from the `count` of lines with each of the `record_shapes`.
 
     Of a name that a line gives twice, the last counts.
     """
@@ -186,11 +166,8 @@ def view_differences(
 
 def multiplicities(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row with its copies `in_left` and `in_right`: both set differences at once."""
-    sides = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    sides = left.selectExpr("*", "true AS _left")
+    sides = sides.unionByName(right.selectExpr("*", "false AS _left"))
     return sides.groupBy(*left.columns).agg(
         F.expr("count_if(_left) AS in_left"), F.expr("count_if(NOT _left) AS in_right")
     )
-
-
-def _excerpt() -> Column:
-    return F.substring(strip(F.col("line")), 1, EXCERPT_CHARACTERS)

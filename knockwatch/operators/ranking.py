@@ -18,8 +18,8 @@ _BINS_PER_E_FOLD = 32
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows with their `rank_no`. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank_no"), "*")
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(count).select(place.alias("rank_no"), "*")
 
 
 def top_per_group(
@@ -40,7 +40,8 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     placed = stage(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "ranks")
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    all_but_last = range(max(sizes, default=0))
+    starts = accumulate((sizes.get(number, 0) for number in all_but_last), initial=1)
     first_ranks = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     rank = F.get(first_ranks, partition) + F.col("_id") % (1 << _PLACE_BITS)
     return placed.select(rank.alias("rank_no"), *rows.columns)

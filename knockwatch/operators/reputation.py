@@ -117,7 +117,8 @@ def hourly_trend(records: DataFrame) -> DataFrame:
     quiet_until = F.coalesce(F.lead("busy").over(Window.orderBy("busy")) - 1, F.col("busy"))
     stretches = busy_hours.withColumn("quiet_until", quiet_until)
     return with_each(stretches, "hour", F.col("busy"), F.col("quiet_until")).selectExpr(
-        f"hour * {HOUR} AS hour_start", *[f"if(hour = busy, {name}, 0) AS {name}" for name in figures]
+        f"hour * {HOUR} AS hour_start",
+        *[f"if(hour = busy, {name}, 0) AS {name}" for name in figures],
     )
 
 
@@ -125,12 +126,11 @@ def fresh_totals(history: DataFrame, recent: DataFrame, min_failed: int = MIN_FA
     """Add `recent` failures (one row each) to the `failed` counts of `history`."""
     stored = history.selectExpr("source_ip", "failed AS history_failed")
     streamed = recent.selectExpr("source_ip", "1L AS stream_failed")
+    crossed = (F.col("history_failed") < min_failed) & (F.col("failed") >= min_failed)
     return (
         stored.unionByName(streamed, allowMissingColumns=True)
         .groupBy("source_ip")
         .agg(*[sum_or_zero(name).alias(name) for name in ("history_failed", "stream_failed")])
         .withColumn("failed", F.expr("history_failed + stream_failed"))
-        .withColumn(
-            "newly_offender", (F.col("history_failed") < min_failed) & (F.col("failed") >= min_failed)
-        )
+        .withColumn("newly_offender", crossed)
     )

@@ -78,7 +78,7 @@ def exclusions(runs: DataFrame, expected_records: int) -> DataFrame:
 def speedups(runs: DataFrame, keep_warmups: bool = False) -> DataFrame:
     """Run times per cluster size, and their speedup and efficiency against the smallest size."""
     sizes = ["cluster_id", "nodes"]
-    smallest_first = Window.partitionBy("cluster_id").orderBy("nodes")
+    at_smallest = F.first("median_seconds").over(Window.partitionBy("cluster_id").orderBy("nodes"))
     return (
         value_ranks(_measurements(runs, keep_warmups), sizes, "seconds")
         .groupBy(*sizes)
@@ -88,7 +88,7 @@ def speedups(runs: DataFrame, keep_warmups: bool = False) -> DataFrame:
             F.min("seconds").alias("min_seconds"),
             F.max("seconds").alias("max_seconds"),
         )
-        .withColumn("speedup", F.try_divide(F.first("median_seconds").over(smallest_first), "median_seconds"))
+        .withColumn("speedup", F.try_divide(at_smallest, "median_seconds"))
         .withColumn("efficiency", F.try_divide("speedup", "nodes"))
     )
 
@@ -115,7 +115,8 @@ def warmup_shifts(runs: DataFrame) -> DataFrame:
 
 
 def amdahl_fit(runs: DataFrame) -> DataFrame:
-    """Least-squares fit of seconds = serial + parallel / nodes, per cluster run at several sizes."""
+    """Least-squares fit of seconds = serial + parallel / nodes, per cluster of several sizes."""
+    on_one_node = F.expr("serial_seconds + parallel_seconds")
     return (
         _measurements(runs, keep_warmups=False)
         .where("nodes > 0")
@@ -128,7 +129,7 @@ def amdahl_fit(runs: DataFrame) -> DataFrame:
         )
         .where("several_sizes")
         .drop("several_sizes")
-        .withColumn("serial_fraction", F.expr("try_divide(serial_seconds, serial_seconds + parallel_seconds)"))
+        .withColumn("serial_fraction", F.try_divide("serial_seconds", on_one_node))
     )
 
 
@@ -144,4 +145,4 @@ def _is_valid() -> Column:
 
 def _measurements(runs: DataFrame, keep_warmups: bool) -> DataFrame:
     usable = runs.where(_is_valid() & (F.lit(keep_warmups) | ~F.col("warmup")))
-    return usable.selectExpr("cluster_id", "labelled_nodes AS nodes", "warmup", "elapsed_seconds AS seconds")
+    return usable.withColumnsRenamed({"labelled_nodes": "nodes", "elapsed_seconds": "seconds"})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
 from knockwatch.functions.times import MINUTE, clock_label, floor_to
+from knockwatch.operators.alerts import alerting_category
 from knockwatch.operators.ranking import top
 from knockwatch.operators.reputation import COUNT_COLUMNS, offenders, worst_first
 from knockwatch.settings import (
@@ -60,7 +61,7 @@ def merge_offenders(view: DataFrame, newest: DataFrame, min_failed: int = MIN_FA
     it, which would pass a known offender off as a new one. History below the bar is not shown.
     """
     spiking = F.col("alert_rows").isNotNull()
-    category = F.when(~spiking, HISTORIC).when(F.col("failed").isNull(), SPIKING_NEW).otherwise(PRIORITY)
+    category = F.when(spiking, alerting_category(F.col("failed"), min_failed)).otherwise(HISTORIC)
     return (
         offenders(view, min_failed)
         .join(newest, "source_ip", "full")
@@ -75,7 +76,9 @@ def most_urgent_first() -> list[Column]:
     return [urgency.asc(), _hottest_first(), *worst_first()]
 
 
-def with_true_history(view: DataFrame, newest: DataFrame, min_failed: int = MIN_FAILED) -> DataFrame:
+def with_true_history(
+    view: DataFrame, newest: DataFrame, min_failed: int = MIN_FAILED
+) -> DataFrame:
     """The alerting sources with their whole history, whether or not it reaches the bar."""
     history = (
         F.when(F.col("failed") >= min_failed, "offender")
@@ -133,7 +136,9 @@ def volume_panel(alerts: DataFrame) -> DataFrame:
     )
 
 
-def all_time_panel(view: DataFrame, min_failed: int = MIN_FAILED, rows: int = PANEL_ROWS) -> DataFrame:
+def all_time_panel(
+    view: DataFrame, min_failed: int = MIN_FAILED, rows: int = PANEL_ROWS
+) -> DataFrame:
     """The worst repeat offenders of the whole history."""
     return top(offenders(view, min_failed).select("source_ip", *COUNT_COLUMNS), worst_first(), rows)
 

@@ -14,6 +14,7 @@ _SKETCHED = {"sources": "source_ip", "user_names": "user_name"}
 
 # Quantile summaries are off by at most one part in this many of the ranks.
 _QUANTILE_ACCURACY = 2000
+_LAG_QUANTILES = {"lag_ms_p50": 0.5, "lag_ms_p95": 0.95, "lag_ms_p99": 0.99}
 
 # Per-task summaries are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
@@ -27,9 +28,10 @@ def daily_sketches(failures: DataFrame) -> DataFrame:
         value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.hll_sketch_agg(value, _REGISTER_BITS)
 
+    sketches = [sketch(column).alias(name) for name, column in _SKETCHED.items()]
     return (
         failures.groupBy(period_start(F.col("ms"), DAY).alias("day"))
-        .agg(F.count("*").alias("failures"), *[sketch(column).alias(name) for name, column in _SKETCHED.items()])
+        .agg(F.count("*").alias("failures"), *sketches)
         .withColumn("day", date_label(F.col("day")))
     )
 
@@ -46,14 +48,13 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def lag_percentiles(failures: DataFrame) -> DataFrame:
     """Per shard, approximate percentiles of the lag of single failures, and the exact maximum."""
-    percents = (50, 95, 99)
-    quantiles = F.percentile_approx("lag", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("lag", list(_LAG_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         failures.withColumn("lag", lag_ms())
         .groupBy("shard")
         .agg(
             F.count("*").alias("failures"),
-            *[quantiles[place].alias(f"lag_ms_p{percent}") for place, percent in enumerate(percents)],
+            *[quantiles[place].alias(name) for place, name in enumerate(_LAG_QUANTILES)],
             F.max("lag").alias("lag_ms_max"),
         )
     )
@@ -76,10 +77,13 @@ def heavy_sources(records: DataFrame, share: float = 0.005, tolerance: float = 0
             F.count("*").alias("failures"),
         )
         .groupBy(F.lit(0).alias("everything"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("failures").alias("failures"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("failures").alias("failures"),
+        )
     )
     return (
-        merged.select("failures", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")))
+        merged.selectExpr("failures", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
         .where(F.col("count") >= F.col("failures") * (share - tolerance / 2))
         .selectExpr("item AS source_ip", "count AS estimated_failures")
     )

@@ -23,7 +23,7 @@ def in_time_blocks(rows: DataFrame, time: str, reach: int, width: int) -> DataFr
 
 
 def sum_until(value: Column | str, frame: WindowSpec, offset: int = 0) -> Column:
-    """Sum over the rows whose order value is at most `offset` from the current one's; never null."""
+    """Sum over the rows whose order value is at most `offset` from the current one's, or 0."""
     growing = frame.rangeBetween(Window.unboundedPreceding, offset)
     return F.coalesce(F.sum(value).over(growing), F.lit(0))
 
@@ -54,20 +54,16 @@ def with_running_sum(
 ) -> DataFrame:
     """Add `running`, the key's sum of `value` up to this row and its ties, and `overall`.
 
-    `block` must never fall as `order` rises. Keys must not be null.
+    `block` must never fall as `order` rises.
     """
-
-    def add(here: Column, past: Column) -> Column:
-        return F.coalesce(here, F.lit(0)) + F.coalesce(past, F.lit(0))
-
-    return _with_running(rows, keys, order, block, value, F.sum, add)
+    return _with_running(rows, keys, order, block, value, F.sum).fillna(0, "running")
 
 
 def with_running_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
 ) -> DataFrame:
     """Like `with_running_sum`, for the greatest `value`."""
-    return _with_running(rows, keys, order, block, value, F.max, F.greatest)
+    return _with_running(rows, keys, order, block, value, F.max)
 
 
 def merge_spans(
@@ -96,27 +92,27 @@ def _with_running(
     block: Column,
     value: str,
     aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Scan within each block, scan the one-row summaries of the blocks, and put the two together."""
-    blocked = rows.withColumn("_block", block)
+    """Scan each block on its own, led by one extra row that carries all the blocks before it."""
+    blocked = rows.withColumns({"_block": block, "_is_data": F.lit(True)})
     across = Window.partitionBy(*keys).orderBy("_block")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = (
+    carries = (
         blocked.groupBy(*keys, "_block")
-        .agg(aggregate(value).alias(value))
+        .agg(aggregate(value).alias("_own"))
         .select(
             *keys,
             "_block",
-            aggregate(value).over(earlier).alias("_past"),
-            aggregate(value).over(everything).alias("overall"),
+            aggregate("_own").over(earlier).alias(value),
+            aggregate("_own").over(everything).alias("overall"),
         )
     )
-    within = Window.partitionBy(*keys, "_block").orderBy(*order)
+    within = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_is_data"), *order)
+    scans = {"running": aggregate(value).over(within), "overall": F.max("overall").over(within)}
     return (
-        blocked.withColumn("_here", aggregate(value).over(within))
-        .join(summaries, [*keys, "_block"])
-        .withColumn("running", combine(F.col("_here"), F.col("_past")))
-        .drop("_block", "_here", "_past")
+        blocked.unionByName(carries, allowMissingColumns=True)
+        .withColumns(scans)
+        .where("_is_data")
+        .drop("_block", "_is_data")
     )

@@ -1,17 +1,22 @@
 """Jobs that work out alerts from history rather than from the stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from knockwatch.operators.alerts import due_alerts, timed_failures, window_counts
 from knockwatch.plans.result import JobResult
 from knockwatch.settings import DEFAULT_RULE, AlertRule
-from knockwatch.sources.keyed_table import KeyedTable
-from knockwatch.streaming.alerts import PUBLISHED_ALERTS
+from knockwatch.sources.filesystem import FileSystem
+from knockwatch.sources.outputs import observed
+from knockwatch.sources.tables import read_alerts
 
 
 def backfill_alerts(records: DataFrame, location: str, rule: AlertRule = DEFAULT_RULE) -> JobResult:
-    """Add to the alert table at `location` every alert of `records` that it does not hold yet."""
-    alerts = KeyedTable(records.sparkSession, location, PUBLISHED_ALERTS)
+    """Append to the Parquet table at `location` every alert of `records` that it does not hold."""
+    spark = records.sparkSession
     due = due_alerts(window_counts(timed_failures(records), rule), rule)
-    added = alerts.insert_absent(due, alerts.next_origin("backfill"))
-    return JobResult(alerts.read(), {"alerts added": added.part.rows})
+    if FileSystem(spark, location).names(location):
+        due = due.join(read_alerts(spark, location), ["source_ip", "window_start"], "left_anti")
+    watched, read_figures = observed(due, {"added": F.count("*")})
+    watched.write.mode("append").parquet(location)
+    return JobResult(read_alerts(spark, location), {"alerts added": read_figures()["added"]})

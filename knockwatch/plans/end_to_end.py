@@ -65,11 +65,13 @@ def feed_both_layers(stream: DataFrame, folder: str, rule: AlertRule = DEFAULT_R
     drain_together(stream, landing, counting)
 
     landed = quality.landed_records(read_landing(spark, landing.folder)).where(quality.has_source())
-    sightings = timed_failures(landed).select("source_ip").unionByName(counting.result(), allowMissingColumns=True)
+    failures = timed_failures(landed).select("source_ip")
+    sightings = failures.unionByName(counting.result(), allowMissingColumns=True)
     compared = sightings.groupBy("source_ip").agg(
         F.expr("count_if(bucket IS NULL) AS landed_failed"),
         sum_or_zero("fail_count").alias("speed_failed"),
         F.count("bucket").alias("buckets"),
     )
-    table, figures = stage_measured(compared, "both_layers", differing=F.expr("count_if(landed_failed <> speed_failed)"))
-    return JobResult(table, {"sources that differ": figures["differing"]}, passed=not figures["differing"])
+    differing = F.expr("count_if(landed_failed <> speed_failed)")
+    table, found = stage_measured(compared, "both_layers", sources=differing)
+    return JobResult(table, {"sources that differ": found["sources"]}, passed=not found["sources"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import sum_or_zero
 from knockwatch.functions.json_lines import encode_record
 from knockwatch.operators import log_lines
-from knockwatch.plans.result import JobResult, listing
+from knockwatch.plans.result import JobResult, listings
 from knockwatch.sources.outputs import in_few_files, observed
 from knockwatch.sources.scratch import stage_measured
 
@@ -29,7 +29,7 @@ def ingest_logs(lines: DataFrame, output: str | None, shards: int = 8) -> JobRes
 
 
 def study_threshold(lines: DataFrame, window_seconds: int = 300, top: int = 15) -> JobResult:
-    """Find each source's worst burst on the log's own clock, as evidence for the alert threshold."""
+    """Find each source's worst burst on the log's own clock, as evidence for the threshold."""
     windows, figures = stage_measured(
         log_lines.log_clock_windows(lines, window_seconds),
         "log_windows",
@@ -37,10 +37,9 @@ def study_threshold(lines: DataFrame, window_seconds: int = 300, top: int = 15)
         pairs=F.count("*"),
     )
     peaks = log_lines.peak_windows(windows)
-    report = {
-        "failures": figures["failures"],
-        "distinct source-window pairs": figures["pairs"],
-        "busiest windows": listing(log_lines.busiest_windows(windows, top), top),
-        "highest peaks": listing(log_lines.highest_peaks(peaks, top), top),
+    rankings = {
+        "busiest windows": log_lines.busiest_windows(windows, top),
+        "highest peaks": log_lines.highest_peaks(peaks, top),
     }
-    return JobResult(peaks, report)
+    totals = {"failures": figures["failures"], "distinct source-window pairs": figures["pairs"]}
+    return JobResult(peaks, {**totals, **listings(rankings, top)})

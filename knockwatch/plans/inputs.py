@@ -6,11 +6,27 @@ from knockwatch.operators import quality
 from knockwatch.operators.alerts import as_store_rows
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from knockwatch.sources.filesystem import FileSystem, join
-from knockwatch.sources.landing import read_landing
-from knockwatch.sources.tables import is_table, read_table
+from knockwatch.sources.landing import LandingError, read_landing
+from knockwatch.sources.tables import is_table, read_alerts, read_table
 from knockwatch.streaming.alerts import WindowAlerts
 from knockwatch.streaming.store import StoredCounts
 
+# What to do with a faulty landed line: count it as it reads, leave it out, or stop the job.
+POLICIES = ("keep", "drop", "fail")
+
+
+def countable_records(lines: DataFrame, on_fault: str) -> DataFrame:
+    """Decode landed lines under one of the `POLICIES`; `fail` names the first faulty line."""
+    if on_fault not in POLICIES:
+        raise ValueError(f"on_fault must be one of {POLICIES}, not {on_fault!r}")
+    if on_fault == "fail":
+        faulty = quality.problems(lines, check_time=False).orderBy("object_key", "line_no").first()
+        if faulty:
+            place = f"{faulty.object_key}:{faulty.line_no}"
+            raise LandingError(f"{place}: {faulty.problem}: {faulty.excerpt}")
+    records = quality.landed_records(lines)
+    return records.where(quality.fault().isNull()) if on_fault == "drop" else records
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Typed records with a source, from a Parquet table, a compacted zone or a landing zone."""
@@ -23,16 +39,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return landed.where(quality.has_source()).select(*RECORD_COLUMNS)
 
 
+def open_consumer(spark: SparkSession, folder: str) -> StoredCounts | WindowAlerts:
+    """The keyed store or the alerts that a consumer keeps in `folder`."""
+    tables = FileSystem(spark, folder).names(folder)
+    if "store" in tables:
+        return StoredCounts(spark, folder)
+    if "alerts" in tables:
+        return WindowAlerts(spark, folder)
+    raise FileNotFoundError(f"{folder} holds neither a store nor alerts")
+
+
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the keyed store, from a Parquet export or from the folder of an alerting consumer.
+    """Rows of the keyed store: from a Parquet export, backfilled alerts or a consumer's folder.
 
-    A consumer may be running: the rows are those of its last commit.
+    A consumer may be running: the rows are those of its last complete micro-batch.
     """
     if is_table(path):
         return read_table(spark, path, "speed_state")
-    tables = FileSystem(spark, path).names(path)
-    if "store" in tables:
-        return StoredCounts(spark, path).rows()
-    if "alerts" in tables:
-        return as_store_rows(WindowAlerts(spark, path).result())
-    raise FileNotFoundError(f"{path} holds neither a store nor alerts")
+    if any(map(is_table, FileSystem(spark, path).names(path))):
+        return as_store_rows(read_alerts(spark, path))
+    consumer = open_consumer(spark, path)
+    if isinstance(consumer, StoredCounts):
+        return consumer.rows()
+    return as_store_rows(consumer.result()).unionByName(consumer.counts(), allowMissingColumns=True)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
+from knockwatch.functions.json_lines import decode_records
+from knockwatch.functions.times import floor_div
 from knockwatch.operators import quality, reputation
-from knockwatch.plans.result import JobResult, listing
+from knockwatch.plans.result import JobResult, listings
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
-from knockwatch.sources.landing import RAW, land_records, read_landing
+from knockwatch.sources.landing import RAW, LandingError, land_records, numbered_lines, read_landing
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, in_few_files, publish, require_apart
 from knockwatch.sources.scratch import stage_measured
 
@@ -20,39 +22,33 @@ _REPORT_ROWS = 100
 _LINES_PER_PIECE = 1000
 
 
-class LandingError(RuntimeError):
-    """Landed data is not what it has to be."""
-
-
 def smoke_check(spark: SparkSession, landing: str) -> JobResult:
-    """Discover the fields and types of the landed records; passes if all are of the record format."""
+    """Discover the fields and types of the landed records; passes if all are the agreed ones."""
     if not landing:
         raise ValueError("no input path was given")
-    records = quality.landed_records(read_landing(spark, landing)).where("is_record")
-    failing_source = F.expr("if(status = 'failed', source_ip, NULL) AS source_ip")
-    tallies, found = stage_measured(
-        quality.with_shapes(records).groupBy("names", "types", "status", failing_source).count(),
-        "tallies",
-        records=sum_or_zero("count"),
-    )
+    shapes = quality.record_shapes(read_landing(spark, landing))
+    tallies, found = stage_measured(shapes, "shapes", records=sum_or_zero("count"))
     if not found["records"]:
         raise LandingError(f"no record was found in {landing}")
-    fields, schema = stage_measured(quality.field_types(tallies), "fields", unexpected=F.count_if(~F.col("expected")))
-    failing = tallies.where("status = 'failed'").groupBy("source_ip").agg(F.sum("count").alias("failed"))
+    fields, schema = stage_measured(
+        quality.field_types(tallies), "fields", unexpected=F.count_if(~F.col("expected"))
+    )
+    failures = tallies.where("status = 'failed'")
+    failing = failures.groupBy("source_ip").agg(F.sum("count").alias("failed"))
     statuses = tallies.groupBy("status").agg(F.sum("count").alias("records"))
-    report = {
-        "records": found["records"],
-        "schema found": listing(fields.orderBy(F.desc("lines"), "field_name", "json_type"), _REPORT_ROWS),
-        "top failed sources": listing(failing.orderBy(*reputation.worst_first()), 10),
-        "status distribution": listing(statuses.orderBy(F.desc("records"), "status"), _REPORT_ROWS),
+    shown = {
+        "schema found": fields.orderBy(F.desc("lines"), "field_name", "json_type"),
+        "top failed sources": failing.orderBy(*reputation.worst_first()).limit(10),
+        "status distribution": statuses.orderBy(F.desc("records"), "status"),
     }
+    report = {**found, **listings(shown, _REPORT_ROWS)}
     return JobResult(fields, report, passed=not schema["unexpected"])
 
 
 def validate(spark: SparkSession, landing: str, output: str, day: date | None = None) -> JobResult:
     """Write every line that breaks the record format to `output`; passes only if there is none."""
     require_apart(spark, landing, output)
-    problems = quality.problems(read_landing(spark, landing, day, numbered=True))
+    problems = quality.problems(read_landing(spark, landing, day))
     found = publish(in_few_files(problems), output, figures={"lines": F.count("*")})["lines"]
     written = spark.read.schema(problems.schema).parquet(output)
     return JobResult(written, {"offending lines": found}, passed=not found)
@@ -64,18 +60,8 @@ def compact(spark: SparkSession, landing: str, output: str, day: date | None = N
     Only the days that were read are replaced. The table sums up the compacted days.
     """
     require_apart(spark, landing, output)
-    kept = quality.has_source()
-    folder_day = F.regexp_extract("object_key", rf"\A{RAW}/(\d{{4}}/\d\d/\d\d)", 1)
-    rows = quality.landed_records(read_landing(spark, landing, day, numbered=True), RECORD_FIELDS).select(
-        *RECORD_COLUMNS,
-        "object_key",
-        "line_no",
-        F.when(~kept, F.col("line")).alias("line"),
-        F.when(kept, "records").otherwise("rejected").alias("kind"),
-        F.coalesce(F.nullif(F.replace(folder_day, F.lit("/"), F.lit("-")), F.lit("")), F.lit("unknown")).alias("day"),
-    )
-    folders = ("kind", "day")
-    publish(in_few_files(rows, *folders), output, options=ONLY_WRITTEN_PARTITIONS, partition_by=folders)
+    rows, folders = _sorted_out(read_landing(spark, landing, day)), ("kind", "day")
+    publish(in_few_files(rows, *folders), output, "parquet", ONLY_WRITTEN_PARTITIONS, folders)
 
     written = spark.read.schema(rows.schema).parquet(output)
     if day:
@@ -88,44 +74,41 @@ def compact(spark: SparkSession, landing: str, output: str, day: date | None = N
         F.expr("count_if(kind = 'records' AND user_name IS NOT NULL) AS with_user"),
         F.expr("count_if(kind = 'records' AND port IS NOT NULL) AS with_port"),
     )
-    return JobResult(summary)
+    return JobResult(summary, {"output": output})
 
 
 def replicate(
-    spark: SparkSession, landing: str, output: str, day: date, copies: int = 100, compression: str = "none"
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    day: date,
+    copies: int = 100,
+    compression: str = "none",
 ) -> JobResult:
-    """Write one day's lines `copies` times, under `copy=N`, and count them from what was written."""
+    """Write one day's lines `copies` times, under `copy=N`, and count what was written."""
     if copies < 1:
         raise ValueError(f"copies must be at least 1, not {copies}")
     require_apart(spark, landing, output)
-    piece_no = F.expr(f"monotonically_increasing_id() div {_LINES_PER_PIECE}")
     pieces, original = stage_measured(
-        quality.landed_records(read_landing(spark, landing, day))
-        .withColumn("piece_no", piece_no)
-        .groupBy("piece_no")
-        .agg(
-            F.array_join(F.collect_list("line"), "\n").alias("piece"),
-            F.count_if(quality.has_source()).alias("records"),
-        ),
-        "pieces",
-        records=sum_or_zero("records"),
+        _in_pieces(read_landing(spark, landing, day)), "pieces", records=sum_or_zero("records")
     )
-    multiplied = pieces.select("piece", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
-    publish(in_few_files(multiplied, "copy"), output, "text", {"compression": compression}, ["copy"])
+    copy = F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")
+    multiplied = in_few_files(pieces.select("piece", copy), "copy")
+    publish(multiplied, output, "text", {"compression": compression}, ["copy"])
 
     copied = quality.landed_records(read_landing(spark, output)).where(quality.has_source())
     counted = reputation.batch_view(copied).select("source_ip", *reputation.COUNT_COLUMNS)
     counts, totals = stage_measured(counted, "counts", **reputation.view_totals())
-    if totals["records"] != copies * original["records"]:
-        raise LandingError(f"{output} holds {totals['records']} records, not {copies} times {original['records']}")
+    expected = copies * original["records"]
+    if totals["records"] != expected:
+        raise LandingError(f"{output} holds {totals['records']} records, not {expected}")
     return JobResult(counts, {"copies": copies, "original records": original["records"], **totals})
 
 
 def prove_round_trip(records: DataFrame, zone: str) -> JobResult:
-    """Land `records` in a new zone, read them back, and fail unless every copy of each came back."""
-    spark = records.sparkSession
+    """Land `records` in a new zone, read them back, and fail unless every copy of each returns."""
     land_records(records, zone, "round-trip")
-    returned = quality.landed_records(read_landing(spark, zone), RECORD_FIELDS)
+    returned = quality.landed_records(read_landing(records.sparkSession, zone), RECORD_FIELDS)
     compared, figures = stage_measured(
         quality.multiplicities(records.select(*RECORD_COLUMNS), returned.select(*RECORD_COLUMNS)),
         "round_trip",
@@ -133,6 +116,42 @@ def prove_round_trip(records: DataFrame, zone: str) -> JobResult:
         lost=sum_or_zero(F.expr("greatest(in_left - in_right, 0)")),
         invented=sum_or_zero(F.expr("greatest(in_right - in_left, 0)")),
     )
-    if figures["lost"] or figures["invented"]:
-        raise LandingError(f"{zone} lost {figures['lost']} records and invented {figures['invented']}")
+    lost, invented = figures["lost"], figures["invented"]
+    if lost or invented:
+        raise LandingError(f"{zone} lost {lost} records and invented {invented}")
     return JobResult(compared.selectExpr(*RECORD_COLUMNS, "in_right AS copies"), figures)
+
+
+def _sorted_out(lines: DataFrame) -> DataFrame:
+    """Typed records, and rejected lines with their file and line number, by `kind` and `day`."""
+    decoded = decode_records(lines, "line", RECORD_FIELDS)
+    kept = quality.has_source()
+    rejected = ~kept & ~quality.is_blank_line()
+    if "line_no" in lines.columns:
+        rows = decoded.where(kept | rejected)
+    else:
+        numbered = numbered_lines(decode_records(lines, "line"), rejected, "line")
+        rows = decoded.where(kept).unionByName(numbered, allowMissingColumns=True)
+    folder = F.regexp_extract("object_key", rf"\A{RAW}/(\d{{4}}/\d\d/\d\d)", 1)
+    day = F.nullif(F.replace(folder, F.lit("/"), F.lit("-")), F.lit(""))
+    return rows.select(
+        *RECORD_COLUMNS,
+        "object_key",
+        *[F.when(~kept, F.col(name)).alias(name) for name in ("line_no", "line")],
+        F.when(kept, "records").otherwise("rejected").alias("kind"),
+        F.coalesce(day, F.lit("unknown")).alias("day"),
+    )
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Runs of an object's lines, each as one text `piece` with the number of its `records`."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    return (
+        decode_records(lines, "line")
+        .groupBy("object_key", "split", floor_div(F.col("position"), _LINES_PER_PIECE))
+        .agg(
+            F.array_join(in_order, "\n").alias("piece"),
+            F.count_if(quality.has_source()).alias("records"),
+        )
+        .select("piece", "records")
+    )

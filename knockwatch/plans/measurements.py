@@ -1,5 +1,7 @@
 """Jobs that turn the raw output of scaling and load tests into CSV reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,39 +12,54 @@ from knockwatch.schemas import LOAD_REPORT, SCALING_RUNS, SCALING_SUMMARY
 from knockwatch.sources.outputs import CSV, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage, stage_measured
 
+_SUMMARY_DECIMALS = {
+    "median_seconds": 2,
+    "min_seconds": 2,
+    "max_seconds": 2,
+    "speedup": 3,
+    "efficiency": 3,
+}
+
 
-def recover_runs(steps: DataFrame, nodes: DataFrame, csv_output: str, expected_records: int) -> JobResult:
+def recover_runs(
+    steps: DataFrame, nodes: DataFrame, csv_output: str, expected_records: int
+) -> JobResult:
     """Write every run of the scaling tests to CSV in order of start, and account for them."""
-    runs, figures = stage_measured(
-        scaling.verified_runs(steps, nodes), "verified_runs", **scaling.exclusion_figures(expected_records)
-    )
-    publish(_arranged(runs.orderBy("started", "step_id"), SCALING_RUNS), csv_output, "csv", CSV)
+    accounting = scaling.exclusion_figures(expected_records)
+    runs, figures = stage_measured(scaling.verified_runs(steps, nodes), "runs", **accounting)
+    _write_csv(runs.orderBy("started", "step_id"), csv_output, SCALING_RUNS, {})
     return JobResult(runs.drop("started"), figures)
 
 
-def summarize_runs(spark: SparkSession, runs_csv: str, csv_output: str, keep_warmups: bool = False) -> JobResult:
+def summarize_runs(
+    spark: SparkSession, runs_csv: str, csv_output: str, keep_warmups: bool = False
+) -> JobResult:
     """Write median time, speedup and efficiency per cluster size; the table is not rounded."""
     require_apart(spark, runs_csv, csv_output)
     runs = read_csv(spark, runs_csv, SCALING_RUNS).fillna(0, "cluster_id")
-    summary = stage(scaling.speedups(runs, keep_warmups), "scaling_summary")
-    decimals = {"median_seconds": 2, "min_seconds": 2, "max_seconds": 2, "speedup": 3, "efficiency": 3}
-    shown = summary.withColumns({name: F.bround(name, places) for name, places in decimals.items()})
-    publish(_arranged(shown, SCALING_SUMMARY).orderBy("nodes", "cluster_id"), csv_output, "csv", CSV)
-    return JobResult(summary)
+    summary, figures = stage_measured(
+        scaling.speedups(runs, keep_warmups), "summary", sizes=F.count("*"), runs=F.sum("runs")
+    )
+    ordered = summary.orderBy("nodes", "cluster_id")
+    _write_csv(ordered, csv_output, SCALING_SUMMARY, _SUMMARY_DECIMALS)
+    return JobResult(summary, figures)
 
 
-def report_load_test(tiers: DataFrame, points: DataFrame, logs: DataFrame, csv_output: str) -> JobResult:
-    """Write throughput, backlog and latency per load tier to one decimal; the table is not rounded."""
+def report_load_test(
+    tiers: DataFrame, points: DataFrame, logs: DataFrame, csv_output: str
+) -> JobResult:
+    """Write throughput, backlog and latency per tier to one decimal; the table is not rounded."""
     report, figures = stage_measured(
         load_tests.tier_report(tiers, points, stage(load_tests.batch_lags(logs), "batch_lags")),
         "load_report",
         tiers=F.count("*"),
         unmeasured=F.expr("count_if(incoming_records IS NULL)"),
     )
-    shown = report.withColumns({name: F.bround(name, 1) for name, kind in report.dtypes if kind == "double"})
-    publish(_arranged(shown, LOAD_REPORT).orderBy("tier_id"), csv_output, "csv", CSV)
+    decimals = {name: 1 for name, kind in report.dtypes if kind == "double"}
+    _write_csv(report.orderBy("tier_id"), csv_output, LOAD_REPORT, decimals)
     return JobResult(report, figures)
 
 
-def _arranged(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(*StructType.fromDDL(schema).names)
+def _write_csv(rows: DataFrame, path: str, schema: str, decimals: Mapping[str, int]) -> None:
+    rounded = rows.withColumns({name: F.bround(name, places) for name, places in decimals.items()})
+    publish(rounded.select(*StructType.fromDDL(schema).names), path, "csv", CSV)

@@ -3,25 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from knockwatch.operators import anomalies, learning, sketches
 from knockwatch.operators.alerts import timed_failures
 from knockwatch.plans.result import JobResult, listing
-from knockwatch.sources.keyed_table import KeyedTable, Layout, newest
+from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, publish
 from knockwatch.sources.scratch import stage_measured
 
-DAILY_SKETCHES = Layout(
-    "day string, failures bigint, sources binary, user_names binary",
-    keys=("day",),
-    combine=dict.fromkeys(("failures", "sources", "user_names"), newest),
-)
-
 
 def estimate_distinct(records: DataFrame, location: str) -> JobResult:
-    """Store a sketch for each day of `records`, in place of an earlier one, and estimate from all."""
-    stored = KeyedTable(records.sparkSession, location, DAILY_SKETCHES)
-    written = stored.merge(sketches.daily_sketches(timed_failures(records)), stored.next_origin("days"))
-    return JobResult(sketches.distinct_estimates(stored.read()), {"days sketched": written.part.rows})
+    """Store a sketch for each day of `records`, replacing an earlier one, and estimate from all."""
+    daily, days = sketches.daily_sketches(timed_failures(records)), {"days": F.count("*")}
+    figures = publish(daily, location, "parquet", ONLY_WRITTEN_PARTITIONS, ["day"], days)
+    stored = records.sparkSession.read.schema(daily.schema).parquet(location)
+    return JobResult(sketches.distinct_estimates(stored), {"days sketched": figures["days"]})
 
 
 def score_sources(records: DataFrame, verdicts: DataFrame, held_out_from: datetime) -> JobResult:
@@ -39,7 +35,6 @@ def group_sources(records: DataFrame, groups: int = 5) -> JobResult:
 
 def score_host_rates(records: DataFrame, alarm_score: float = 4.0) -> JobResult:
     """Score every five-minute window of every host against its usual rate at that time of day."""
-    windows, figures = stage_measured(
-        anomalies.host_windows(timed_failures(records)), "host_windows", days=anomalies.days_covered()
-    )
+    counted = anomalies.host_windows(timed_failures(records))
+    windows, figures = stage_measured(counted, "host_windows", days=anomalies.days_covered())
     return JobResult(anomalies.rate_scores(windows, figures["days"], alarm_score), figures)

@@ -1,17 +1,26 @@
 """What a batch job hands back."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from knockwatch.session import side_by_side
+
 log = logging.getLogger(__name__)
 
+Listing = list[dict[str, Any]]
+
 
 @dataclass(frozen=True)
 class JobResult:
-    """The job's main `table`, still distributed, a short `report`, and whether its checks `passed`."""
+    """A job's main `table`, still distributed, a short `report`, and whether its checks `passed`.
+
+    The report is also logged, so that it is not lost on a caller that only takes the table.
+    """
 
     table: DataFrame
     report: dict[str, Any] = field(default_factory=dict)
@@ -20,10 +29,17 @@ class JobResult:
     def __post_init__(self) -> None:
         log.info("report: %s", self.report)
         if not self.passed:
-            figures = {name: value for name, value in self.report.items() if not isinstance(value, list)}
+            figures = {name: item for name, item in self.report.items() if isinstance(item, int)}
             log.warning("check failed: %s", figures)
 
 
-def listing(rows: DataFrame, count: int) -> list[dict[str, Any]]:
+def listing(rows: DataFrame, count: int) -> Listing:
     """The first `count` of the ordered `rows`, for a report."""
     return [row.asDict() for row in rows.take(count)]
+
+
+def listings(tables: Mapping[str, DataFrame], count: int) -> dict[str, Listing]:
+    """A `listing` for each title, all computed at once."""
+    spark = next(iter(tables.values())).sparkSession
+    actions = [partial(listing, rows, count) for rows in tables.values()]
+    return dict(zip(tables, side_by_side(spark, *actions)))

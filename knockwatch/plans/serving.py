@@ -14,18 +14,23 @@ from knockwatch.sources.filesystem import join
 from knockwatch.sources.outputs import JSON, publish
 from knockwatch.sources.scratch import stage
 
+_ALERT_COLUMNS = ("spiking_now", "window_start", "window_count")
+_MERGED_COLUMNS = ("category", "source_ip", *serving.HISTORY_COLUMNS, *_ALERT_COLUMNS)
+
 
 def serve_offenders(
     view: DataFrame, state: DataFrame, now: int, min_failed: int = MIN_FAILED, top: int = 20
 ) -> JobResult:
     """Rank every repeat offender of the stored `view` and every source alerting at `now`."""
     newest = serving.newest_alerts(serving.live_alerts(state, now))
-    shown = ["category", "source_ip", *serving.HISTORY_COLUMNS, "spiking_now", "window_start", "window_count"]
-    merged = serving.merge_offenders(view, newest, min_failed).select(*shown)
+    merged = serving.merge_offenders(view, newest, min_failed).select(*_MERGED_COLUMNS)
     ranked = rank_all(merged, serving.most_urgent_first())
-    rows, spiking = ranked.selectExpr("count(*)", "count_if(spiking_now)").first()
     leading = ranked.orderBy("rank_no").select("category", "source_ip", "failed", "window_count")
-    return JobResult(ranked, {"merged rows": rows, "spiking now": spiking, "most urgent": listing(leading, top)})
+    totals = ranked.selectExpr("count(*)", "count_if(spiking_now)")
+    (rows, spiking), urgent = side_by_side(
+        view.sparkSession, totals.first, partial(listing, leading, top)
+    )
+    return JobResult(ranked, {"merged rows": rows, "spiking now": spiking, "most urgent": urgent})
 
 
 def refresh_panels(
@@ -42,17 +47,17 @@ def refresh_panels(
     which keeps a refresh cheap enough to repeat every few seconds.
     """
     alerts = stage(serving.live_alerts(state, now), "live_alerts")
-    merged = stage(serving.merge_offenders(view, serving.newest_alerts(alerts), min_failed), "merged")
+    newest = serving.newest_alerts(alerts)
+    merged = stage(serving.merge_offenders(view, newest, min_failed), "merged")
+    offenders = merged.where(F.col("category") != SPIKING_NEW)
     panels = {
         "headline": serving.headline_figures(merged),
         "priority": serving.priority_panel(merged, rows),
         "spiking_now": serving.spiking_panel(merged.where("spiking_now"), rows),
         "live_alerts": serving.alert_history(alerts),
         "alert_volume": serving.volume_panel(alerts),
-        "all_time": serving.all_time_panel(merged.where(F.col("category") != SPIKING_NEW), min_failed, rows),
+        "all_time": serving.all_time_panel(offenders, min_failed, rows),
     }
-    side_by_side(
-        view.sparkSession,
-        *[partial(publish, panel, join(output, name), "json", JSON) for name, panel in panels.items()],
-    )
+    writes = [partial(publish, panels[name], join(output, name), "json", JSON) for name in panels]
+    side_by_side(view.sparkSession, *writes)
     return JobResult(panels["headline"], {"panels": ", ".join(panels), "output": output})

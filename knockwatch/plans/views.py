@@ -11,28 +11,20 @@ from pyspark.sql.types import StructType
 from knockwatch.functions.columns import sum_or_zero
 from knockwatch.operators import quality, ranking, reputation
 from knockwatch.operators.log_lines import parse_records
+from knockwatch.plans.inputs import countable_records
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.schemas import BATCH_VIEW
 from knockwatch.settings import MIN_FAILED, STATUSES
 from knockwatch.sources.filesystem import FileSystem, join
-from knockwatch.sources.keyed_table import KeyedTable, Layout, Origin, newest, oldest
 from knockwatch.sources.landing import read_landing
 from knockwatch.sources.outputs import CSV, TSV, in_few_files, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage_measured
 from knockwatch.sources.tables import read_view
 from knockwatch.sources.text_files import read_log_lines
-from knockwatch.streaming.views import VIEW
 
 INPUT_FORMATS = ("log", "json")
 DATABASE, TABLE = "knockwatch", "batch_view"
 
-# The view with the loads that first and last touched each row.
-GROWING_VIEW = Layout(
-    f"{VIEW.schema}, first_load string, last_load string",
-    keys=VIEW.keys,
-    combine={**VIEW.combine, "first_load": oldest, "last_load": newest},
-)
-
 
 def build_view(
     spark: SparkSession,
@@ -43,15 +35,19 @@ def build_view(
     day: date | None = None,
     on_fault: str = "keep",
 ) -> JobResult:
-    """Aggregate the landing zone, or one `day` of it, and replace the view at `output`."""
+    """Aggregate the landing zone, or one `day` of it, and replace the view at `output`.
+
+    The job passes only if it found a record: an empty view nearly always means a wrong path.
+    """
     require_apart(spark, landing, output, csv_output)
     started = time.perf_counter()
-    lines = read_landing(spark, landing, day, numbered=on_fault == "fail")
-    view, totals = store_view(quality.landed_records(lines, on_fault=on_fault), output)
+    records = countable_records(read_landing(spark, landing, day), on_fault)
+    view, totals = store_view(records, output)
     elapsed = time.perf_counter() - started
     if csv_output:
         publish(view.orderBy(*reputation.worst_first()), csv_output, "csv", CSV)
-    return JobResult(view, {**_view_report(view, totals, top), "ELAPSED_SECONDS": round(elapsed, 3)})
+    report = {**_view_report(view, totals, top), "ELAPSED_SECONDS": round(elapsed, 3)}
+    return JobResult(view, report, passed=totals["records"] > 0)
 
 
 def store_view(records: DataFrame, output: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -80,7 +76,7 @@ def count_sources(
     if input_format == "log":
         records = parse_records(read_log_lines(spark, source))
     else:
-        records = quality.landed_records(read_landing(spark, source, numbered=True), on_fault="fail")
+        records = countable_records(read_landing(spark, source), on_fault="fail")
     counted = reputation.batch_view(records).select("source_ip", *reputation.COUNT_COLUMNS)
     counts, totals = stage_measured(counted, "counts", **reputation.view_totals())
     publish(counts.orderBy(*reputation.worst_first()), csv_output, "csv", CSV)
@@ -119,7 +115,9 @@ def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, BATCH_VIEW)
 
 
-def compare_views(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left", "right")) -> JobResult:
+def compare_views(
+    left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left", "right")
+) -> JobResult:
     """List the sources on whose counts two views disagree; passes if there is none."""
     differences = quality.view_differences(left, right, names)
     listed, found = stage_measured(differences, "differences", sources=F.count("*"))
@@ -157,41 +155,13 @@ def publish_offenders(
     min_failed: int = MIN_FAILED,
     limit: int = 1000,
 ) -> JobResult:
-    """Store the view of `records`, expose it as a table, and serve its worst offenders from there."""
+    """Store the view of `records`, expose it as a table, and serve the worst offenders from it."""
     spark = records.sparkSession
     _, totals = store_view(records, location)
     name = register_view(spark, location, database, table)
     return JobResult(worst_offenders(spark, name, min_failed, limit), {"table": name, **totals})
 
 
-def start_growing_view(history: DataFrame, location: str) -> None:
-    """Store the view of `history` as the base for `merge_day`; a second call changes nothing."""
-    _merge_load(history, location, "history")
-
-
-def merge_day(records: DataFrame, location: str, day: date) -> JobResult:
-    """Fold the records stamped on `day` into the stored view, once, however often it is called.
-
-    The table is the whole view with what this day did to each row. Readers see the view either
-    without the day or with all of it.
-    """
-    load = day.isoformat()
-    view, sources = _merge_load(records.where(F.col("producer_ts").startswith(load)), location, load)
-    action = (
-        F.when(F.col("first_load") == load, "inserted")
-        .when(F.col("last_load") == load, "updated")
-        .otherwise("unchanged")
-    )
-    merged = view.read().withColumn("merge_action", action).drop("first_load", "last_load")
-    return JobResult(merged, {"day": load, "sources merged": sources})
-
-
-def _merge_load(records: DataFrame, location: str, load: str) -> tuple[KeyedTable, int]:
-    view = KeyedTable(records.sparkSession, location, GROWING_VIEW)
-    rows = reputation.batch_view(records).withColumns(dict.fromkeys(("first_load", "last_load"), F.lit(load)))
-    return view, view.merge(rows, Origin(load)).part.rows
-
-
 def _view_report(view: DataFrame, totals: dict[str, Any], top: int) -> dict[str, Any]:
     worst = view.orderBy(*reputation.worst_first()).select("source_ip", "failed")
     return {

@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knockwatch.queries import deliveries, detection, estimates, history, landing, live, logs, measurements, serving
+from knockwatch.queries import (
+    deliveries,
+    detection,
+    estimates,
+    history,
+    landing,
+    live,
+    logs,
+    measurements,
+    serving,
+)
 
 MODULES = (logs, landing, history, detection, deliveries, live, serving, measurements, estimates)
 
@@ -16,5 +26,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -45,8 +45,8 @@ def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per source how far out of order its failures arrive."""
-    failures = _failures(spark, data_dir).select("source_ip", "handled_at", "batch_id", "record_no", "ms")
-    return deliveries.disorder(stage(failures, "failures"))
+    needed = ["source_ip", "handled_at", "batch_id", "record_no", "ms"]
+    return deliveries.disorder(stage(_failures(spark, data_dir).select(*needed), "failures"))
 
 
 def shard_load_skew(spark: SparkSession, data_dir: str) -> DataFrame:

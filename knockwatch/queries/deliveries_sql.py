@@ -1,13 +1,20 @@
 """DuckDB statements of the analyses of stream deliveries."""
 
-from knockwatch.queries.shared_sql import ALERTS, LISTED_RECORDS, STREAM_FAILURES, STREAM_RECORDS, floored
+from knockwatch.queries.shared_sql import (
+    ALERTS,
+    LISTED_RECORDS,
+    STREAM_FAILURES,
+    STREAM_RECORDS,
+    floored,
+)
 
 _CHECKS = f"""{STREAM_FAILURES}, {ALERTS},
 added AS (
     SELECT batch_id, handled_at, source_ip, bucket, count(*) AS fail_count,
         arg_min(producer_ts, record_no) AS first_seen_ts
     FROM failures GROUP BY ALL),
-newest AS (SELECT * FROM added QUALIFY bucket = max(bucket) OVER (PARTITION BY batch_id, source_ip)),
+newest AS (
+    SELECT * FROM added QUALIFY bucket = max(bucket) OVER (PARTITION BY batch_id, source_ip)),
 checks AS (
     SELECT n.source_ip, n.bucket, n.handled_at, n.batch_id, n.first_seen_ts,
         sum(a.fail_count)::BIGINT AS seen
@@ -19,7 +26,8 @@ checks AS (
 DECODE_STREAM_RECORDS = f"""
 WITH {STREAM_RECORDS}
 SELECT batch_id, record_no, sequence_no,
-    CASE WHEN content IS NULL THEN 'bad_payload' WHEN doc IS NULL THEN 'bad_json' ELSE 'ok' END AS outcome,
+    CASE WHEN content IS NULL THEN 'bad_payload' WHEN doc IS NULL THEN 'bad_json'
+        ELSE 'ok' END AS outcome,
     producer_ts, source_ip, status, user_name, port, host
 FROM streamed"""
 
@@ -32,7 +40,8 @@ failing AS (
     FROM failures GROUP BY batch_id)
 SELECT batch_id, len(records) AS processed, coalesce(n, 0) AS counted_failed,
     coalesce(calls, 0) AS store_calls, 2 * counted_failed AS store_calls_unbatched,
-    lags[50 * n // 100 + 1] AS lag_ms_p50, lags[95 * n // 100 + 1] AS lag_ms_p95, lags[n] AS lag_ms_max
+    lags[50 * n // 100 + 1] AS lag_ms_p50, lags[95 * n // 100 + 1] AS lag_ms_p95,
+    lags[n] AS lag_ms_max
 FROM stream_batches LEFT JOIN failing USING (batch_id)"""
 
 NEWEST_BATCH_BUCKETS = f"""

@@ -76,7 +76,8 @@ def offender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh candidate thresholds by alert volume, attackers caught and benign sources flagged."""
-    return thresholds.threshold_sweep(_windows(spark, data_dir), load(spark, data_dir, "source_verdicts"))
+    verdicts = load(spark, data_dir, "source_verdicts")
+    return thresholds.threshold_sweep(_windows(spark, data_dir), verdicts)
 
 
 def learn_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

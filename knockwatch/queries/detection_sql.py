@@ -16,7 +16,8 @@ labelled AS (
     SELECT source_ip, verdict, coalesce(max(window_count), 0) AS peak
     FROM source_verdicts LEFT JOIN windows USING (source_ip) GROUP BY ALL)"""
 
-TRAILING_WINDOW_COUNTS = f"WITH {_ALERTS} SELECT source_ip, bucket, fail_count, window_count FROM windows"
+TRAILING_WINDOW_COUNTS = f"""
+WITH {_ALERTS} SELECT source_ip, bucket, fail_count, window_count FROM windows"""
 
 BACKFILL_WINDOW_ALERTS = f"""
 WITH {_ALERTS} SELECT source_ip, window_start, window_count, first_seen_ts FROM alerts"""
@@ -28,7 +29,8 @@ FROM crossed GROUP BY ALL"""
 
 TIME_TO_DETECT = f"""
 WITH {_CROSSINGS},
-detected AS (SELECT source_ip, min(ms) AS t, min(producer_ts) AS detected_ts FROM crossed GROUP BY ALL)
+detected AS (
+    SELECT source_ip, min(ms) AS t, min(producer_ts) AS detected_ts FROM crossed GROUP BY ALL)
 SELECT source_ip, min(producer_ts) AS first_failure_ts, detected_ts, t - min(ms) AS delay_ms,
     count(*) FILTER (ms < t) AS failures_before
 FROM failures JOIN detected USING (source_ip) GROUP BY source_ip, detected_ts, t"""
@@ -47,7 +49,8 @@ ATTACK_EPISODES = f"""
 WITH {_ALERTS},
 openers AS (
     SELECT source_ip, bucket FROM alerts
-    QUALIFY coalesce(bucket - lag(bucket) OVER (PARTITION BY source_ip ORDER BY bucket) > 300, true))
+    QUALIFY coalesce(
+        bucket - lag(bucket) OVER (PARTITION BY source_ip ORDER BY bucket) > 300, true))
 SELECT a.source_ip, o.bucket - 270 AS episode_start, max(a.bucket) + 30 AS episode_end,
     count(*) AS alerts, max(window_count) AS peak_count
 FROM alerts a ASOF JOIN openers o ON a.source_ip = o.source_ip AND a.bucket >= o.bucket
@@ -72,7 +75,8 @@ GROUP BY source_ip HAVING count(*) >= 50 AND peak_count < 50"""
 
 CREDENTIAL_STUFFING_WINDOWS = f"""
 WITH {_ALERTS},
-spread AS (SELECT source_ip, user_name, unnest(range(bucket, bucket + 300, 30)) AS bucket FROM failures)
+spread AS (
+    SELECT source_ip, user_name, unnest(range(bucket, bucket + 300, 30)) AS bucket FROM failures)
 SELECT source_ip, window_start, count(*) AS failures, count(DISTINCT user_name) AS user_names
 FROM windows JOIN spread USING (source_ip, bucket)
 GROUP BY source_ip, window_start HAVING user_names >= 20"""
@@ -81,7 +85,8 @@ STUFFING_CAMPAIGNS = """
 WITH RECURSIVE rare AS (
     SELECT user_name, source_ip FROM auth_events WHERE status = 'failed' AND user_name IS NOT NULL
     GROUP BY user_name, source_ip QUALIFY count(*) OVER (PARTITION BY user_name) BETWEEN 2 AND 5),
-links AS (SELECT DISTINCT x.source_ip AS a, y.source_ip AS b FROM rare x JOIN rare y USING (user_name)),
+links AS (
+    SELECT DISTINCT x.source_ip AS a, y.source_ip AS b FROM rare x JOIN rare y USING (user_name)),
 reached(source_ip, origin) AS (
     SELECT a, a FROM links
     UNION SELECT b, origin FROM reached JOIN links ON a = source_ip WHERE origin < b)
@@ -90,10 +95,13 @@ FROM (SELECT source_ip, min(origin) AS campaign FROM reached GROUP BY source_ip)
 
 LOGIN_AFTER_FAILURES = f"""
 WITH {HISTORY_FAILURES},
-logins AS (SELECT DISTINCT source_ip, producer_ts, host, user_name, ms FROM timed WHERE status = 'accepted')
+logins AS (
+    SELECT DISTINCT source_ip, producer_ts, host, user_name, ms FROM timed
+    WHERE status = 'accepted')
 SELECT l.source_ip, l.producer_ts, l.host, l.user_name, count(*) AS failures,
     max(f.producer_ts) AS last_failure_ts
-FROM logins l JOIN failures f ON f.source_ip = l.source_ip AND f.ms >= l.ms - 3600000 AND f.ms < l.ms
+FROM logins l JOIN failures f
+    ON f.source_ip = l.source_ip AND f.ms >= l.ms - 3600000 AND f.ms < l.ms
 GROUP BY ALL HAVING count(*) >= 50"""
 
 DISTRIBUTED_ACCOUNT_ATTACKS = f"""
@@ -110,13 +118,17 @@ OFFENDER_PROFILES = f"""
 WITH {HISTORY_FAILURES},
 favourites AS (
     SELECT source_ip, list(user_name ORDER BY n DESC, user_name)[:3] AS names
-    FROM (SELECT source_ip, user_name, count(*) AS n FROM failures WHERE user_name IS NOT NULL GROUP BY ALL)
+    FROM (
+        SELECT source_ip, user_name, count(*) AS n FROM failures
+        WHERE user_name IS NOT NULL GROUP BY ALL)
     GROUP BY source_ip),
 reach AS (
     SELECT source_ip, count(*) AS failures, count(DISTINCT host) AS hosts,
-        count(DISTINCT user_name) AS user_names, count(DISTINCT left(producer_ts, 10)) AS active_days
+        count(DISTINCT user_name) AS user_names,
+        count(DISTINCT left(producer_ts, 10)) AS active_days
     FROM failures GROUP BY source_ip HAVING count(*) >= 50)
-SELECT reach.*, coalesce(names, []) AS top_users FROM reach LEFT JOIN favourites USING (source_ip)"""
+SELECT reach.*, coalesce(names, []) AS top_users
+FROM reach LEFT JOIN favourites USING (source_ip)"""
 
 ALERT_THRESHOLD_SWEEP = f"""
 WITH {_LABELLED_PEAKS}

@@ -28,9 +28,12 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_sources(load(spark, data_dir, "auth_events"))
 
 
-def score_source_reputation(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+def score_source_reputation(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """Learn from analysts' verdicts how likely each source is an attacker."""
-    records, verdicts = load(spark, data_dir, "auth_events"), load(spark, data_dir, "source_verdicts")
+    records = load(spark, data_dir, "auth_events")
+    verdicts = load(spark, data_dir, "source_verdicts")
     return models.score_sources(records, verdicts, held_out_from).table
 
 

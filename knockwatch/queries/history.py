@@ -3,11 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from knockwatch.operators import reputation
 from knockwatch.operators.deliveries import stream_failures
-from knockwatch.plans import views
+from knockwatch.plans import growing_view, views
 from knockwatch.queries.snapshot import LAST_DAY
 from knockwatch.settings import MIN_FAILED
 from knockwatch.sources.filesystem import join
@@ -40,7 +39,9 @@ def top_targeted_accounts(spark: SparkSession, data_dir: str, count: int = 10) -
     return reputation.targeted_accounts(load(spark, data_dir, "auth_events"), count)
 
 
-def subnet_reputation(spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED) -> DataFrame:
+def subnet_reputation(
+    spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED
+) -> DataFrame:
     """Roll failures up to /24 networks, where attackers hide among neighbouring addresses."""
     return reputation.subnets(load(spark, data_dir, "auth_events"), min_failed)
 
@@ -56,17 +57,23 @@ def publish_offender_table(
     """Expose the view as an external table and serve the worst offenders from it."""
     folder = scratch_folder(spark, "view")
     records, table = load(spark, data_dir, "auth_events"), folder.rpartition("/")[2]
-    return views.publish_offenders(records, join(folder, "rows"), table=table, min_failed=min_failed, limit=limit).table
+    published = views.publish_offenders(
+        records, join(folder, "rows"), table=table, min_failed=min_failed, limit=limit
+    )
+    return published.table
 
 
 def incremental_view_merge(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Store the view of everything but one day, then fold that day in on its own."""
     records, location = load(spark, data_dir, "auth_events"), scratch_folder(spark, "growing_view")
-    views.start_growing_view(records.where(~F.col("producer_ts").startswith(day.isoformat())), location)
-    return views.merge_day(records, location, day).table
+    growing_view.start(records.where(~growing_view.is_stamped_on(day)), location)
+    return growing_view.merge_day(records, location, day).table
 
 
-def fresh_failure_totals(spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED) -> DataFrame:
+def fresh_failure_totals(
+    spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED
+) -> DataFrame:
     """Add the stream's failures to the history's, and mark who has just become an offender."""
     history = reputation.failure_counts(load(spark, data_dir, "auth_events"))
-    return reputation.fresh_totals(history, stream_failures(load(spark, data_dir, "stream_batches")), min_failed)
+    recent = stream_failures(load(spark, data_dir, "stream_batches"))
+    return reputation.fresh_totals(history, recent, min_failed)

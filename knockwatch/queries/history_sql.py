@@ -45,7 +45,8 @@ HOURLY_STATUS_TREND = f"""
 WITH {HISTORY_FAILURES},
 hourly AS (SELECT *, {floored("ms / 1000", 3600)} AS hour_start FROM timed),
 hours AS (
-    SELECT unnest(generate_series(min(hour_start), max(hour_start), 3600)) AS hour_start FROM hourly)
+    SELECT unnest(generate_series(min(hour_start), max(hour_start), 3600)) AS hour_start
+    FROM hourly)
 SELECT hour_start, {COUNTS}, count(ms) AS total,
     count(DISTINCT source_ip) FILTER (status = 'failed') AS failing_sources
 FROM hours LEFT JOIN hourly USING (hour_start) GROUP BY hour_start"""
@@ -68,5 +69,6 @@ recent AS (SELECT source_ip, count(*) AS n FROM failures GROUP BY ALL),
 sides AS (
     SELECT source_ip, coalesce(failed, 0) AS history_failed, coalesce(n, 0) AS stream_failed
     FROM history FULL JOIN recent USING (source_ip))
-SELECT *, history_failed + stream_failed AS failed, history_failed < 50 AND failed >= 50 AS newly_offender
+SELECT *, history_failed + stream_failed AS failed,
+    history_failed < 50 AND failed >= 50 AS newly_offender
 FROM sides WHERE failed > 0"""

@@ -1,6 +1,13 @@
 """DuckDB statements of the queries over the landing zone."""
 
-from knockwatch.queries.shared_sql import COUNTS, KNOWN_STATUS, RECORD_FIELDS, RECORD_MS, VIEW_COLUMNS, sole_object
+from knockwatch.queries.shared_sql import (
+    COUNTS,
+    KNOWN_STATUS,
+    RECORD_FIELDS,
+    RECORD_MS,
+    VIEW_COLUMNS,
+    sole_object,
+)
 from knockwatch.queries.snapshot import LAST_DAY
 
 _LANDED = rf"""
@@ -12,7 +19,8 @@ all_lines AS (
         FROM landing_lines)),
 landed AS (SELECT * FROM all_lines WHERE NOT ignored AND NOT is_blank),
 last_day AS (
-    SELECT * FROM landed WHERE starts_with(object_key, 'raw/{LAST_DAY:%Y/%m/%d}/') AND source_ip <> ''),
+    SELECT * FROM landed
+    WHERE starts_with(object_key, 'raw/{LAST_DAY:%Y/%m/%d}/') AND source_ip <> ''),
 lenient AS (SELECT source_ip, {VIEW_COLUMNS} FROM landed GROUP BY source_ip),
 strict AS (
     SELECT source_ip, {COUNTS}, count(*) FILTER ({KNOWN_STATUS}) AS total
@@ -22,7 +30,8 @@ BUILD_BATCH_VIEW = f"WITH {_LANDED} SELECT * FROM lenient"
 
 BUILD_COUNTS_TSV = f"WITH {_LANDED} SELECT * FROM strict"
 
-REPLAY_DAY_VIEW = f"WITH {_LANDED} SELECT source_ip, {VIEW_COLUMNS} FROM last_day GROUP BY source_ip"
+REPLAY_DAY_VIEW = f"""
+WITH {_LANDED} SELECT source_ip, {VIEW_COLUMNS} FROM last_day GROUP BY source_ip"""
 
 RECONCILE_BATCH_VIEWS = f"""
 WITH {_LANDED}

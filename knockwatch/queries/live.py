@@ -23,30 +23,41 @@ def land_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(RawLanding(spark, scratch_folder(spark, "landing")), data_dir)
 
 
-def speed_layer_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def speed_layer_alerts(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Alert on sources that reach the threshold within a sliding five-minute window."""
     return _consume(SpeedLayer(spark, scratch_folder(spark, "speed_layer"), rule), data_dir)
 
 
-def stream_logs_to_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def stream_logs_to_alerts(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Raise the same alerts straight from log lines as they arrive."""
     lines = stream_log_lines(spark, table_path(data_dir, "sshd_lines"))
     alerts = LogAlerts(spark, scratch_folder(spark, "log_alerts"), rule).drain(lines).result()
     return alerts.select("source_ip", "window_start", "window_count")
 
 
-def stream_early_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def stream_early_alerts(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Publish each alert once, as soon as it is due, with the count known then."""
     alerts = _consume(EarlyAlerts(spark, scratch_folder(spark, "early_alerts"), rule), data_dir)
     return alerts.select("source_ip", "window_start", "window_count")
 
 
-def stream_closed_window_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def stream_closed_window_alerts(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Publish each alert once, with its final count, when a watermark has closed its window."""
-    return _consume(ClosedWindowAlerts(spark, scratch_folder(spark, "closed_alerts"), rule), data_dir)
+    consumer = ClosedWindowAlerts(spark, scratch_folder(spark, "closed_alerts"), rule)
+    return _consume(consumer, data_dir)
 
 
-def stream_live_priority(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def stream_live_priority(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Label each alerting source as a known offender or a new attacker as its alerts come."""
     history = scratch_folder(spark, "history")
     publish(failure_counts(load(spark, data_dir, "auth_events")), history)
@@ -59,7 +70,9 @@ def speed_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(consumer.inherit(load(spark, data_dir, "speed_state")), data_dir)
 
 
-def resume_alerts_from_state(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def resume_alerts_from_state(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Go on alerting from the existing store, adding only the alerts that it does not hold."""
     consumer = StoredAlerts(spark, scratch_folder(spark, "store"), rule)
     return _consume(consumer.inherit(load(spark, data_dir, "speed_state")), data_dir)
@@ -85,7 +98,9 @@ def stream_running_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(RunningView(spark, scratch_folder(spark, "running_view")), data_dir)
 
 
-def stream_attack_sessions(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def stream_attack_sessions(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
     """Follow each source's attacks as sessions that end after five quiet minutes."""
     return _consume(AttackSessions(spark, scratch_folder(spark, "sessions"), rule), data_dir)
 

@@ -14,13 +14,15 @@ from knockwatch.queries.shared_sql import (
 LAND_STREAM_TO_RAW = f"""
 WITH {LISTED_RECORDS}
 SELECT if(content IS NULL, 'errors',
-        strftime(make_timestamp(epoch_us(coalesce(arrived_at, handled_at))), 'raw/%Y/%m/%d/%H')) AS folder,
+        strftime(make_timestamp(epoch_us(coalesce(arrived_at, handled_at))), 'raw/%Y/%m/%d/%H'))
+            AS folder,
     count(*) AS records, coalesce(sum(octet_length(content)), 0)::BIGINT AS decoded_bytes
 FROM listed GROUP BY folder"""
 
 SPEED_LAYER_ALERTS = f"""
 WITH {STREAM_FAILURES}, {ALERTS}
-SELECT source_ip, window_start, window_count, first_seen_ts, window_start + 3600 AS ttl FROM alerts"""
+SELECT source_ip, window_start, window_count, first_seen_ts, window_start + 3600 AS ttl
+FROM alerts"""
 
 STREAM_LOGS_TO_ALERTS = f"""
 WITH {LOG_FAILURES}, {ALERTS} SELECT source_ip, window_start, window_count FROM alerts"""
@@ -28,7 +30,8 @@ WITH {LOG_FAILURES}, {ALERTS} SELECT source_ip, window_start, window_count FROM
 # Holds for a stream that is taken in as one micro-batch, so that nothing is behind the watermark.
 STREAM_CLOSED_WINDOW_ALERTS = f"""
 WITH failures AS (
-    WITH {STREAM_FAILURES} SELECT * FROM failures WHERE ms * 1000 <= epoch_us(handled_at) + 60000000),
+    WITH {STREAM_FAILURES} SELECT * FROM failures
+    WHERE ms * 1000 <= epoch_us(handled_at) + 60000000),
 {ALERTS}
 SELECT source_ip, window_start, window_count, first_seen_ts, window_start + 3600 AS ttl
 FROM alerts WHERE (bucket + 30) * 1000 <= (SELECT max(ms) - 360000 FROM failures)"""
@@ -50,7 +53,8 @@ FROM speed_state s FULL JOIN buckets b USING (source_ip, bucket) WHERE bucket <
 RESUME_ALERTS_FROM_STATE = f"""
 WITH {STREAM_FAILURES}, {ALERTS},
 totals AS (
-    SELECT w.source_ip, w.window_start, (w.window_count + coalesce(sum(s.fail_count), 0))::BIGINT AS total
+    SELECT w.source_ip, w.window_start,
+        (w.window_count + coalesce(sum(s.fail_count), 0))::BIGINT AS total
     FROM windows w LEFT JOIN speed_state s
         ON s.source_ip = w.source_ip AND s.bucket BETWEEN w.bucket - 270 AND w.bucket
     GROUP BY w.source_ip, w.window_start, w.window_count)
@@ -73,7 +77,8 @@ FROM failures GROUP BY source_ip, bucket"""
 
 STREAM_DUAL_CONSUMER = f"""
 WITH {STREAM_FAILURES}
-SELECT source_ip, count(*) AS landed_failed, count(*) AS speed_failed, count(DISTINCT bucket) AS buckets
+SELECT source_ip, count(*) AS landed_failed, count(*) AS speed_failed,
+    count(DISTINCT bucket) AS buckets
 FROM failures GROUP BY source_ip"""
 
 STREAM_RUNNING_VIEW = f"""

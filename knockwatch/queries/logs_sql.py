@@ -1,12 +1,20 @@
 """DuckDB statements of the queries over raw log lines."""
 
-from knockwatch.queries.shared_sql import ALERTS, COUNTS, FAILED_PATTERN, LOG_FAILURES, LOG_RECORDS, floored
+from knockwatch.queries.shared_sql import (
+    ALERTS,
+    COUNTS,
+    FAILED_PATTERN,
+    LOG_FAILURES,
+    LOG_RECORDS,
+    floored,
+)
 from knockwatch.queries.snapshot import LAST_BATCH_RUN, NOW
 
 _LOG_WINDOWS = rf"""{LOG_FAILURES},
 stamped AS (
     SELECT source_ip, epoch(try_strptime(
-        '2018 ' || regexp_extract(text, '^[A-Z][a-z][a-z]\s+\d+\s[\d:]+'), '%Y %b %d %H:%M:%S')) AS t
+        '2018 ' || regexp_extract(text, '^[A-Z][a-z][a-z]\s+\d+\s[\d:]+'), '%Y %b %d %H:%M:%S'))
+            AS t
     FROM failures),
 log_windows AS (
     SELECT source_ip, {floored("t", 300)} AS window_start, count(*) AS failures

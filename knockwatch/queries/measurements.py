@@ -9,7 +9,9 @@ from knockwatch.sources.scratch import scratch_folder
 from knockwatch.sources.tables import load
 
 
-def recover_scaling_runs(spark: SparkSession, data_dir: str, expected_records: int = BENCHMARK_RECORDS) -> DataFrame:
+def recover_scaling_runs(
+    spark: SparkSession, data_dir: str, expected_records: int = BENCHMARK_RECORDS
+) -> DataFrame:
     """Rebuild the scaling runs from step output, each checked against the nodes that served."""
     output = scratch_folder(spark, "runs_csv")
     return measurements.recover_runs(*_clusters(spark, data_dir), output, expected_records).table
@@ -22,7 +24,9 @@ def summarize_scaling(spark: SparkSession, data_dir: str, keep_warmups: bool = F
     return measurements.summarize_runs(spark, runs_csv, output, keep_warmups).table
 
 
-def scaling_run_exclusions(spark: SparkSession, data_dir: str, expected_records: int = BENCHMARK_RECORDS) -> DataFrame:
+def scaling_run_exclusions(
+    spark: SparkSession, data_dir: str, expected_records: int = BENCHMARK_RECORDS
+) -> DataFrame:
     """Account per cluster for the runs that were recovered, excluded and used."""
     return scaling.exclusions(_runs(spark, data_dir), expected_records)
 
@@ -44,13 +48,15 @@ def active_nodes_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the consumer's throughput, backlog and latency for each load tier."""
-    tables = [load(spark, data_dir, name) for name in ("load_tiers", "metric_points", "handler_logs")]
+    names = ("load_tiers", "metric_points", "handler_logs")
+    tables = [load(spark, data_dir, name) for name in names]
     return measurements.report_load_test(*tables, scratch_folder(spark, "load_csv")).table
 
 
 def saturation_knee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the load at which each deployment saturates, and the highest that it sustains."""
-    return load_tests.saturation(load(spark, data_dir, "load_tiers"), load(spark, data_dir, "metric_points"))
+    tiers, points = load(spark, data_dir, "load_tiers"), load(spark, data_dir, "metric_points")
+    return load_tests.saturation(tiers, points)
 
 
 def metric_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

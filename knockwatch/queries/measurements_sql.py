@@ -33,11 +33,13 @@ runs AS (
         labelled_nodes = actual_nodes_start AS label_correct, elapsed_seconds, records
     FROM (
         SELECT step_id, cluster_id,
-            try_cast(regexp_extract(step_name, '^exp1-n(\d+)-run(\d+)', 1) AS BIGINT) AS labelled_nodes,
+            try_cast(regexp_extract(step_name, '^exp1-n(\d+)-run(\d+)', 1) AS BIGINT)
+                AS labelled_nodes,
             try_cast(regexp_extract(step_name, '^exp1-n(\d+)-run(\d+)', 2) AS BIGINT) AS run_index,
             try_cast(regexp_extract(stdout, 'ELAPSED_SECONDS:\s*(\d+(?:\.\d+)?)', 1) AS DOUBLE)
                 AS elapsed_seconds,
-            try_cast(regexp_extract(stdout, 'records aggregated\s*:\s*(\d+)', 1) AS BIGINT) AS records,
+            try_cast(regexp_extract(stdout, 'records aggregated\s*:\s*(\d+)', 1) AS BIGINT)
+                AS records,
             {_nodes_at("s.started_at")} AS actual_nodes_start,
             {_nodes_at("s.ended_at")} AS actual_nodes_end
         FROM cluster_steps s WHERE started_at IS NOT NULL AND ended_at IS NOT NULL)
@@ -52,7 +54,8 @@ _TIER_FIGURES = f"""
 tier_points AS (
     SELECT tier_id, metric_name AS name, metric_value AS v,
         avg(v) OVER (PARTITION BY tier_id, name, {floored("epoch(observed_at)", 60)}) AS minute_mean
-    FROM load_tiers t JOIN metric_points r ON {_in_tier("observed_at")} WHERE isfinite(metric_value)),
+    FROM load_tiers t JOIN metric_points r ON {_in_tier("observed_at")}
+    WHERE isfinite(metric_value)),
 figures AS (
     SELECT deployment_id, tier_id, target_rate, hold_seconds,
         sum(v) FILTER (name = 'IncomingRecords') AS incoming_records,
@@ -76,7 +79,8 @@ sizes AS (
         min(s) AS min_seconds, max(s) AS max_seconds
     FROM valid WHERE NOT warmup GROUP BY ALL)
 SELECT *,
-    arg_min(median_seconds, nodes) OVER (PARTITION BY cluster_id) / nullif(median_seconds, 0) AS speedup,
+    arg_min(median_seconds, nodes) OVER (PARTITION BY cluster_id) / nullif(median_seconds, 0)
+        AS speedup,
     speedup / nullif(nodes, 0) AS efficiency
 FROM sizes"""
 
@@ -101,13 +105,16 @@ fits AS (
     SELECT cluster_id, count(*) AS runs, covar_pop(s, 1 / nodes) / var_pop(1 / nodes) AS b,
         avg(s) - b * avg(1 / nodes) AS a
     FROM valid WHERE NOT warmup AND nodes > 0 GROUP BY cluster_id HAVING count(DISTINCT nodes) > 1)
-SELECT cluster_id, runs, a AS serial_seconds, b AS parallel_seconds, a / nullif(a + b, 0) AS serial_fraction
+SELECT cluster_id, runs, a AS serial_seconds, b AS parallel_seconds,
+    a / nullif(a + b, 0) AS serial_fraction
 FROM fits"""
 
 ACTIVE_NODES_TIMELINE = f"""
 WITH {_CORE_NODES},
-edges AS (SELECT cluster_id, since AS changed_at FROM core UNION SELECT cluster_id, ended_at FROM core)
-SELECT * FROM (SELECT *, {_nodes_at("s.changed_at")} AS nodes FROM edges s WHERE changed_at IS NOT NULL)
+edges AS (
+    SELECT cluster_id, since AS changed_at FROM core UNION SELECT cluster_id, ended_at FROM core)
+SELECT * FROM (
+    SELECT *, {_nodes_at("s.changed_at")} AS nodes FROM edges s WHERE changed_at IS NOT NULL)
 QUALIFY nodes <> lag(nodes, 1, 0) OVER (PARTITION BY cluster_id ORDER BY changed_at)"""
 
 LOAD_TEST_REPORT = f"""
@@ -117,7 +124,8 @@ summaries AS (
         {_field("lag_ms_p95", "DOUBLE")} AS p95, {_field("lag_ms_max", "DOUBLE")} AS worst
     FROM messages WHERE p50 IS NOT NULL),
 lags AS (
-    SELECT tier_id, list(p50 ORDER BY p50) AS p50s, list(p95 ORDER BY p95) FILTER (p95 IS NOT NULL) AS p95s,
+    SELECT tier_id, list(p50 ORDER BY p50) AS p50s,
+        list(p95 ORDER BY p95) FILTER (p95 IS NOT NULL) AS p95s,
         max(worst) AS worst
     FROM load_tiers t JOIN summaries r ON {_in_tier("logged_at")} GROUP BY tier_id)
 SELECT figures.* EXCLUDE deployment_id, p50s[50 * len(p50s) // 100 + 1] AS batch_lag_p50_ms,
@@ -127,23 +135,29 @@ FROM figures LEFT JOIN lags USING (tier_id)"""
 SATURATION_KNEE = f"""
 WITH {_TIER_FIGURES}
 SELECT deployment_id, min(target_rate) FILTER (achieved_rate < target_rate) AS knee_rate,
-    max(target_rate) FILTER (iterator_age_max_ms = 0) AS sustained_rate, max(achieved_rate) AS peak_achieved
+    max(target_rate) FILTER (iterator_age_max_ms = 0) AS sustained_rate,
+    max(achieved_rate) AS peak_achieved
 FROM figures GROUP BY deployment_id"""
 
 METRIC_MINUTE_ROLLUP = f"""
-SELECT deployment_id, metric_name, {floored("epoch(observed_at)", 60)} AS minute_start, count(*) AS points,
+SELECT deployment_id, metric_name, {floored("epoch(observed_at)", 60)} AS minute_start,
+    count(*) AS points,
     sum(metric_value) AS value_sum, avg(metric_value) AS value_avg, max(metric_value) AS value_max
 FROM metric_points WHERE isfinite(metric_value) GROUP BY ALL"""
 
 STORE_CALL_SAVINGS = f"""
 WITH {_MESSAGES},
 counted AS (
-    SELECT deployment_id, {_field("processed", "BIGINT")} AS a, {_field("counted_failed", "BIGINT")} AS b,
-        {_field("ddb_calls", "BIGINT")} AS c, {_field("ddb_calls_before_optimisation", "BIGINT")} AS d,
+    SELECT deployment_id, {_field("processed", "BIGINT")} AS a,
+        {_field("counted_failed", "BIGINT")} AS b,
+        {_field("ddb_calls", "BIGINT")} AS c,
+        {_field("ddb_calls_before_optimisation", "BIGINT")} AS d,
         list_count([a, b, c, d]) = 4 AS whole
     FROM messages)
-SELECT deployment_id, count(*) FILTER (whole) AS summaries, count(*) FILTER (NOT whole) AS other_messages,
+SELECT deployment_id, count(*) FILTER (whole) AS summaries,
+    count(*) FILTER (NOT whole) AS other_messages,
     sum(if(whole, a, 0))::BIGINT AS processed, sum(if(whole, b, 0))::BIGINT AS counted_failed,
-    sum(if(whole, c, 0))::BIGINT AS store_calls, sum(if(whole, d, 0))::BIGINT AS store_calls_unbatched,
+    sum(if(whole, c, 0))::BIGINT AS store_calls,
+    sum(if(whole, d, 0))::BIGINT AS store_calls_unbatched,
     store_calls_unbatched / nullif(store_calls, 0) AS saving_factor
 FROM counted GROUP BY deployment_id"""

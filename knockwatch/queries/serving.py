@@ -16,11 +16,16 @@ def serve_merged_offenders(
     spark: SparkSession, data_dir: str, now: int = NOW, min_failed: int = MIN_FAILED
 ) -> DataFrame:
     """Rank priority, newly spiking and historic offenders from the stored view and live alerts."""
-    return serve_offenders(_stored_view(spark, data_dir), _state(spark, data_dir), now, min_failed).table
+    view, state = _stored_view(spark, data_dir), _state(spark, data_dir)
+    return serve_offenders(view, state, now, min_failed).table
 
 
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, now: int = NOW, min_failed: int = MIN_FAILED, rows: int = PANEL_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    now: int = NOW,
+    min_failed: int = MIN_FAILED,
+    rows: int = PANEL_ROWS,
 ) -> DataFrame:
     """Write all dashboard panels from one reading of the store, and return the headline row."""
     view, output = _stored_view(spark, data_dir), scratch_folder(spark, "dashboard")
@@ -49,17 +54,23 @@ def live_alert_history(spark: SparkSession, data_dir: str, now: int = NOW) -> Da
     return serving.alert_history(_live(spark, data_dir, now))
 
 
-def panel_spiking_now(spark: SparkSession, data_dir: str, now: int = NOW, rows: int = PANEL_ROWS) -> DataFrame:
+def panel_spiking_now(
+    spark: SparkSession, data_dir: str, now: int = NOW, rows: int = PANEL_ROWS
+) -> DataFrame:
     """Rank the sources with the highest current window counts."""
     return serving.spiking_panel(latest_alerts(spark, data_dir, now), rows)
 
 
 def panel_priority_offenders(
-    spark: SparkSession, data_dir: str, now: int = NOW, min_failed: int = MIN_FAILED, rows: int = PANEL_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    now: int = NOW,
+    min_failed: int = MIN_FAILED,
+    rows: int = PANEL_ROWS,
 ) -> DataFrame:
     """Rank the most urgent active sources, known offenders first."""
-    merged = serving.merge_offenders(_view(spark, data_dir), latest_alerts(spark, data_dir, now), min_failed)
-    return serving.priority_panel(merged, rows)
+    view, newest = _view(spark, data_dir), latest_alerts(spark, data_dir, now)
+    return serving.priority_panel(serving.merge_offenders(view, newest, min_failed), rows)
 
 
 def panel_alert_volume(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
@@ -78,7 +89,8 @@ def alerting_sources_true_history(
     spark: SparkSession, data_dir: str, now: int = NOW, min_failed: int = MIN_FAILED
 ) -> DataFrame:
     """Show each alerting source's real history, also where it is below the reputation bar."""
-    return serving.with_true_history(_view(spark, data_dir), latest_alerts(spark, data_dir, now), min_failed)
+    view, newest = _view(spark, data_dir), latest_alerts(spark, data_dir, now)
+    return serving.with_true_history(view, newest, min_failed)
 
 
 def reputation_bar_sweep(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:

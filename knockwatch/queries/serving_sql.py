@@ -23,10 +23,11 @@ merged AS (
     UNION ALL BY NAME
     SELECT 2 AS urgency, * FROM newest ANTI JOIN offenders USING (source_ip)),
 ranked AS (
-    SELECT row_number() OVER (ORDER BY urgency, coalesce(window_count, 0) DESC, merged.failed DESC, source_ip)
+    SELECT row_number() OVER (
+            ORDER BY urgency, coalesce(window_count, 0) DESC, merged.failed DESC, source_ip)
             AS rank_no,
-        ['PRIORITY', 'SPIKING NEW', 'HISTORIC'][urgency] AS category, source_ip, {_HISTORY_OR_ZEROS},
-        urgency < 3 AS spiking_now, window_start, window_count
+        ['PRIORITY', 'SPIKING NEW', 'HISTORIC'][urgency] AS category, source_ip,
+        {_HISTORY_OR_ZEROS}, urgency < 3 AS spiking_now, window_start, window_count
     FROM merged)"""
 
 SERVE_MERGED_OFFENDERS = f"WITH {_MERGED} SELECT * FROM ranked"
@@ -70,13 +71,15 @@ FROM live WHERE window_start IS NOT NULL GROUP BY minute_start"""
 
 PANEL_ALL_TIME_OFFENDERS = f"""
 WITH {HISTORY_VIEW}
-SELECT row_number() OVER (ORDER BY failed DESC, source_ip) AS rank_no, * EXCLUDE (first_seen, last_seen)
+SELECT row_number() OVER (ORDER BY failed DESC, source_ip) AS rank_no,
+    * EXCLUDE (first_seen, last_seen)
 FROM history WHERE failed >= 50 QUALIFY rank_no <= 15"""
 
 ALERTING_SOURCES_TRUE_HISTORY = f"""
 WITH {_LIVE}, {HISTORY_VIEW}
 SELECT source_ip, {_HISTORY_OR_ZEROS}, window_count,
-    CASE WHEN h.failed >= 50 THEN 'offender' WHEN h.total > 0 THEN 'seen' ELSE 'unseen' END AS history
+    CASE WHEN h.failed >= 50 THEN 'offender' WHEN h.total > 0 THEN 'seen'
+        ELSE 'unseen' END AS history
 FROM newest LEFT JOIN history h USING (source_ip)"""
 
 REPUTATION_BAR_SWEEP = f"""

@@ -49,7 +49,8 @@ failures AS (SELECT *, {BUCKET} AS bucket FROM timed WHERE status = 'failed')"""
 
 LISTED_RECORDS = """
 listed AS (
-    SELECT batch_id, shard, handled_at, record_no, r.sequence_no, r.shard_key, r.arrived_at, r.payload,
+    SELECT batch_id, shard, handled_at, record_no, r.sequence_no, r.shard_key, r.arrived_at,
+        r.payload,
         CASE WHEN length(r.payload) % 4 = 0 AND regexp_full_match(r.payload, '[A-Za-z0-9+/]*={0,2}')
             THEN try(from_base64(r.payload)) END AS content
     FROM (
@@ -81,7 +82,9 @@ alerts AS (SELECT * FROM windows WHERE window_count >= 50)"""
 
 _ADDRESS = r"(\d{1,3}(?:\.\d{1,3}){3})"
 _HEADER = r"^\w{3}\s+\d+\s[\d:]+\s(\S+)\ssshd\[\d+\]:\s(.*)$"
-FAILED_PATTERN = rf"Failed password for (?:invalid user\s+)?(\S+)\s+from\s+{_ADDRESS}\s+port\s+(\d+)"
+FAILED_PATTERN = (
+    rf"Failed password for (?:invalid user\s+)?(\S+)\s+from\s+{_ADDRESS}\s+port\s+(\d+)"
+)
 _ACCEPTED_PATTERN = FAILED_PATTERN.replace("Failed", "Accepted")
 _INVALID_PATTERN = rf"Invalid user\s+(\S+)\s+from\s+{_ADDRESS}()"
 
@@ -109,8 +112,10 @@ logged AS (
     FROM (
         SELECT *, CASE status
             WHEN 'failed' THEN regexp_extract(message, '{FAILED_PATTERN}', ['name', 'ip', 'port'])
-            WHEN 'accepted' THEN regexp_extract(message, '{_ACCEPTED_PATTERN}', ['name', 'ip', 'port'])
-            WHEN 'invalid_user' THEN regexp_extract(message, '{_INVALID_PATTERN}', ['name', 'ip', 'port'])
+            WHEN 'accepted'
+                THEN regexp_extract(message, '{_ACCEPTED_PATTERN}', ['name', 'ip', 'port'])
+            WHEN 'invalid_user'
+                THEN regexp_extract(message, '{_INVALID_PATTERN}', ['name', 'ip', 'port'])
             ELSE regexp_extract(message, '(){_ADDRESS}()', ['name', 'ip', 'port']) END AS found
         FROM judged WHERE {KNOWN_STATUS}))"""
 

@@ -9,6 +9,10 @@ BATCH_VIEW = (
     "total bigint, first_seen string, last_seen string"
 )
 
+ALERTS = (
+    "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, ttl bigint"
+)
+
 # The cluster comes last so that a file from a single cluster may leave it out.
 SCALING_RUNS = (
     "labelled_nodes bigint, run_index bigint, warmup boolean, actual_nodes_start bigint, "

@@ -1,5 +1,6 @@
 """File metadata operations on whatever Hadoop file system a path lies in."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,17 @@ class FileSystem:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
     def names(self, folder: str) -> list[str]:
-        """The sorted entries of `folder` that are not hidden; none if it does not exist."""
+        """The sorted entries of `folder` that Spark would read; none if it does not exist."""
         if not self.exists(folder):
             return []
         entries = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in entries if not name.startswith((".", "_")))
+        return sorted(name for name in entries if not re.fullmatch(r"\..*|_[^=]*", name))
+
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths under `folder` that match a glob `pattern`."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        found = self._fs.globStatus(self._path(join(literal, pattern))) or []
+        return [entry.getPath().toString() for entry in found]
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
@@ -57,28 +64,31 @@ class FileSystem:
 
     def write_marker(self, folder: str, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if it exists."""
-        draft, marker = join(folder, f"_draft-{uuid.uuid4().hex}"), join(folder, name)
+        draft = join(folder, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.move(draft, marker)
-        self._made.add(marker)
+        self.move(draft, join(folder, name))
 
-    def new_folder_name(self, parent: str, label: str) -> str:
-        """A path under `parent` that nobody else uses, and that `discard` may later remove."""
-        folder = join(parent, f"{label}_{uuid.uuid4().hex}")
-        self._made.add(folder)
+    def claim(self, folder: str) -> str:
+        """Note a `folder` that is about to be written as this object's own, if it is new."""
+        if not self.exists(folder):
+            self._made.add(folder)
         return folder
 
-    def discard(self, path: str) -> None:
-        """Remove a marker or folder that this very object made. Any other path is left alone."""
-        if path in self._made:
-            self._made.remove(path)
-            self._fs.delete(self._path(path), True)
+    def claim_unique(self, parent: str, label: str) -> str:
+        """`claim` a path under `parent` that nobody else uses."""
+        return self.claim(join(parent, f"{label}_{uuid.uuid4().hex}"))
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this very object claimed. Any other path is left alone."""
+        if folder in self._made:
+            self._made.remove(folder)
+            self._fs.delete(self._path(folder), True)
 
-    def discard_at_exit(self, path: str) -> None:
+    def discard_at_exit(self, folder: str) -> None:
         """Like `discard`, but when the Spark application ends."""
-        if path in self._made:
-            self._fs.deleteOnExit(self._path(path))
+        if folder in self._made:
+            self._fs.deleteOnExit(self._path(folder))

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.json_lines import encode_record
@@ -13,6 +13,7 @@ from knockwatch.functions.times import floor_div, hour_path, record_millis
 from knockwatch.schemas import TABLES
 from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.outputs import in_few_files
+from knockwatch.sources.scratch import stage
 from knockwatch.sources.tables import is_table, read_table
 from knockwatch.sources.text_files import FOLDER_MARKER, read_lines
 
@@ -21,9 +22,14 @@ ERROR_FOLDER = "errors"
 UNDATED_FOLDER = f"{RAW}/undated"
 
 _INSIDE_ZONE = re.compile(rf"/{RAW}(/\d{{4}}(/\d\d){{0,3}}(/[^/]+)?)?$")
+_LOADS, _INCOMING = "_loads", "_incoming"
 _MOVER_THREADS = 8
 
 
+class LandingError(RuntimeError):
+    """Landed data is not what it has to be."""
+
+
 def hour_folder(seconds: Column) -> Column:
     """The landing folder of an epoch second."""
     return F.concat(F.lit(f"{RAW}/"), hour_path(seconds))
@@ -36,24 +42,48 @@ def is_leftover() -> Column:
 
 
 def read_landing(
-    spark: SparkSession,
-    path: str,
-    day: date | None = None,
-    numbered: bool = False,
-    with_leftovers: bool = False,
+    spark: SparkSession, path: str, day: date | None = None, with_leftovers: bool = False
 ) -> DataFrame:
-    """`object_key` and `line` of everything landed, or of one day's folders only.
+    """`object_key`, `line` and its place (`split`, `position`) of everything landed, or of one day.
 
-    `path` is a landing zone, a folder or file in one, or a Parquet table of landed lines.
-    `numbered` asks for `line_no` too, which costs files a second pass. Only a table can show its
-    leftovers, because Spark never lists hidden files.
+    `path` is a landing zone, any other folder or file of JSON lines, or a Parquet table of landed
+    lines. Only a table has `line_no`, and only a table can show its leftovers, because Spark never
+    lists hidden files.
     """
-    day_folder = f"{RAW}/{day:%Y/%m/%d}/" if day else None
+    folder = f"{RAW}/{day:%Y/%m/%d}/" if day else RAW
     if is_table(path):
-        lines = read_table(spark, path, "landing_lines").where(F.lit(with_leftovers) | ~is_leftover())
+        lines = read_table(spark, path, "landing_lines")
+        lines = lines.where(F.lit(with_leftovers) | ~is_leftover())
+        lines = lines.selectExpr("*", "0L AS split", "line_no AS position")
     else:
-        lines = _read_files(spark, path, day_folder or RAW, numbered)
-    return lines.where(F.col("object_key").startswith(day_folder)) if day else lines
+        lines = _read_files(spark, path, folder)
+    return lines.where(F.col("object_key").startswith(folder)) if day else lines
+
+
+def numbered_lines(lines: DataFrame, wanted: Column, *columns: str) -> DataFrame:
+    """`object_key`, `line_no` and `columns` of the `wanted` among all lines of `read_landing`.
+
+    Large files stay split among tasks and are read once: the lines that are not wanted shrink to a
+    count per split, and the counts tell at which line each split begins.
+    """
+    if "line_no" in lines.columns:
+        return lines.where(wanted).select("object_key", "line_no", *columns)
+    split = ["object_key", "split"]
+    kept = F.when(wanted, F.struct("position", *columns)).alias("kept")
+    extent = F.count("*").alias("lines"), F.min("position").alias("first")
+    tallies = stage(lines.groupBy(*split, kept).agg(*extent), "line_numbers")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("object_key").orderBy("split"))
+    starts = (
+        tallies.groupBy(*split)
+        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"))
+        .select(*split, (lines_so_far - F.col("lines") + 1 - F.col("first")).alias("shift"))
+    )
+    return (
+        tallies.where("kept IS NOT NULL")
+        .select(*split, "kept.*")
+        .join(starts, split)
+        .select("object_key", F.expr("position + shift AS line_no"), *columns)
+    )
 
 
 def land_records(records: DataFrame, zone: str, load_id: str) -> None:
@@ -71,32 +101,35 @@ def land_lines(lines: DataFrame, zone: str, load_id: str) -> None:
     finishes the renaming. Files that have landed are never touched again.
     """
     files = FileSystem(lines.sparkSession, zone)
-    markers, marker = join(zone, "_loads"), quote(load_id, safe="")
+    markers, marker = join(zone, _LOADS), quote(load_id, safe="")
     if not files.exists(join(markers, marker)):
-        attempt = files.new_folder_name(join(zone, "_incoming"), "load")
-        in_few_files(lines.select("folder", "line"), "folder").write.partitionBy("folder").text(
-            attempt
-        )
+        attempt = files.claim_unique(join(zone, _INCOMING), "load")
+        by_folder = in_few_files(lines.select("folder", "line"), "folder")
+        by_folder.write.partitionBy("folder").text(attempt)
         files.write_marker(markers, marker, attempt.rpartition("/")[2])
-    written = join(zone, "_incoming", files.read_marker(join(markers, marker)))
+    written = join(zone, _INCOMING, files.read_marker(join(markers, marker)))
     _move_into_place(files, written, zone)
     files.discard(written)
 
 
-def _read_files(spark: SparkSession, path: str, wanted: str, numbered: bool) -> DataFrame:
+def _read_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Lines keyed relative to their zone. Within a zone, nothing outside `folder` is listed."""
     files = FileSystem(spark, path)
     start = files.uri(path)
     zone = _INSIDE_ZONE.sub("", start)
-    narrower = join(zone, wanted)
-    if narrower.startswith(f"{start}/") and files.exists(join(zone, RAW)):
-        if not files.exists(narrower):
-            return spark.read.schema(TABLES["landing_lines"]).parquet()
-        start = narrower
-    object_key = F.substr(F.col("file"), F.lit(len(zone) + 2))
-    if files.is_file(zone) or not files.exists(zone):
-        object_key = F.col("file")
-    lines = read_lines(spark, start, numbered)
-    return lines.withColumn("object_key", object_key).drop("file", "modified_at")
+    wanted = join(zone, folder)
+    is_zone = files.exists(join(zone, RAW)) or files.exists(join(zone, _LOADS))
+    if is_zone and wanted.startswith(f"{start}/"):
+        if not files.exists(wanted):
+            nothing = spark.read.schema(f"{TABLES['landing_lines']}, split bigint, position bigint")
+            return nothing.parquet()
+        start = wanted
+    has_root = files.exists(zone) and not files.is_file(zone)
+    object_key = F.substr("file", F.lit(len(zone) + 2)) if has_root else F.col("file")
+    position = F.monotonically_increasing_id()
+    return read_lines(spark, start).select(
+        object_key.alias("object_key"), "line", "split", position.alias("position")
+    )
 
 
 def _move_into_place(files: FileSystem, written: str, zone: str) -> None:

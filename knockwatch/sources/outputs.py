@@ -66,8 +66,8 @@ def publish(
         if not name.startswith(own_prefix):
             raise FileExistsError(f"{path} holds {name}, which is no earlier output")
     watched, read_figures = observed(rows, figures or {})
-    writer = watched.write.format(file_format).options(**(options or {}))
-    writer.partitionBy(*partition_by).mode("overwrite").save(path)
+    writer = watched.write.format(file_format).option("partitionOverwriteMode", "static")
+    writer.options(**(options or {})).partitionBy(*partition_by).mode("overwrite").save(path)
     return read_figures()
 
 

@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that lasts until the application ends."""
     parent = shared_folder(spark)
     files = FileSystem(spark, parent)
-    folder = files.new_folder_name(parent, f"knockwatch_{label}")
+    folder = files.claim_unique(parent, f"knockwatch_{label}")
     files.make_folder(folder)
     files.discard_at_exit(folder)
     return folder

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from knockwatch.schemas import BATCH_VIEW, TABLES
+from knockwatch.schemas import ALERTS, BATCH_VIEW, TABLES
 from knockwatch.sources.filesystem import FileSystem, join
 
 # Tables whose rows cost far more to parse than to read, with the columns that tell rows apart.
@@ -43,6 +43,11 @@ def read_view(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BATCH_VIEW).parquet(path)
 
 
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of backfilled alerts."""
+    return spark.read.schema(ALERTS).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -1,11 +1,10 @@
 """Lines of text files and folder trees, plain or gzip."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.functions import sshd
-from knockwatch.sources.scratch import stage
-from knockwatch.sources.tables import as_stream_path, is_table, paced_reader, read_table, stream_table
+from knockwatch.sources import tables
 
 FOLDER_MARKER = "_$folder$"
 
@@ -13,13 +12,12 @@ FOLDER_MARKER = "_$folder$"
 CLOCKS = ("now", "file", "log")
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """`file`, `modified_at` and `line` of every file under `path`, with `line_no` on request.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`file`, `modified_at` and `line` of every file under `path`, and the `split` it was read in.
 
     Hidden files and folder markers are skipped and invalid UTF-8 is replaced.
     """
-    lines = _described(spark.read.text(path, recursiveFileLookup=True))
-    return (_numbered(lines) if numbered else lines).drop("split")
+    return _described(spark.read.text(path, recursiveFileLookup=True))
 
 
 def read_log_lines(
@@ -30,18 +28,15 @@ def read_log_lines(
     A table brings its own `read_at`. For files, `clock` chooses the time of this run, the file's
     modification time, or the line's own stamp in `year`, which replays an old log at its pace.
     """
-    if is_table(path):
-        return read_table(spark, path, "sshd_lines")
+    if tables.is_table(path):
+        return tables.read_table(spark, path, "sshd_lines")
     return _as_log_lines(read_lines(spark, path), clock, year)
 
 
-def stream_lines(
-    spark: SparkSession, path: str, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """`read_lines` as a stream that picks up files as they are delivered."""
-    reader = paced_reader(spark, files_per_trigger)
-    text = reader.text(as_stream_path(spark, path), recursiveFileLookup=True)
-    return _described(text).drop("split")
+    reader = tables.paced_reader(spark, files_per_trigger)
+    return _described(reader.text(tables.as_stream_path(spark, path), recursiveFileLookup=True))
 
 
 def stream_log_lines(
@@ -52,8 +47,8 @@ def stream_log_lines(
     year: int = sshd.NOMINAL_YEAR,
 ) -> DataFrame:
     """`read_log_lines` as a stream."""
-    if is_table(path):
-        return stream_table(spark, path, "sshd_lines", files_per_trigger)
+    if tables.is_table(path):
+        return tables.stream_table(spark, path, "sshd_lines", files_per_trigger)
     return _as_log_lines(stream_lines(spark, path, files_per_trigger), clock, year)
 
 
@@ -71,25 +66,6 @@ def _unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number lines within their file while large files stay split among tasks.
-
-    A first pass counts the lines of each split. Both passes share one file listing, so they cut
-    the same splits and give a line the same position.
-    """
-    placed = lines.withColumn("position", F.monotonically_increasing_id())
-    splits = placed.groupBy("file", "split").agg(
-        F.count("*").alias("lines"), F.min("position").alias("first")
-    )
-    before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    shifts = splits.select("file", "split", (before + 1 - F.col("first")).alias("shift"))
-    return (
-        placed.join(stage(shifts, "line_numbers"), ["file", "split"], "left")
-        .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("position", "shift")
-    )
-
-
 def _as_log_lines(lines: DataFrame, clock: str, year: int) -> DataFrame:
     if clock not in CLOCKS:
         raise ValueError(f"clock must be one of {CLOCKS}, not {clock!r}")

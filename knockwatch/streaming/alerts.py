@@ -6,32 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.functions.times import floor_div
-from knockwatch.operators.alerts import (
-    alerting_category,
-    bucket_counts,
-    due_alerts,
-    with_window_counts,
-)
+from knockwatch.operators import alerts
 from knockwatch.operators.deliveries import marked_failures, stream_failures
 from knockwatch.operators.log_lines import failures_by_read_time
+from knockwatch.schemas import ALERTS
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
-from knockwatch.sources.keyed_table import Change, KeyedTable, Layout, Origin, newest, slots_around
+from knockwatch.sources.increments import Increment, Layout, hours_around, newest
 from knockwatch.sources.scratch import cached
 from knockwatch.sources.tables import read_view
 from knockwatch.streaming.consumer import Consumer
 
-_ALERT_COLUMNS = "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, ttl bigint"
-
 BUCKET_COUNTS = Layout(
     "source_ip string, bucket bigint, fail_count bigint, first_ms bigint, ttl bigint",
     keys=("source_ip", "bucket"),
     combine={"fail_count": F.sum, "first_ms": F.min, "ttl": F.max},
     time="bucket",
 )
-# Alerts that late failures keep correcting, with the micro-batches that first and last wrote them.
+# Alerts that late failures keep correcting, with the steps that first and last wrote them.
 REVISED_ALERTS = Layout(
-    f"{_ALERT_COLUMNS}, raised_in bigint, revised_in bigint",
+    f"{ALERTS}, raised_in bigint, revised_in bigint",
     keys=("source_ip", "window_start"),
     combine={
         "window_count": F.max,
@@ -43,8 +36,10 @@ REVISED_ALERTS = Layout(
     time="window_start",
 )
 # Alerts that stay as they were first written.
-PUBLISHED_ALERTS = Layout(_ALERT_COLUMNS, keys=("source_ip", "window_start"), time="window_start")
-UNREADABLE_RECORDS = Layout("batch_id bigint, record_no bigint, sequence_no bigint, outcome string, payload string")
+PUBLISHED_ALERTS = Layout(ALERTS, keys=("source_ip", "window_start"), time="window_start")
+UNREADABLE_RECORDS = Layout(
+    "batch_id bigint, record_no bigint, sequence_no bigint, outcome string, payload string"
+)
 ALERTING_SOURCES = Layout(
     "source_ip string, category string, history_failed bigint, "
     "latest struct<window_start: bigint, window_count: bigint>, alert_rows bigint",
@@ -53,34 +48,9 @@ ALERTING_SOURCES = Layout(
 )
 
 
-def expiring_counts(failures: DataFrame, rule: AlertRule) -> DataFrame:
-    """`bucket_counts` with the `ttl` after which the live rule no longer needs them."""
-    return bucket_counts(failures, rule).withColumn("ttl", F.col("bucket") + rule.count_ttl_seconds)
-
-
-def affected_windows(counts: KeyedTable, change: Change, rule: AlertRule) -> DataFrame:
-    """The stored counts whose window `change` may have raised, with their `window_count`.
-
-    Time is cut into tiles one window long. A changed bucket affects the windows that end in its
-    own tile and the next, and those need no counts from before the previous tile.
-    """
-    slots = slots_around(change.slots, -2 * rule.window_seconds, 2 * rule.window_seconds)
-    changed = counts.rows_of(change)
-    if all(part == change.part for part in counts.parts_in(slots)):
-        return with_window_counts(changed, rule)
-    tile = floor_div(F.col("bucket"), rule.window_seconds)
-    tiles = (
-        changed.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("source_ip", (tile + F.col("step")).alias("tile"))
-        .agg((F.max("step") >= 0).alias("affected"))
-    )
-    nearby = counts.read(slots).withColumn("tile", tile).join(tiles, ["source_ip", "tile"])
-    return with_window_counts(nearby, rule).where("affected").drop("tile", "affected")
-
-
-def affected_alert_slots(change: Change, rule: AlertRule, offset: int = 0) -> set[int]:
-    """The slots in which the starts of the `affected_windows`, plus `offset`, can lie."""
-    return slots_around(change.slots, offset - 2 * rule.window_seconds, offset + 2 * rule.window_seconds)
+def affected_hours(hours: list[int], rule: AlertRule, offset: int = 0) -> set[int]:
+    """The hours of all counts and window starts that matter to counts changed in `hours`."""
+    return hours_around(hours, 2 * rule.window_seconds, offset)
 
 
 class WindowAlerts(Consumer):
@@ -89,22 +59,37 @@ class WindowAlerts(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream_failures(stream).select("source_ip", "ms")
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
-        return self.add_counts(expiring_counts(rows, self.rule), origin)
-
-    def add_counts(self, additions: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         counts = self.table("counts", BUCKET_COUNTS)
-        counted = counts.merge(additions, origin, counted_failed=sum_or_zero("fail_count"))
-        due = due_alerts(affected_windows(counts, counted, self.rule), self.rule)
-        return {**counted.figures, "alerts_written": self.store_alerts(due, counted, origin).part.rows}
-
-    def store_alerts(self, due: DataFrame, counted: Change, origin: Origin) -> Change:
-        stamped = due.withColumns(dict.fromkeys(("raised_in", "revised_in"), F.lit(origin.batch)))
-        return self.table("alerts", REVISED_ALERTS).merge(stamped, origin)
+        additions = alerts.expiring_counts(rows, self.rule)
+        counted = counts.add(additions, step, counted_failed=sum_or_zero("fail_count"))
+        hours = affected_hours(counted.hours, self.rule)
+        if counts.has_before(step):
+            windows = alerts.affected_windows(counts.read(hours), counted.rows, self.rule)
+        else:
+            windows = alerts.with_window_counts(counted.rows, self.rule)
+        written = self.store_alerts(alerts.due_alerts(windows, self.rule), step, hours)
+        return {**counted.figures, "alerts_written": written.size}
+
+    def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
+        """Store the alerts that this step found `due`; their windows all start in `hours`."""
+        stamped = due.withColumns(dict.fromkeys(("raised_in", "revised_in"), F.lit(step)))
+        return self.table("alerts", REVISED_ALERTS).add(stamped, step)
 
     def result(self) -> DataFrame:
         return self.table("alerts", REVISED_ALERTS).read().drop("raised_in", "revised_in")
 
+    def counts(self) -> DataFrame:
+        """The failures per source and bucket, with the `ttl` of each count."""
+        return self.table("counts", BUCKET_COUNTS).read().drop("first_ms")
+
+    def purge(self, now: int) -> int:
+        """Delete the counts whose `ttl` has come, while no query runs; return how many remain.
+
+        Failures that arrive later still count, but no longer together with the deleted ones.
+        """
+        return self.table("counts", BUCKET_COUNTS).retain(F.col("ttl") > now)
+
 
 class SpeedLayer(WindowAlerts):
     """`WindowAlerts` that also accounts for every record and sets the unreadable ones aside."""
@@ -115,14 +100,15 @@ class SpeedLayer(WindowAlerts):
         failing_source = F.when(F.col("ms").isNotNull(), F.col("source_ip")).alias("source_ip")
         return marked_failures(stream).select(failing_source, "ms", unreadable)
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         with cached(rows):
             unreadable = rows.where("unreadable IS NOT NULL").select("unreadable.*")
-            set_aside = self.table("unreadable", UNREADABLE_RECORDS).merge(unreadable, origin)
-            figures = super().absorb(rows.where("ms IS NOT NULL"), origin)
-            return {"processed": rows.count(), "unreadable": set_aside.part.rows, **figures}
+            set_aside = self.table("unreadable", UNREADABLE_RECORDS).add(unreadable, step)
+            figures = super().absorb(rows.where("ms IS NOT NULL"), step)
+            return {"processed": rows.count(), "unreadable": set_aside.size, **figures}
 
     def unreadable(self) -> DataFrame:
+        """The records that were set aside, with the reason and their payload."""
         return self.table("unreadable", UNREADABLE_RECORDS).read()
 
 
@@ -136,9 +122,8 @@ class LogAlerts(WindowAlerts):
 class EarlyAlerts(WindowAlerts):
     """Publishes an alert in the micro-batch that completes it, and never changes it afterwards."""
 
-    def store_alerts(self, due: DataFrame, counted: Change, origin: Origin) -> Change:
-        slots = affected_alert_slots(counted, self.rule)
-        return self.table("alerts", PUBLISHED_ALERTS).insert_absent(due, origin, slots)
+    def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
+        return self.table("alerts", PUBLISHED_ALERTS).add_absent(due, step, hours)
 
     def result(self) -> DataFrame:
         return self.table("alerts", PUBLISHED_ALERTS).read()
@@ -161,23 +146,22 @@ class LivePriority(WindowAlerts):
         super().__init__(spark, folder, rule)
         self.view, self.min_failed = view, min_failed
 
-    def store_alerts(self, due: DataFrame, counted: Change, origin: Origin) -> Change:
-        written = super().store_alerts(due, counted, origin)
-        history = read_view(self.spark, self.view).selectExpr("source_ip", "failed AS history_failed")
+    def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
+        written = super().store_alerts(due, step, hours)
         sources = (
             self.table("alerts", REVISED_ALERTS)
-            .read(written.slots)
-            .where(F.col("revised_in") == origin.batch)
+            .read(written.hours)
+            .where(F.col("revised_in") == step)
             .groupBy("source_ip")
             .agg(
                 F.max(F.struct("window_start", "window_count")).alias("latest"),
-                F.count_if(F.col("raised_in") == origin.batch).alias("alert_rows"),
+                F.count_if(F.col("raised_in") == step).alias("alert_rows"),
             )
-            .join(history, "source_ip", "left")
-            .fillna(0, "history_failed")
-            .withColumn("category", alerting_category(F.col("history_failed"), self.min_failed))
+            .join(read_view(self.spark, self.view), "source_ip", "left")
+            .withColumn("history_failed", F.coalesce("failed", F.lit(0)))
+            .withColumn("category", alerts.alerting_category(F.col("failed"), self.min_failed))
         )
-        self.table("sources", ALERTING_SOURCES).merge(sources, origin)
+        self.table("sources", ALERTING_SOURCES).add(sources, step)
         return written
 
     def result(self) -> DataFrame:

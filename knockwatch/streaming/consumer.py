@@ -10,41 +10,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch.settings import DEFAULT_RULE, AlertRule
 from knockwatch.sources.filesystem import join
-from knockwatch.sources.keyed_table import KeyedTable, Layout, Origin
+from knockwatch.sources.increments import IncrementalTable, Layout
 
 log = logging.getLogger(__name__)
 
-STREAM_FEED = "stream"
+# The step for what a table holds before the stream begins; micro-batches take the ones after it.
+INITIAL_STEP = 0
 
 
 class Consumer(ABC):
     """A streaming query that keeps its checkpoint and its tables under `folder`.
 
-    Spark hands a micro-batch over again if it is stopped half-way, and every table remembers the
-    last one that it took in. A new consumer on the same folder therefore carries on without losing
-    or recounting anything. Because state lies in tables and not behind a watermark, a record
-    counts however late it comes, and a micro-batch reads only the state near its own times.
+    Spark hands a micro-batch over again if it is stopped half-way, and every table knows which
+    ones it has taken in. A new consumer on the same folder therefore carries on without losing or
+    recounting anything. Where state lies in tables and not behind a watermark, a record counts
+    however late it comes, and a micro-batch reads only the state near its own times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE):
         self.spark, self.folder, self.rule = spark, folder, rule
-        self._tables: dict[str, KeyedTable] = {}
+        self._tables: dict[str, IncrementalTable] = {}
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation. It should pass on only the columns that `absorb` needs."""
 
     @abstractmethod
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         """Store one prepared micro-batch, safely if it is a repeat; return figures for the log."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the stored tables say so far. It may be called while the query runs."""
 
-    def table(self, name: str, layout: Layout) -> KeyedTable:
+    def table(self, name: str, layout: Layout) -> IncrementalTable:
         if name not in self._tables:
-            self._tables[name] = KeyedTable(self.spark, join(self.folder, name), layout)
+            self._tables[name] = IncrementalTable(self.spark, join(self.folder, name), layout)
         return self._tables[name]
 
     def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
@@ -61,7 +62,7 @@ class Consumer(ABC):
         return self
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
-        figures = self.absorb(rows, Origin(STREAM_FEED, batch))
+        figures = self.absorb(rows, INITIAL_STEP + 1 + batch)
         log.info("%s took in micro-batch %d: %s", type(self).__name__, batch, figures)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.operators.alerts import bucket_of
+from knockwatch.operators.alerts import bucket_of, expiring_counts
 from knockwatch.operators.deliveries import payload_digest, stream_failures
-from knockwatch.sources.keyed_table import Change, Layout, Origin
+from knockwatch.sources.increments import Layout
 from knockwatch.sources.scratch import cached
-from knockwatch.streaming.alerts import BUCKET_COUNTS, expiring_counts
+from knockwatch.streaming.alerts import BUCKET_COUNTS
 from knockwatch.streaming.consumer import Consumer
 
 SEEN_FAILURES = Layout(
@@ -25,7 +25,9 @@ TIMELY_AND_LATE_COUNTS = Layout(
     time="bucket",
 )
 LIVE_COUNTS = Layout("source_ip string, bucket bigint, fail_count bigint, ttl bigint")
-LATE_RECORDS = Layout("batch_id bigint, record_no bigint, sequence_no bigint, handled_at timestamp, payload string")
+LATE_RECORDS = Layout(
+    "batch_id bigint, record_no bigint, sequence_no bigint, handled_at timestamp, payload string"
+)
 
 
 class BucketCounts(Consumer):
@@ -34,37 +36,41 @@ class BucketCounts(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream_failures(stream).select("source_ip", "ms")
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         additions = expiring_counts(rows, self.rule)
         counts = self.table("counts", BUCKET_COUNTS)
-        return counts.merge(additions, origin, counted_failed=sum_or_zero("fail_count")).figures
+        return counts.add(additions, step, counted_failed=sum_or_zero("fail_count")).figures
 
     def result(self) -> DataFrame:
-        return self.table("counts", BUCKET_COUNTS).read().select("source_ip", "bucket", "fail_count")
+        counts = self.table("counts", BUCKET_COUNTS).read()
+        return counts.select("source_ip", "bucket", "fail_count")
 
 
 class DistinctBucketCounts(BucketCounts):
     """Counts records of equal sequence number and payload once, however late the repeat comes.
 
     Equal payloads fall in the same bucket, so a micro-batch is compared only with the failures
-    already seen in its own slots of time.
+    already seen in its own hours.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        failures = stream_failures(stream)
-        return failures.select("source_ip", bucket_of(self.rule), "ms", "sequence_no", payload_digest())
+        return stream_failures(stream).select(
+            "source_ip", bucket_of(self.rule), "ms", "sequence_no", payload_digest()
+        )
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         seen = self.table("seen", SEEN_FAILURES)
-        first_sightings = seen.insert_absent(rows.distinct(), origin)
-        return super().absorb(seen.rows_of(first_sightings), origin)
+        with cached(rows):
+            first_sightings = seen.add_absent(rows.distinct(), step, seen.hours_of(rows))
+        return super().absorb(first_sightings.rows, step)
 
 
 class ExpiringCounts(Consumer):
     """Keeps live counts that expire, and sets aside failures whose bucket had already expired.
 
     A failure is judged by the time at which its own batch was handled, never by what was read
-    before it. The live state expires by the latest such time; the result keeps all buckets.
+    before it. Each micro-batch expires the live state by its latest such time, so expired buckets
+    remain only in the result.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -72,40 +78,44 @@ class ExpiringCounts(Consumer):
         expired = handled >= bucket_of(self.rule) + self.rule.count_ttl_seconds
         described = F.struct("batch_id", "record_no", "sequence_no", "handled_at", "payload")
         return stream_failures(stream).select(
-            "source_ip", bucket_of(self.rule), handled.alias("handled"), F.when(expired, described).alias("late")
+            "source_ip",
+            bucket_of(self.rule),
+            handled.alias("handled"),
+            F.when(expired, described).alias("late"),
         )
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
-        output = self.table("counts", TIMELY_AND_LATE_COUNTS)
-        previous = output.last_change(origin.feed)
-        clock = F.greatest(F.max("last_handled"), F.lit(previous.figures["clock"] if previous else 0))
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         with cached(rows):
-            self.table("late", LATE_RECORDS).merge(rows.where("late IS NOT NULL").select("late.*"), origin)
+            late = rows.where("late IS NOT NULL").select("late.*")
+            set_aside = self.table("late", LATE_RECORDS).add(late, step)
             additions = rows.groupBy("source_ip", "bucket").agg(
                 F.expr("count_if(late IS NULL) AS fail_count"),
                 F.count("late").alias("too_late"),
                 F.max("handled").alias("last_handled"),
             )
-            counted = output.merge(additions, origin, clock=clock, too_late=sum_or_zero("too_late"))
-        live = self._advance(output.rows_of(counted), counted.figures["clock"], origin)
-        return {**counted.figures, "live_buckets": live.part.rows}
+            output = self.table("counts", TIMELY_AND_LATE_COUNTS)
+            counted = output.add(additions, step, clock=F.coalesce(F.max("last_handled"), F.lit(0)))
+        alive = self._alive(counted.rows, counted.figures["clock"])
+        live = self.table("live", LIVE_COUNTS).replace(alive, step)
+        return {**counted.figures, "too_late": set_aside.size, "live_buckets": live.size}
 
     def result(self) -> DataFrame:
         return self.table("counts", TIMELY_AND_LATE_COUNTS).read().drop("last_handled")
 
     def live_state(self) -> DataFrame:
+        """The counts that have not expired."""
         return self.table("live", LIVE_COUNTS).read()
 
     def late_records(self) -> DataFrame:
+        """The failures that came too late, as they were delivered."""
         return self.table("late", LATE_RECORDS).read()
 
-    def _advance(self, additions: DataFrame, clock: int, origin: Origin) -> Change:
+    def _alive(self, additions: DataFrame, clock: int) -> DataFrame:
         ttl = F.col("bucket") + self.rule.count_ttl_seconds
-        alive = (
+        return (
             self.live_state()
             .unionByName(additions, allowMissingColumns=True)
             .where(ttl > clock)
             .groupBy("source_ip", "bucket")
             .agg(F.sum("fail_count").alias("fail_count"), ttl.alias("ttl"))
         )
-        return self.table("live", LIVE_COUNTS).replace(alive, origin)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
 from knockwatch.operators.deliveries import opened_records
-from knockwatch.sources.keyed_table import Layout, Origin
+from knockwatch.sources.increments import Layout
 from knockwatch.sources.landing import ERROR_FOLDER, hour_folder, land_lines
 from knockwatch.sources.scratch import cached
 from knockwatch.streaming.consumer import Consumer
@@ -17,6 +17,7 @@ LEDGER = Layout(
     keys=("folder",),
     combine={"records": F.sum, "decoded_bytes": F.sum},
 )
+_DESCRIPTION = ("batch_id", "record_no", "sequence_no", "shard_key", "arrived_at", "payload")
 
 
 class RawLanding(Consumer):
@@ -27,13 +28,17 @@ class RawLanding(Consumer):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        undecodable = F.col("content").isNull()
-        arrival = F.unix_seconds(F.coalesce("arrived_at", "handled_at"))
-        described = F.struct("batch_id", "record_no", "sequence_no", "shard_key", "arrived_at", "payload")
-        return opened_records(stream).select(
-            F.when(undecodable, ERROR_FOLDER).otherwise(hour_folder(arrival)).alias("folder"),
-            F.when(undecodable, F.to_json(described, {"timeZone": "UTC"})).otherwise(self.line()).alias("line"),
-            F.octet_length("content").alias("decoded_bytes"),
+        arrival_hour = hour_folder(F.unix_seconds(F.coalesce("arrived_at", "handled_at")))
+        folder = F.when(F.col("line").isNull(), ERROR_FOLDER).otherwise(arrival_hour)
+        description = F.to_json(F.struct(*_DESCRIPTION), {"timeZone": "UTC"})
+        return (
+            opened_records(stream)
+            .withColumn("line", self.line())
+            .select(
+                folder.alias("folder"),
+                F.coalesce("line", description).alias("line"),
+                F.octet_length("content").alias("decoded_bytes"),
+            )
         )
 
     def line(self) -> Column:
@@ -41,21 +46,26 @@ class RawLanding(Consumer):
         closing = "int(substring(content, -1) = X'0A')"
         return F.expr(f"string(substring(content, 1, length(content) - {closing}))")
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         with cached(rows):
-            land_lines(rows, self.folder, f"{origin.feed}-{origin.batch}")
+            land_lines(rows, self.folder, f"stream-{step}")
             received = rows.groupBy("folder").agg(
                 F.count("*").alias("records"), sum_or_zero("decoded_bytes").alias("decoded_bytes")
             )
-            return self.table("_ledger", LEDGER).merge(received, origin, landed=sum_or_zero("records")).figures
+            ledger = self.table("_ledger", LEDGER)
+            return ledger.add(received, step, landed=sum_or_zero("records")).figures
 
     def result(self) -> DataFrame:
         return self.table("_ledger", LEDGER).read()
 
 
 class JsonLinesLanding(RawLanding):
-    """A `RawLanding` that keeps each record on one line, even if its sender spread it over several."""
+    """A `RawLanding` whose lines read back as the very records that the stream's consumers see.
+
+    A record stays on one line even if its sender spread it over several, and content that is not
+    UTF-8, which a reader of the files would repair, goes to the error folder.
+    """
 
     def line(self) -> Column:
-        # JSON allows a tab exactly where it allows a line break, so no record gains or loses validity.
-        return F.regexp_replace(super().line(), r"[\r\n]", "\t")
+        # JSON allows a tab exactly where it allows a line break, so validity does not change.
+        return F.regexp_replace(F.try_validate_utf8(super().line()), r"[\r\n]", "\t")

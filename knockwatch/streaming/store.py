@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.operators.alerts import as_store_rows, due_alerts
+from knockwatch.operators import alerts
 from knockwatch.operators.deliveries import stream_failures
 from knockwatch.schemas import TABLES
 from knockwatch.settings import ALERT_KEY_OFFSET
-from knockwatch.sources.keyed_table import Change, KeyedTable, Layout, Origin, newest
-from knockwatch.streaming.alerts import affected_alert_slots, affected_windows, expiring_counts
-from knockwatch.streaming.consumer import Consumer
+from knockwatch.sources.increments import IncrementalTable, Layout, newest
+from knockwatch.sources.scratch import cached
+from knockwatch.streaming.alerts import affected_hours
+from knockwatch.streaming.consumer import INITIAL_STEP, Consumer
 
+_KEYS = ["source_ip", "bucket"]
 _OVERWRITTEN = ("kind", "window_start", "window_count", "first_seen_ts", "ttl")
 _BOOKKEEPING = ("first_ms", "inherited", "due")
 
@@ -21,7 +23,7 @@ _BOOKKEEPING = ("first_ms", "inherited", "due")
 # start, and whether the stream has found an alert due.
 STORE = Layout(
     f"{TABLES['speed_state']}, first_ms bigint, inherited boolean, due boolean",
-    keys=("source_ip", "bucket"),
+    keys=tuple(_KEYS),
     combine={
         "fail_count": F.sum,
         **dict.fromkeys(_OVERWRITTEN, newest),
@@ -37,18 +39,18 @@ class StoredCounts(Consumer):
     """Adds the stream's failures to the bucket counts of a store that may already hold rows."""
 
     @property
-    def store(self) -> KeyedTable:
+    def store(self) -> IncrementalTable:
         return self.table("store", STORE)
 
     def inherit(self, state: DataFrame) -> Self:
-        """Load an export of an existing store. Only the first call on a folder does anything."""
-        self.store.merge(state.withColumn("inherited", F.lit(True)), Origin("inherited"))
+        """Load an export of an existing store. This does nothing unless the folder is new."""
+        if self.store.is_new():
+            self.store.add(state.withColumn("inherited", F.lit(True)), INITIAL_STEP)
         return self
 
     def purge(self, now: int) -> int:
         """Delete the rows whose `ttl` has come, while no query runs; return how many remain."""
-        alive = self.store.read().where(F.col("ttl") > now)
-        return self.store.replace(alive, self.store.next_origin("purge")).part.rows
+        return self.store.retain(F.col("ttl") > now)
 
     def rows(self) -> DataFrame:
         """Everything in the store, in the columns of its export."""
@@ -57,42 +59,29 @@ class StoredCounts(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream_failures(stream).select("source_ip", "ms")
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
-        return self._add_failures(rows, origin).figures
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
+        additions = alerts.expiring_counts(rows, self.rule)
+        return self.store.add(additions, step, counted_failed=sum_or_zero("fail_count")).figures
 
     def result(self) -> DataFrame:
         counts = self.rows().where(F.col("bucket") < ALERT_KEY_OFFSET)
-        return counts.select("source_ip", "bucket", "fail_count", "ttl")
-
-    def _add_failures(self, failures: DataFrame, origin: Origin) -> Change:
-        additions = expiring_counts(failures, self.rule)
-        return self.store.merge(additions, origin, counted_failed=sum_or_zero("fail_count"))
+        return counts.select(*_KEYS, "fail_count", "ttl")
 
 
 class StoredAlerts(StoredCounts):
     """`StoredCounts` that goes on alerting, and leaves every inherited alert as it is.
 
-    The result lists the alerts due at buckets with a streamed failure, and which were `inserted`.
+    A micro-batch stores its counts and its alerts in one write. The result lists the alerts due at
+    buckets with a streamed failure, and which of them were `inserted`.
     """
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
-        counted = self._add_failures(rows, origin)
-        streamed = affected_windows(self.store, counted, self.rule).where("first_ms IS NOT NULL")
-        inherited = (
-            self.store.read(affected_alert_slots(counted, self.rule, ALERT_KEY_OFFSET))
-            .where("inherited")
-            .select("source_ip", "bucket", "inherited")
-        )
-        # A null leaves the stored value in place.
-        is_new = F.col("inherited").isNull()
-        alerts = (
-            as_store_rows(due_alerts(streamed, self.rule))
-            .withColumn("due", F.lit(True))
-            .join(inherited, ["source_ip", "bucket"], "left")
-            .withColumns({name: F.when(is_new, F.col(name)) for name in _OVERWRITTEN})
-        )
-        written = self.store.merge(alerts, Origin(f"{origin.feed} alerts", origin.batch))
-        return {**counted.figures, "alerts_due": written.part.rows}
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
+        figures = {"counted_failed": sum_or_zero("fail_count"), "alerts_due": F.count("due")}
+        with cached(alerts.expiring_counts(rows, self.rule)) as additions:
+            hours = self.store.hours_of(additions)
+            due = self._sparing_inherited(self._due(additions, hours), hours)
+            change = additions.unionByName(due, allowMissingColumns=True)
+            return self.store.add(change, step, **figures).figures
 
     def result(self) -> DataFrame:
         due = self.store.read().where("due")
@@ -102,3 +91,22 @@ class StoredAlerts(StoredCounts):
             "window_count",
             "inherited IS NULL AS inserted",
         )
+
+    def _due(self, additions: DataFrame, hours: list[int]) -> DataFrame:
+        counts = (
+            self.store.read(affected_hours(hours, self.rule))
+            .unionByName(additions, allowMissingColumns=True)
+            .groupBy(*_KEYS)
+            .agg(F.sum("fail_count").alias("fail_count"), F.min("first_ms").alias("first_ms"))
+        )
+        windows = alerts.affected_windows(counts, additions, self.rule)
+        due = alerts.due_alerts(windows.where("first_ms IS NOT NULL"), self.rule)
+        return alerts.as_store_rows(due).withColumn("due", F.lit(True))
+
+    def _sparing_inherited(self, due: DataFrame, hours: list[int]) -> DataFrame:
+        """Blank the alerts that the store held from the start: a null leaves a stored value."""
+        stored = self.store.read(affected_hours(hours, self.rule, ALERT_KEY_OFFSET))
+        inherited = stored.where("inherited").select(*_KEYS, "inherited")
+        is_new = F.col("inherited").isNull()
+        blanked = {name: F.when(is_new, F.col(name)) for name in _OVERWRITTEN}
+        return due.join(inherited, _KEYS, "left").withColumns(blanked)

@@ -12,7 +12,7 @@ from knockwatch.operators.quality import has_source
 from knockwatch.operators.reputation import COUNT_COLUMNS, batch_view
 from knockwatch.operators.windows import merge_spans
 from knockwatch.schemas import BATCH_VIEW
-from knockwatch.sources.keyed_table import Layout, Origin
+from knockwatch.sources.increments import Layout
 from knockwatch.streaming.consumer import Consumer
 
 VIEW = Layout(
@@ -30,7 +30,10 @@ SHARD_MINUTES = Layout(
     "shard string, minute_start bigint, batches bigint, records bigint, aged bigint, "
     "age_sum_us decimal(38, 0), age_max_us bigint",
     keys=("shard", "minute_start"),
-    combine={**dict.fromkeys(("batches", "records", "aged", "age_sum_us"), F.sum), "age_max_us": F.max},
+    combine={
+        **dict.fromkeys(("batches", "records", "aged", "age_sum_us"), F.sum),
+        "age_max_us": F.max,
+    },
     time="minute_start",
 )
 
@@ -39,10 +42,12 @@ class RunningView(Consumer):
     """The per-source reputation view of everything streamed so far."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decoded_records(stream).where(has_source()).select("source_ip", "status", "producer_ts")
+        records = decoded_records(stream).where(has_source())
+        return records.select("source_ip", "status", "producer_ts")
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
-        return self.table("view", VIEW).merge(batch_view(rows), origin, records=sum_or_zero("total")).figures
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
+        view = self.table("view", VIEW)
+        return view.add(batch_view(rows), step, records=sum_or_zero("total")).figures
 
     def result(self) -> DataFrame:
         return self.table("view", VIEW).read()
@@ -59,17 +64,22 @@ class AttackSessions(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream_failures(stream).select("source_ip", "ms")
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         period = period_start(F.col("ms"), self.rule.window_seconds).alias("period")
         bursts = rows.groupBy("source_ip", period).agg(
-            F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"), F.count("*").alias("failures")
+            F.min("ms").alias("first_ms"),
+            F.max("ms").alias("last_ms"),
+            F.count("*").alias("failures"),
         )
-        return self.table("bursts", BURSTS).merge(bursts, origin, counted_failed=sum_or_zero("failures")).figures
+        table = self.table("bursts", BURSTS)
+        return table.add(bursts, step, counted_failed=sum_or_zero("failures")).figures
 
     def result(self) -> DataFrame:
         longest_pause = self.rule.window_seconds * 1000 - 1
         bursts = self.table("bursts", BURSTS).read()
-        sessions = merge_spans(bursts, ["source_ip"], "first_ms", "last_ms", longest_pause, failures=F.sum("failures"))
+        sessions = merge_spans(
+            bursts, ["source_ip"], "first_ms", "last_ms", longest_pause, failures=F.sum("failures")
+        )
         return sessions.where(F.col("failures") >= self.rule.threshold).select(
             "source_ip",
             record_time(F.col("first_ms")).alias("first_ts"),
@@ -82,15 +92,15 @@ class LagMonitor(Consumer):
     """Per shard and minute: batches, records, and the age of the records when they were handled."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        listed = stream.select("shard", "handled_at", F.posexplode_outer("records.arrived_at").alias("place", "arrived_at"))
-        return listed.select(
+        arrivals = F.posexplode_outer("records.arrived_at").alias("place", "arrived_at")
+        return stream.select("shard", "handled_at", arrivals).select(
             "shard",
             floor_to(F.unix_seconds("handled_at"), MINUTE).alias("minute_start"),
             "place",
             F.expr("unix_micros(handled_at) - unix_micros(arrived_at) AS age_us"),
         )
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         minutes = rows.groupBy("shard", "minute_start").agg(
             F.expr("count_if(coalesce(place, 0) = 0) AS batches"),
             F.count("place").alias("records"),
@@ -99,10 +109,11 @@ class LagMonitor(Consumer):
             F.max("age_us").alias("age_max_us"),
         )
         table = self.table("minutes", SHARD_MINUTES)
-        return table.merge(minutes, origin, age_max_ms=F.max("age_max_us") / 1000).figures
+        return table.add(minutes, step, age_max_ms=F.max("age_max_us") / 1000).figures
 
     def result(self) -> DataFrame:
-        return self.table("minutes", SHARD_MINUTES).read().selectExpr(
+        minutes = self.table("minutes", SHARD_MINUTES).read()
+        return minutes.selectExpr(
             "shard",
             "minute_start",
             "batches",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from knockwatch.operators.alerts import due_alerts
 from knockwatch.operators.deliveries import stream_failures
 from knockwatch.settings import AlertRule
-from knockwatch.sources.keyed_table import Origin
 from knockwatch.streaming.alerts import PUBLISHED_ALERTS
 from knockwatch.streaming.consumer import Consumer
 
@@ -37,7 +36,8 @@ class ClosedWindowAlerts(Consumer):
     """Appends an alert, with its final count, once the watermark has passed its window."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        bucket, window = f"{self.rule.bucket_seconds} seconds", f"{self.rule.window_seconds} seconds"
+        bucket = f"{self.rule.bucket_seconds} seconds"
+        window = f"{self.rule.window_seconds} seconds"
         # Sliding over bucket counts copies each bucket ten times, not each failure.
         buckets = (
             watermarked_failures(stream, self.rule)
@@ -50,11 +50,11 @@ class ClosedWindowAlerts(Consumer):
             F.max("first_ms").alias("first_ms"),
         )
         # Windows that only trail an attack that has stopped raise no alert.
-        ends_with_a_failure = F.col("bucket") + self.rule.bucket_seconds == F.unix_seconds("window.end")
-        return due_alerts(windows.where(ends_with_a_failure), self.rule)
+        last_bucket = F.unix_seconds("window.end") - self.rule.bucket_seconds
+        return due_alerts(windows.where(F.col("bucket") == last_bucket), self.rule)
 
-    def absorb(self, rows: DataFrame, origin: Origin) -> dict[str, Any]:
-        return {"alerts": self.table("alerts", PUBLISHED_ALERTS).merge(rows, origin).part.rows}
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
+        return {"alerts": self.table("alerts", PUBLISHED_ALERTS).add(rows, step).size}
 
     def result(self) -> DataFrame:
         return self.table("alerts", PUBLISHED_ALERTS).read()

@@ -52,7 +52,7 @@ def _sorted_rows(table):
         (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
         for column in table.columns
     ]
-    exact = [place for place, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
+    exact = [place for place, kind in enumerate(table.schema.types) if kind != pa.float64()]
     return sorted(zip(*columns), key=lambda row: repr([row[place] for place in exact]))
 
 

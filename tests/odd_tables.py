@@ -88,6 +88,10 @@ def build():
     return {make.__name__: list(make(random.Random(7))) for make in makers}
 
 
+def or_null(rng, value, odds):
+    return rng.choice([value] * odds + [None])
+
+
 def bursts(rng, origin):
     """Failures as (second, source), on and around every edge of the alert rule near `origin`."""
     plans = [
@@ -103,7 +107,7 @@ def bursts(rng, origin):
         [round(rng.uniform(-900, 900), 3) for _ in range(330)],
         [rng.randrange(-600, 600, 10) for _ in range(230)],
     ]
-    return [(origin + at, f"192.0.2.{number}") for number, plan in enumerate(plans, 1) for at in plan]
+    return [(origin + at, f"192.0.2.{last}") for last, plan in enumerate(plans, 1) for at in plan]
 
 
 def auth_events(rng):
@@ -145,7 +149,7 @@ def sshd_lines(rng):
         "message repeated 0 times: [ Failed password for root from 10.0.0.7 port 22]",
         "message repeated 999999999 times: [ Failed password for root from 192.0.2.1 port 22]",
         "message repeated 1234567890 times: [ Failed password for root from 10.0.0.8 port 22]",
-        "message repeated 2 times: authentication failure Failed password for a from 1.1.1.1 port 2",
+        "message repeated 2 times:authentication failure Failed password for a from 1.1.1.1 port 2",
         "so message repeated 2 times: [ Failed password for root from 10.0.0.9 port 22]",
     ]
     clocks = ["Feb 29 04:05:06", "Dez 27 04:05:06", "Jan  2 24:61", "Jan 0 01:02:03", "Mar 1 1:2:3"]
@@ -175,15 +179,17 @@ def landing_lines(rng):
 
 def stream_batches(rng):
     failures = bursts(rng, 0) + bursts(rng, 3600)
-    timed = [(at + rng.choice([1] * 8 + [200, 700]), record(at, source) + "\n") for at, source in failures]
+    delays = [1] * 8 + [200, 700]
+    timed = [(at + rng.choice(delays), record(at, source) + "\n") for at, source in failures]
     spread_out = json.dumps(json.loads(record(5, "192.0.2.77")), indent=1)
-    odd = [*ODD_JSON, spread_out, f"{record(1)}\n{record(2)}", record(1).encode().replace(b"root", b"\xff")]
+    not_utf8 = record(1).encode().replace(b"root", b"\xff")
+    odd = [*ODD_JSON, spread_out, f"{record(1)}\n{record(2)}", not_utf8]
     payloads = [(at, payload(text)) for at, text in timed + [(5, text) for text in odd]]
     payloads += [(6, text) for text in (None, "%%%", "QQ", "QQ  ", "QQ==\n", "Q===", "QQ==QQ==")]
     payloads.sort(key=lambda item: item[0])
 
     listed = [
-        (rng.choice([number] * 9 + [None]), rng.choice(["a", "b", None]), rng.choice([moment(at), None]), text)
+        (or_null(rng, number, 9), rng.choice(["a", "b", None]), or_null(rng, moment(at), 1), text)
         for number, (at, text) in enumerate(payloads)
     ]
     ids = iter(rng.sample(range(10_000), 10_000))
@@ -191,8 +197,9 @@ def stream_batches(rng):
     while start < len(listed):
         end = min(start + rng.randrange(40), len(listed))
         handled = moment(payloads[max(end - 1, 0)][0] // 20 * 20 + rng.choice([20, 20.0005]))
+        records = listed[start:end] + [None] * (end % 7 == 0)
         for _ in range(rng.choice([1] * 9 + [2])):
-            yield next(ids), f"shard-{end % 2}", handled, listed[start:end] + [None] * (end % 7 == 0)
+            yield next(ids), f"shard-{end % 2}", handled, records
         start = end
     yield next(ids), "idle", moment(9), []
 
@@ -204,7 +211,7 @@ def speed_state(rng):
             count = rng.choice([None, 1, 25])
             yield source, bucket, count, None, None, None, None, bucket + rng.choice([30, 360])
         for start in rng.sample([EPOCH - 3600, EPOCH - 3570, EPOCH - 270, EPOCH - 240], 2):
-            kind, shown = rng.choice(["alert"] * 5 + [None, "Alert"]), rng.choice([start] * 5 + [None])
+            kind, shown = rng.choice(["alert"] * 5 + [None, "Alert"]), or_null(rng, start, 5)
             count, first = rng.choice([None, 0, 50, 50, 70]), rng.choice([None, stamp(-1)])
             yield source, ALERT_KEY_OFFSET + start, None, kind, shown, count, first, start + 3600
 
@@ -219,13 +226,14 @@ def cluster_steps(rng):
     for step in range(600):
         name = rng.choice(["exp1-n{}-run{}"] * 8 + ["exp1-n0{}-run0{}-again", "x exp1-n{}-run{}"])
         start = rng.randrange(0, 14400, 600)
-        times = [rng.choice([moment(start + delay)] * 12 + [None]) for delay in (0, rng.choice([0, 600, -600]))]
+        times = [or_null(rng, moment(start + lag), 12) for lag in (0, rng.choice([0, 600, -600]))]
         output = (
             f"records aggregated  : {rng.choice([48250000, 7, 10**20, ''])}\n"
             f"ELAPSED_SECONDS: {rng.choice([0, 12, 12.5, 'n/a', rng.randrange(999) / 8])}\n"
         )
         stdout = rng.choice([output] * 8 + [None, output + "ELAPSED_SECONDS: 1"])
-        yield step, step % 4, name.format(rng.randrange(4), rng.randrange(3)), "DONE", *times, stdout
+        name = name.format(rng.randrange(4), rng.randrange(3))
+        yield step, step % 4, name, "DONE", *times, stdout
 
 
 def cluster_nodes(rng):
@@ -238,11 +246,13 @@ def load_tiers(rng):
     for tier in range(24):
         start = rng.randrange(0, 1200, 10)
         end = start + rng.choice([0, 180, 180, 100_000, -100, -500])
-        yield tier, tier % 4, rng.choice([1, 100]), rng.choice([0, 120, 180]), moment(start), moment(end)
+        rate, hold = rng.choice([1, 100]), rng.choice([0, 120, 180])
+        yield tier, tier % 4, rate, hold, moment(start), moment(end)
 
 
 def metric_points(rng):
-    names = ["IncomingRecords", "Duration", "GetRecords.IteratorAgeMilliseconds", "Errors", "duration"]
+    backlog = "GetRecords.IteratorAgeMilliseconds"
+    names = ["IncomingRecords", "Duration", backlog, "Errors", "duration"]
     for _ in range(900):
         deployment = rng.randrange(3)
         value = rng.choice([None, float("nan"), float("-inf"), 0.0, -2.5, rng.randrange(400) / 4])

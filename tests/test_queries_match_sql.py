@@ -19,7 +19,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, started a few at a time, because one small query leaves most cores idle."""
+    """The selected cases, started a few at a time, since one small query leaves most cores idle."""
 
     def run(name, data_dir):
         rows = named_queries()[name](spark, data_dir)
