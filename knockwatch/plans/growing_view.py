@@ -15,6 +15,7 @@ from knockwatch.streaming.views import VIEW
 _HISTORY_STEP = 0
 
 # The view with the steps that first and last touched each row.
+_STEPS = ("first_step", "last_step")
 GROWING_VIEW = Layout(
     f"{VIEW.schema}, first_step bigint, last_step bigint",
     keys=VIEW.keys,
@@ -26,11 +27,11 @@ def is_stamped_on(day: date) -> Column:
     return F.col("producer_ts").startswith(day.isoformat())
 
 
-def start(history: DataFrame, location: str) -> None:
+def start(history: DataFrame, location: str) -> JobResult:
     """Store the view of `history` as the base for `merge_day`, unless there is a view already."""
     view = IncrementalTable(history.sparkSession, location, GROWING_VIEW)
-    if view.is_new():
-        _add(view, history, _HISTORY_STEP)
+    sources = _add(view, history, _HISTORY_STEP) if view.is_new() else 0
+    return JobResult(view.read().drop(*_STEPS), {"sources stored": sources})
 
 
 def merge_day(records: DataFrame, location: str, day: date) -> JobResult:
@@ -46,7 +47,7 @@ def merge_day(records: DataFrame, location: str, day: date) -> JobResult:
         .when(F.col("last_step") == step, "updated")
         .otherwise("unchanged")
     )
-    merged = view.read().withColumn("merge_action", action).drop("first_step", "last_step")
+    merged = view.read().withColumn("merge_action", action).drop(*_STEPS)
     return JobResult(merged, {"day": day.isoformat(), "sources merged": sources})
 
 
@@ -57,5 +58,5 @@ def read_any_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _add(view: IncrementalTable, records: DataFrame, step: int) -> int:
-    steps = dict.fromkeys(("first_step", "last_step"), F.lit(step))
+    steps = dict.fromkeys(_STEPS, F.lit(step))
     return view.add(batch_view(records).withColumns(steps), step).size

@@ -23,7 +23,7 @@ def countable_records(lines: DataFrame, on_fault: str) -> DataFrame:
         faulty = quality.problems(lines, check_time=False).orderBy("object_key", "line_no").first()
         if faulty:
             place = f"{faulty.object_key}:{faulty.line_no}"
-            raise LandingError(f"{place}: {faulty.problem}: {faulty.excerpt}")
+            raise LandingError(f"{place}: {faulty.problem}: {faulty.excerpt!r}")
     records = quality.landed_records(lines)
     return records.where(quality.fault().isNull()) if on_fault == "drop" else records
 
@@ -57,7 +57,7 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     if is_table(path):
         return read_table(spark, path, "speed_state")
     if any(map(is_table, FileSystem(spark, path).names(path))):
-        return as_store_rows(read_alerts(spark, path))
+        return as_store_rows(read_alerts(spark, path)).selectExpr("*", "bigint(NULL) AS fail_count")
     consumer = open_consumer(spark, path)
     if isinstance(consumer, StoredCounts):
         return consumer.rows()

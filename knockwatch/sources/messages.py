@@ -1,12 +1,16 @@
-"""Adapters that give other forms of the record stream the shape of `stream_batches`.
+"""The record stream in its several forms, each brought into the shape of `stream_batches`.
 
-They are stateless, so every consumer and every delivery analysis accepts what they return.
+The adapters are stateless, so every consumer and every delivery analysis accepts what they return.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import named, with_pinned
+from knockwatch.sources.tables import stream_table
+from knockwatch.sources.text_files import stream_lines
+
+STREAM_FORMATS = ("batches", "records", "envelopes", "kafka")
 
 # The event that a serverless stream trigger hands to its function: a list of base64 records.
 _ENVELOPE = (
@@ -15,13 +19,52 @@ _ENVELOPE = (
 )
 
 
+def stream_batches(
+    spark: SparkSession,
+    source: str,
+    stream_format: str = "batches",
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Follow Parquet batches, JSON records, captured trigger events, or `host:port/topic`.
+
+    The last needs Spark's Kafka connector on the class path, and starts at the topic's end.
+    """
+    if stream_format == "batches":
+        return stream_table(spark, source, "stream_batches", files_per_trigger)
+    if stream_format == "records":
+        return batches_from_records(stream_lines(spark, source, files_per_trigger))
+    if stream_format == "envelopes":
+        return batches_from_envelopes(stream_lines(spark, source, files_per_trigger))
+    if stream_format == "kafka":
+        servers, _, topic = source.partition("/")
+        settings = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+        return batches_from_messages(spark.readStream.format("kafka").options(**settings).load())
+    raise ValueError(f"stream_format must be one of {STREAM_FORMATS}, not {stream_format!r}")
+
+
+def batches_from_records(lines: DataFrame) -> DataFrame:
+    """One single-record batch per line of `read_lines`, handled now. It has no sequence number."""
+    record = named(
+        sequence_no=F.lit(None).cast("bigint"),
+        shard_key=F.lit(None).cast("string"),
+        arrived_at=F.col("modified_at"),
+        payload=_payload("line"),
+    )
+    return lines.select(
+        F.xxhash64("file", "line").alias("batch_id"),
+        F.regexp_extract("file", "([^/]*)/[^/]*$", 1).alias("shard"),
+        F.current_timestamp().alias("handled_at"),
+        F.array(F.struct(*record)).alias("records"),
+    )
+
+
 def batches_from_messages(messages: DataFrame) -> DataFrame:
     """One single-record batch per row of Spark's Kafka source, handled now."""
     record = named(
         sequence_no=F.col("offset"),
         shard_key=F.col("key").cast("string"),
         arrived_at=F.col("timestamp"),
-        payload=F.replace(F.base64("value"), F.lit("\r\n")),
+        payload=_payload("value"),
     )
     # Ids rise with the offset, which keeps the order of delivery within a partition.
     batch_id = F.shiftleft("offset", 16) + F.col("partition")
@@ -55,3 +98,8 @@ def batches_from_envelopes(lines: DataFrame) -> DataFrame:
         F.col("modified_at").alias("handled_at"),
         F.transform("items", record).alias("records"),
     )
+
+
+def _payload(content: str) -> Column:
+    """Standard base64; Spark's own breaks it into lines."""
+    return F.replace(F.base64(content), F.lit("\r\n"))
