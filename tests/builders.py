@@ -1,8 +1,10 @@
 """Builders of small inputs. All addresses, names and log lines are made up for the tests."""
 
 import base64
+import gzip
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,3 +71,30 @@ def rows_of(table, *columns):
 
 def ordered(rows):
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def write_lines(path, lines, ending="\n"):
+    """Write a text file, as gzip if its name says so, and return its path as text."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(line + ending for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def written_lines(folder):
+    """The lines of all files that Spark wrote under `folder`, in the order of their paths."""
+    files = sorted(Path(folder).rglob("part-*"))
+    return [line for file in files for line in file.read_text().split("\n")[:-1]]
+
+
+def fingerprint(folder):
+    """The content of every file under `folder`."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def mutated(rng, text, snippets):
+    """`text` with up to three of its places cut out or overwritten by `snippets`."""
+    for _ in range(rng.randrange(4)):
+        place = rng.randrange(len(text) + 1)
+        text = text[:place] + rng.choice(["", *snippets]) + text[place + rng.choice([0, 1, 1, 9]) :]
+    return text
