@@ -19,11 +19,13 @@ from knockwatch.cli.options import (
     number,
     option,
 )
-from knockwatch.plans import growing_view, ingest, landing, views
+from knockwatch.operators.log_lines import parse_records
+from knockwatch.plans import growing_view, ingest, landing, offender_table, views
 from knockwatch.plans.inputs import POLICIES, read_records
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.sources.outputs import require_apart
 from knockwatch.sources.text_files import read_log_lines
+from knockwatch.sources.views import read_view
 
 
 @command(
@@ -39,8 +41,8 @@ def ingest_logs(spark: SparkSession, args: Namespace) -> JobResult:
     if not (args.output or args.dry_run):
         raise SystemExit("give an output folder or --dry-run")
     require_apart(spark, args.logs, args.output)
-    lines = read_log_lines(spark, args.logs, args.clock, args.year)
-    return ingest.ingest_logs(lines, None if args.dry_run else args.output, args.shards)
+    records = parse_records(read_log_lines(spark, args.logs, args.clock, args.year))
+    return ingest.send_records(records, None if args.dry_run else args.output, args.shards)
 
 
 @command(LOGS, number("--window", "window in seconds", 300), number("--top", "rows to report", 15))
@@ -96,7 +98,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> JobResult:
 @command(VIEW, option("csv", "CSV counts with header, such as count-sources writes"))
 def compare(spark: SparkSession, args: Namespace) -> JobResult:
     """Check a stored view against counts from elsewhere."""
-    view = growing_view.read_any_view(spark, args.view)
+    view = read_view(spark, args.view)
     return views.compare_views(view, views.read_counts_csv(spark, args.csv), ("view", "csv"))
 
 
@@ -132,15 +134,15 @@ def replicate(spark: SparkSession, args: Namespace) -> JobResult:
 
 @command(
     VIEW,
-    option("--database", "database of the table", default=views.DATABASE),
-    option("--table", "name of the table", default=views.TABLE),
+    option("--database", "database of the table", default=offender_table.DATABASE),
+    option("--table", "name of the table", default=offender_table.TABLE),
     BAR,
     number("--limit", "offenders to report", 1000),
 )
 def offenders(spark: SparkSession, args: Namespace) -> JobResult:
     """Expose a stored view as an external table and list its worst offenders."""
-    name = views.register_view(spark, args.view, args.database, args.table)
-    worst = views.worst_offenders(spark, name, args.min_failed, args.limit)
+    name = offender_table.register_view(spark, args.view, args.database, args.table)
+    worst = offender_table.worst_offenders(spark, name, args.min_failed, args.limit)
     return JobResult(worst, {"table": name, "offenders": listing(worst, args.limit)})
 
 

@@ -23,7 +23,6 @@ from knockwatch.cli.options import (
 )
 from knockwatch.operators.serving import current_windows
 from knockwatch.plans import alerts, end_to_end, serving
-from knockwatch.plans.growing_view import read_any_view
 from knockwatch.plans.inputs import open_consumer, read_records, read_state
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.settings import PANEL_ROWS, AlertRule
@@ -31,6 +30,7 @@ from knockwatch.sources.messages import STREAM_FORMATS, stream_batches
 from knockwatch.sources.outputs import publish, require_apart
 from knockwatch.sources.tables import read_table
 from knockwatch.sources.text_files import read_log_lines, stream_log_lines
+from knockwatch.sources.views import read_view
 from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
 from knockwatch.streaming.consumer import Consumer
 from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
@@ -111,8 +111,8 @@ def purge(spark: SparkSession, args: Namespace) -> JobResult:
 )
 def lookup(spark: SparkSession, args: Namespace) -> JobResult:
     """Read the current five-minute failure counts from the stored state."""
-    state, rule = read_state(spark, args.state), AlertRule(args.threshold)
-    windows = current_windows(state, present(args), rule, args.sources)
+    now, rule = present(args), AlertRule(args.threshold)
+    windows = current_windows(read_state(spark, args.state, now), now, rule, args.sources)
     fullest = windows.orderBy(F.desc("window_count"), "source_ip")
     return JobResult(windows, {"windows": listing(fullest, args.top)})
 
@@ -128,8 +128,9 @@ def lookup(spark: SparkSession, args: Namespace) -> JobResult:
 def serve(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge reputation and live alerts into the ranked offender list."""
     require_apart(spark, args.view, args.state, args.output)
-    view, state = read_any_view(spark, args.view), read_state(spark, args.state)
-    served = serving.serve_offenders(view, state, present(args), args.min_failed, args.top)
+    now = present(args)
+    view, state = read_view(spark, args.view), read_state(spark, args.state, now)
+    served = serving.serve_offenders(view, state, now, args.min_failed, args.top)
     if args.output:
         publish(served.table, args.output)
     return served
@@ -139,7 +140,8 @@ def serve(spark: SparkSession, args: Namespace) -> JobResult:
 def dashboard(spark: SparkSession, args: Namespace) -> JobResult:
     """Write the data of every dashboard panel as JSON."""
     require_apart(spark, args.view, args.state, args.output)
-    view, state, now = read_any_view(spark, args.view), read_state(spark, args.state), present(args)
+    now = present(args)
+    view, state = read_view(spark, args.view), read_state(spark, args.state, now)
     return serving.refresh_panels(view, state, now, args.output, args.min_failed, args.rows)
 
 

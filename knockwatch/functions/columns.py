@@ -14,9 +14,9 @@ def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into it, so a
     parse that is filtered on three times runs four times. Filters stay above a generator, which
-    is why the columns pass through a one-element one.
+    is why the columns pass through one that yields a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+    return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
 def sum_or_zero(column: Column | str) -> Column:

@@ -20,14 +20,18 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-# A plain record is one as senders write it: the six fields in order, and no escapes. Split at its
-# quotes, it has the core fields at fixed places.
-_TEXT = r'"[^"\\\x00-\x1f]*"'
+# A plain record is one as senders write it: the six fields in order, and no escapes. The group is
+# its head, which runs from the start of the time to the end of the status.
+_TEXT = r'[^"\\\x00-\x1f]*'
 _PLAIN_RECORD = (
-    rf'\A\{{"producer_ts": ?{_TEXT}, ?"source_ip": ?{_TEXT}, ?"status": ?{_TEXT},'
-    rf' ?"user": ?(?:null|{_TEXT}), ?"port": ?(?:null|[1-9]\d*), ?"host": ?{_TEXT}\}}\n?\z'
+    rf'\A\{{"producer_ts": ?"({_TEXT}", ?"source_ip": ?"{_TEXT}", ?"status": ?"{_TEXT})",'
+    rf' ?"user": ?(?:null|"{_TEXT}"), ?"port": ?(?:null|[1-9]\d*), ?"host": ?"{_TEXT}"\}}\n?\z'
 )
-_PLAIN_PLACES = {"producer_ts": 3, "source_ip": 7, "status": 11}
+_CUTS_OF_HEAD = {
+    "producer_ts": """substring_index(_head, '"', 1)""",
+    "source_ip": """substring_index(substring_index(_head, '"', -5), '"', 1)""",
+    "status": """substring_index(_head, '"', -1)""",
+}
 
 
 def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
@@ -59,25 +63,21 @@ def decode_records(rows: DataFrame, text: str, fields: Sequence[str] = CORE_FIEL
     a port that is no 64-bit integer. Other non-string values read as their JSON text. If only
     core fields are wanted, plain records, which are nearly all, skip the slower JSON parser.
     """
-    line, pieces = F.col(text), F.col("_pieces")
-    is_plain = F.lit(set(fields) <= set(_PLAIN_PLACES)) & line.rlike(_PLAIN_RECORD)
-    at_quotes = F.split(line, '"', max(_PLAIN_PLACES.values()) + 2)
+    head = F.regexp_extract(text, _PLAIN_RECORD, 1) if {*fields} <= {*CORE_FIELDS} else F.lit("")
+    is_plain = F.expr("coalesce(_head <> '', false)")
     types = ", ".join(f"{name}: {'variant' if name == 'port' else 'string'}" for name in fields)
-    parsed = with_json_object(
-        rows.withColumn("_pieces", F.when(is_plain, at_quotes)),
-        F.when(pieces.isNull(), line),
-        f"struct<{types}>",
-    )
+    sorted_out = rows.withColumn("_head", head).withColumn("_other", F.when(~is_plain, F.col(text)))
+    parsed = with_json_object(sorted_out, F.col("_other"), f"struct<{types}>")
 
     def value(field: str) -> Column:
         found = F.col(f"object.{field}")
-        if field in _PLAIN_PLACES:
-            return F.coalesce(F.get(pieces, _PLAIN_PLACES[field]), found)
+        if field in _CUTS_OF_HEAD:
+            return F.when(is_plain, F.expr(_CUTS_OF_HEAD[field])).otherwise(found)
         return json_integer(found) if field == "port" else found
 
     values = {_COLUMN_OF[field]: value(field) for field in fields}
-    is_record = pieces.isNotNull() | F.col("object").isNotNull()
-    return with_pinned(parsed, is_record=is_record, **values).drop("_pieces", "object")
+    is_record = is_plain | F.col("object").isNotNull()
+    return with_pinned(parsed, is_record=is_record, **values).drop("_head", "_other", "object")
 
 
 def encode_record() -> Column:

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import leader, with_pinned
 from knockwatch.functions.json_lines import CORE_FIELDS, decode_records
 from knockwatch.functions.text import is_padded_base64, lenient_base64
-from knockwatch.functions.times import HOUR, floor_div, floor_to, record_millis, record_time
+from knockwatch.functions.times import HOUR, floor_to, record_millis, record_time
 from knockwatch.operators.alerts import bucket_ages, bucket_of, window_start, with_window_counts
 from knockwatch.operators.ranking import nearest_rank
 from knockwatch.operators.windows import with_running_max, with_running_sum
 from knockwatch.settings import DEFAULT_RULE, AlertRule
 
-# Running totals in delivery order are cut into blocks of this many seconds of `handled_at`.
-_DELIVERY_BLOCK_SECONDS = 10
-
 
 def listed_records(batches: DataFrame) -> DataFrame:
     """One row per listed record, with its batch's columns and its `record_no`, from 1."""
@@ -121,25 +118,32 @@ def checked_windows(additions: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Dat
     """Every due alert, as seen by a consumer that checks only each batch's newest buckets.
 
     `additions` are `batch_buckets`. `checked` tells whether it ever looks at the window, and
-    `raised` is the first look that finds the threshold reached, if there is one. Only windows that
-    end up due are followed batch by batch, and an addition belongs to at most ten of them.
+    `raised` is the first look that finds the threshold reached, if there is one.
     """
-    counts = additions.groupBy("source_ip", "bucket").agg(F.sum("fail_count").alias("fail_count"))
-    due = with_window_counts(counts, rule).where(F.col("window_count") >= rule.threshold)
-    members = due.select("source_ip", window_start(rule), "bucket", bucket_ages(rule))
-    members = members.withColumn("bucket", F.expr("bucket - age"))
-    feeding = additions.join(members, ["source_ip", "bucket"])
-
-    window, order = ["source_ip", "window_start"], ["handled_at", "batch_id"]
-    raises = F.col("is_newest") & (F.col("running") >= rule.threshold)
+    look = F.struct("handled_at", "batch_id", "running", "first_ms")
     return (
-        with_running_sum(feeding, window, order, _delivery_block(), "fail_count")
-        .where("age = 0")
-        .groupBy(*window)
+        _window_progress(additions, rule)
+        .groupBy("source_ip", "window_start")
         .agg(
             F.max("overall").alias("window_count"),
             F.bool_or("is_newest").alias("checked"),
-            F.min(F.when(raises, F.struct(*order, "running", "first_ms"))).alias("raised"),
+            F.min(F.when(F.col("found_full"), look)).alias("raised"),
+        )
+    )
+
+
+def alert_attempts(additions: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Per batch after which that consumer finds windows full: how many, and how many are new."""
+    full = _window_progress(additions, rule).where("found_full")
+    first_finder = F.min(F.struct("handled_at", "batch_id"))["batch_id"]
+    raised = full.groupBy("source_ip", "window_start").agg(first_finder.alias("batch_id"))
+    return (
+        full.selectExpr("batch_id", "false AS is_new")
+        .unionByName(raised.selectExpr("batch_id", "true AS is_new"))
+        .groupBy("batch_id")
+        .agg(
+            F.expr("count_if(NOT is_new) AS alerts_checked"),
+            F.expr("count_if(is_new) AS alerts_raised"),
         )
     )
 
@@ -212,5 +216,28 @@ def shard_loads(batches: DataFrame) -> DataFrame:
     )
 
 
+def _window_progress(additions: DataFrame, rule: AlertRule) -> DataFrame:
+    """Each addition to the newest bucket of a due window, with the window's `running` total then.
+
+    Only windows that end up due are followed batch by batch, and an addition feeds no more of
+    them than a window has buckets.
+    """
+    counts = additions.groupBy("source_ip", "bucket").agg(F.sum("fail_count").alias("fail_count"))
+    members = (
+        with_window_counts(counts, rule)
+        .where(F.col("window_count") >= rule.threshold)
+        .select("source_ip", window_start(rule), "bucket", bucket_ages(rule))
+        .withColumn("bucket", F.expr("bucket - age"))
+    )
+    feeding = additions.join(members, ["source_ip", "bucket"])
+    window, order = ["source_ip", "window_start"], ["handled_at", "batch_id"]
+    return (
+        with_running_sum(feeding, window, order, _delivery_block(), "fail_count")
+        .where("age = 0")
+        .withColumn("found_full", F.col("is_newest") & (F.col("running") >= rule.threshold))
+    )
+
+
 def _delivery_block() -> Column:
-    return floor_div(F.unix_seconds("handled_at"), _DELIVERY_BLOCK_SECONDS)
+    """Running totals in delivery order bring together only one second of a source's traffic."""
+    return F.unix_seconds("handled_at")

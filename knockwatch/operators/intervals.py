@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.functions.times import HOUR, floor_div
+from knockwatch.functions.times import MINUTE, floor_div
 from knockwatch.operators.windows import with_running_sum
 
 _CHUNK = 4096
@@ -24,7 +24,7 @@ def with_each(rows: DataFrame, name: str, first: Column, last: Column) -> DataFr
 
 
 def join_intervals(
-    points: DataFrame, intervals: DataFrame, key: str, cell_seconds: int = 60
+    points: DataFrame, intervals: DataFrame, key: str, cell_seconds: int = MINUTE
 ) -> DataFrame:
     """Match points (`at`) to the intervals (`since` <= `at` < `until`) of their `key`.
 
@@ -69,6 +69,6 @@ def _edges(spans: DataFrame, key: str) -> DataFrame:
 
 
 def _with_active(events: DataFrame, key: str) -> DataFrame:
-    hour = floor_div(F.unix_seconds("at"), HOUR)
-    counted = with_running_sum(events, [key], ["at"], hour, "change")
+    minute = floor_div(F.unix_seconds("at"), MINUTE)
+    counted = with_running_sum(events, [key], ["at"], minute, "change")
     return counted.withColumnRenamed("running", "active")

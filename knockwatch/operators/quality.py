@@ -9,7 +9,8 @@ from knockwatch.functions.columns import sum_or_zero, with_pinned
 from knockwatch.functions.json_lines import CORE_FIELDS, decode_records, json_type, with_json_object
 from knockwatch.functions.text import strip
 from knockwatch.functions.times import record_millis
-from knockwatch.operators.reputation import COUNT_COLUMNS, status_counts
+from knockwatch.operators.reputation import status_counts
+from knockwatch.schemas import COUNT_COLUMNS
 from knockwatch.settings import STATUSES
 from knockwatch.sources.landing import is_leftover, numbered_lines
 

@@ -8,10 +8,9 @@ from knockwatch.functions.times import HOUR, floor_div
 from knockwatch.operators.alerts import timed_records
 from knockwatch.operators.intervals import with_each
 from knockwatch.operators.ranking import rank_all, top, top_per_group
+from knockwatch.schemas import COUNT_COLUMNS
 from knockwatch.settings import MIN_FAILED, STATUSES
 
-COUNT_COLUMNS = (*STATUSES, "total")
-
 _DOTTED_QUAD = r"\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
 
 
@@ -35,6 +34,11 @@ def batch_view(records: DataFrame) -> DataFrame:
     )
 
 
+def source_counts(records: DataFrame) -> DataFrame:
+    """The `batch_view` without its times, which makes it several times cheaper."""
+    return batch_view(records).select("source_ip", *COUNT_COLUMNS)
+
+
 def view_totals() -> dict[str, Column]:
     """Aggregates that sum up a per-source view."""
     return {

@@ -9,7 +9,8 @@ from knockwatch.functions.columns import sum_or_zero
 from knockwatch.functions.times import MINUTE, clock_label, floor_to
 from knockwatch.operators.alerts import alerting_category
 from knockwatch.operators.ranking import top
-from knockwatch.operators.reputation import COUNT_COLUMNS, offenders, worst_first
+from knockwatch.operators.reputation import offenders, worst_first
+from knockwatch.schemas import COUNT_COLUMNS
 from knockwatch.settings import (
     DEFAULT_RULE,
     HISTORIC,

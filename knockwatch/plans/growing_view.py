@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators.reputation import batch_view
 from knockwatch.plans.result import JobResult
 from knockwatch.sources.increments import IncrementalTable, Layout
-from knockwatch.sources.tables import read_view
-from knockwatch.streaming.views import VIEW
+from knockwatch.sources.views import VIEW
 
 # A day's step is its ordinal number; the history comes before them all.
 _HISTORY_STEP = 0
@@ -51,12 +50,6 @@ def merge_day(records: DataFrame, location: str, day: date) -> JobResult:
     return JobResult(merged, {"day": day.isoformat(), "sources merged": sources})
 
 
-def read_any_view(spark: SparkSession, path: str) -> DataFrame:
-    """The view at `path`, whether it was written whole or grows by days or micro-batches."""
-    growing = IncrementalTable(spark, path, VIEW)
-    return read_view(spark, path) if growing.is_new() else growing.read()
-
-
 def _add(view: IncrementalTable, records: DataFrame, step: int) -> int:
     steps = dict.fromkeys(_STEPS, F.lit(step))
     return view.add(batch_view(records).withColumns(steps), step).size

@@ -11,14 +11,12 @@ from knockwatch.sources.outputs import in_few_files, observed
 from knockwatch.sources.scratch import stage_measured
 
 
-def ingest_logs(lines: DataFrame, output: str | None, shards: int = 8) -> JobResult:
-    """Parse log lines and append them to `output` as JSON lines, in `shard=N` folders by source.
+def send_records(records: DataFrame, output: str | None, shards: int = 8) -> JobResult:
+    """Append parsed records to `output` as JSON lines, in `shard=N` folders by source.
 
     All records of a source share a shard, though a busy shard is written by several tasks. Without
-    an `output` this is a dry run, which only counts. The table holds the parsed records.
+    an `output` this is a dry run, which only counts.
     """
-    identifiers = [name for name in ("line_id",) if name in lines.columns]
-    records = log_lines.parse_records(lines, *identifiers)
     if output is None:
         return JobResult(records, {"records parsed": records.count()})
     shard = F.pmod(F.xxhash64("source_ip"), F.lit(shards)).alias("shard")

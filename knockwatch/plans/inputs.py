@@ -49,16 +49,15 @@ def open_consumer(spark: SparkSession, folder: str) -> StoredCounts | WindowAler
     raise FileNotFoundError(f"{folder} holds neither a store nor alerts")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
+def read_state(spark: SparkSession, path: str, now: int) -> DataFrame:
     """Rows of the keyed store: from a Parquet export, backfilled alerts or a consumer's folder.
 
-    A consumer may be running: the rows are those of its last complete micro-batch.
+    Rows that have expired by `now` may or may not be among them. A consumer may be running: the
+    rows are those of its last complete micro-batch.
     """
     if is_table(path):
         return read_table(spark, path, "speed_state")
     if any(map(is_table, FileSystem(spark, path).names(path))):
         return as_store_rows(read_alerts(spark, path)).selectExpr("*", "bigint(NULL) AS fail_count")
     consumer = open_consumer(spark, path)
-    if isinstance(consumer, StoredCounts):
-        return consumer.rows()
-    return as_store_rows(consumer.result()).unionByName(consumer.counts(), allowMissingColumns=True)
+    return consumer.rows() if isinstance(consumer, StoredCounts) else consumer.unexpired(now)

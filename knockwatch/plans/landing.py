@@ -97,7 +97,7 @@ def replicate(
     publish(multiplied, output, "text", {"compression": compression}, ["copy"])
 
     copied = quality.landed_records(read_landing(spark, output)).where(quality.has_source())
-    counted = reputation.batch_view(copied).select("source_ip", *reputation.COUNT_COLUMNS)
+    counted = reputation.source_counts(copied)
     counts, totals = stage_measured(counted, "counts", **reputation.view_totals())
     expected = copies * original["records"]
     if totals["records"] != expected:

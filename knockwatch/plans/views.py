@@ -1,4 +1,4 @@
-"""Jobs that build, publish, extend and cross-check the per-source batch view."""
+"""Jobs that build, export and cross-check the per-source batch view."""
 
 import time
 from datetime import date
@@ -6,24 +6,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.operators import quality, ranking, reputation
+from knockwatch.operators import quality, reputation
 from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans.inputs import countable_records
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.schemas import BATCH_VIEW
-from knockwatch.settings import MIN_FAILED, STATUSES
-from knockwatch.sources.filesystem import FileSystem, join
+from knockwatch.settings import STATUSES
+from knockwatch.sources.filesystem import join
 from knockwatch.sources.landing import read_landing
 from knockwatch.sources.outputs import CSV, TSV, in_few_files, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage_measured
-from knockwatch.sources.tables import read_view
 from knockwatch.sources.text_files import read_log_lines
+from knockwatch.sources.views import read_view
 
 INPUT_FORMATS = ("log", "json")
-DATABASE, TABLE = "knockwatch", "batch_view"
 
 
 def build_view(
@@ -77,7 +75,7 @@ def count_sources(
         records = parse_records(read_log_lines(spark, source))
     else:
         records = countable_records(read_landing(spark, source), on_fault="fail")
-    counted = reputation.batch_view(records).select("source_ip", *reputation.COUNT_COLUMNS)
+    counted = reputation.source_counts(records)
     counts, totals = stage_measured(counted, "counts", **reputation.view_totals())
     publish(counts.orderBy(*reputation.worst_first()), csv_output, "csv", CSV)
     return JobResult(counts, _view_report(counts, totals, top))
@@ -125,43 +123,6 @@ def compare_views(
     return JobResult(listed, {"views agree": agree, "sources that differ": found["sources"]}, agree)
 
 
-def register_view(spark: SparkSession, location: str, database: str, table: str) -> str:
-    """Declare an external table over a stored view, unless it exists; return its full name."""
-    files = FileSystem(spark, location)
-    folder, name = files.uri(location), f"{_quoted(database)}.{_quoted(table)}"
-    parent = folder.rpartition("/")[0].replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{parent}'")
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, folder, "parquet", StructType.fromDDL(BATCH_VIEW))
-        return name
-    declared = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-    if declared is None or files.uri(declared.data_type) != folder:
-        raise ValueError(f"{name} already exists and does not lie at {folder}")
-    spark.catalog.refreshTable(name)
-    return name
-
-
-def worst_offenders(spark: SparkSession, table: str, min_failed: int, limit: int) -> DataFrame:
-    """The first `limit` offenders of a registered view, ranked."""
-    offenders = reputation.offenders(spark.table(table), min_failed)
-    return ranking.top(offenders, reputation.worst_first(), limit)
-
-
-def publish_offenders(
-    records: DataFrame,
-    location: str,
-    database: str = DATABASE,
-    table: str = TABLE,
-    min_failed: int = MIN_FAILED,
-    limit: int = 1000,
-) -> JobResult:
-    """Store the view of `records`, expose it as a table, and serve the worst offenders from it."""
-    spark = records.sparkSession
-    _, totals = store_view(records, location)
-    name = register_view(spark, location, database, table)
-    return JobResult(worst_offenders(spark, name, min_failed, limit), {"table": name, **totals})
-
-
 def _view_report(view: DataFrame, totals: dict[str, Any], top: int) -> dict[str, Any]:
     worst = view.orderBy(*reputation.worst_first()).select("source_ip", "failed")
     return {
@@ -170,7 +131,3 @@ def _view_report(view: DataFrame, totals: dict[str, Any], top: int) -> dict[str,
         **{status: totals[status] for status in STATUSES},
         "top offenders": listing(worst, top),
     }
-
-
-def _quoted(identifier: str) -> str:
-    return f"`{identifier.replace('`', '``')}`"

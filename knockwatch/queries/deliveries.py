@@ -30,12 +30,17 @@ def newest_batch_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the alerts of a consumer that checks only the newest buckets of each batch."""
-    return deliveries.raised_alerts(_checked_windows(spark, data_dir))
+    return deliveries.raised_alerts(deliveries.checked_windows(_additions(spark, data_dir)))
 
 
 def missed_alerts_by_batching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the due alerts that such a consumer never raises."""
-    return deliveries.missed_alerts(_checked_windows(spark, data_dir))
+    return deliveries.missed_alerts(deliveries.checked_windows(_additions(spark, data_dir)))
+
+
+def batch_alert_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per batch the alerts that such a consumer tries to store, and those that are new."""
+    return deliveries.alert_attempts(_additions(spark, data_dir))
 
 
 def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +67,5 @@ def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.stream_failures(_batches(spark, data_dir))
 
 
-def _checked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    additions = stage(deliveries.batch_buckets(_failures(spark, data_dir)), "batch_buckets")
-    return deliveries.checked_windows(additions)
+def _additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(deliveries.batch_buckets(_failures(spark, data_dir)), "batch_buckets")

@@ -60,6 +60,15 @@ SELECT source_ip, window_start, window_count,
 FROM alerts LEFT JOIN checks USING (source_ip, bucket)
 GROUP BY source_ip, window_start, window_count HAVING coalesce(max(seen), 0) < 50"""
 
+BATCH_ALERT_ATTEMPTS = f"""
+WITH {_CHECKS}
+SELECT batch_id, count(*) AS alerts_checked, count(*) FILTER (attempt = 1) AS alerts_raised
+FROM (
+    SELECT batch_id,
+        row_number() OVER (PARTITION BY source_ip, bucket ORDER BY handled_at, batch_id) AS attempt
+    FROM checks WHERE seen >= 50)
+GROUP BY batch_id"""
+
 REDELIVERY_INFLATION = f"""
 WITH {STREAM_FAILURES}, {ALERTS},
 once AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knockwatch.operators import reputation
 from knockwatch.operators.deliveries import stream_failures
-from knockwatch.plans import growing_view, views
+from knockwatch.plans import growing_view, offender_table, views
 from knockwatch.queries.snapshot import LAST_DAY
 from knockwatch.settings import MIN_FAILED
 from knockwatch.sources.filesystem import join
@@ -56,11 +56,10 @@ def publish_offender_table(
 ) -> DataFrame:
     """Expose the view as an external table and serve the worst offenders from it."""
     folder = scratch_folder(spark, "view")
-    records, table = load(spark, data_dir, "auth_events"), folder.rpartition("/")[2]
-    published = views.publish_offenders(
-        records, join(folder, "rows"), table=table, min_failed=min_failed, limit=limit
-    )
-    return published.table
+    database, location = folder.rpartition("/")[2], join(folder, "rows")
+    views.store_view(load(spark, data_dir, "auth_events"), location)
+    table = offender_table.register_view(spark, location, database, database_location=folder)
+    return offender_table.worst_offenders(spark, table, min_failed, limit)
 
 
 def incremental_view_merge(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from knockwatch.operators import log_lines
 from knockwatch.plans import end_to_end, ingest, views
 from knockwatch.queries.snapshot import LAST_BATCH_RUN, NOW
-from knockwatch.sources.scratch import scratch_folder
+from knockwatch.sources.scratch import scratch_folder, stage
 from knockwatch.sources.tables import table_path
 from knockwatch.sources.text_files import read_log_lines
 
 
 def ingest_sshd_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the logs into login records and write them out as JSON lines, sharded by source."""
-    return ingest.ingest_logs(_lines(spark, data_dir), scratch_folder(spark, "records")).table
+    records = stage(log_lines.parse_records(_lines(spark, data_dir), "line_id"), "parsed")
+    return ingest.send_records(records, scratch_folder(spark, "records")).table
 
 
 def parse_report(spark: SparkSession, data_dir: str) -> DataFrame:

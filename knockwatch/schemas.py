@@ -8,6 +8,7 @@ BATCH_VIEW = (
     "source_ip string, failed bigint, accepted bigint, invalid_user bigint, other bigint, "
     "total bigint, first_seen string, last_seen string"
 )
+COUNT_COLUMNS = ("failed", "accepted", "invalid_user", "other", "total")
 
 ALERTS = (
     "source_ip string, window_start bigint, window_count bigint, first_seen_ts string, ttl bigint"

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from knockwatch.schemas import ALERTS, BATCH_VIEW, TABLES
+from knockwatch.schemas import ALERTS, TABLES
 from knockwatch.sources.filesystem import FileSystem, join
 
-# Tables whose rows cost far more to parse than to read, with the columns that tell rows apart.
-_PARSED_TABLES = {
-    "sshd_lines": ("line_id",),
-    "landing_lines": ("object_key", "line_no"),
-    "stream_batches": ("batch_id",),
-    "handler_logs": ("deployment_id", "logged_at"),
-}
 _MEBIBYTE = 1 << 20
-_SPREAD_FROM_BYTES = _MEBIBYTE
-_SPREAD_UP_TO_BYTES_PER_CORE = 32 * _MEBIBYTE
 _TRIGGER_BYTES_PER_CORE = 512 * _MEBIBYTE
 
+# Tables whose rows cost far more to parse than to read: the columns that tell rows apart, and the
+# file size per core from which row groups are numerous enough to keep all cores busy.
+_PARSED_TABLES = {
+    "sshd_lines": (["line_id"], 2 * _MEBIBYTE),
+    "landing_lines": (["object_key", "line_no"], 2 * _MEBIBYTE),
+    "handler_logs": (["deployment_id", "logged_at"], 2 * _MEBIBYTE),
+    "stream_batches": (["batch_id"], 16 * _MEBIBYTE),
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return join(data_dir, f"{table}.parquet")
@@ -38,11 +38,6 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return _spread(spark.read.schema(TABLES[table]).parquet(path), path, table)
 
 
-def read_view(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored batch view."""
-    return spark.read.schema(BATCH_VIEW).parquet(path)
-
-
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of backfilled alerts."""
     return spark.read.schema(ALERTS).parquet(path)
@@ -80,6 +75,6 @@ def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
     files = FileSystem(rows.sparkSession, path)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = files.file_size(path) if files.is_file(path) else 0
-    if _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return rows.repartition(cores, *_PARSED_TABLES[table])
-    return rows
+    columns, enough_per_core = _PARSED_TABLES[table]
+    is_modest = _MEBIBYTE <= size < cores * enough_per_core
+    return rows.repartition(cores, *columns) if is_modest else rows

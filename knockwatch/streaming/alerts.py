@@ -13,7 +13,7 @@ from knockwatch.schemas import ALERTS
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
 from knockwatch.sources.increments import Increment, Layout, hours_around, newest
 from knockwatch.sources.scratch import cached
-from knockwatch.sources.tables import read_view
+from knockwatch.sources.views import read_view
 from knockwatch.streaming.consumer import Consumer
 
 BUCKET_COUNTS = Layout(
@@ -83,6 +83,15 @@ class WindowAlerts(Consumer):
         """The failures per source and bucket, with the `ttl` of each count."""
         return self.table("counts", BUCKET_COUNTS).read().drop("first_ms")
 
+    def unexpired(self, now: int) -> DataFrame:
+        """The alerts and counts that are alive at `now`, as rows of the keyed store.
+
+        They are chosen by their keys and not by `ttl`, so that the scan skips the older files.
+        """
+        raised = self.result().where(F.col("window_start") > now - self.rule.alert_ttl_seconds)
+        counts = self.counts().where(F.col("bucket") > now - self.rule.count_ttl_seconds)
+        return alerts.as_store_rows(raised).unionByName(counts, allowMissingColumns=True)
+
     def purge(self, now: int) -> int:
         """Delete the counts whose `ttl` has come, while no query runs; return how many remain.
 
@@ -148,6 +157,9 @@ class LivePriority(WindowAlerts):
 
     def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
         written = super().store_alerts(due, step, hours)
+        # Spark broadcasts these sources if they are few enough; the view is then only scanned.
+        alerting = written.rows.select("source_ip").distinct()
+        history = read_view(self.spark, self.view).join(alerting, "source_ip", "left_semi")
         sources = (
             self.table("alerts", REVISED_ALERTS)
             .read(written.hours)
@@ -157,7 +169,7 @@ class LivePriority(WindowAlerts):
                 F.max(F.struct("window_start", "window_count")).alias("latest"),
                 F.count_if(F.col("raised_in") == step).alias("alert_rows"),
             )
-            .join(read_view(self.spark, self.view), "source_ip", "left")
+            .join(history, "source_ip", "left")
             .withColumn("history_failed", F.coalesce("failed", F.lit(0)))
             .withColumn("category", alerts.alerting_category(F.col("failed"), self.min_failed))
         )

@@ -9,17 +9,12 @@ from knockwatch.functions.columns import sum_or_zero
 from knockwatch.functions.times import MINUTE, floor_to, period_start, record_time
 from knockwatch.operators.deliveries import decoded_records, stream_failures
 from knockwatch.operators.quality import has_source
-from knockwatch.operators.reputation import COUNT_COLUMNS, batch_view
+from knockwatch.operators.reputation import batch_view
 from knockwatch.operators.windows import merge_spans
-from knockwatch.schemas import BATCH_VIEW
 from knockwatch.sources.increments import Layout
+from knockwatch.sources.views import VIEW
 from knockwatch.streaming.consumer import Consumer
 
-VIEW = Layout(
-    BATCH_VIEW,
-    keys=("source_ip",),
-    combine={**dict.fromkeys(COUNT_COLUMNS, F.sum), "first_seen": F.min, "last_seen": F.max},
-)
 BURSTS = Layout(
     "source_ip string, period bigint, first_ms bigint, last_ms bigint, failures bigint",
     keys=("source_ip", "period"),

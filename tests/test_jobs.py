@@ -6,13 +6,16 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans import alerts, end_to_end, growing_view, ingest, landing, measurements, views
 from knockwatch.plans.inputs import read_records
+from knockwatch.plans.offender_table import register_view, worst_offenders
 from knockwatch.plans.serving import refresh_panels
 from knockwatch.schemas import TABLES
 from knockwatch.sources.landing import LandingError
 from knockwatch.sources.tables import load, table_path
 from knockwatch.sources.text_files import read_log_lines
+from knockwatch.sources.views import read_view
 from tests import odd_tables
 from tests.builders import (
     EPOCH,
@@ -79,8 +82,9 @@ def test_jobs_read_real_files_like_their_table_and_leave_them_alone(spark, odd_z
 def test_ingest_keeps_a_source_in_one_shard(spark, tmp_path, output):
     sources = [f"192.0.2.{number % 9}" for number in range(40)]
     log = write_lines(tmp_path / "auth.log.gz", [*map(failed_line, sources), "junk"])
-    assert ingest.ingest_logs(read_log_lines(spark, log), None).report == {"records parsed": 40}
-    assert ingest.ingest_logs(read_log_lines(spark, log), output, 3).report == {"records sent": 40}
+    records = parse_records(read_log_lines(spark, log))
+    assert ingest.send_records(records, None).report == {"records parsed": 40}
+    assert ingest.send_records(records, output, 3).report == {"records sent": 40}
     shards = [
         [json.loads(line)["source_ip"] for line in written_lines(shard)]
         for shard in (tmp_path / "output").glob("shard=*")
@@ -153,11 +157,13 @@ def test_a_round_trip_notices_a_record_too_many(spark, tmp_path):
 def test_publishing_again_changes_nothing_and_never_takes_over_a_table(spark, output):
     records = history(spark, event(0), event(1), event(2, "192.0.2.2"))
     for _ in range(2):
-        served = views.publish_offenders(records, output, "threats", "view", min_failed=2).table
+        views.store_view(records, output)
+        served = worst_offenders(spark, register_view(spark, output, "threats", "view"), 2)
         assert rows_of(served, "rank_no", "source_ip") == [(1, "192.0.2.1")]
     assert spark.catalog.getTable("threats.view").tableType == "EXTERNAL"
+    views.store_view(records, output + "-other")
     with pytest.raises(ValueError, match="already exists"):
-        views.register_view(spark, output + "-other", "threats", "view")
+        register_view(spark, output + "-other", "threats", "view")
 
 
 def test_a_day_is_merged_once_and_a_failed_merge_leaves_the_view(spark, output):
@@ -165,14 +171,14 @@ def test_a_day_is_merged_once_and_a_failed_merge_leaves_the_view(spark, output):
     new = history(spark, event(-5, "both"), event(-5, "new"), event(5, "both"))
     with pytest.raises(PySparkException):
         growing_view.merge_day(new.where("assert_true(source_ip <> 'new') IS NULL"), output, DAY)
-    assert rows_of(growing_view.read_any_view(spark, output), "total") == [(1,), (1,)]
+    assert rows_of(read_view(spark, output), "total") == [(1,), (1,)]
     for _ in range(2):
         merged = growing_view.merge_day(new, output, DAY).table
         expected = [("both", 2, "updated"), ("new", 1, "inserted"), ("old", 1, "unchanged")]
         assert rows_of(merged, "source_ip", "total", "merge_action") == expected
     for day in (date(2026, 1, 5), DAY):
         growing_view.merge_day(new, output, day)
-    assert rows_of(growing_view.read_any_view(spark, output), "total") == [(1,), (1,), (3,)]
+    assert rows_of(read_view(spark, output), "total") == [(1,), (1,), (3,)]
 
 
 def test_a_backfill_adds_only_missing_alerts(spark, output):
