@@ -11,51 +11,86 @@ from knockwatch.sources.tables import load
 
 
 def decode_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the batches into typed records, marking those that cannot be read."""
+    """Unpack the batches into typed records, marking those that cannot be read.
+
+    Every listed record has a row, redelivered or not. Its `outcome` is bad_payload if the base64 is
+    broken and bad_json if the content is; values are not checked any further.
+    """
     records = deliveries.decoded_records(_batches(spark, data_dir), RECORD_FIELDS)
     return records.select("batch_id", "record_no", "sequence_no", "outcome", *RECORD_COLUMNS)
 
 
 def batch_handler_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each batch: records, failures, store calls and latency percentiles."""
+    """Sum up each batch: records, failures, store calls and latency percentiles.
+
+    A batching consumer needs one update per source and bucket and one lookup per source, where a
+    naive one needs two calls per failure. Lags run from a failure's own time to its handling.
+    """
     return deliveries.batch_summaries(_batches(spark, data_dir))
 
 
 def newest_batch_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the one bucket per batch and source that a batch-wise consumer checks."""
+    """List the one bucket per batch and source that a batch-wise consumer checks.
+
+    That is the source's latest bucket in the batch; `first_seen_ts` is the first listed failure in
+    it.
+    """
     newest = deliveries.batch_buckets(_failures(spark, data_dir)).where("is_newest")
     first_seen = record_time(F.col("first_ms")).alias("first_seen_ts")
     return newest.select("batch_id", "source_ip", "bucket", "fail_count", first_seen)
 
 
 def replay_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the alerts of a consumer that checks only the newest buckets of each batch."""
+    """Reproduce the alerts of a consumer that checks only the newest buckets of each batch.
+
+    Such a consumer knows only what has been delivered so far, so each alert carries the batch that
+    raised it and the total at that moment, not the final one.
+    """
     return deliveries.raised_alerts(deliveries.checked_windows(_additions(spark, data_dir)))
 
 
 def missed_alerts_by_batching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the due alerts that such a consumer never raises."""
+    """Find the due alerts that such a consumer never raises.
+
+    Either the bucket was never a batch's newest (never_checked), or late failures filled the window
+    only after the last look (below_threshold).
+    """
     return deliveries.missed_alerts(deliveries.checked_windows(_additions(spark, data_dir)))
 
 
 def batch_alert_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per batch the alerts that such a consumer tries to store, and those that are new."""
+    """Count per batch the alerts that such a consumer tries to store, and those that are new.
+
+    The difference is the conditional writes that the store turns down. Batches without an attempt
+    have no row.
+    """
     return deliveries.alert_attempts(_additions(spark, data_dir))
 
 
 def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how redeliveries inflate alerts, and which alerts exist only through them."""
+    """Measure how redeliveries inflate alerts, and which alerts exist only through them.
+
+    `distinct_count` takes records of equal sequence number and payload once. An alert is `spurious`
+    if that leaves it under the threshold.
+    """
     return deliveries.inflated_alerts(_failures(spark, data_dir))
 
 
 def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per source how far out of order its failures arrive."""
+    """Measure per source how far out of order its failures arrive.
+
+    Lateness is the distance behind the source's newest failure delivered earlier. Failures
+    `beyond_ttl` would find their bucket's state already expired.
+    """
     needed = ["source_ip", "handled_at", "batch_id", "record_no", "ms"]
     return deliveries.disorder(stage(_failures(spark, data_dir).select(*needed), "failures"))
 
 
 def shard_load_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per shard and hour how much of the load a single source causes."""
+    """Show per shard and hour how much of the load a single source causes.
+
+    Records are routed by source, so more shards do not relieve one whose `top_share` is high.
+    """
     return deliveries.shard_loads(_batches(spark, data_dir))
 
 

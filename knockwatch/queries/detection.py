@@ -9,79 +9,139 @@ from knockwatch.sources.tables import load
 
 
 def trailing_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count failures per source and bucket, each with its trailing five-minute total."""
+    """Count failures per source and bucket, each with its trailing five-minute total.
+
+    This is the series that the alert rule watches. Only buckets with a failure have a row, and
+    `window_count` covers the ten buckets of the clock that end with it.
+    """
     return _windows(spark, data_dir).select("source_ip", "bucket", "fail_count", "window_count")
 
 
 def backfill_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every alert that the live rule should have raised over the history."""
+    """Store every alert that the live rule should have raised over the history.
+
+    Use it after an outage of the consumer or a change of the rule. Alerts already in the table stay
+    as they are, so it is safe to repeat.
+    """
     records = load(spark, data_dir, "auth_events")
     return backfill_alerts(records, scratch_folder(spark, "alerts")).table.drop("ttl")
 
 
 def alert_first_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the very failure that trips each alert when every event is checked."""
+    """Find the very failure that trips each alert when every event is checked.
+
+    `first_seen_ts` is the earliest moment at which the alert could have been raised. `window_count`
+    is the total just then, above the threshold if the window was already full.
+    """
     return alerts.first_crossings(_failures(spark, data_dir))
 
 
 def time_to_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the time and the tries that each attacker had before its first alert."""
+    """Measure the time and the tries that each attacker had before its first alert.
+
+    It shows what the rule concedes: `failures_before` guesses went unnoticed in the `delay_ms` from
+    a source's very first failure.
+    """
     return alerts.detection_delays(_failures(spark, data_dir))
 
 
 def window_scheme_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each source's peak under fixed, bucketed and exact five-minute windows."""
+    """Compare each source's peak under fixed, bucketed and exact five-minute windows.
+
+    A burst that straddles a boundary looks smaller than it was. The gap between `bucketed_peak` and
+    `exact_peak` is the price of counting in buckets.
+    """
     return alerts.peaks_by_scheme(_failures(spark, data_dir))
 
 
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the alerts that one attack raises every 30 seconds into incidents."""
+    """Fold the alerts that one attack raises every 30 seconds into incidents.
+
+    An episode goes on while alerts follow within five minutes. It spans their windows, and
+    `peak_count` is the fullest of them.
+    """
     return alerts.episodes(_windows(spark, data_dir))
 
 
 def alert_reputation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each past alert by what the nightly view knew of its source at the time."""
+    """Classify each past alert by what the nightly view knew of its source at the time.
+
+    `prior_failed` stops at the midnight before the alert, so hindsight does not turn a first attack
+    into that of a known offender.
+    """
     return alerts.alerts_with_prior_reputation(_failures(spark, data_dir))
 
 
 def slow_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeat offenders that guess too slowly ever to alert."""
+    """Find repeat offenders that guess too slowly ever to alert.
+
+    They have as many failures as an offender, but their fullest window, `peak_count`, stays under
+    the threshold. Only the history reveals them.
+    """
     return alerts.never_alerting_offenders(_failures(spark, data_dir))
 
 
 def credential_stuffing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sliding windows in which a source failed with many different account names."""
+    """Find sliding windows in which a source failed with many different account names.
+
+    Twenty names in five minutes suggest a list of stolen credentials, even where the failures are
+    too few to alert.
+    """
     return attacks.stuffing_windows(_failures(spark, data_dir))
 
 
 def stuffing_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group sources into campaigns through the rare account names that they share."""
+    """Group sources into campaigns through the rare account names that they share.
+
+    A name that only two to five sources tried hints at a common list. Sources connected through any
+    chain of such names form a campaign, named after its least address.
+    """
     return attacks.campaigns(load(spark, data_dir, "auth_events"))
 
 
 def login_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely break-ins: accepted logins that follow an hour of failures."""
+    """Find likely break-ins: accepted logins that follow an hour of failures.
+
+    A login is listed if its source failed at least 50 times in the hour before it, on whatever host
+    or account.
+    """
     return attacks.logins_after_failures(load(spark, data_dir, "auth_events"))
 
 
 def distributed_account_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that many sources attack within the same hour."""
+    """Find accounts that many sources attack within the same hour.
+
+    From ten sources on, an account of a host is listed. A low `most_by_one_source` means that the
+    guesses were shared out to stay under the alert rule.
+    """
     return attacks.distributed_attacks(_failures(spark, data_dir))
 
 
 def offender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each repeat offender's reach, persistence and favourite account names."""
+    """Profile each repeat offender's reach, persistence and favourite account names.
+
+    The hosts, names and days that a source failed on tell a targeted attack from a sweep.
+    `top_users` holds its three most tried names.
+    """
     return attacks.profiles(_failures(spark, data_dir))
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh candidate thresholds by alert volume, attackers caught and benign sources flagged."""
+    """Weigh candidate thresholds by alert volume, attackers caught and benign sources flagged.
+
+    One row per candidate, judged by the analysts' verdicts. An attacker that never alerts counts as
+    missed, even if it has no records.
+    """
     verdicts = load(spark, data_dir, "source_verdicts")
     return thresholds.threshold_sweep(_windows(spark, data_dir), verdicts)
 
 
 def learn_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the most sensitive threshold that flags at most 1% of the benign sources."""
+    """Learn the most sensitive threshold that flags at most 1% of the benign sources.
+
+    One row, with how the judged sources fare under that threshold. A source is flagged if its
+    fullest window reaches it.
+    """
     verdicts = load(spark, data_dir, "source_verdicts")
     return thresholds.most_sensitive_threshold(_windows(spark, data_dir), verdicts)
 

@@ -13,35 +13,59 @@ from knockwatch.sources.tables import load
 
 
 def approx_distinct_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct failing sources and account names from stored daily sketches."""
+    """Estimate distinct failing sources and account names from stored daily sketches.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged. The row for period
+    'all' is made that way, without reading the history again.
+    """
     records = load(spark, data_dir, "auth_events")
     return models.estimate_distinct(records, scratch_folder(spark, "sketches")).table
 
 
 def approx_record_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each shard's latency percentiles over single records rather than batches."""
+    """Estimate each shard's latency percentiles over single records rather than batches.
+
+    Percentiles of batch percentiles give a small batch the weight of a large one. Here every
+    failure weighs the same; the count and the maximum are exact.
+    """
     return sketches.lag_percentiles(stream_failures(load(spark, data_dir, "stream_batches")))
 
 
 def approx_heavy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sources behind at least 0.5% of all failures, in constant memory."""
+    """Find the sources behind at least 0.5% of all failures, in constant memory.
+
+    No source above that share is missed and none below 0.4% is reported. Estimates are within 0.1%
+    of all failures.
+    """
     return sketches.heavy_sources(load(spark, data_dir, "auth_events"))
 
 
 def score_source_reputation(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Learn from analysts' verdicts how likely each source is an attacker."""
+    """Learn from analysts' verdicts how likely each source is an attacker.
+
+    The score rests on behaviour alone, so it also catches attackers with few failures. Verdicts
+    from `held_out_from` on teach nothing and serve to measure its quality.
+    """
     records = load(spark, data_dir, "auth_events")
     verdicts = load(spark, data_dir, "source_verdicts")
     return models.score_sources(records, verdicts, held_out_from).table
 
 
 def group_source_behaviour(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
-    """Sort sources into groups that behave alike, without labels."""
+    """Sort sources into groups that behave alike, without labels.
+
+    K-means on the volume of each status and of account names separates scanners, brute-forcers,
+    stuffers and staff. The group numbers themselves mean nothing.
+    """
     return models.group_sources(load(spark, data_dir, "auth_events"), groups).table
 
 
 def anomalous_rate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each host's five-minute windows against its usual rate at that time of day."""
+    """Score each host's five-minute windows against its usual rate at that time of day.
+
+    A fixed threshold is too low for a busy host and too high for a quiet one. `score` counts
+    standard deviations above the usual; windows without failures have no row.
+    """
     return models.score_host_rates(load(spark, data_dir, "auth_events")).table

@@ -15,46 +15,74 @@ from knockwatch.sources.tables import load
 
 
 def source_reputation_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate the typed history into the per-source view, without storing it."""
+    """Aggregate the typed history into the per-source view, without storing it.
+
+    `first_seen` and `last_seen` compare `producer_ts` as text, which for valid times is time order.
+    """
     return reputation.batch_view(load(spark, data_dir, "auth_events"))
 
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the history's records, sources and statuses."""
+    """Count the history's records, sources and statuses.
+
+    One row, in which the four statuses and `unknown_status` add up to `records`.
+    """
     return reputation.totals(load(spark, data_dir, "auth_events"))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every status that occurs, which exposes unexpected ones."""
+    """Rank every status that occurs, which exposes unexpected ones.
+
+    Statuses compare exactly, so 'FAILED' or 'failed ' get rows of their own.
+    """
     return reputation.status_ranking(load(spark, data_dir, "auth_events"))
 
 
 def top_failed_sources(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank the sources with the most failed logins of all time."""
+    """Rank the sources with the most failed logins of all time.
+
+    Ties go to the address that comes first as text, so that the list is the same on every run.
+    """
     return reputation.most_failing(load(spark, data_dir, "auth_events"), count)
 
 
 def top_targeted_accounts(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank the account names that are tried most on each host."""
+    """Rank the account names that are tried most on each host.
+
+    These are the accounts to lock or rename first. `sources` tells one stubborn attacker from a
+    name that is on everybody's list.
+    """
     return reputation.targeted_accounts(load(spark, data_dir, "auth_events"), count)
 
 
 def subnet_reputation(
     spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED
 ) -> DataFrame:
-    """Roll failures up to /24 networks, where attackers hide among neighbouring addresses."""
+    """Roll failures up to /24 networks, where attackers hide among neighbouring addresses.
+
+    A network is listed once its IPv4 sources reach `min_failed` together. One with no `offenders`
+    of its own is invisible in the per-source view.
+    """
     return reputation.subnets(load(spark, data_dir, "auth_events"), min_failed)
 
 
 def hourly_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart statuses and failing sources hour by hour, quiet hours included."""
+    """Chart statuses and failing sources hour by hour, quiet hours included.
+
+    Records count in the hour of their own time, and those without a valid one are left out. An hour
+    of zeros usually means that the feed was down.
+    """
     return reputation.hourly_trend(load(spark, data_dir, "auth_events"))
 
 
 def publish_offender_table(
     spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED, limit: int = 1000
 ) -> DataFrame:
-    """Expose the view as an external table and serve the worst offenders from it."""
+    """Expose the view as an external table and serve the worst offenders from it.
+
+    The table lies over the view's files, so SQL users see a rebuilt view without any copying. Here
+    both go to a scratch database; the `offenders` command registers a lasting one.
+    """
     folder = scratch_folder(spark, "view")
     database, location = folder.rpartition("/")[2], join(folder, "rows")
     views.store_view(load(spark, data_dir, "auth_events"), location)
@@ -63,7 +91,11 @@ def publish_offender_table(
 
 
 def incremental_view_merge(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Store the view of everything but one day, then fold that day in on its own."""
+    """Store the view of everything but one day, then fold that day in on its own.
+
+    The outcome equals a full rebuild at the cost of one day. `merge_action` tells whether the day
+    inserted a source, updated it or left it unchanged.
+    """
     records, location = load(spark, data_dir, "auth_events"), scratch_folder(spark, "growing_view")
     growing_view.start(records.where(~growing_view.is_stamped_on(day)), location)
     return growing_view.merge_day(records, location, day).table
@@ -72,7 +104,11 @@ def incremental_view_merge(spark: SparkSession, data_dir: str, day: date = LAST_
 def fresh_failure_totals(
     spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED
 ) -> DataFrame:
-    """Add the stream's failures to the history's, and mark who has just become an offender."""
+    """Add the stream's failures to the history's, and mark who has just become an offender.
+
+    The batch view is hours old by the time it is read. `newly_offender` marks the sources that have
+    crossed `min_failed` since.
+    """
     history = reputation.failure_counts(load(spark, data_dir, "auth_events"))
     recent = stream_failures(load(spark, data_dir, "stream_batches"))
     return reputation.fresh_totals(history, recent, min_failed)

@@ -13,55 +13,95 @@ from knockwatch.sources.tables import load, table_path
 
 
 def build_batch_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the per-source reputation view of everything landed."""
+    """Build and store the per-source reputation view of everything landed.
+
+    Nothing but blank lines is left out: unreadable lines gather under a null source and unknown
+    statuses count in `total`, so the totals account for the whole zone.
+    """
     return views.build_view(spark, _zone(data_dir), scratch_folder(spark, "view")).table
 
 
 def replay_day_view(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Build the view from one day's folders alone, clear of older trial records."""
+    """Build the view from one day's folders alone, clear of older trial records.
+
+    A record belongs to the day on which it landed, whatever its own time. Lines without a source
+    are left out.
+    """
     return views.view_of_day(spark, _zone(data_dir), day)
 
 
 def build_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the status counts of complete records as tab-separated text."""
+    """Export the status counts of complete records as tab-separated text.
+
+    A record needs a source and a status to count, and `total` sums the four known statuses only.
+    What is skipped is reported and never stops the job.
+    """
     return views.export_counts(spark, _zone(data_dir), scratch_folder(spark, "counts_tsv")).table
 
 
 def reconcile_batch_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sources that lenient and strict counting disagree on."""
+    """List the sources that lenient and strict counting disagree on.
+
+    The batch view takes every line and the exported counts only complete records. They agree on
+    clean input, so each row points at a source with faulty lines.
+    """
     return views.reconcile_views(spark, _zone(data_dir), scratch_folder(spark, "views")).table
 
 
 def smoke_check_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the fields and JSON types that were landed, and mark the unexpected ones."""
+    """Discover the fields and JSON types that were landed, and mark the unexpected ones.
+
+    No schema is assumed, so a sender that renames a field or changes its type shows up here and not
+    as silent nulls in the view. A zone without any record is an error.
+    """
     return landing.smoke_check(spark, _zone(data_dir)).table
 
 
 def validate_landing_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List by file and line everything landed that breaks the record format."""
+    """List by file and line everything landed that breaks the record format.
+
+    Each line gets the first `problem` that applies, of bad_json, missing_field, unknown_status and
+    bad_time, and an excerpt to recognize it by.
+    """
     return landing.validate(spark, _zone(data_dir), scratch_folder(spark, "problems")).table
 
 
 def landing_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count files, good records and each sort of skipped line per landing folder."""
+    """Count files, good records and each sort of skipped line per landing folder.
+
+    Since a folder is an hour of arrivals, this shows when a sender began to misbehave. Leftover
+    objects are counted, but their lines are not.
+    """
     return quality.folder_counters(read_landing(spark, _zone(data_dir), with_leftovers=True))
 
 
 def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the many small landed files as typed Parquet by day, and sum up each day."""
+    """Rewrite the many small landed files as typed Parquet by day, and sum up each day.
+
+    Later scans then need not list thousands of files or parse JSON. Lines without a source are kept
+    apart as rejected, with their file and line number.
+    """
     return landing.compact(spark, _zone(data_dir), scratch_folder(spark, "compacted")).table
 
 
 def replicate_benchmark_input(
     spark: SparkSession, data_dir: str, day: date = LAST_DAY, copies: int = 100
 ) -> DataFrame:
-    """Multiply one landed day into input for scaling tests, and count the copies per source."""
+    """Multiply one landed day into input for scaling tests, and count the copies per source.
+
+    The counts are read from the written copies, and the job fails unless they hold exactly `copies`
+    times the day's records.
+    """
     output = scratch_folder(spark, "copies")
     return landing.replicate(spark, _zone(data_dir), output, day, copies, compression="lz4").table
 
 
 def landing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the history, read it back, and prove that nothing was lost or changed."""
+    """Land the history, read it back, and prove that nothing was lost or changed.
+
+    The result is each distinct record that came back, with its number of `copies`. Any difference
+    from what was written is an error.
+    """
     records = load(spark, data_dir, "auth_events")
     return landing.prove_round_trip(records, scratch_folder(spark, "landing")).table
 

@@ -19,21 +19,33 @@ from knockwatch.streaming.watermarked import ClosedWindowAlerts
 
 
 def land_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the stream in append-only folders by arrival hour, and count what each received."""
+    """Land the stream in append-only folders by arrival hour, and count what each received.
+
+    Payloads land as they are, JSON or not, so that the history can always be read anew. Those that
+    cannot be decoded go to the folder `errors`.
+    """
     return _consume(RawLanding(spark, scratch_folder(spark, "landing")), data_dir)
 
 
 def speed_layer_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Alert on sources that reach the threshold within a sliding five-minute window."""
+    """Alert on sources that reach the threshold within a sliding five-minute window.
+
+    There is one alert per source and window. Late failures correct it, so the outcome does not
+    depend on how the stream is ordered or cut.
+    """
     return _consume(SpeedLayer(spark, scratch_folder(spark, "speed_layer"), rule), data_dir)
 
 
 def stream_logs_to_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Raise the same alerts straight from log lines as they arrive."""
+    """Raise the same alerts straight from log lines as they arrive.
+
+    This needs no record stream in between. Lines are timed by when they were read, since the hosts'
+    own clocks may be hours off.
+    """
     lines = stream_log_lines(spark, table_path(data_dir, "sshd_lines"))
     alerts = LogAlerts(spark, scratch_folder(spark, "log_alerts"), rule).drain(lines).result()
     return alerts.select("source_ip", "window_start", "window_count")
@@ -42,7 +54,11 @@ def stream_logs_to_alerts(
 def stream_early_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Publish each alert once, as soon as it is due, with the count known then."""
+    """Publish each alert once, as soon as it is due, with the count known then.
+
+    A published alert never changes, which suits pagers and firewalls. Its count may therefore be
+    lower than the final one.
+    """
     alerts = _consume(EarlyAlerts(spark, scratch_folder(spark, "early_alerts"), rule), data_dir)
     return alerts.select("source_ip", "window_start", "window_count")
 
@@ -50,7 +66,11 @@ def stream_early_alerts(
 def stream_closed_window_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Publish each alert once, with its final count, when a watermark has closed its window."""
+    """Publish each alert once, with its final count, when a watermark has closed its window.
+
+    State stays small, at a price: failures more than six minutes behind no longer count, and the
+    last windows of a stream stay open until newer failures come.
+    """
     consumer = ClosedWindowAlerts(spark, scratch_folder(spark, "closed_alerts"), rule)
     return _consume(consumer, data_dir)
 
@@ -58,14 +78,22 @@ def stream_closed_window_alerts(
 def stream_live_priority(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Label each alerting source as a known offender or a new attacker as its alerts come."""
+    """Label each alerting source as a known offender or a new attacker as its alerts come.
+
+    One row per source, with its latest alert, the number of its alerts and its failures in the
+    history.
+    """
     history = scratch_folder(spark, "history")
     publish(failure_counts(load(spark, data_dir, "auth_events")), history)
     return _consume(LivePriority(spark, scratch_folder(spark, "priority"), history, rule), data_dir)
 
 
 def speed_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the stream's failures to the bucket counts of the existing keyed store."""
+    """Add the stream's failures to the bucket counts of the existing keyed store.
+
+    A touched count gets a fresh `ttl`, and everything else in the store stays as it was. The result
+    is all count rows afterwards.
+    """
     consumer = StoredCounts(spark, scratch_folder(spark, "store"))
     return _consume(consumer.inherit(load(spark, data_dir, "speed_state")), data_dir)
 
@@ -73,40 +101,66 @@ def speed_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_alerts_from_state(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Go on alerting from the existing store, adding only the alerts that it does not hold."""
+    """Go on alerting from the existing store, adding only the alerts that it does not hold.
+
+    Stored counts add to the windows, so an attack that spans the restart is not missed. An alert
+    that was there before keeps its count and shows as not `inserted`.
+    """
     consumer = StoredAlerts(spark, scratch_folder(spark, "store"), rule)
     return _consume(consumer.inherit(load(spark, data_dir, "speed_state")), data_dir)
 
 
 def stream_dedup_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep bucket counts that redelivered batches do not inflate."""
+    """Keep bucket counts that redelivered batches do not inflate.
+
+    A redelivery repeats both sequence number and payload. A sender's retry gets a new number and
+    cannot be told from a new failure, so it counts.
+    """
     return _consume(DistinctBucketCounts(spark, scratch_folder(spark, "distinct_counts")), data_dir)
 
 
 def stream_expiring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count with state that expires after six minutes, setting aside what comes too late."""
+    """Count with state that expires after six minutes, setting aside what comes too late.
+
+    `too_late` is what each bucket loses to the expiry, which shows whether six minutes are enough.
+    """
     return _consume(ExpiringCounts(spark, scratch_folder(spark, "expiring_counts")), data_dir)
 
 
 def stream_dual_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and count one stream independently, and compare the failures that each side saw."""
+    """Land and count one stream independently, and compare the failures that each side saw.
+
+    Each consumer has its own checkpoint, so either can be stopped alone. Once both have caught up,
+    `landed_failed` equals `speed_failed` for every source.
+    """
     return feed_both_layers(_batches(spark, data_dir), scratch_folder(spark, "both_layers")).table
 
 
 def stream_running_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the per-source view current between batch runs."""
+    """Keep the per-source view current between batch runs.
+
+    It has the columns of the batch view and covers the streamed records that name a source.
+    """
     return _consume(RunningView(spark, scratch_folder(spark, "running_view")), data_dir)
 
 
 def stream_attack_sessions(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Follow each source's attacks as sessions that end after five quiet minutes."""
+    """Follow each source's attacks as sessions that end after five quiet minutes.
+
+    Sessions are listed from the alert threshold upwards, open ones too. A late failure can join two
+    of them.
+    """
     return _consume(AttackSessions(spark, scratch_folder(spark, "sessions"), rule), data_dir)
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch per shard and minute how much is handled and how far it trails the stream."""
+    """Watch per shard and minute how much is handled and how far it trails the stream.
+
+    A record's age runs from its arrival in the stream to its handling. Ages that keep rising mean
+    that the consumer is falling behind.
+    """
     return _consume(LagMonitor(spark, scratch_folder(spark, "lag")), data_dir)
 
 

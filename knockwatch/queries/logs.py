@@ -11,44 +11,74 @@ from knockwatch.sources.text_files import read_log_lines
 
 
 def ingest_sshd_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the logs into login records and write them out as JSON lines, sharded by source."""
+    """Parse the logs into login records and write them out as JSON lines, sharded by source.
+
+    Every other job starts from these records. There is one per line that names an address, timed by
+    when it was read; PAM echoes and folded repeats are left out so that no login counts twice.
+    """
     records = stage(log_lines.parse_records(_lines(spark, data_dir), "line_id"), "parsed")
     return ingest.send_records(records, scratch_folder(spark, "records")).table
 
 
 def parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each log file's lines by the status they got or the reason they were dropped."""
+    """Count each log file's lines by the status they got or the reason they were dropped.
+
+    Every line is in exactly one row, so a change of log format shows as a jump in `bad_header` or
+    `no_ip` for the files concerned.
+    """
     return log_lines.outcome_counts(_lines(spark, data_dir))
 
 
 def build_view_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count statuses per source straight from the logs, as a check on the batch view."""
+    """Count statuses per source straight from the logs, as a check on the batch view.
+
+    It bypasses stream and landing zone, so a difference from the view means that something was lost
+    or repeated on the way. The counts are also written as CSV, worst source first.
+    """
     logs = table_path(data_dir, "sshd_lines")
     return views.count_sources(spark, logs, "log", scratch_folder(spark, "counts_csv")).table
 
 
 def naive_vs_parsed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the failures per address that a text search finds with the parser's."""
+    """Compare the failures per address that a text search finds with the parser's.
+
+    A search also counts folded lines, other daemons and addresses forged into user names. `gap` is
+    how far it overshoots, and explains why rankings made by hand differ from the view.
+    """
     return log_lines.naive_against_parsed(_lines(spark, data_dir))
 
 
 def folded_failure_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per source the failures hidden in skipped 'message repeated' lines."""
+    """Count per source the failures hidden in skipped 'message repeated' lines.
+
+    Syslog folds identical lines into one, which the parser skips. `true_failures` is what a source
+    with such lines would have if they were unfolded.
+    """
     return log_lines.folded_failures(_lines(spark, data_dir))
 
 
 def find_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each source's worst five minutes on the log's own clock."""
+    """Find each source's worst five minutes on the log's own clock.
+
+    A replay compresses time, so only the lines' own stamps show how fast attacks really were. A
+    threshold should lie below the `peak_count` of the sources that it is meant to catch.
+    """
     return ingest.study_threshold(_lines(spark, data_dir)).table
 
 
 def busiest_log_windows(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
-    """Rank the fullest five-minute windows of any source on the log's own clock."""
+    """Rank the fullest five-minute windows of any source on the log's own clock.
+
+    Windows are fixed, not sliding, and one source can hold several places.
+    """
     return log_lines.busiest_windows(log_lines.log_clock_windows(_lines(spark, data_dir)), count)
 
 
 def highest_log_peaks(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
-    """Rank sources, each once, by their fullest five-minute window on the log's own clock."""
+    """Rank sources, each once, by their fullest five-minute window on the log's own clock.
+
+    This shows whether many attackers reach a similar rate or just one of them fills the top list.
+    """
     peaks = log_lines.peak_windows(log_lines.log_clock_windows(_lines(spark, data_dir)))
     return log_lines.highest_peaks(peaks, count)
 
@@ -56,7 +86,11 @@ def highest_log_peaks(spark: SparkSession, data_dir: str, count: int = 15) -> Da
 def logs_to_priority_list(
     spark: SparkSession, data_dir: str, now: int = NOW, last_batch_run: int = LAST_BATCH_RUN
 ) -> DataFrame:
-    """Take the logs through landing, batch view and alerts to the classified offender list."""
+    """Take the logs through landing, batch view and alerts to the classified offender list.
+
+    The view knows only what was read before `last_batch_run`, while alerts reach up to `now`, just
+    as between two nightly runs. The list is merged from the two stored results.
+    """
     folder = scratch_folder(spark, "all_layers")
     return end_to_end.run_all_layers(_lines(spark, data_dir), folder, now, last_batch_run).table
 

@@ -12,13 +12,21 @@ from knockwatch.sources.tables import load
 def recover_scaling_runs(
     spark: SparkSession, data_dir: str, expected_records: int = BENCHMARK_RECORDS
 ) -> DataFrame:
-    """Rebuild the scaling runs from step output, each checked against the nodes that served."""
+    """Rebuild the scaling runs from step output, each checked against the nodes that served.
+
+    A step's name only says how many nodes were meant. A run is `stable` if as many served at its
+    end as at its start, and `label_correct` if it started with the number meant.
+    """
     output = scratch_folder(spark, "runs_csv")
     return measurements.recover_runs(*_clusters(spark, data_dir), output, expected_records).table
 
 
 def summarize_scaling(spark: SparkSession, data_dir: str, keep_warmups: bool = False) -> DataFrame:
-    """Report median run time, speedup and efficiency per cluster size from the valid runs."""
+    """Report median run time, speedup and efficiency per cluster size from the valid runs.
+
+    Speedup is measured against the cluster's smallest size, and efficiency is speedup per node. The
+    runs pass through the CSV that `recover_scaling_runs` writes.
+    """
     runs_csv, output = scratch_folder(spark, "runs_csv"), scratch_folder(spark, "summary_csv")
     measurements.recover_runs(*_clusters(spark, data_dir), runs_csv, BENCHMARK_RECORDS)
     return measurements.summarize_runs(spark, runs_csv, output, keep_warmups).table
@@ -27,45 +35,74 @@ def summarize_scaling(spark: SparkSession, data_dir: str, keep_warmups: bool = F
 def scaling_run_exclusions(
     spark: SparkSession, data_dir: str, expected_records: int = BENCHMARK_RECORDS
 ) -> DataFrame:
-    """Account per cluster for the runs that were recovered, excluded and used."""
+    """Account per cluster for the runs that were recovered, excluded and used.
+
+    A run is contaminated if it did not start and end on the nodes meant. Runs over another number
+    of records than expected are counted as anomalies, but not excluded.
+    """
     return scaling.exclusions(_runs(spark, data_dir), expected_records)
 
 
 def warmup_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far warm-up runs would shift the median at each cluster size."""
+    """Show how far warm-up runs would shift the median at each cluster size.
+
+    Run 0 meets cold caches. A `delta` near zero means that leaving it out hardly matters.
+    """
     return scaling.warmup_shifts(_runs(spark, data_dir))
 
 
 def fit_scaling_law(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each cluster's run time into a serial share and one that nodes divide."""
+    """Split each cluster's run time into a serial share and one that nodes divide.
+
+    It fits Amdahl's law to the valid runs. No number of nodes brings a run below `serial_seconds`.
+    """
     return scaling.amdahl_fit(_runs(spark, data_dir))
 
 
 def active_nodes_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each cluster's number of serving core nodes over time."""
+    """Rebuild each cluster's number of serving core nodes over time.
+
+    One row for each instant at which the number changes, which shows when a resize or a lost node
+    disturbed a test.
+    """
     return scaling.node_timeline(load(spark, data_dir, "cluster_nodes"))
 
 
 def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the consumer's throughput, backlog and latency for each load tier."""
+    """Report the consumer's throughput, backlog and latency for each load tier.
+
+    Measurements are published late, so a tier also takes those from shortly before and after it.
+    The lags are percentiles over the batches' own percentiles, not over records.
+    """
     names = ("load_tiers", "metric_points", "handler_logs")
     tables = [load(spark, data_dir, name) for name in names]
     return measurements.report_load_test(*tables, scratch_folder(spark, "load_csv")).table
 
 
 def saturation_knee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the load at which each deployment saturates, and the highest that it sustains."""
+    """Find the load at which each deployment saturates, and the highest that it sustains.
+
+    `knee_rate` is the lowest target that was not achieved, and `sustained_rate` the highest under
+    which no backlog built up.
+    """
     tiers, points = load(spark, data_dir, "load_tiers"), load(spark, data_dir, "metric_points")
     return load_tests.saturation(tiers, points)
 
 
 def metric_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll raw service measurements up to one-minute statistics."""
+    """Roll raw service measurements up to one-minute statistics.
+
+    One row per deployment, metric and minute with a finite value, ready to be charted.
+    """
     return load_tests.minute_statistics(load(spark, data_dir, "metric_points"))
 
 
 def store_call_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure from the consumer's log how many store calls batching saves."""
+    """Measure from the consumer's log how many store calls batching saves.
+
+    Only the consumer's batch summaries count. `saving_factor` is how many calls it would have made
+    without batching for each one that it made.
+    """
     return load_tests.call_savings(load(spark, data_dir, "handler_logs"))
 
 

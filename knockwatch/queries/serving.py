@@ -15,7 +15,11 @@ from knockwatch.streaming.store import StoredCounts
 def serve_merged_offenders(
     spark: SparkSession, data_dir: str, now: int = NOW, min_failed: int = MIN_FAILED
 ) -> DataFrame:
-    """Rank priority, newly spiking and historic offenders from the stored view and live alerts."""
+    """Rank priority, newly spiking and historic offenders from the stored view and live alerts.
+
+    A known offender that is attacking now comes first, then new attackers, then offenders at rest.
+    History below `min_failed` is shown as none.
+    """
     view, state = _stored_view(spark, data_dir), _state(spark, data_dir)
     return serve_offenders(view, state, now, min_failed).table
 
@@ -27,37 +31,56 @@ def refresh_dashboard(
     min_failed: int = MIN_FAILED,
     rows: int = PANEL_ROWS,
 ) -> DataFrame:
-    """Write all dashboard panels from one reading of the store, and return the headline row."""
+    """Write all dashboard panels from one reading of the store, and return the headline row.
+
+    The panels cannot contradict each other, and a refresh only reads the batch view. Here the view
+    is built first; the `dashboard` command takes a stored one.
+    """
     view, output = _stored_view(spark, data_dir), scratch_folder(spark, "dashboard")
     return refresh_panels(view, _state(spark, data_dir), now, output, min_failed, rows).table
 
 
 def state_window_lookup(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """Read every source's current five-minute failure count from the store."""
+    """Read every source's current five-minute failure count from the store.
+
+    It sums the ten complete buckets before `now`, and so also shows who is close to alerting.
+    """
     return serving.current_windows(_state(spark, data_dir), now)
 
 
 def purge_expired_state(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """Delete expired counts and alerts from a writable copy of the store."""
+    """Delete expired counts and alerts from a writable copy of the store.
+
+    A row goes once `now` has reached its `ttl`. The result is what remains.
+    """
     store = StoredCounts(spark, scratch_folder(spark, "store")).inherit(_state(spark, data_dir))
     store.purge(now)
     return store.rows()
 
 
 def latest_alerts(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """Collapse the live alerts to the newest one per source."""
+    """Collapse the live alerts to the newest one per source.
+
+    A lasting attack alerts every 30 seconds, so `alert_rows` tells how long it has been going on.
+    """
     return serving.newest_alerts(_live(spark, data_dir, now))
 
 
 def live_alert_history(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """List every live alert, one row per source and window."""
+    """List every live alert, one row per source and window.
+
+    An alert is live until its `ttl`, whether or not the store has removed it yet.
+    """
     return serving.alert_history(_live(spark, data_dir, now))
 
 
 def panel_spiking_now(
     spark: SparkSession, data_dir: str, now: int = NOW, rows: int = PANEL_ROWS
 ) -> DataFrame:
-    """Rank the sources with the highest current window counts."""
+    """Rank the sources with the highest current window counts.
+
+    Each source is shown with its newest live alert, whatever its history.
+    """
     return serving.spiking_panel(latest_alerts(spark, data_dir, now), rows)
 
 
@@ -68,33 +91,50 @@ def panel_priority_offenders(
     min_failed: int = MIN_FAILED,
     rows: int = PANEL_ROWS,
 ) -> DataFrame:
-    """Rank the most urgent active sources, known offenders first."""
+    """Rank the most urgent active sources, known offenders first.
+
+    This is the head of the merged offender list, without the sources that are at rest.
+    """
     view, newest = _view(spark, data_dir), latest_alerts(spark, data_dir, now)
     return serving.priority_panel(serving.merge_offenders(view, newest, min_failed), rows)
 
 
 def panel_alert_volume(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """Count the live alerts per minute."""
+    """Count the live alerts per minute.
+
+    Alerts are placed by the start of their window. Minutes without any have no row.
+    """
     return serving.volume_panel(_live(spark, data_dir, now))
 
 
 def panel_all_time_offenders(
     spark: SparkSession, data_dir: str, min_failed: int = MIN_FAILED, rows: int = PANEL_ROWS
 ) -> DataFrame:
-    """Rank the worst repeat offenders of the whole history."""
+    """Rank the worst repeat offenders of the whole history.
+
+    They are ordered by failures, whether or not they are active now.
+    """
     return serving.all_time_panel(_view(spark, data_dir), min_failed, rows)
 
 
 def alerting_sources_true_history(
     spark: SparkSession, data_dir: str, now: int = NOW, min_failed: int = MIN_FAILED
 ) -> DataFrame:
-    """Show each alerting source's real history, also where it is below the reputation bar."""
+    """Show each alerting source's real history, also where it is below the reputation bar.
+
+    The merged list calls every source under the bar new. Here `history` tells the truly unseen from
+    those that were seen before.
+    """
     view, newest = _view(spark, data_dir), latest_alerts(spark, data_dir, now)
     return serving.with_true_history(view, newest, min_failed)
 
 
 def reputation_bar_sweep(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """Show how the three categories shift as the reputation bar moves from 10 to 2000."""
+    """Show how the three categories shift as the reputation bar moves from 10 to 2000.
+
+    One row for every tenth value of `min_failed`, from a single pass, so that a bar can be chosen
+    without trying each.
+    """
     failed = reputation.failure_counts(load(spark, data_dir, "auth_events"))
     return serving.bar_sweep(failed, _live(spark, data_dir, now))
 

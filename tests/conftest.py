@@ -33,6 +33,7 @@ def scattered(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
 

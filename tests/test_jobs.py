@@ -128,6 +128,14 @@ def test_checks_pass_on_clean_input_only(spark, zone, output):
         assert landing.smoke_check(spark, path).passed is clean
 
 
+def test_the_smoke_check_takes_the_last_of_a_repeated_field(spark, tmp_path):
+    lines = ['{"port": "ssh", "Port": [], "port": 22}', "[" * 5000, record(0)]
+    checked = landing.smoke_check(spark, write_lines(tmp_path / "records", lines))
+    ports = checked.table.where("lower(field_name) = 'port'")
+    assert rows_of(ports) == [("Port", "array", 1, False), ("port", "number", 2, True)]
+    assert checked.report["top failed sources"] == [{"source_ip": "192.0.2.1", "failed": 1}]
+
+
 def test_compacting_a_day_again_leaves_the_other_days_alone(spark, tmp_path, zone, output):
     landing.compact(spark, zone, output)
     other_day = fingerprint(f"{output}/kind=records/day=2026-01-03")
