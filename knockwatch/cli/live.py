@@ -37,7 +37,7 @@ from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, Expi
 from knockwatch.streaming.landing import RawLanding
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
-from knockwatch.streaming.watermarked import ClosedWindowAlerts
+from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
 
 CONSUMERS = {
     "landing": RawLanding,
@@ -51,6 +51,7 @@ CONSUMERS = {
     "counts": BucketCounts,
     "distinct-counts": DistinctBucketCounts,
     "expiring-counts": ExpiringCounts,
+    "closed-counts": ClosedBucketCounts,
     "view": RunningView,
     "sessions": AttackSessions,
     "lag": LagMonitor,
@@ -172,8 +173,8 @@ def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
         raise SystemExit("--view goes with the priority consumer, which needs it")
     if args.inherit and not issubclass(kind, StoredCounts):
         raise SystemExit("--inherit goes with stored-counts and stored-alerts")
-    if kind is DistinctBucketCounts and args.format == "records":
-        raise SystemExit("distinct-counts needs sequence numbers, which plain records lack")
+    if kind in (DistinctBucketCounts, ClosedBucketCounts) and args.format == "records":
+        raise SystemExit(f"{args.consumer} needs sequence numbers, which plain records lack")
     if kind is LivePriority:
         return LivePriority(spark, args.folder, args.view, rule, args.min_failed)
     consumer = kind(spark, args.folder, rule)

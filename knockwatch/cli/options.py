@@ -9,7 +9,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from knockwatch.functions.sshd import NOMINAL_YEAR
 from knockwatch.plans.result import JobResult
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED
 from knockwatch.sources.text_files import CLOCKS
@@ -63,4 +62,4 @@ THE_DAY = option("day", "the day, as yyyy-mm-dd", type=date.fromisoformat)
 NOW = number("--now", "epoch second to take for the present, if not the clock's")
 BAR = number("--min-failed", "failures that make a repeat offender", MIN_FAILED)
 THRESHOLD = number("--threshold", "failures per window that alert", DEFAULT_RULE.threshold)
-YEAR = number("--year", "year of the lines' stamps under --clock log", NOMINAL_YEAR)
+YEAR = number("--year", "year of the stamps under --clock log, if not told from the file's time")

@@ -56,7 +56,7 @@ def stamp_parts(line: Column) -> Column:
     return F.split(capture(line, STAMP, 0), _FLAGS + r"[\s:]+")
 
 
-def stamp_time(parts: Column, year: int = NOMINAL_YEAR) -> Column:
+def stamp_time(parts: Column, year: Column | int = NOMINAL_YEAR) -> Column:
     """`stamp_parts` as a UTC timestamp in `year`; null if they name no real time."""
     month = F.find_in_set(F.get(parts, 0), F.lit(MONTHS))
     day, hour, minute, second = (

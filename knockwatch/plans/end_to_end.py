@@ -12,10 +12,10 @@ from knockwatch.operators import quality, serving
 from knockwatch.operators.alerts import as_store_rows, timed_failures
 from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans.alerts import backfill_alerts
-from knockwatch.plans.result import JobResult
+from knockwatch.plans.result import JobResult, listing
 from knockwatch.plans.views import store_view
 from knockwatch.session import side_by_side
-from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
+from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, PANEL_ROWS, AlertRule
 from knockwatch.sources.filesystem import join
 from knockwatch.sources.landing import land_records, read_landing
 from knockwatch.sources.outputs import publish
@@ -53,8 +53,14 @@ def run_all_layers(
     listed = merged.select("source_ip", "category", "failed", "window_start", "window_count")
     output = join(folder, "offenders")
     figures = publish(listed, output, figures={"offenders": F.count("*")})
-    report = {"records in the view": totals["records"], **alerts.report, **figures}
-    return JobResult(spark.read.schema(listed.schema).parquet(output), report)
+    stored = spark.read.schema(listed.schema).parquet(output)
+    report = {
+        "records in the view": totals["records"],
+        **alerts.report,
+        **figures,
+        "most urgent": listing(stored.orderBy(*serving.most_urgent_first()), PANEL_ROWS),
+    }
+    return JobResult(stored, report)
 
 
 def feed_both_layers(stream: DataFrame, folder: str, rule: AlertRule = DEFAULT_RULE) -> JobResult:

@@ -15,7 +15,7 @@ from knockwatch.streaming.counts import DistinctBucketCounts, ExpiringCounts
 from knockwatch.streaming.landing import RawLanding
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
-from knockwatch.streaming.watermarked import ClosedWindowAlerts
+from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
 
 
 def land_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +119,15 @@ def stream_dedup_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(DistinctBucketCounts(spark, scratch_folder(spark, "distinct_counts")), data_dir)
 
 
+def stream_closed_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each bucket's count once, without redeliveries, when a watermark has closed it.
+
+    Unlike `stream_dedup_bucket_counts` it remembers records for minutes and not for ever. Whatever
+    comes later than that is dropped, be it a repeat or not.
+    """
+    return _consume(ClosedBucketCounts(spark, scratch_folder(spark, "closed_counts")), data_dir)
+
+
 def stream_expiring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count with state that expires after six minutes, setting aside what comes too late.
 

@@ -27,14 +27,23 @@ FROM alerts"""
 STREAM_LOGS_TO_ALERTS = f"""
 WITH {LOG_FAILURES}, {ALERTS} SELECT source_ip, window_start, window_count FROM alerts"""
 
-# Holds for a stream that is taken in as one micro-batch, so that nothing is behind the watermark.
+# These hold for a stream that is taken in as one micro-batch, so that nothing is dropped as late.
+_PLAUSIBLE_FAILURES = f"""
+failures AS (
+    WITH {STREAM_FAILURES}
+    SELECT * FROM failures WHERE ms * 1000 <= epoch_us(handled_at) + 60000000)"""
+_CLOSED = "(bucket + 30) * 1000 <= (SELECT max(ms) - 360000 FROM failures)"
+
 STREAM_CLOSED_WINDOW_ALERTS = f"""
-WITH failures AS (
-    WITH {STREAM_FAILURES} SELECT * FROM failures
-    WHERE ms * 1000 <= epoch_us(handled_at) + 60000000),
-{ALERTS}
+WITH {_PLAUSIBLE_FAILURES}, {ALERTS}
 SELECT source_ip, window_start, window_count, first_seen_ts, window_start + 3600 AS ttl
-FROM alerts WHERE (bucket + 30) * 1000 <= (SELECT max(ms) - 360000 FROM failures)"""
+FROM alerts WHERE {_CLOSED}"""
+
+STREAM_CLOSED_BUCKET_COUNTS = f"""
+WITH {_PLAUSIBLE_FAILURES}
+SELECT source_ip, bucket, count(*) AS fail_count
+FROM (SELECT DISTINCT source_ip, bucket, sequence_no, payload FROM failures)
+WHERE {_CLOSED} GROUP BY ALL"""
 
 STREAM_LIVE_PRIORITY = f"""
 WITH {STREAM_FAILURES}, {ALERTS}, {HISTORY_VIEW}

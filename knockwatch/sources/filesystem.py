@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_SYNTAX = re.compile(r"[*?\[\]{}\\]")
+_HIDDEN = re.compile(r"\..*|_[^=]*")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -31,18 +34,12 @@ class FileSystem:
     def file_size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of `folder` that Spark would read; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in entries if not re.fullmatch(r"\..*|_[^=]*", name))
-
-    def matches(self, folder: str, pattern: str) -> list[str]:
-        """The paths under `folder` that match a glob `pattern`."""
-        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-        found = self._fs.globStatus(self._path(join(literal, pattern))) or []
-        return [entry.getPath().toString() for entry in found]
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted entries of `folder` that match a glob `pattern` and that Spark would read."""
+        literal = _GLOB_SYNTAX.sub(r"\\\g<0>", folder)
+        entries = self._fs.globStatus(self._path(join(literal, pattern))) or []
+        found = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in found if not _HIDDEN.fullmatch(name))
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

@@ -88,6 +88,7 @@ class IncrementalTable:
         self.spark, self.path, self.layout = spark, path, layout
         self._schema = StructType.fromDDL(layout.schema)
         self._files = FileSystem(spark, path)
+        self._marked: set[str] = set()
 
     def read(self, hours: Collection[int] | None = None) -> DataFrame:
         """The current rows, one per key; with `hours`, only those timed in one of them."""
@@ -131,8 +132,13 @@ class IncrementalTable:
         return self._rewrite(folders, condition).size if folders else 0
 
     def _complete(self) -> list[_Folder]:
-        markers = self._files.matches(self.path, "steps-*/_SUCCESS")
-        return sorted(_Folder.parse(marker.split("/")[-2]) for marker in markers)
+        """The marked folders. A marker is looked up only until it has been found once."""
+        self._marked = {
+            name
+            for name in self._files.names(self.path, "steps-*")
+            if name in self._marked or self._files.exists(join(self.path, name, "_SUCCESS"))
+        }
+        return sorted(map(_Folder.parse, self._marked))
 
     def _current(self) -> list[_Folder]:
         """The complete folders that no later one covers."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.functions import sshd
+from knockwatch.functions.times import DAY, date_label
 from knockwatch.sources import tables
 
 FOLDER_MARKER = "_$folder$"
@@ -21,12 +22,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_lines(
-    spark: SparkSession, path: str, clock: str = "now", year: int = sshd.NOMINAL_YEAR
+    spark: SparkSession, path: str, clock: str = "now", year: int | None = None
 ) -> DataFrame:
     """`log_file`, `read_at` and `line` from log files, or from a Parquet table of their lines.
 
     A table brings its own `read_at`. For files, `clock` chooses the time of this run, the file's
-    modification time, or the line's own stamp in `year`, which replays an old log at its pace.
+    modification time, or the line's own stamp, which replays an old log at its pace. A stamp has
+    no year; unless `year` gives one, it gets the latest that does not put it after its file.
     """
     if tables.is_table(path):
         return tables.read_table(spark, path, "sshd_lines")
@@ -44,7 +46,7 @@ def stream_log_lines(
     path: str,
     files_per_trigger: int | None = None,
     clock: str = "now",
-    year: int = sshd.NOMINAL_YEAR,
+    year: int | None = None,
 ) -> DataFrame:
     """`read_log_lines` as a stream."""
     if tables.is_table(path):
@@ -66,11 +68,21 @@ def _unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def _as_log_lines(lines: DataFrame, clock: str, year: int) -> DataFrame:
+def _as_log_lines(lines: DataFrame, clock: str, year: int | None) -> DataFrame:
     if clock not in CLOCKS:
         raise ValueError(f"clock must be one of {CLOCKS}, not {clock!r}")
     read_at = F.current_timestamp() if clock == "now" else F.col("modified_at")
     if clock == "log":
         lines = lines.withColumn("stamp", sshd.stamp_parts(F.col("line")))
-        read_at = F.coalesce(sshd.stamp_time(F.col("stamp"), year), read_at)
+        read_at = F.coalesce(_stamped_at(year), read_at)
     return lines.select(F.col("file").alias("log_file"), read_at.alias("read_at"), "line")
+
+
+def _stamped_at(year: int | None) -> Column:
+    if year:
+        return sshd.stamp_time(F.col("stamp"), year)
+    # A host's clock may be in any time zone, so a day of grace is given.
+    horizon = F.unix_seconds("modified_at") + DAY
+    last_year = F.year(date_label(horizon).cast("date"))
+    recent, older = (sshd.stamp_time(F.col("stamp"), last_year - back) for back in (0, 1))
+    return F.when(F.unix_seconds(recent) <= horizon, recent).otherwise(older)

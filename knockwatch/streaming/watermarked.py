@@ -1,6 +1,6 @@
-"""Alerting with the state in Spark's state store, where a watermark expires it.
+"""Consumers whose state lies in Spark's state store, where a watermark expires it.
 
-Each alert is written once, when it can no longer change, and only minutes of state are held. The
+Each result is written once, when it can no longer change, and only minutes of state are held. The
 price is that failures older than the watermark, which trails the newest failure by the rule's
 `count_ttl_seconds`, no longer count. Failures stamped well after the handling of their batch are
 left out too: one sender with a wrong clock would otherwise close everybody's windows early.
@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators.alerts import due_alerts
-from knockwatch.operators.deliveries import stream_failures
+from knockwatch.operators.deliveries import payload_digest, stream_failures
 from knockwatch.settings import AlertRule
+from knockwatch.sources.increments import IncrementalTable, Layout
 from knockwatch.streaming.alerts import PUBLISHED_ALERTS
 from knockwatch.streaming.consumer import Consumer
 
 # How far a sender's clock may run ahead of the consumer's.
 CLOCK_SKEW_SECONDS = 60
 
+CLOSED_COUNTS = Layout("source_ip string, bucket bigint, fail_count bigint", time="bucket")
+
 
 def watermarked_failures(stream: DataFrame, rule: AlertRule) -> DataFrame:
     """The stream's failures with their `event_time` under a watermark."""
@@ -27,11 +30,36 @@ def watermarked_failures(stream: DataFrame, rule: AlertRule) -> DataFrame:
     return (
         stream_failures(stream)
         .where(plausible)
-        .select("source_ip", "ms", F.timestamp_millis("ms").alias("event_time"))
+        .select("source_ip", "ms", "sequence_no", payload_digest())
+        .withColumn("event_time", F.timestamp_millis("ms"))
         .withWatermark("event_time", f"{rule.count_ttl_seconds} seconds")
     )
 
 
+def pane_counts(failures: DataFrame, rule: AlertRule) -> DataFrame:
+    """`fail_count` and `first_ms` of `watermarked_failures` per source and bucket (`pane`)."""
+    pane = F.window("event_time", f"{rule.bucket_seconds} seconds").alias("pane")
+    return failures.groupBy("source_ip", pane).agg(
+        F.count("*").alias("fail_count"), F.min("ms").alias("first_ms")
+    )
+
+
+class ClosedBucketCounts(Consumer):
+    """Appends a bucket's count, without redeliveries, once the watermark has passed the bucket."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # The payload fixes the time, but naming the time is what lets the watermark drop old keys.
+        identity = ["sequence_no", "digest", "event_time"]
+        failures = watermarked_failures(stream, self.rule).dropDuplicates(identity)
+        return pane_counts(failures, self.rule).withColumn("bucket", F.unix_seconds("pane.start"))
+
+    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
+        return {"buckets_closed": _store(self.table("counts", CLOSED_COUNTS), rows, step)}
+
+    def result(self) -> DataFrame:
+        return self.table("counts", CLOSED_COUNTS).read()
+
+
 class ClosedWindowAlerts(Consumer):
     """Appends an alert, with its final count, once the watermark has passed its window."""
 
@@ -39,11 +67,7 @@ class ClosedWindowAlerts(Consumer):
         bucket = f"{self.rule.bucket_seconds} seconds"
         window = f"{self.rule.window_seconds} seconds"
         # Sliding over bucket counts copies each bucket ten times, not each failure.
-        buckets = (
-            watermarked_failures(stream, self.rule)
-            .groupBy("source_ip", F.window("event_time", bucket).alias("pane"))
-            .agg(F.count("*").alias("fail_count"), F.min("ms").alias("first_ms"))
-        )
+        buckets = pane_counts(watermarked_failures(stream, self.rule), self.rule)
         windows = buckets.groupBy("source_ip", F.window("pane", window, bucket)).agg(
             F.sum("fail_count").alias("window_count"),
             F.max(F.unix_seconds("pane.start")).alias("bucket"),
@@ -54,7 +78,14 @@ class ClosedWindowAlerts(Consumer):
         return due_alerts(windows.where(F.col("bucket") == last_bucket), self.rule)
 
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
-        return {"alerts": self.table("alerts", PUBLISHED_ALERTS).add(rows, step).size}
+        return {"alerts": _store(self.table("alerts", PUBLISHED_ALERTS), rows, step)}
 
     def result(self) -> DataFrame:
         return self.table("alerts", PUBLISHED_ALERTS).read()
+
+
+def _store(table: IncrementalTable, rows: DataFrame, step: int) -> int:
+    if table.has(step):
+        # Spark commits the state only while it computes the rows, so a repeat cannot be skipped.
+        rows.write.format("noop").mode("append").save()
+    return table.add(rows, step).size

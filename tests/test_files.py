@@ -1,6 +1,7 @@
 """Reading and writing real files. Their content, sound or damaged, is made up for the tests."""
 
 import json
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -47,6 +48,14 @@ def test_log_files_can_be_timed_by_their_own_stamps(spark, tmp_path):
     assert rows_of(lines, F.unix_seconds("read_at")) == [(EPOCH + 7,)]
 
 
+def test_a_log_that_spans_the_new_year_gets_both_years_from_its_file(spark, tmp_path):
+    clocks = ("Dec 31 23:59:59", "Jan  1 00:00:00", "Jan  5 09:00:00")
+    log = write_lines(tmp_path / "auth.log", [failed_line(clock=clock) for clock in clocks])
+    os.utime(log, (EPOCH, EPOCH))
+    seconds = rows_of(read_log_lines(spark, log, clock="log"), F.unix_seconds("read_at") - EPOCH)
+    assert seconds == [(-4 * 86400 - 1,), (-4 * 86400,), (9 * 3600,)]
+
+
 def test_a_day_is_read_from_its_own_folders_only(spark, tmp_path):
     keys = ["raw/2026/01/03/23/a", "raw/2026/01/04/00/a"]
     for key in [*keys, "errors/a"]:

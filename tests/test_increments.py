@@ -54,11 +54,13 @@ def test_an_unfinished_step_is_invisible_and_can_be_repeated(table, tmp_path):
     table.add(change(table, (0, 1, None)), 0)
     with pytest.raises(PySparkException):
         table.add(change(table, (0, 1, None)).where("assert_true(at > 0) IS NULL"), 1)
+    assert rows_of(table.read()) == [(0, 1, None)]
     table.add(change(table, (86400, 10, None)), 1)
     next(tmp_path.glob("steps-1-*/_SUCCESS")).unlink()
-    assert rows_of(table.read()) == [(0, 1, None)]
-    table.add(change(table, (0, 100, None)), 1)
-    assert rows_of(table.read()) == [(0, 101, None)]
+    restarted = IncrementalTable(table.spark, table.path, LAYOUT)
+    assert rows_of(restarted.read()) == [(0, 1, None)]
+    restarted.add(change(table, (0, 100, None)), 1)
+    assert rows_of(restarted.read()) == [(0, 101, None)]
 
 
 def test_reading_some_hours_opens_only_their_days(table):

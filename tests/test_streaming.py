@@ -23,7 +23,7 @@ from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, Expi
 from knockwatch.streaming.landing import JsonLinesLanding, RawLanding
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
-from knockwatch.streaming.watermarked import ClosedWindowAlerts
+from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
 from tests.builders import EPOCH, arrow_table, batch, frame, payload, record, rows_of, stamp
 from tests.comparison import assert_same_table, expected_table
 
@@ -237,6 +237,18 @@ def test_a_watermark_closes_windows_and_ignores_a_wrong_clock(spark, feed, folde
     assert counts_after(900, *[record(2)] * 50, record(900, "192.0.2.2")) == [(51,)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [(ClosedWindowAlerts, "window_count", 61), (ClosedBucketCounts, "fail_count", 31)],
+)
+def test_watermarked_state_survives_crashes(spark, feed, folder, kind, column, expected):
+    redelivered = batch(1, 5, *[record(0)] * 30)
+    feed.deliver(redelivered)
+    stream = feed.deliver(redelivered, batch(2, 400, record(1), record(390, "192.0.2.2")))
+    consumer = drained_despite_crashes(partial(kind, spark, folder), stream)
+    assert rows_of(consumer.result(), column) == [(expected,)]
+
+
 def test_one_consumer_failing_does_not_hold_up_the_other(spark, feed, folder):
     stream = feed.deliver(batch(1, 5, record(0), record(30)))
     landing = JsonLinesLanding(spark, f"{folder}/landing")
