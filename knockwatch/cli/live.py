@@ -100,7 +100,8 @@ def purge(spark: SparkSession, args: Namespace) -> JobResult:
     """Delete the expired state of a consumer."""
     consumer = open_consumer(spark, args.folder)
     remaining = consumer.purge(present(args))
-    return JobResult(consumer.result(), {"rows remaining": remaining})
+    unused = [{"path": path} for path in consumer.superseded()]
+    return JobResult(consumer.result(), {"rows remaining": remaining, "safe to delete": unused})
 
 
 @command(

@@ -86,6 +86,11 @@ def encode_record() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def on_one_line(text: Column) -> Column:
+    """Turn line breaks into tabs. JSON allows both in the same places, so validity is kept."""
+    return F.regexp_replace(text, r"[\r\n]", "\t")
+
+
 def json_type(variant_schema: Column) -> Column:
     """The JSON name of the type that `schema_of_variant` reported."""
     return (

@@ -10,12 +10,12 @@ DAY = 86400
 _RECORD_TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ\z"
 
 
-def floor_to(value: Column, step: int) -> Column:
+def floor_to(value: Column, step: Column | int) -> Column:
     """The greatest multiple of `step` that is not above `value`."""
     return value - F.pmod(value, F.lit(step))
 
 
-def floor_div(value: Column, step: int) -> Column:
+def floor_div(value: Column, step: Column | int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", floor_to(value, step), F.lit(step))
 

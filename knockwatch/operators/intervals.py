@@ -7,6 +7,7 @@ from knockwatch.functions.times import MINUTE, floor_div
 from knockwatch.operators.windows import with_running_sum
 
 _CHUNK = 4096
+_CELLS_PER_INTERVAL = 16.0
 
 
 def with_each(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
@@ -23,24 +24,29 @@ def with_each(rows: DataFrame, name: str, first: Column, last: Column) -> DataFr
     )
 
 
-def join_intervals(
-    points: DataFrame, intervals: DataFrame, key: str, cell_seconds: int = MINUTE
-) -> DataFrame:
+def join_intervals(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """Match points (`at`) to the intervals (`since` <= `at` < `until`) of their `key`.
 
     Intervals are listed under every clock cell that they overlap. A point then meets only the
-    intervals of its own cell, and a hot key is spread over as many tasks as it has cells.
+    intervals of its own cell, and a hot key is spread over as many tasks as it has cells. Cells
+    last a minute, but longer intervals get wider ones, so that even one of centuries is listed
+    only a few times. Points are looked up once per width in use, of which there are at most nine.
     """
 
     def cell(time: str) -> Column:
-        return floor_div(F.unix_seconds(time), cell_seconds)
+        return floor_div(F.unix_seconds(time), F.col("_width"))
 
-    listed = with_each(intervals, "_cell", cell("since"), cell("until"))
+    minutes = F.greatest((F.unix_seconds("until") - F.unix_seconds("since")) / MINUTE, F.lit(1))
+    width = F.pow(_CELLS_PER_INTERVAL, F.floor(F.log(_CELLS_PER_INTERVAL, minutes))) * MINUTE
+    sized = intervals.where("since < until").withColumn("_width", width.cast("bigint"))
+    in_use = F.lit(sized.agg(F.collect_set("_width")).first()[0]).cast("array<bigint>")
+    listed = sized.withColumn("_cell", F.explode(F.sequence(cell("since"), cell("until"))))
     return (
-        points.withColumn("_cell", cell("at"))
-        .join(listed, [key, "_cell"])
+        points.withColumn("_width", F.explode(in_use))
+        .withColumn("_cell", cell("at"))
+        .join(listed, [key, "_width", "_cell"])
         .where("since <= at AND at < until")
-        .drop("_cell")
+        .drop("_width", "_cell")
     )
 
 

@@ -116,7 +116,9 @@ def warmup_shifts(runs: DataFrame) -> DataFrame:
 
 def amdahl_fit(runs: DataFrame) -> DataFrame:
     """Least-squares fit of seconds = serial + parallel / nodes, per cluster of several sizes."""
-    on_one_node = F.expr("serial_seconds + parallel_seconds")
+    both = F.expr("serial_seconds + parallel_seconds")
+    # Shares that cancel out leave a rounding error, which must not be divided by.
+    on_one_node = F.when(F.abs(both) > F.abs("serial_seconds") * 1e-12, both)
     return (
         _measurements(runs, keep_warmups=False)
         .where("nodes > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.functions.json_lines import decode_records
+from knockwatch.functions.json_lines import decode_records, on_one_line
 from knockwatch.functions.times import floor_div
 from knockwatch.operators import quality, reputation
 from knockwatch.plans.result import JobResult, listings
@@ -148,6 +148,7 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
     return (
         decode_records(lines, "line")
+        .withColumn("line", on_one_line(F.col("line")))
         .groupBy("object_key", "split", floor_div(F.col("position"), _LINES_PER_PIECE))
         .agg(
             F.array_join(in_order, "\n").alias("piece"),

@@ -27,7 +27,8 @@ FROM alerts"""
 STREAM_LOGS_TO_ALERTS = f"""
 WITH {LOG_FAILURES}, {ALERTS} SELECT source_ip, window_start, window_count FROM alerts"""
 
-# These hold for a stream that is taken in as one micro-batch, so that nothing is dropped as late.
+# These hold if nothing is dropped as late: the stream is taken in as one micro-batch, and no time
+# in it lies before 1970, where a watermark starts.
 _PLAUSIBLE_FAILURES = f"""
 failures AS (
     WITH {STREAM_FAILURES}

@@ -95,6 +95,7 @@ class IncrementalTable:
         return self._rows(self._current(), hours)
 
     def is_new(self) -> bool:
+        """Whether no step has been stored yet."""
         return not self._complete()
 
     def has(self, step: int) -> bool:
@@ -102,6 +103,7 @@ class IncrementalTable:
         return any(folder.last == step for folder in self._complete())
 
     def has_before(self, step: int) -> bool:
+        """Whether any earlier step has been stored."""
         return any(folder.first < step for folder in self._complete())
 
     def hours_of(self, rows: DataFrame) -> list[int]:
@@ -131,6 +133,11 @@ class IncrementalTable:
         folders = self._current()
         return self._rewrite(folders, condition).size if folders else 0
 
+    def superseded(self) -> list[str]:
+        """The paths of the folders that a later one covers, and that are no longer read."""
+        current = self._current()
+        return [join(self.path, old.name) for old in self._complete() if old not in current]
+
     def _complete(self) -> list[_Folder]:
         """The marked folders. A marker is looked up only until it has been found once."""
         self._marked = {
@@ -207,5 +214,5 @@ class IncrementalTable:
 
     def _discard_superseded(self) -> None:
         """Remove the folders of this run that the last rewrite covered; readers have had time."""
-        for folder in {*self._complete()} - {*self._current()}:
-            self._files.discard(join(self.path, folder.name))
+        for path in self.superseded():
+            self._files.discard(path)

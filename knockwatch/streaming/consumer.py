@@ -44,10 +44,15 @@ class Consumer(ABC):
         """What the stored tables say so far. It may be called while the query runs."""
 
     def table(self, name: str, layout: Layout) -> IncrementalTable:
+        """The table of that name in this consumer's folder."""
         if name not in self._tables:
             self._tables[name] = IncrementalTable(self.spark, join(self.folder, name), layout)
         return self._tables[name]
 
+    def superseded(self) -> list[str]:
+        """The folders that the tables opened so far no longer need."""
+        return [path for table in self._tables.values() for path in table.superseded()]
+
     def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Follow `stream` at the given interval, or without one only through what it holds now."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._handle)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
+from knockwatch.functions.json_lines import on_one_line
 from knockwatch.operators.deliveries import opened_records
 from knockwatch.sources.increments import Layout
 from knockwatch.sources.landing import ERROR_FOLDER, hour_folder, land_lines
@@ -67,5 +68,4 @@ class JsonLinesLanding(RawLanding):
     """
 
     def line(self) -> Column:
-        # JSON allows a tab exactly where it allows a line break, so validity does not change.
-        return F.regexp_replace(F.try_validate_utf8(super().line()), r"[\r\n]", "\t")
+        return on_one_line(F.try_validate_utf8(super().line()))

@@ -56,7 +56,8 @@ def test_from_log_files_to_the_dashboard(run, logs, tmp_path):
     assert "window_count=60" in run(f"lookup ~/speed 192.0.2.1 {now}")
     run(f"dashboard ~/view ~/speed ~/panels {now}")
     assert '"priority_offenders":1' in written_lines(tmp_path / "panels/headline")[0]
-    assert "rows remaining: 1" in run(f"purge ~/speed {now}")
+    purged = run(f"purge ~/speed {now}")
+    assert "rows remaining: 1" in purged and "counts/steps-1-to-1-rev-0" in purged
 
 
 def test_one_command_runs_all_layers_and_others_carry_on_from_there(run, logs):

@@ -87,6 +87,7 @@ def test_interval_joins_and_counts(scattered):
         return moment(rng.randrange(-9000, 9000, 450))
 
     spans = [(number, number % 2, instant(), instant()) for number in range(40)]
+    spans += [(40, 2, moment(0), moment(7000 * 365 * 86400)), (41, 2, moment(0), moment(0.001))]
     probes = [(number, number % 3, instant()) for number in range(150)]
     pairs = [
         (probe, span)

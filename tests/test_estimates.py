@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from knockwatch.operators import sketches
+from knockwatch.operators import scaling, sketches
 from knockwatch.plans import models
 from knockwatch.queries import estimates
 from knockwatch.queries.shared_sql import COUNTS, HISTORY_FAILURES, STREAM_FAILURES
@@ -165,6 +165,17 @@ def test_few_distinct_behaviours_use_as_many_groups_as_they_can(spark, kinds):
     assert len({group for source, group in result.table.collect() if source[0] == "1"}) == 1
 
 
+def test_the_scaling_law_is_recovered_and_has_no_fraction_of_nothing(spark):
+    runs = [(1, nodes, 10 + 30 / nodes) for nodes in (1, 3, 5)]
+    runs += [(2, 1, 0.0), (2, 3, 12.0), (2, 3, 35.125), (3, 2, 1.0), (3, 2, 9.0)]
+    rows = frame(spark, runs, "cluster_id int, labelled_nodes int, elapsed_seconds double")
+    valid = rows.selectExpr("*", "true AS stable", "true AS label_correct", "false AS warmup")
+    assert rows_of(scaling.amdahl_fit(valid)) == [
+        pytest.approx((1, 3, 10, 30, 0.25)),
+        pytest.approx((2, 3, 35.34375, -35.34375, None)),
+    ]
+
+
 def test_a_burst_is_anomalous_only_where_it_is_not_the_habit(spark):
     rng, day = random.Random(13), 86400
     events = [event(rng.uniform(0, 10 * day), host="busy") for _ in range(9000)]

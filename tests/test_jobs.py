@@ -156,6 +156,13 @@ def test_copies_are_whole_and_never_go_into_the_zone(spark, tmp_path, zone, outp
         landing.replicate(spark, zone, f"{zone}/raw/copies", DAY)
 
 
+def test_a_line_break_inside_a_line_does_not_split_its_copies(spark, tmp_path, output):
+    lines = [record(0).replace(", ", ",\r"), f"{record(1)}\n{record(2)}"]
+    rows = [("raw/2026/01/04/00/a", number, line) for number, line in enumerate(lines, 1)]
+    table = table_path(odd_tables.write_tables(tmp_path, {"landing_lines": rows}), "landing_lines")
+    assert landing.replicate(spark, table, output, DAY, copies=2).report["records"] == 2
+
+
 def test_a_round_trip_notices_a_record_too_many(spark, tmp_path):
     write_lines(tmp_path / "raw/2026/01/05/00/stray", [record(0)])
     with pytest.raises(LandingError, match="lost 0 records and invented 1"):

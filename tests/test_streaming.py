@@ -1,6 +1,7 @@
 """The consumers, with the stream cut up, out of order, and stopped at every awkward moment."""
 
 import logging
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -59,8 +60,10 @@ class Feed:
 
     def _write(self, rows):
         self.files += 1
-        pq.write_table(rows, self.folder / "_incoming")
-        (self.folder / "_incoming").rename(self.folder / f"{self.files}.parquet")
+        draft = self.folder / "_incoming"
+        pq.write_table(rows, draft)
+        os.utime(draft, (EPOCH + self.files, EPOCH + self.files))
+        draft.rename(self.folder / f"{self.files}.parquet")
         return stream_table(self.spark, str(self.folder), self.table, files_per_trigger=1)
 
 
