@@ -33,17 +33,10 @@ def record_millis(text: Column) -> Column:
 
 def record_time(millis: Column) -> Column:
     """The inverse of `record_millis`."""
-    seconds = floor_div(millis, 1000)
-    return F.concat(
-        date_label(seconds),
-        F.lit("T"),
-        clock_label(seconds),
-        F.lit(":"),
-        _dial(seconds, 60),
-        F.lit("."),
-        _dial(millis, 1000),
-        F.lit("Z"),
-    )
+    # The extra microsecond keeps Spark from trimming the zeros of the milliseconds.
+    origin = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00.000001'")
+    text = F.timestamp_add("MILLISECOND", millis, origin).cast("string")
+    return F.concat(F.replace(F.substring(text, 1, 23), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def date_label(seconds: Column) -> Column:
@@ -64,5 +57,4 @@ def hour_path(seconds: Column) -> Column:
 
 
 def _dial(value: Column, positions: int) -> Column:
-    digits = len(str(positions - 1))
-    return F.lpad(F.pmod(value, F.lit(positions)).cast("string"), digits, "0")
+    return F.lpad(F.pmod(value, F.lit(positions)).cast("string"), 2, "0")

@@ -1,5 +1,7 @@
 """Load tests of the stream consumer: throughput, backlog and latency per tier of steady load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from knockwatch.operators.ranking import nearest_rank, value_ranks
 LEAD_SECONDS = 30
 TAIL_SECONDS = 90
 
+# Tiers that are equal in these columns see the same measurements, which are worked out once.
+_PERIOD = ["deployment_id", "started_at", "ended_at"]
+
 # Each reported figure: its metric, its statistic per minute, and how the minutes are combined.
 TIER_FIGURES = {
     "incoming_records": ("IncomingRecords", "value_sum", "sum"),
@@ -41,12 +46,12 @@ SUMMARY_COUNTS = {
 }
 
 
-def minute_statistics(points: DataFrame, key: str = "deployment_id") -> DataFrame:
-    """Count, sum, mean and maximum of the finite values per `key`, metric and clock minute."""
+def minute_statistics(points: DataFrame, keys: Sequence[str] = ("deployment_id",)) -> DataFrame:
+    """Count, sum, mean and maximum of the finite values per `keys`, metric and clock minute."""
     minute_start = floor_to(F.unix_seconds("observed_at"), MINUTE).alias("minute_start")
     return (
         points.where(is_finite(F.col("metric_value")))
-        .groupBy(key, "metric_name", minute_start)
+        .groupBy(*keys, "metric_name", minute_start)
         .agg(
             F.count("*").alias("points"),
             F.sum("metric_value").alias("value_sum"),
@@ -69,7 +74,7 @@ def tier_report(tiers: DataFrame, points: DataFrame, lags: DataFrame) -> DataFra
     shown = [incoming, "achieved_rate", *other_figures, *TIER_LAGS]
     return (
         _with_figures(tiers, points, *TIER_FIGURES)
-        .join(_tier_lags(tiers, lags), "tier_id", "left")
+        .join(_tier_lags(tiers, lags), _PERIOD, "left")
         .select("tier_id", "target_rate", "hold_seconds", *shown)
     )
 
@@ -113,11 +118,10 @@ def _in_tiers(rows: DataFrame, time: str, tiers: DataFrame) -> DataFrame:
         return F.timestamp_micros(F.unix_micros(edge) + seconds * 1_000_000)
 
     periods = tiers.select(
-        "tier_id",
-        "deployment_id",
+        *_PERIOD,
         shifted("started_at", -LEAD_SECONDS).alias("since"),
         shifted("ended_at", TAIL_SECONDS).alias("until"),
-    )
+    ).distinct()
     return join_intervals(rows.withColumn("at", F.col(time)), periods, "deployment_id")
 
 
@@ -129,18 +133,18 @@ def _with_figures(tiers: DataFrame, points: DataFrame, *names: str) -> DataFrame
         F.expr(f"{combine}({statistic}) FILTER (WHERE metric_name = '{metric}') AS {name}")
         for name, (metric, statistic, combine) in wanted.items()
     ]
-    minutes = minute_statistics(_in_tiers(relevant, "observed_at", tiers), "tier_id")
+    minutes = minute_statistics(_in_tiers(relevant, "observed_at", tiers), _PERIOD)
     achieved = F.expr("try_divide(nullif(incoming_records, 0), hold_seconds)")
-    measured = minutes.groupBy("tier_id").agg(*figures)
-    return tiers.join(measured, "tier_id", "left").withColumn("achieved_rate", achieved)
+    measured = minutes.groupBy(*_PERIOD).agg(*figures)
+    return tiers.join(measured, _PERIOD, "left").withColumn("achieved_rate", achieved)
 
 
 def _tier_lags(tiers: DataFrame, lags: DataFrame) -> DataFrame:
-    """Exact percentiles over the batches' own percentiles, per tier."""
+    """Exact percentiles over the batches' own percentiles, per period of a tier."""
     stacked = ", ".join(f"{percent}, {field}" for field, percent in TIER_LAGS.values())
     samples = (
         _in_tiers(lags, "logged_at", tiers)
-        .selectExpr("tier_id", f"stack({len(TIER_LAGS)}, {stacked}) AS (percent, lag)")
+        .selectExpr(*_PERIOD, f"stack({len(TIER_LAGS)}, {stacked}) AS (percent, lag)")
         .where(is_finite(F.col("lag")))
     )
     reached = F.col("running") > nearest_rank(F.col("percent"), F.col("overall"))
@@ -148,5 +152,5 @@ def _tier_lags(tiers: DataFrame, lags: DataFrame) -> DataFrame:
         F.expr(f"min(lag) FILTER (WHERE percent = {percent}) AS {name}")
         for name, (_, percent) in TIER_LAGS.items()
     ]
-    ranked = value_ranks(samples, ["tier_id", "percent"], "lag")
-    return ranked.where(reached).groupBy("tier_id").agg(*picks)
+    ranked = value_ranks(samples, [*_PERIOD, "percent"], "lag")
+    return ranked.where(reached).groupBy(*_PERIOD).agg(*picks)

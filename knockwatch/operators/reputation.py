@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import leader, named, sum_or_zero
-from knockwatch.functions.times import HOUR, floor_div
+from knockwatch.functions.times import HOUR, floor_div, record_millis, record_time
 from knockwatch.operators.alerts import timed_records
 from knockwatch.operators.intervals import with_each
 from knockwatch.operators.ranking import rank_all, top, top_per_group
@@ -24,19 +24,34 @@ def worst_first() -> list[Column]:
     return [F.desc("failed"), F.asc("source_ip")]
 
 
+def source_counts(records: DataFrame) -> DataFrame:
+    """Per source: the records of each status, and the `total` of all."""
+    return records.groupBy("source_ip").agg(*status_counts(), F.count("*").alias("total"))
+
+
 def batch_view(records: DataFrame) -> DataFrame:
-    """Per source: records of each status, all records, and the first and last `producer_ts`."""
-    return records.groupBy("source_ip").agg(
-        *status_counts(),
-        F.count("*").alias("total"),
-        F.min("producer_ts").alias("first_seen"),
-        F.max("producer_ts").alias("last_seen"),
-    )
+    """`source_counts` with the least and the greatest `producer_ts` as text, valid or not.
 
+    Spark takes the minimum of a text only by sorting all records, which spills on large splits.
+    Valid times order like their numbers, so they are hashed as such first, and only the few rows
+    that remain per source are compared as text.
+    """
+    invalid_time = F.when(F.col("ms").isNull(), F.col("producer_ts")).alias("invalid_time")
 
-def source_counts(records: DataFrame) -> DataFrame:
-    """The `batch_view` without its times, which makes it several times cheaper."""
-    return batch_view(records).select("source_ip", *COUNT_COLUMNS)
+    def as_text(millis: str) -> Column:
+        return F.coalesce("invalid_time", record_time(F.col(millis)))
+
+    return (
+        records.withColumn("ms", record_millis(F.col("producer_ts")))
+        .groupBy("source_ip", invalid_time)
+        .agg(*status_counts(), *named(total=F.count("*"), first=F.min("ms"), last=F.max("ms")))
+        .groupBy("source_ip")
+        .agg(
+            *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
+            F.min(as_text("first")).alias("first_seen"),
+            F.max(as_text("last")).alias("last_seen"),
+        )
+    )
 
 
 def view_totals() -> dict[str, Column]:
@@ -59,8 +74,8 @@ def failure_counts(records: DataFrame) -> DataFrame:
 
 
 def totals(records: DataFrame) -> DataFrame:
-    """One row of records, distinct sources and status counts, rolled up from the batch view."""
-    summed = batch_view(records).agg(*named(**view_totals()))
+    """One row of records, distinct sources and status counts, rolled up from `source_counts`."""
+    summed = source_counts(records).agg(*named(**view_totals()))
     unknown = F.expr(f"records - ({' + '.join(STATUSES)}) AS unknown_status")
     return summed.select("records", "sources", *STATUSES, unknown)
 

@@ -114,7 +114,8 @@ def panel_all_time_offenders(
 
     They are ordered by failures, whether or not they are active now.
     """
-    return serving.all_time_panel(_view(spark, data_dir), min_failed, rows)
+    counts = reputation.source_counts(load(spark, data_dir, "auth_events"))
+    return serving.all_time_panel(counts, min_failed, rows)
 
 
 def alerting_sources_true_history(

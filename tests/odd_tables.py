@@ -248,6 +248,7 @@ def load_tiers(rng):
         end = start + rng.choice([0, 180, 180, 100_000, -100, -500])
         rate, hold = rng.choice([1, 100]), rng.choice([0, 120, 180])
         yield tier, tier % 4, rate, hold, moment(start), moment(end)
+    yield from ((tier, 1, 100, tier, moment(300), moment(480)) for tier in (24, 25))
 
 
 def metric_points(rng):

@@ -97,7 +97,7 @@ def test_scaling_runs_are_recovered_and_then_summarized(run):
         ("export-counts @landing_lines ~/out", "skipped_bad_json: "),
         ("start-view @auth_events ~/out", "sources stored: "),
         ("stream stored-alerts @stream_batches ~/s --inherit @speed_state --output ~/o", "folder"),
-        ("load-report @load_tiers @metric_points @handler_logs ~/out", "tiers: 24"),
+        ("load-report @load_tiers @metric_points @handler_logs ~/out", "tiers: 26"),
         (f"score-sources @auth_events @source_verdicts ~/out {EPOCH + 500_000}", "area_under_roc"),
         ("group-sources @auth_events ~/out --groups 6", "group_no=5"),
         ("score-rates @auth_events ~/out", "days: "),

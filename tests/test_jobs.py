@@ -260,5 +260,5 @@ def test_the_load_report_keeps_unmeasured_tiers_and_one_decimal(spark, odd_dir,
     tables = [load(spark, odd_dir, name) for name in names]
     report = measurements.report_load_test(*tables, output).report
     _, *rows = written_lines(output)
-    assert len(rows) == report["tiers"] == 24 and report["unmeasured"]
+    assert len(rows) == report["tiers"] == 26 and report["unmeasured"]
     assert max(len(cell.partition(".")[2]) for row in rows for cell in row.split(",")) == 1

@@ -40,7 +40,7 @@ def test_filters_and_columns_reach_the_scan(plan_of, name, pushed, columns):
     [
         ("decode_stream_records", 0),
         ("parse_report", 1),
-        ("source_reputation_view", 1),
+        ("source_reputation_view", 2),
         ("top_failed_sources", 1),
         ("trailing_window_counts", 2),
         ("alert_first_crossing", 2),
@@ -54,6 +54,11 @@ def test_the_input_is_scanned_once_and_shuffled_no_more_than_needed(plan_of, nam
     assert plan.count("- Exchange") == shuffles
 
 
+def test_the_view_sorts_only_what_hashing_has_already_reduced(plan_of):
+    before_any_shuffle = plan_of("source_reputation_view").rpartition("Exchange")[2]
+    assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
+
+
 @pytest.mark.parametrize("name", ["replay_day_view", "landing_quality_counters"])
 def test_filters_do_not_multiply_the_parsing(plan_of, name):
     plan = plan_of(name)
