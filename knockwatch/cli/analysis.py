@@ -4,11 +4,12 @@ from argparse import Namespace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from knockwatch.cli.options import OUTPUT, RECORDS, command, number, option
+from knockwatch.cli.options import OUTPUT, RECORDS, TOP, command, number, option
 from knockwatch.plans import measurements, models
 from knockwatch.plans.inputs import read_records
-from knockwatch.plans.result import JobResult, listing
+from knockwatch.plans.result import JobResult
 from knockwatch.queries.catalog import named_queries
 from knockwatch.sources.outputs import publish, require_apart
 from knockwatch.sources.tables import read_table
@@ -45,13 +46,12 @@ def score_rates(spark: SparkSession, args: Namespace) -> JobResult:
     return _published(scored, args.output)
 
 
-@command(RECORDS, OUTPUT, number("--top", "latest periods to report", 31))
+@command(RECORDS, OUTPUT, TOP)
 def sketch_days(spark: SparkSession, args: Namespace) -> JobResult:
     """Store daily sketches, and estimate distinct sources and account names from all of them."""
     require_apart(spark, args.records, args.output)
     estimated = models.estimate_distinct(read_records(spark, args.records), args.output)
-    latest = listing(estimated.table.orderBy("period", ascending=False), args.top)
-    return JobResult(estimated.table, {**estimated.report, "estimates": latest})
+    return estimated.showing("latest estimates", args.top, F.desc("period"))
 
 
 @command(
@@ -72,10 +72,12 @@ def recover_runs(spark: SparkSession, args: Namespace) -> JobResult:
     option("runs", "CSV of recovered runs"),
     OUTPUT,
     option("--keep-warmups", "count warm-up runs too", action="store_true"),
+    TOP,
 )
 def summarize_runs(spark: SparkSession, args: Namespace) -> JobResult:
     """Write median time, speedup and efficiency per cluster size, as CSV."""
-    return measurements.summarize_runs(spark, args.runs, args.output, args.keep_warmups)
+    summary = measurements.summarize_runs(spark, args.runs, args.output, args.keep_warmups)
+    return summary.showing("first sizes", args.top, "cluster_id", "nodes")
 
 
 @command(
@@ -83,20 +85,22 @@ def summarize_runs(spark: SparkSession, args: Namespace) -> JobResult:
     option("points", "Parquet table of metric points"),
     option("logs", "Parquet table of the consumer's log"),
     OUTPUT,
+    TOP,
 )
 def load_report(spark: SparkSession, args: Namespace) -> JobResult:
     """Write throughput, backlog and latency per load tier, as CSV."""
     inputs = {"load_tiers": args.tiers, "metric_points": args.points, "handler_logs": args.logs}
     require_apart(spark, *inputs.values(), args.output)
     tables = [read_table(spark, path, table) for table, path in inputs.items()]
-    return measurements.report_load_test(*tables, args.output)
+    report = measurements.report_load_test(*tables, args.output)
+    return report.showing("first tiers", args.top, "tier_id")
 
 
 @command(
     option("name", "one of %(choices)s", choices=named_queries(), metavar="name"),
     option("data_dir", "folder that holds the input tables"),
     option("--output", "folder for the whole result, as Parquet"),
-    number("--top", "rows to report", 20),
+    TOP,
 )
 def query(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a named query over a data folder."""
@@ -105,8 +109,8 @@ def query(spark: SparkSession, args: Namespace) -> JobResult:
     if args.output:
         publish(rows, args.output)
         rows = spark.read.schema(rows.schema).parquet(args.output)
-    shown = rows.orderBy("rank_no") if "rank_no" in rows.columns else rows
-    return JobResult(rows, {args.name: listing(shown, args.top)})
+    order = ["rank_no"] if "rank_no" in rows.columns else []
+    return JobResult(rows).showing(args.name, args.top, *order)
 
 
 def _published(result: JobResult, output: str) -> JobResult:

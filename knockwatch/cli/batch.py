@@ -11,6 +11,7 @@ from knockwatch.cli.options import (
     OUTPUT,
     RECORDS,
     THE_DAY,
+    TOP,
     VIEW,
     YEAR,
     ZONE,
@@ -31,10 +32,11 @@ from knockwatch.sources.views import read_view
 @command(
     LOGS,
     option("output", "folder to append to", nargs="?"),
-    option("--dry-run", "parse and count, but write nothing", action="store_true"),
+    option("--dry-run", "count and show records, but write nothing", action="store_true"),
     number("--shards", "number of shard folders", 8),
     clock("now"),
     YEAR,
+    TOP,
 )
 def ingest_logs(spark: SparkSession, args: Namespace) -> JobResult:
     """Parse sshd logs into JSON login records."""
@@ -42,7 +44,9 @@ def ingest_logs(spark: SparkSession, args: Namespace) -> JobResult:
         raise SystemExit("give an output folder or --dry-run")
     require_apart(spark, args.logs, args.output)
     records = parse_records(read_log_lines(spark, args.logs, args.clock, args.year))
-    return ingest.send_records(records, None if args.dry_run else args.output, args.shards)
+    if args.dry_run:
+        return ingest.send_records(records, None).showing("first records", args.top)
+    return ingest.send_records(records, args.output, args.shards)
 
 
 @command(LOGS, number("--window", "window in seconds", 300), number("--top", "rows to report", 15))

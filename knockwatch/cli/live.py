@@ -1,5 +1,6 @@
 """Subcommands that consume the stream, raise alerts and serve them."""
 
+import time
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from knockwatch.cli.options import (
     RECORDS,
     STATE,
     THRESHOLD,
+    TOP,
     VIEW,
     YEAR,
     clock,
@@ -109,7 +111,7 @@ def purge(spark: SparkSession, args: Namespace) -> JobResult:
     option("sources", "addresses to look up, if not all", nargs="*"),
     NOW,
     THRESHOLD,
-    number("--top", "rows to report", 20),
+    TOP,
 )
 def lookup(spark: SparkSession, args: Namespace) -> JobResult:
     """Read the current five-minute failure counts from the stored state."""
@@ -125,7 +127,7 @@ def lookup(spark: SparkSession, args: Namespace) -> JobResult:
     option("--output", "folder for the whole list, as Parquet"),
     NOW,
     BAR,
-    number("--top", "rows to report", 20),
+    TOP,
 )
 def serve(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge reputation and live alerts into the ranked offender list."""
@@ -138,13 +140,25 @@ def serve(spark: SparkSession, args: Namespace) -> JobResult:
     return served
 
 
-@command(VIEW, STATE, OUTPUT, NOW, BAR, number("--rows", "rows per panel", PANEL_ROWS))
+@command(
+    VIEW,
+    STATE,
+    OUTPUT,
+    NOW,
+    BAR,
+    number("--rows", "rows per panel", PANEL_ROWS),
+    number("--every", "keep running with this many seconds between refreshes"),
+)
 def dashboard(spark: SparkSession, args: Namespace) -> JobResult:
     """Write the data of every dashboard panel as JSON."""
     require_apart(spark, args.view, args.state, args.output)
-    now = present(args)
-    view, state = read_view(spark, args.view), read_state(spark, args.state, now)
-    return serving.refresh_panels(view, state, now, args.output, args.min_failed, args.rows)
+    while True:
+        now = present(args)
+        view, state = read_view(spark, args.view), read_state(spark, args.state, now)
+        result = serving.refresh_panels(view, state, now, args.output, args.min_failed, args.rows)
+        if args.every is None:
+            return result
+        time.sleep(args.every)
 
 
 @command(

@@ -62,4 +62,5 @@ THE_DAY = option("day", "the day, as yyyy-mm-dd", type=date.fromisoformat)
 NOW = number("--now", "epoch second to take for the present, if not the clock's")
 BAR = number("--min-failed", "failures that make a repeat offender", MIN_FAILED)
 THRESHOLD = number("--threshold", "failures per window that alert", DEFAULT_RULE.threshold)
+TOP = number("--top", "rows to report", 20)
 YEAR = number("--year", "year of the stamps under --clock log, if not told from the file's time")

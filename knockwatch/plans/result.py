@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from knockwatch.session import side_by_side
 
@@ -32,6 +32,11 @@ class JobResult:
             figures = {name: item for name, item in self.report.items() if isinstance(item, int)}
             log.warning("check failed: %s", figures)
 
+    def showing(self, title: str, count: int, *order: Column | str) -> "JobResult":
+        """The same result, with the first `count` rows of its table added to the report."""
+        rows = self.table.orderBy(*order) if order else self.table
+        return replace(self, report={**self.report, title: listing(rows, count)})
+
 
 def listing(rows: DataFrame, count: int) -> Listing:
     """The first `count` of the ordered `rows`, for a report."""

@@ -1,5 +1,6 @@
 """Jobs that merge the batch view with live alerts, for the offender list and the dashboard."""
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from knockwatch.session import side_by_side
 from knockwatch.settings import MIN_FAILED, PANEL_ROWS, SPIKING_NEW
 from knockwatch.sources.filesystem import join
 from knockwatch.sources.outputs import JSON, publish
-from knockwatch.sources.scratch import stage
+from knockwatch.sources.scratch import staged
 
 _ALERT_COLUMNS = ("spiking_now", "window_start", "window_count")
 _MERGED_COLUMNS = ("category", "source_ip", *serving.HISTORY_COLUMNS, *_ALERT_COLUMNS)
@@ -22,6 +23,7 @@ def serve_offenders(
     view: DataFrame, state: DataFrame, now: int, min_failed: int = MIN_FAILED, top: int = 20
 ) -> JobResult:
     """Rank every repeat offender of the stored `view` and every source alerting at `now`."""
+    started = time.perf_counter()
     newest = serving.newest_alerts(serving.live_alerts(state, now))
     merged = serving.merge_offenders(view, newest, min_failed).select(*_MERGED_COLUMNS)
     ranked = rank_all(merged, serving.most_urgent_first())
@@ -30,7 +32,13 @@ def serve_offenders(
     (rows, spiking), urgent = side_by_side(
         view.sparkSession, totals.first, partial(listing, leading, top)
     )
-    return JobResult(ranked, {"merged rows": rows, "spiking now": spiking, "most urgent": urgent})
+    report = {
+        "merged rows": rows,
+        "spiking now": spiking,
+        "merge seconds": round(time.perf_counter() - started, 2),
+        "most urgent": urgent,
+    }
+    return JobResult(ranked, report)
 
 
 def refresh_panels(
@@ -46,11 +54,25 @@ def refresh_panels(
     The store is read once, so all panels show the same alerts. The stored `view` is only read,
     which keeps a refresh cheap enough to repeat every few seconds.
     """
-    alerts = stage(serving.live_alerts(state, now), "live_alerts")
-    newest = serving.newest_alerts(alerts)
-    merged = stage(serving.merge_offenders(view, newest, min_failed), "merged")
+    spark = view.sparkSession
+    with staged(serving.live_alerts(state, now), "live_alerts") as alerts:
+        offenders = serving.merge_offenders(view, serving.newest_alerts(alerts), min_failed)
+        with staged(offenders, "merged") as merged:
+            panels = _panels(alerts, merged, min_failed, rows)
+            writes = [
+                partial(publish, panel, join(output, name), "json", JSON)
+                for name, panel in panels.items()
+            ]
+            side_by_side(spark, *writes)
+    headline = spark.read.schema(panels["headline"].schema).json(join(output, "headline"))
+    return JobResult(headline, {"panels": ", ".join(panels), "output": output})
+
+
+def _panels(
+    alerts: DataFrame, merged: DataFrame, min_failed: int, rows: int
+) -> dict[str, DataFrame]:
     offenders = merged.where(F.col("category") != SPIKING_NEW)
-    panels = {
+    return {
         "headline": serving.headline_figures(merged),
         "priority": serving.priority_panel(merged, rows),
         "spiking_now": serving.spiking_panel(merged.where("spiking_now"), rows),
@@ -58,6 +80,3 @@ def refresh_panels(
         "alert_volume": serving.volume_panel(alerts),
         "all_time": serving.all_time_panel(offenders, min_failed, rows),
     }
-    writes = [partial(publish, panels[name], join(output, name), "json", JSON) for name in panels]
-    side_by_side(view.sparkSession, *writes)
-    return JobResult(panels["headline"], {"panels": ", ".join(panels), "output": output})

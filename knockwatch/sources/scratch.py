@@ -47,6 +47,19 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return stage_measured(rows, label)[0]
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `stage`, for work that repeats: the scratch table goes as soon as the block ends."""
+    parent = shared_folder(rows.sparkSession)
+    files = FileSystem(rows.sparkSession, parent)
+    path = files.claim_unique(parent, f"knockwatch_{label}")
+    try:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        files.discard(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again."""

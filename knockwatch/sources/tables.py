@@ -9,6 +9,9 @@ from knockwatch.sources.filesystem import FileSystem, join
 _MEBIBYTE = 1 << 20
 _TRIGGER_BYTES_PER_CORE = 512 * _MEBIBYTE
 
+# By default a stream ignores a file that is a week older than the newest, such as a rotated log.
+_ANY_FILE_AGE = "36500d"
+
 # Tables whose rows cost far more to parse than to read: the columns that tell rows apart, and the
 # file size per core from which row groups are numerous enough to keep all cores busy.
 _PARSED_TABLES = {
@@ -53,10 +56,11 @@ def stream_table(
 
 def paced_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
     """A reader that takes a backlog so many files, or else a few waves of tasks, at a time."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_trigger:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        return reader.option("maxFilesPerTrigger", files_per_trigger)
     cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
 
 
 def as_stream_path(spark: SparkSession, path: str) -> str:

@@ -8,7 +8,7 @@ left out too: one sender with a wrong clock would otherwise close everybody's wi
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators.alerts import due_alerts
@@ -24,13 +24,13 @@ CLOCK_SKEW_SECONDS = 60
 CLOSED_COUNTS = Layout("source_ip string, bucket bigint, fail_count bigint", time="bucket")
 
 
-def watermarked_failures(stream: DataFrame, rule: AlertRule) -> DataFrame:
-    """The stream's failures with their `event_time` under a watermark."""
+def watermarked_failures(stream: DataFrame, rule: AlertRule, *more: Column | str) -> DataFrame:
+    """The stream's failures with their `event_time` under a watermark, and any `more` columns."""
     plausible = F.col("ms") <= F.unix_millis("handled_at") + CLOCK_SKEW_SECONDS * 1000
     return (
         stream_failures(stream)
         .where(plausible)
-        .select("source_ip", "ms", "sequence_no", payload_digest())
+        .select("source_ip", "ms", *more)
         .withColumn("event_time", F.timestamp_millis("ms"))
         .withWatermark("event_time", f"{rule.count_ttl_seconds} seconds")
     )
@@ -48,9 +48,9 @@ class ClosedBucketCounts(Consumer):
     """Appends a bucket's count, without redeliveries, once the watermark has passed the bucket."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        delivered = watermarked_failures(stream, self.rule, "sequence_no", payload_digest())
         # The payload fixes the time, but naming the time is what lets the watermark drop old keys.
-        identity = ["sequence_no", "digest", "event_time"]
-        failures = watermarked_failures(stream, self.rule).dropDuplicates(identity)
+        failures = delivered.dropDuplicates(["sequence_no", "digest", "event_time"])
         return pane_counts(failures, self.rule).withColumn("bucket", F.unix_seconds("pane.start"))
 
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:

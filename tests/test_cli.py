@@ -4,6 +4,8 @@ The log lines are made up for the tests.
 """
 
 import re
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -81,10 +83,21 @@ def test_failed_checks_give_status_1_and_publish_nothing(run, tmp_path):
 
 
 def test_a_dry_run_writes_nothing(run, logs, tmp_path):
-    assert "records parsed: 130" in run("ingest-logs ~/logs ~/records --dry-run")
+    shown = run("ingest-logs ~/logs ~/records --dry-run --top 2")
+    assert "records parsed: 130" in shown and shown.count("status='failed'") == 2
     assert not (tmp_path / "records").exists()
 
 
+def test_a_refreshing_dashboard_leaves_no_scratch_tables_behind(spark, run, monkeypatch):
+    run("batch-view @landing_lines ~/view")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    monkeypatch.setattr(cli.live, "time", Mock(sleep=Mock(side_effect=[None, InterruptedError])))
+    with pytest.raises(InterruptedError):
+        run(f"dashboard ~/view @speed_state ~/panels --now {EPOCH} --every 5")
+    assert set(shared.glob("*")) == before
+
+
 def test_scaling_runs_are_recovered_and_then_summarized(run):
     usable = re.search(r"usable: (\d+)", run("recover-runs @cluster_steps @cluster_nodes ~/runs 7"))
     assert f"runs: {usable[1]}\n" in run("summarize-runs ~/runs ~/summary")

@@ -18,6 +18,7 @@ from knockwatch.schemas import TABLES
 from knockwatch.settings import ALERT_KEY_OFFSET
 from knockwatch.sources import increments
 from knockwatch.sources.tables import load, stream_table, table_path
+from knockwatch.sources.text_files import stream_log_lines
 from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
 from knockwatch.streaming.consumer import drain_together
 from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
@@ -25,7 +26,18 @@ from knockwatch.streaming.landing import JsonLinesLanding, RawLanding
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
 from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
-from tests.builders import EPOCH, arrow_table, batch, frame, payload, record, rows_of, stamp
+from tests.builders import (
+    EPOCH,
+    arrow_table,
+    batch,
+    failed_line,
+    frame,
+    payload,
+    record,
+    rows_of,
+    stamp,
+    write_lines,
+)
 from tests.comparison import assert_same_table, expected_table
 
 CONSUMERS = {
@@ -262,6 +274,14 @@ def test_one_consumer_failing_does_not_hold_up_the_other(spark, feed, folder):
     assert both.passed and rows_of(both.table) == [("192.0.2.1", 3, 3, 2)]
 
 
+def test_a_log_file_counts_however_old_it_is_when_it_is_delivered(spark, tmp_path, folder):
+    consumer = LogAlerts(spark, folder)
+    for name, modified in (("auth.log", EPOCH), ("auth.log.9.gz", EPOCH - 60 * 86400)):
+        os.utime(write_lines(tmp_path / "logs" / name, [failed_line()] * 25), (modified, modified))
+        consumer.drain(stream_log_lines(spark, str(tmp_path / "logs"), clock="log", year=2025))
+    assert rows_of(consumer.result(), "window_count") == [(50,)]
+
+
 def test_a_running_query_can_be_read_while_it_follows_the_stream(spark, feed, folder):
     consumer = RunningView(spark, folder)
     query = consumer.start(feed.deliver(batch(1, 5, record(0))), every_seconds=0)
