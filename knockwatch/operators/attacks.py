@@ -1,16 +1,10 @@
 """Attack patterns that a per-source failure count cannot see."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.times import DAY, HOUR, floor_div, period_start, record_time
-from knockwatch.operators.alerts import (
-    bucket_ages,
-    bucket_of,
-    timed_failures,
-    timed_records,
-    window_start,
-)
+from knockwatch.operators.alerts import bucket_of, timed_failures, timed_records, window_start
 from knockwatch.operators.components import connected_components
 from knockwatch.operators.ranking import top_per_group
 from knockwatch.operators.windows import in_time_blocks, trailing_sum
@@ -22,24 +16,37 @@ def stuffing_windows(
 ) -> DataFrame:
     """Sliding windows in which a source failed with at least `min_names` distinct account names.
 
-    Each use of a name adds its failures to every window that holds it, but counts as a name only
-    in those which the previous use has already left. No set of names is ever built.
+    A use of a name counts only in the windows that its previous use has already left. Each bucket
+    notes how many of its uses that holds for at every age, and a window adds up what its buckets
+    noted for the age that they then have. No set of names is ever built.
     """
-    uses = failures.groupBy("source_ip", "user_name", bucket_of(rule)).count()
+    reach, block_seconds = rule.reach_seconds, max(DAY, rule.window_seconds)
     same_name = Window.partitionBy("source_ip", "user_name", "block").orderBy("bucket")
-    previous_has_left = F.expr(f"coalesce(since_previous + age > {rule.reach_seconds}, true)")
-    return (
-        in_time_blocks(uses, "bucket", rule.reach_seconds, max(DAY, rule.window_seconds))
+    window = Window.partitionBy("source_ip", "block").orderBy("bucket").rangeBetween(-reach, 0)
+    new_by_age = [
+        F.expr(f"count(if(since_previous <= {reach - age}, NULL, user_name))")
+        for age in range(0, rule.window_seconds, rule.bucket_seconds)
+    ]
+
+    def add_new_names(names: Column, held: Column) -> Column:
+        age = floor_div(F.col("bucket") - held["bucket"], rule.bucket_seconds)
+        return names + held["new_by_age"][age]
+
+    uses = failures.groupBy("source_ip", "user_name", bucket_of(rule)).count()
+    buckets = (
+        in_time_blocks(uses, "bucket", reach, block_seconds)
         .withColumn("since_previous", F.col("bucket") - F.lag("bucket").over(same_name))
         .where("lent = 0")
-        .select("*", bucket_ages(rule))
-        .groupBy("source_ip", F.expr("bucket + age AS bucket"))
-        .agg(
-            F.min("age").alias("youngest"),
-            F.sum("count").alias("failures"),
-            F.count(F.when(previous_has_left, F.col("user_name"))).alias("user_names"),
-        )
-        .where((F.col("youngest") == 0) & (F.col("user_names") >= min_names))
+        .groupBy("source_ip", "bucket")
+        .agg(F.sum("count").alias("fail_count"), F.array(*new_by_age).alias("new_by_age"))
+    )
+    return (
+        in_time_blocks(buckets, "bucket", reach, block_seconds)
+        .withColumn("failures", F.sum("fail_count").over(window))
+        .withColumn("buckets", F.collect_list(F.struct("bucket", "new_by_age")).over(window))
+        .where((F.col("lent") == 0) & (F.col("failures") >= min_names))
+        .withColumn("user_names", F.aggregate("buckets", F.expr("0L"), add_new_names))
+        .where(F.col("user_names") >= min_names)
         .select("source_ip", window_start(rule), "failures", "user_names")
     )
 

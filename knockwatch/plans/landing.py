@@ -41,7 +41,7 @@ def smoke_check(spark: SparkSession, landing: str) -> JobResult:
         "top failed sources": failing.orderBy(*reputation.worst_first()).limit(10),
         "status distribution": statuses.orderBy(F.desc("records"), "status"),
     }
-    report = {**found, **listings(shown, _REPORT_ROWS)}
+    report = {**found, "unexpected fields": schema["unexpected"], **listings(shown, _REPORT_ROWS)}
     return JobResult(fields, report, passed=not schema["unexpected"])
 
 

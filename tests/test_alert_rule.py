@@ -5,7 +5,7 @@ import random
 import pytest
 
 from knockwatch import AlertRule
-from knockwatch.operators import alerts, deliveries, reputation, serving
+from knockwatch.operators import alerts, attacks, deliveries, reputation, serving
 from knockwatch.plans.serving import serve_offenders
 from knockwatch.schemas import ALERTS, TABLES
 from tests.builders import EPOCH, batch, event, frame, record, rows_of, stamp
@@ -57,6 +57,22 @@ def test_other_rules_equal_a_check_of_every_event(scattered, rule):
     assert rows_of(first) == sorted(crossings.values())
 
 
+@pytest.mark.parametrize("rule", [AlertRule(), AlertRule(1, 7, 3), AlertRule(1, 60, 1)])
+def test_names_in_a_window_equal_a_set_of_them_also_across_midnight(scattered, rule):
+    rng, width = random.Random(14), rule.bucket_seconds
+    tries = [(rng.randrange(-900, 900), rng.choice([None, *"abcdefghijkl"])) for _ in range(150)]
+    bucketed = [((EPOCH + second) // width * width, name) for second, name in tries]
+    expected = []
+    for newest in sorted({bucket for bucket, _ in bucketed}):
+        start = newest - rule.reach_seconds
+        names = [name for bucket, name in bucketed if start <= bucket <= newest]
+        expected.append((start, len(names), len(set(names) - {None})))
+
+    failures = failures_of(scattered, [event(second, user=name) for second, name in tries])
+    found = rows_of(attacks.stuffing_windows(failures, 3, rule).drop("source_ip"))
+    assert found and found == [window for window in expected if window[2] >= 3]
+
+
 def test_a_rule_needs_positive_numbers():
     with pytest.raises(ValueError, match="bucket_seconds"):
         AlertRule(bucket_seconds=0)
