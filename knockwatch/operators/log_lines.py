@@ -17,7 +17,9 @@ _NAIVE_ADDRESS = r"from ([0-9.]+)"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `text`, `message`, `outcome` and, if it has a status, `source_ip`.
 
-    The outcome is a status, or why there is none: empty, bad_header, skipped or no_ip.
+    The outcome is a status, or why there is none: empty, bad_header, skipped or no_ip. Each status
+    gets a helper column with the address that its pattern finds, or '', and the first status with
+    an address wins. A pattern runs only on the lines that hold its keyword.
     """
     text, message = F.col("text"), F.col("message")
     addresses = {

@@ -100,6 +100,7 @@ def test_records_decode_as_a_strict_json_parser_reads_them(spark, fields):
     originals = [record(1), record(2, user=None, port=None), record(3).replace(" ", "")]
     lines = {*ODD_JSON, record(1, host={"a": [1, None]}), record(1)[:-1] + ', "status": "other"}'}
     lines |= {f"{record(1)},{record(2)}", f"{record(1)},", f"{record(1)}]}}", f"\u2003{record(1)}"}
+    lines |= {record(1, user=letter * 1_000_000) for letter in 'x"'}
     lines |= {mutated(rng, rng.choice(originals), snippets) for _ in range(6000)}
     rows = frame(spark, [(line,) for line in lines], "line string")
     for line, *found in json_lines.decode_records(rows, "line", fields).collect():

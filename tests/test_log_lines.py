@@ -79,6 +79,13 @@ def test_damaged_lines_parse_as_python_reads_the_grammar(spark):
     assert parsed(spark, lines) == {line: parsed_by_hand(line) for line in lines}
 
 
+def test_very_long_lines_are_read_to_their_end(spark):
+    fillers = ["9", " ", "1.", "Failed password for ", "Invalid user "]
+    attempt = " Failed password for root from 192.0.2.1 port 22"
+    lines = [log_line(filler * 200_000 + attempt) for filler in fillers]
+    assert list(parsed(spark, lines).values()) == [("failed", "192.0.2.1", "root", 22)] * 5
+
+
 def test_records_get_the_host_and_the_read_time_cut_to_milliseconds(spark):
     records = log_lines.parse_records(as_table(spark, [failed_line()]))
     assert rows_of(records, "producer_ts", "host") == [("2026-01-05T00:00:00.999Z", "gate")]
