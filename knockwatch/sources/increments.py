@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knockwatch.functions.columns import named
-from knockwatch.functions.times import DAY, HOUR, floor_div
+from knockwatch.functions.times import DAY, floor_div
 from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.outputs import in_few_files, observed
 
+# Timed rows carry the number of their slot of this length, by which a read skips files and pages.
+SLOT_SECONDS = 300
+
 # Every so many steps, their small folders are rolled up into one, and so on for the roll-ups.
 ROLL_UP_STEPS = 16
 
@@ -34,10 +37,10 @@ def newest(column: str) -> Column:
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_step")))
 
 
-def hours_around(hours: Collection[int], margin: int, offset: int = 0) -> set[int]:
-    """The epoch hours within `margin` seconds of `hours`, once those are moved by `offset`."""
-    shifts = range((offset - margin) // HOUR, (offset + margin - 1) // HOUR + 2)
-    return {hour + shift for hour in hours for shift in shifts}
+def slots_around(slots: Collection[int], margin: int, offset: int = 0) -> set[int]:
+    """The slots within `margin` seconds of `slots`, once those are moved by `offset`."""
+    shifts = range((offset - margin) // SLOT_SECONDS, (offset + margin - 1) // SLOT_SECONDS + 2)
+    return {slot + shift for slot in slots for shift in shifts}
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Layout:
     """Columns, keys, and the aggregate by which each other column takes in a change.
 
     Without `combine` rules rows are only ever added. `time` names a column of epoch seconds that
-    the keys determine; files are then partitioned by its day and sorted by its hour.
+    the keys determine; files are then partitioned by its day and sorted by its slot.
     """
 
     schema: str
@@ -56,11 +59,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class Increment:
-    """What one step stored: its `rows`, their number and epoch hours, and the figures asked for."""
+    """What one step stored: its `rows`, their number and slots, and the figures asked for."""
 
     rows: DataFrame
     size: int
-    hours: list[int]
+    slots: list[int]
     figures: dict[str, Any]
 
 
@@ -90,9 +93,9 @@ class IncrementalTable:
         self._files = FileSystem(spark, path)
         self._marked: set[str] = set()
 
-    def read(self, hours: Collection[int] | None = None) -> DataFrame:
-        """The current rows, one per key; with `hours`, only those timed in one of them."""
-        return self._rows(self._current(), hours)
+    def read(self, slots: Collection[int] | None = None) -> DataFrame:
+        """The current rows, one per key; with `slots`, only those timed in one of them."""
+        return self._rows(self._current(), slots)
 
     def is_new(self) -> bool:
         """Whether no step has been stored yet."""
@@ -106,19 +109,19 @@ class IncrementalTable:
         """Whether any earlier step has been stored."""
         return any(folder.first < step for folder in self._complete())
 
-    def hours_of(self, rows: DataFrame) -> list[int]:
-        """The epoch hours in which `rows` for this table are timed."""
-        return rows.agg(F.collect_set(self._period(HOUR))).first()[0]
+    def slots_of(self, rows: DataFrame) -> list[int]:
+        """The slots in which `rows` for this table are timed."""
+        return rows.agg(self._distinct_slots()).first()[0]
 
     def add(self, rows: DataFrame, step: int, **figures: Column) -> Increment:
         """Update or insert `rows`, which hold each key once, unless `step` is already in."""
         self._roll_up_before(step)
         return self._write_once(rows, _Folder(step, 0, step), figures)
 
-    def add_absent(self, rows: DataFrame, step: int, hours: Collection[int]) -> Increment:
-        """Insert those of `rows`, all timed in `hours`, whose key is new."""
+    def add_absent(self, rows: DataFrame, step: int, slots: Collection[int]) -> Increment:
+        """Insert those of `rows`, all timed in `slots`, whose key is new."""
         if self.has_before(step):
-            stored = self.read(hours)
+            stored = self.read(slots)
             same_key = [rows[key].eqNullSafe(stored[key]) for key in self.layout.keys]
             rows = rows.join(stored, same_key, "left_anti")
         return self.add(rows, step)
@@ -154,15 +157,15 @@ class IncrementalTable:
             current = [*(earlier for earlier in current if earlier.last < folder.first), folder]
         return current
 
-    def _rows(self, folders: list[_Folder], hours: Collection[int] | None = None) -> DataFrame:
+    def _rows(self, folders: list[_Folder], slots: Collection[int] | None = None) -> DataFrame:
         paths = [join(self.path, folder.name) for folder in folders]
-        if hours is not None:
-            days = {f"_day={hour * HOUR // DAY}" for hour in hours}
+        if slots is not None:
+            days = {f"_day={slot * SLOT_SECONDS // DAY}" for slot in slots}
             paths = [join(path, day) for path in paths for day in days & {*self._files.names(path)}]
-        reader = self.spark.read.schema(f"{self.layout.schema}, _step bigint, _hour bigint")
+        reader = self.spark.read.schema(f"{self.layout.schema}, _step bigint, _slot bigint")
         rows = reader.parquet(*paths, recursiveFileLookup=True)
-        if hours:
-            rows = rows.where(f"_hour IN ({', '.join(map(str, sorted(hours)))})")
+        if slots:
+            rows = rows.where(f"_slot IN ({', '.join(map(str, sorted(slots)))})")
         if len(folders) > 1 and self.layout.combine:
             rules = [rule(name).alias(name) for name, rule in self.layout.combine.items()]
             rows = rows.groupBy(*self.layout.keys).agg(*rules)
@@ -174,19 +177,19 @@ class IncrementalTable:
         complete = self._complete()
         if complete and folder.last < complete[-1].last:
             raise ValueError(f"{self.path} is at step {complete[-1].last}, past {folder.last}")
-        figures = {**figures, "_size": F.count("*"), "_hours": F.collect_set(self._period(HOUR))}
+        figures = {**figures, "_size": F.count("*"), "_slots": self._distinct_slots()}
         if folder in complete:
             found = self._rows([folder]).agg(*named(**figures)).first().asDict()
         else:
             found = self._write(rows, folder, figures)
-        return Increment(self._rows([folder]), found.pop("_size"), found.pop("_hours"), found)
+        return Increment(self._rows([folder]), found.pop("_size"), found.pop("_slots"), found)
 
     def _write(
         self, rows: DataFrame, folder: _Folder, figures: Mapping[str, Column]
     ) -> dict[str, Any]:
         rows = rows.to(self._schema).withColumn("_step", F.lit(folder.last).cast("bigint"))
         if self.layout.time:
-            periods = {"_day": self._period(DAY), "_hour": self._period(HOUR)}
+            periods = {"_day": self._period(DAY), "_slot": self._period(SLOT_SECONDS)}
             rows = rows.withColumns(periods).sortWithinPartitions(*periods)
         watched, read_figures = observed(rows, figures)
         path = self._files.claim(join(self.path, folder.name))
@@ -197,7 +200,12 @@ class IncrementalTable:
     def _period(self, seconds: int) -> Column:
         return floor_div(F.col(self.layout.time), seconds) if self.layout.time else F.lit(0)
 
+    def _distinct_slots(self) -> Column:
+        """There are 288 to a day, however many rows there are."""
+        return F.collect_set(self._period(SLOT_SECONDS))
+
     def _roll_up_before(self, step: int) -> None:
+        """Combine the last 16 steps before every 16th, the last 256 before every 256th, etc."""
         span = 1
         while step and step % (span * ROLL_UP_STEPS) == 0:
             span *= ROLL_UP_STEPS
@@ -207,8 +215,8 @@ class IncrementalTable:
 
     def _rewrite(self, folders: list[_Folder], condition: Column) -> Increment:
         self._discard_superseded()
-        rows = self._rows(folders).where(condition).withColumn("_hour", self._period(HOUR))
-        arranged = in_few_files(rows, "_hour") if self.layout.time else in_few_files(rows)
+        rows = self._rows(folders).where(condition).withColumn("_day", self._period(DAY))
+        arranged = in_few_files(rows, "_day") if self.layout.time else in_few_files(rows)
         covering = _Folder(folders[-1].last, folders[-1].revision + 1, folders[0].first)
         return self._write_once(arranged, covering, {})
 

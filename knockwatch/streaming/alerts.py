@@ -11,7 +11,7 @@ from knockwatch.operators.deliveries import marked_failures, stream_failures
 from knockwatch.operators.log_lines import failures_by_read_time
 from knockwatch.schemas import ALERTS
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
-from knockwatch.sources.increments import Increment, Layout, hours_around, newest
+from knockwatch.sources.increments import Increment, Layout, newest, slots_around
 from knockwatch.sources.scratch import cached
 from knockwatch.sources.views import read_view
 from knockwatch.streaming.consumer import Consumer
@@ -48,9 +48,9 @@ ALERTING_SOURCES = Layout(
 )
 
 
-def affected_hours(hours: list[int], rule: AlertRule, offset: int = 0) -> set[int]:
-    """The hours of all counts and window starts that matter to counts changed in `hours`."""
-    return hours_around(hours, 2 * rule.window_seconds, offset)
+def affected_slots(slots: list[int], rule: AlertRule, offset: int = 0) -> set[int]:
+    """The slots of all counts and window starts that matter to counts changed in `slots`."""
+    return slots_around(slots, 2 * rule.window_seconds, offset)
 
 
 class WindowAlerts(Consumer):
@@ -63,16 +63,16 @@ class WindowAlerts(Consumer):
         counts = self.table("counts", BUCKET_COUNTS)
         additions = alerts.expiring_counts(rows, self.rule)
         counted = counts.add(additions, step, counted_failed=sum_or_zero("fail_count"))
-        hours = affected_hours(counted.hours, self.rule)
+        slots = affected_slots(counted.slots, self.rule)
         if counts.has_before(step):
-            windows = alerts.affected_windows(counts.read(hours), counted.rows, self.rule)
+            windows = alerts.affected_windows(counts.read(slots), counted.rows, self.rule)
         else:
             windows = alerts.with_window_counts(counted.rows, self.rule)
-        written = self.store_alerts(alerts.due_alerts(windows, self.rule), step, hours)
+        written = self.store_alerts(alerts.due_alerts(windows, self.rule), step, slots)
         return {**counted.figures, "alerts_written": written.size}
 
-    def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
-        """Store the alerts that this step found `due`; their windows all start in `hours`."""
+    def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
+        """Store the alerts that this step found `due`; their windows all start in `slots`."""
         stamped = due.withColumns(dict.fromkeys(("raised_in", "revised_in"), F.lit(step)))
         return self.table("alerts", REVISED_ALERTS).add(stamped, step)
 
@@ -131,8 +131,8 @@ class LogAlerts(WindowAlerts):
 class EarlyAlerts(WindowAlerts):
     """Publishes an alert in the micro-batch that completes it, and never changes it afterwards."""
 
-    def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
-        return self.table("alerts", PUBLISHED_ALERTS).add_absent(due, step, hours)
+    def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
+        return self.table("alerts", PUBLISHED_ALERTS).add_absent(due, step, slots)
 
     def result(self) -> DataFrame:
         return self.table("alerts", PUBLISHED_ALERTS).read()
@@ -155,14 +155,14 @@ class LivePriority(WindowAlerts):
         super().__init__(spark, folder, rule)
         self.view, self.min_failed = view, min_failed
 
-    def store_alerts(self, due: DataFrame, step: int, hours: set[int]) -> Increment:
-        written = super().store_alerts(due, step, hours)
+    def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
+        written = super().store_alerts(due, step, slots)
         # Spark broadcasts these sources if they are few enough; the view is then only scanned.
         alerting = written.rows.select("source_ip").distinct()
         history = read_view(self.spark, self.view).join(alerting, "source_ip", "left_semi")
         sources = (
             self.table("alerts", REVISED_ALERTS)
-            .read(written.hours)
+            .read(written.slots)
             .where(F.col("revised_in") == step)
             .groupBy("source_ip")
             .agg(

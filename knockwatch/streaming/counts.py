@@ -50,7 +50,7 @@ class DistinctBucketCounts(BucketCounts):
     """Counts records of equal sequence number and payload once, however late the repeat comes.
 
     Equal payloads fall in the same bucket, so a micro-batch is compared only with the failures
-    already seen in its own hours.
+    already seen in its own slots of time.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class DistinctBucketCounts(BucketCounts):
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         seen = self.table("seen", SEEN_FAILURES)
         with cached(rows):
-            first_sightings = seen.add_absent(rows.distinct(), step, seen.hours_of(rows))
+            first_sightings = seen.add_absent(rows.distinct(), step, seen.slots_of(rows))
         return super().absorb(first_sightings.rows, step)
 
 

@@ -12,7 +12,7 @@ from knockwatch.schemas import TABLES
 from knockwatch.settings import ALERT_KEY_OFFSET
 from knockwatch.sources.increments import IncrementalTable, Layout, newest
 from knockwatch.sources.scratch import cached
-from knockwatch.streaming.alerts import affected_hours
+from knockwatch.streaming.alerts import affected_slots
 from knockwatch.streaming.consumer import INITIAL_STEP, Consumer
 
 _KEYS = ["source_ip", "bucket"]
@@ -78,8 +78,8 @@ class StoredAlerts(StoredCounts):
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         figures = {"counted_failed": sum_or_zero("fail_count"), "alerts_due": F.count("due")}
         with cached(alerts.expiring_counts(rows, self.rule)) as additions:
-            hours = self.store.hours_of(additions)
-            due = self._sparing_inherited(self._due(additions, hours), hours)
+            slots = self.store.slots_of(additions)
+            due = self._sparing_inherited(self._due(additions, slots), slots)
             change = additions.unionByName(due, allowMissingColumns=True)
             return self.store.add(change, step, **figures).figures
 
@@ -92,9 +92,9 @@ class StoredAlerts(StoredCounts):
             "inherited IS NULL AS inserted",
         )
 
-    def _due(self, additions: DataFrame, hours: list[int]) -> DataFrame:
+    def _due(self, additions: DataFrame, slots: list[int]) -> DataFrame:
         counts = (
-            self.store.read(affected_hours(hours, self.rule))
+            self.store.read(affected_slots(slots, self.rule))
             .unionByName(additions, allowMissingColumns=True)
             .groupBy(*_KEYS)
             .agg(F.sum("fail_count").alias("fail_count"), F.min("first_ms").alias("first_ms"))
@@ -103,9 +103,9 @@ class StoredAlerts(StoredCounts):
         due = alerts.due_alerts(windows.where("first_ms IS NOT NULL"), self.rule)
         return alerts.as_store_rows(due).withColumn("due", F.lit(True))
 
-    def _sparing_inherited(self, due: DataFrame, hours: list[int]) -> DataFrame:
+    def _sparing_inherited(self, due: DataFrame, slots: list[int]) -> DataFrame:
         """Blank the alerts that the store held from the start: a null leaves a stored value."""
-        stored = self.store.read(affected_hours(hours, self.rule, ALERT_KEY_OFFSET))
+        stored = self.store.read(affected_slots(slots, self.rule, ALERT_KEY_OFFSET))
         inherited = stored.where("inherited").select(*_KEYS, "inherited")
         is_new = F.col("inherited").isNull()
         blanked = {name: F.when(is_new, F.col(name)) for name in _OVERWRITTEN}

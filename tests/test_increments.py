@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from knockwatch.sources import increments
-from knockwatch.sources.increments import IncrementalTable, Layout, hours_around, newest
+from knockwatch.sources.increments import IncrementalTable, Layout, slots_around, newest
 from tests.builders import frame, rows_of
 
 LAYOUT = Layout(
@@ -39,7 +39,7 @@ def test_a_repeated_step_is_reported_but_not_stored_again(table):
     first = table.add(change(table, (3600, 4, None)), 5, amount=F.sum("amount"))
     again = table.add(change(table, (0, 99, None)), 5, amount=F.sum("amount"))
     for increment in (first, again):
-        assert (increment.size, increment.hours, increment.figures) == (1, [1], {"amount": 4})
+        assert (increment.size, increment.slots, increment.figures) == (1, [12], {"amount": 4})
     assert rows_of(table.read()) == [(3600, 4, None)]
 
 
@@ -63,10 +63,10 @@ def test_an_unfinished_step_is_invisible_and_can_be_repeated(table, tmp_path):
     assert rows_of(restarted.read()) == [(0, 101, None)]
 
 
-def test_reading_some_hours_opens_only_their_days(table):
+def test_reading_some_slots_opens_only_their_days(table):
     table.add(change(table, (-1, 1, None), (0, 1, None), (3600, 1, None), (86400, 1, None)), 0)
-    assert rows_of(table.read([-1, 1]), "at") == [(-1,), (3600,)]
-    assert len(table.read([-1, 1]).inputFiles()) == 2
+    assert rows_of(table.read([-1, 12]), "at") == [(-1,), (3600,)]
+    assert len(table.read([-1, 12]).inputFiles()) == 2
     assert rows_of(table.read([])) == rows_of(table.read([500])) == []
 
 
@@ -110,7 +110,8 @@ def test_folders_of_an_earlier_run_are_never_removed(spark, table, tmp_path):
     assert earlier < set(tmp_path.iterdir()) and len(set(tmp_path.iterdir())) == 3
 
 
-@pytest.mark.parametrize(("margin", "offset"), [(0, 0), (600, 0), (3600, 0), (600, 10**10)])
-def test_hours_around(margin, offset):
-    seconds = range(7200 - margin + offset, 10800 + margin + offset)
-    assert hours_around([2], margin, offset) == {second // 3600 for second in seconds}
+@pytest.mark.parametrize("margin", [0, 70, 600, 3600])
+@pytest.mark.parametrize("offset", [0, 10**10])
+def test_slots_around(margin, offset):
+    seconds = range(600 - margin + offset, 900 + margin + offset)
+    assert slots_around([2], margin, offset) == {second // 300 for second in seconds}

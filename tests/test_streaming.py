@@ -165,6 +165,18 @@ def test_the_stream_equals_the_batch_under_another_rule(spark, odd_dir, feed, fo
     assert expected and rows_of(live.result()) == expected
 
 
+@pytest.mark.parametrize("kind", [LogAlerts, EarlyAlerts, StoredAlerts])
+def test_single_failures_in_any_order_reach_all_the_windows_that_hold_them(spark, folder, kind):
+    rule = AlertRule(threshold=4, bucket_seconds=170, window_buckets=4)
+    first = EPOCH // 170 * 170
+    buckets = [first + 170 * place for place in range(-4, 4)]
+    consumer = kind(spark, folder, rule)
+    for step, bucket in enumerate(random.Random(15).sample(buckets, len(buckets)), 1):
+        consumer.absorb(frame(spark, [("a", bucket * 1000)], "source_ip string, ms bigint"), step)
+    expected = [(start, 4) for start in buckets[:-3]]
+    assert rows_of(consumer.result(), "window_start", "window_count") == expected
+
+
 @pytest.mark.parametrize(("kind", "final_count"), [(EarlyAlerts, 50), (SpeedLayer, 57)])
 def test_a_late_failure_from_before_midnight_completes_an_alert(
     spark, feed, folder, kind, final_count
