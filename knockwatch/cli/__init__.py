@@ -1,16 +1,21 @@
-"""The command line: one subcommand per job. A failed check gives exit status 1."""
+"""The command line: one subcommand per job.
+
+A failed check gives exit status 1, and arguments that cannot be used give 2.
+"""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from knockwatch.cli import analysis, batch, live
-from knockwatch.cli.options import Command
+from knockwatch.cli.options import Command, UsageError
 from knockwatch.session import build_session
 from knockwatch.sources.landing import LandingError
+from knockwatch.sources.outputs import OverlapError
 
 COMMANDS = [
     item
@@ -48,7 +53,8 @@ def format_report(report: dict[str, Any]) -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("knockwatch.streaming").setLevel(logging.INFO)
     try:
@@ -56,5 +62,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         report, passed = result.report, result.passed
     except LandingError as error:
         report, passed = {"error": error}, False
+    except (UsageError, OverlapError, FileExistsError, FileNotFoundError) as error:
+        parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(str(error))
     print(format_report({**report, "result": "passed" if passed else "FAILED"}))
     return 0 if passed else 1

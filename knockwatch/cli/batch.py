@@ -15,6 +15,7 @@ from knockwatch.cli.options import (
     VIEW,
     YEAR,
     ZONE,
+    UsageError,
     clock,
     command,
     number,
@@ -41,7 +42,7 @@ from knockwatch.sources.views import read_view
 def ingest_logs(spark: SparkSession, args: Namespace) -> JobResult:
     """Parse sshd logs into JSON login records."""
     if not (args.output or args.dry_run):
-        raise SystemExit("give an output folder or --dry-run")
+        raise UsageError("give an output folder or --dry-run")
     require_apart(spark, args.logs, args.output)
     records = parse_records(read_log_lines(spark, args.logs, args.clock, args.year))
     if args.dry_run:

@@ -17,6 +17,7 @@ from knockwatch.cli.options import (
     TOP,
     VIEW,
     YEAR,
+    UsageError,
     clock,
     command,
     number,
@@ -185,11 +186,11 @@ def run_all(spark: SparkSession, args: Namespace) -> JobResult:
 def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
     kind, rule = CONSUMERS[args.consumer], AlertRule(args.threshold)
     if (kind is LivePriority) != bool(args.view):
-        raise SystemExit("--view goes with the priority consumer, which needs it")
+        raise UsageError("--view goes with the priority consumer, which needs it")
     if args.inherit and not issubclass(kind, StoredCounts):
-        raise SystemExit("--inherit goes with stored-counts and stored-alerts")
+        raise UsageError("--inherit goes with stored-counts and stored-alerts")
     if kind in (DistinctBucketCounts, ClosedBucketCounts) and args.format == "records":
-        raise SystemExit(f"{args.consumer} needs sequence numbers, which plain records lack")
+        raise UsageError(f"{args.consumer} needs sequence numbers, which plain records lack")
     if kind is LivePriority:
         return LivePriority(spark, args.folder, args.view, rule, args.min_failed)
     consumer = kind(spark, args.folder, rule)

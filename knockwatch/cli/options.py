@@ -17,8 +17,14 @@ Option = tuple[str, dict[str, Any]]
 Job = Callable[[SparkSession, Namespace], JobResult]
 
 
+class UsageError(Exception):
+    """Options that do not go together."""
+
+
 @dataclass(frozen=True)
 class Command:
+    """A subcommand: the function that runs it, and its options."""
+
     job: Job
     options: tuple[Option, ...]
 

@@ -56,8 +56,8 @@ def score_source_reputation(
 def group_source_behaviour(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
     """Sort sources into groups that behave alike, without labels.
 
-    K-means on the volume of each status and of account names separates scanners, brute-forcers,
-    stuffers and staff. The group numbers themselves mean nothing.
+    K-means on the volume of each status and of account names tends to tell apart staff, scanners,
+    and light and heavy guessers. The group numbers themselves mean nothing.
     """
     return models.group_sources(load(spark, data_dir, "auth_events"), groups).table
 

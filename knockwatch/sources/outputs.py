@@ -22,6 +22,10 @@ JSON = {"ignoreNullFields": "false"}
 ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 
 
+class OverlapError(ValueError):
+    """A job was given paths of which one lies in another."""
+
+
 def observed(
     rows: DataFrame, figures: Mapping[str, Column]
 ) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
@@ -46,7 +50,7 @@ def require_apart(spark: SparkSession, *paths: str | None) -> None:
     uris = sorted(FileSystem(spark, path).uri(path) + "/" for path in paths if path)
     for outer, inner in zip(uris, uris[1:]):
         if inner.startswith(outer):
-            raise ValueError(f"{inner} must lie outside {outer}")
+            raise OverlapError(f"{inner} must lie outside {outer}")
 
 
 def publish(

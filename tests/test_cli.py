@@ -82,6 +82,23 @@ def test_failed_checks_give_status_1_and_publish_nothing(run, tmp_path):
     assert "result: FAILED" in run("validate ~/zone ~/problems", 1)
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("batch-view ~/misspelled ~/view", "does not exist"),
+        ("batch-view ~/logs ~/logs/view", "must lie outside"),
+        ("batch-view @landing_lines ~/logs", "no earlier output"),
+        ("lookup ~/logs", "neither a store nor alerts"),
+        ("ingest-logs ~/logs", "give an output folder"),
+        ("stream priority @stream_batches ~/out", "--view"),
+    ],
+)
+def test_unusable_arguments_give_status_2_and_a_reason(run, logs, capsys, line, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        run(line)
+    assert complaint in capsys.readouterr().err
+
+
 def test_a_dry_run_writes_nothing(run, logs, tmp_path):
     shown = run("ingest-logs ~/logs ~/records --dry-run --top 2")
     assert "records parsed: 130" in shown and shown.count("status='failed'") == 2

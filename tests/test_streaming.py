@@ -1,4 +1,7 @@
-"""The consumers, with the stream cut up, out of order, and stopped at every awkward moment."""
+"""The consumers, with the stream cut up, out of order, and stopped at every awkward moment.
+
+The records, sound or damaged, are made up for the tests.
+"""
 
 import logging
 import os
