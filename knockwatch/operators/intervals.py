@@ -7,6 +7,8 @@ from knockwatch.functions.times import MINUTE, floor_div
 from knockwatch.operators.windows import with_running_sum
 
 _CHUNK = 4096
+
+# An interval that would span more cells than this moves up to cells that are so many times wider.
 _CELLS_PER_INTERVAL = 16.0
 
 

@@ -2,6 +2,7 @@
 
 import time
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans.inputs import countable_records
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.schemas import BATCH_VIEW
+from knockwatch.session import side_by_side
 from knockwatch.settings import STATUSES
-from knockwatch.sources.filesystem import join
-from knockwatch.sources.landing import read_landing
+from knockwatch.sources.filesystem import FileSystem, join
+from knockwatch.sources.landing import LandingError, read_landing
 from knockwatch.sources.outputs import CSV, TSV, in_few_files, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage_measured
 from knockwatch.sources.text_files import read_log_lines
@@ -35,11 +37,14 @@ def build_view(
 ) -> JobResult:
     """Aggregate the landing zone, or one `day` of it, and replace the view at `output`.
 
-    The job passes only if it found a record: an empty view nearly always means a wrong path.
+    Finding no record nearly always means a wrong path or day. The job then does not pass, and it
+    refuses to replace an earlier view.
     """
     require_apart(spark, landing, output, csv_output)
     started = time.perf_counter()
     records = countable_records(read_landing(spark, landing, day), on_fault)
+    if FileSystem(spark, output).names(output) and records.isEmpty():
+        raise LandingError(f"no record was found in {landing}, so {output} stays as it is")
     view, totals = store_view(records, output)
     elapsed = time.perf_counter() - started
     if csv_output:
@@ -97,15 +102,19 @@ def export_counts(spark: SparkSession, landing: str, output: str) -> JobResult:
 
 
 def reconcile_views(spark: SparkSession, landing: str, output: str) -> JobResult:
-    """Write the lenient and the strict counts under `output` and list where the two disagree."""
+    """Write the lenient and the strict counts under `output` and list where the two disagree.
+
+    They are worked out separately, the one as `build_view` does and the other as `export_counts`.
+    """
     require_apart(spark, landing, output)
-    names = ("lenient", "strict")
-    lenient_path, strict_path = (join(output, name) for name in names)
-    tallies = quality.source_tallies(quality.landed_records(read_landing(spark, landing)))
-    publish(tallies, lenient_path)
-    lenient = spark.read.schema(tallies.schema).parquet(lenient_path)
-    publish(quality.strict_counts(lenient), strict_path)
-    return compare_views(lenient, read_view(spark, strict_path), names)
+    records = quality.landed_records(read_landing(spark, landing))
+    views = {
+        "lenient": reputation.batch_view(records),
+        "strict": quality.strict_counts(quality.source_tallies(records)),
+    }
+    side_by_side(spark, *[partial(publish, views[name], join(output, name)) for name in views])
+    lenient, strict = (read_view(spark, join(output, name)) for name in views)
+    return compare_views(lenient, strict, ("lenient", "strict"))
 
 
 def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -115,6 +115,16 @@ def test_a_strict_build_names_the_first_faulty_line_and_keeps_the_old_view(spark
     assert fingerprint(output) == before
 
 
+def test_a_day_without_records_does_not_wipe_the_view(spark, zone, output):
+    no_such_day = date(2026, 1, 9)
+    assert not views.build_view(spark, zone, output, day=no_such_day).passed
+    assert views.build_view(spark, zone, output, day=DAY).passed
+    before = fingerprint(output)
+    with pytest.raises(LandingError, match="no record"):
+        views.build_view(spark, zone, output, day=no_such_day)
+    assert fingerprint(output) == before
+
+
 def test_tab_separated_counts_skip_and_count_faulty_lines(spark, zone, output):
     report = views.export_counts(spark, zone, output).report
     assert report == {"skipped_bad_json": 1, "skipped_missing_field": 1, "unknown_status": 1}
