@@ -11,6 +11,7 @@ from knockwatch.functions.times import floor_div
 from knockwatch.operators import quality, reputation
 from knockwatch.plans.result import JobResult, listings
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
+from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.landing import RAW, LandingError, land_records, numbered_lines, read_landing
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, in_few_files, publish, require_apart
 from knockwatch.sources.scratch import stage_measured
@@ -18,6 +19,8 @@ from knockwatch.sources.scratch import stage_measured
 # Reports list at most this many field types or statuses; the tables hold all of them.
 _REPORT_ROWS = 100
 
+_KINDS = ("records", "rejected")
+
 # Lines travel in pieces of at most this many while they are being multiplied.
 _LINES_PER_PIECE = 1000
 
@@ -60,8 +63,8 @@ def compact(spark: SparkSession, landing: str, output: str, day: date | None = N
     Only the days that were read are replaced. The table sums up the compacted days.
     """
     require_apart(spark, landing, output)
-    rows, folders = _sorted_out(read_landing(spark, landing, day)), ("kind", "day")
-    publish(in_few_files(rows, *folders), output, "parquet", ONLY_WRITTEN_PARTITIONS, folders)
+    rows = _sorted_out(read_landing(spark, landing, day))
+    _replace_days(rows, output)
 
     written = spark.read.schema(rows.schema).parquet(output)
     if day:
@@ -143,6 +146,19 @@ def _sorted_out(lines: DataFrame) -> DataFrame:
     )
 
 
+def _replace_days(rows: DataFrame, output: str) -> None:
+    """Replace both kinds of every day in `rows`, also a kind that the day no longer has."""
+    columns = ("kind", "day")
+    arranged, figures = in_few_files(rows, *columns), {"pairs": F.collect_set(F.struct(*columns))}
+    written = publish(arranged, output, "parquet", ONLY_WRITTEN_PARTITIONS, columns, figures)
+    filled = set(map(tuple, written["pairs"]))
+    files = FileSystem(rows.sparkSession, output)
+    for kind, day in {(kind, day) for kind in _KINDS for _, day in filled} - filled:
+        folder = join(output, f"kind={kind}", f"day={day}")
+        if files.exists(folder):
+            publish(rows.drop(*columns).limit(0), folder)
+
+
 def _in_pieces(lines: DataFrame) -> DataFrame:
     """Runs of an object's lines, each as one text `piece` with the number of its `records`."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]

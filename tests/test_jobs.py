@@ -157,6 +157,13 @@ def test_compacting_a_day_again_leaves_the_other_days_alone(spark, tmp_path, zon
     assert rows_of(read_records(spark, output)) == rows_of(read_records(spark, zone))
 
 
+def test_compacting_a_corrected_day_clears_its_rejected_lines(spark, tmp_path, zone, output):
+    landing.compact(spark, zone, output)
+    write_lines(tmp_path / "zone/raw/2026/01/04/00/b.gz", [record(5)])
+    days = landing.compact(spark, zone, output).table
+    assert rows_of(days, "records", "rejected") == [(1, 0), (2, 0)]
+
+
 def test_copies_are_whole_and_never_go_into_the_zone(spark, tmp_path, zone, output):
     report = landing.replicate(spark, zone, output, date(2026, 1, 3), copies=3).report
     assert (report["original records"], report["records"], report["sources"]) == (2, 6, 2)
