@@ -1,6 +1,13 @@
 """Threat analytics for SSH login logs on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from knockwatch.session import build_session
 from knockwatch.settings import AlertRule
 
+# Helpers that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["AlertRule", "build_session"]

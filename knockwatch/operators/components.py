@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.sources.scratch import stage
+from knockwatch.sources.scratch import Successive
 
 # A task holds about this many edges in memory at a time.
 _EDGES_PER_CHUNK = 500_000
@@ -21,12 +21,27 @@ _EDGES_PER_CHUNK = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node in a link (`a`, `b`)."""
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = stage(_contracted_locally(edges), "components")
+    passes = Successive(links.sparkSession, "components")
+    edges = passes.stage(_contracted_locally(edges))
     while not _are_stars(edges):
-        edges = stage(_contracted_locally(_small_star(_large_star(edges))), "components")
+        edges = passes.stage(_contracted_locally(_small_star(_large_star(edges))))
     return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
 
 
+def as_stars(edges: pa.Table) -> pa.Table:
+    """The fewest edges that connect the same nodes: one from each node to the least it reaches."""
+    names = pc.unique(pa.chunked_array(edges[0].chunks + edges[1].chunks)).sort()
+    ends = np.array([pc.index_in(column, names).to_numpy() for column in edges.columns])
+    parent, roots = np.arange(len(names)), ends
+    while (roots[0] != roots[1]).any():
+        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        roots = parent[ends]
+    leaves = np.flatnonzero(parent != np.arange(len(names)))
+    return pa.table([names.take(leaves), names.take(parent[leaves])], edges.column_names)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
@@ -41,40 +56,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _contracted_locally(edges: DataFrame) -> DataFrame:
-    """Turn whatever edges happen to share a task into stars, which saves passes but is optional.
-
-    The helpers are nested so that they travel with the task; executors need not have this package.
-    """
-    chunk_edges = _EDGES_PER_CHUNK
-
-    def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
-        parent, roots = np.arange(nodes), ends
-        while (roots[0] != roots[1]).any():
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-            roots = parent[ends]
-        return parent
-
-    def stars(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        chunk = pa.Table.from_batches(batches)
-        names = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["root"].chunks)).sort()
-        ends = np.array([pc.index_in(column, names).to_numpy() for column in chunk.columns])
-        root = least_connected(ends, len(names))
-        leaves = np.flatnonzero(root != np.arange(len(names)))
-        return pa.table({"node": names.take(leaves), "root": names.take(root[leaves])}).to_batches()
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_edges:
-                yield from stars(chunk)
-                chunk = []
-        if chunk:
-            yield from stars(chunk)
-
-    return edges.mapInArrow(contract, edges.schema.toNullable())
+    """Turn whatever edges happen to share a task into stars, which saves passes but is optional."""
+    return edges.mapInArrow(_contract, edges.schema.toNullable())
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= _EDGES_PER_CHUNK:
+            yield from as_stars(pa.Table.from_batches(chunk)).to_batches()
+            chunk = []
+    if chunk:
+        yield from as_stars(pa.Table.from_batches(chunk)).to_batches()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,7 +1,8 @@
 """Building a Spark session, and running independent actions on it at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,22 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session `settings` to the actions and streams that start inside the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

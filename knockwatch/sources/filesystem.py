@@ -13,6 +13,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """`path` as a glob pattern that matches only itself."""
+    return _GLOB_SYNTAX.sub(r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system of `location`. Only names and small markers pass through it, never rows."""
 
@@ -36,8 +41,7 @@ class FileSystem:
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted entries of `folder` that match a glob `pattern` and that Spark would read."""
-        literal = _GLOB_SYNTAX.sub(r"\\\g<0>", folder)
-        entries = self._fs.globStatus(self._path(join(literal, pattern))) or []
+        entries = self._fs.globStatus(self._path(join(literal(folder), pattern))) or []
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not _HIDDEN.fullmatch(name))
 

@@ -60,6 +60,23 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.discard(path)
 
 
+class Successive:
+    """Scratch tables of an iteration: each goes as soon as the next one is written."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+        self._files = FileSystem(spark, self._folder)
+        self._latest = ""
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like the function `stage`; `rows` may be computed from the previous table."""
+        path = self._files.claim_unique(self._folder, "pass")
+        rows.write.parquet(path)
+        self._files.discard(self._latest)
+        self._latest = path
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again."""
