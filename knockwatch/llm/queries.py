@@ -6,13 +6,55 @@ Where an operator returns texts or token ids, the report has their digests inste
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.llm import chat, quality, sharding, simhash
-from knockwatch.llm.corpus import load, text_bytes
+from knockwatch.llm import (
+    bpe,
+    chat,
+    language,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
+from knockwatch.llm.corpus import concat_bytes, load, text_bytes
 from knockwatch.llm.exact_dedup import ExactDeduplicator
+from knockwatch.llm.tokens import tokenizer_file
 from knockwatch.sources.scratch import scratch_folder, stage
 from knockwatch.sources.tables import table_path
 
 SHARDS = 16
+SEQUENCE_TOKENS = 2048
+END_ID = 0
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice is removed."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    marked = repeats.with_repeated_spans(docs, min_bytes=200).withColumns(
+        {
+            "n_bytes": F.length(text_bytes()).cast("bigint"),
+            "kept": concat_bytes(repeats.kept_pieces()),
+        }
+    )
+    return marked.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("repeated_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of the ids and of the text decoded again."""
+    vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return bpe.encode(load(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +97,19 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
+    docs = load(spark, data_dir, "documents")
+    model = toxicity.train(docs, load(spark, data_dir, "labels").where(~_is_held_out()))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or of its pieces, in training sequences of 2,048 tokens."""
+    return packing_layout(load(spark, data_dir, "documents"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id that it reaches in steps of three bits."""
     return simhash.near_copy_classes(load(spark, data_dir, "documents")).select(
@@ -62,6 +117,20 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by filters that have not seen the held-out third."""
+    docs = load(spark, data_dir, "documents")
+    predicted = language.with_language(docs, language.train(docs.where(~_is_held_out())))
+    return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Pack `docs`, and list each piece with its place and a checksum of its ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text read back from the result.
 
@@ -98,3 +167,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "formatted_chars",
         "escape_level",
     )
+
+
+def _is_held_out() -> Column:
+    """A fixed third of the ids; never a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
