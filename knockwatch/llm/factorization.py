@@ -32,7 +32,7 @@ def fit(
     width: int,
     labels: np.ndarray,
     rank: int = 8,
-    sparsity: float = 1.0,
+    sparsity: float = 0.5,
     epochs: int = 8,
     min_steps: int = 400,
 ) -> FactorizationMachine:
