@@ -155,7 +155,7 @@ def _turns(controls: Column, gaps: Column, template: ChatTemplate) -> Column:
         return F.when(F.forall(turns, lambda fields: F.size(fields) == 2), named)
 
     openings = F.filter(F.transform(controls, lambda _, place: place), lambda place: place % 2 == 1)
-    has_begun = (gaps[0] == "") & (F.get(controls, 0) == template.begin)
+    has_begun = (gaps[0] == "") & (F.get(controls, 0) == template.begin) & (F.get(gaps, 1) == "")
     is_paired = F.size(controls) % 2 == 1
     return F.when(has_begun & is_paired, let(F.transform(openings, turn_at), complete))
 
