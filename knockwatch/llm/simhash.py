@@ -123,7 +123,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> list[pa.RecordBatch]:
     """The close pairs of two tiles, thinned out to fewer links than the tiles have members."""
-    close = np.flatnonzero(np.bitwise_count(left[:, None] ^ right) <= radius)
+    # Of a signed number NumPy would count the bits of its absolute value.
+    close = np.flatnonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= radius)
     if not len(close):
         return []
     rows, columns = np.divmod(close, len(right))
