@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knockwatch.functions.columns import with_pinned
 from knockwatch.llm.anchors import cut
 from knockwatch.llm.arrays import flat_bytes, owners_of, run_starts, slices
 from knockwatch.llm.corpus import document_key, let, text_bytes, whole_row
@@ -93,7 +94,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     marked = with_repeated_spans(docs.select("doc_id", "text", _other_columns()), min_bytes)
     is_cut = F.size("repeated_spans") > 0
     rest = F.arrow_udf(whole_characters, "string").asNondeterministic()
-    shortened = marked.withColumn("rest", rest(F.when(is_cut, kept_pieces())))
+    shortened = with_pinned(marked, pieces=F.when(is_cut, kept_pieces()))
+    shortened = shortened.withColumn("rest", rest("pieces"))
     row = F.col("row").withField("text", F.when(is_cut, F.col("rest")).otherwise(F.col("text")))
     return shortened.where(~is_cut | (F.col("rest") != "")).select(row.alias("row")).select("row.*")
 
