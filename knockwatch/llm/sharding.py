@@ -23,7 +23,7 @@ from knockwatch.sources.scratch import stage, stage_measured
 DIMENSIONS = ("size", "n_tokens", "n_rows")
 
 # Where the dimensions conflict, as with many copies of a short text, equal bytes come first.
-DEFAULT_WEIGHTS = (32.0, 1.0, 1.0)
+DEFAULT_WEIGHTS = (512.0, 1.0, 1.0)
 
 # Sizes within a tier differ by less than this factor, so there are at most a handful of tiers.
 _TIER_SPAN = 64
