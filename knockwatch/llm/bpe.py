@@ -16,7 +16,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.llm.corpus import concat_bytes, let, whole_text
+from knockwatch.functions.columns import let
+from knockwatch.llm.corpus import concat_bytes, whole_text
 
 # The word pattern of GPT-2: contractions, letters, digits, other signs and white space.
 WORD_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -18,7 +18,7 @@ from itertools import chain, permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.llm.corpus import let
+from knockwatch.functions.columns import let
 
 # What is escaped from each level on; level 0 escapes nothing.
 _CONTROL_STRINGS, _REFERENCES = 1, 2

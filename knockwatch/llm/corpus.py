@@ -61,11 +61,6 @@ def with_computed(
     return docs.withColumn(holder, computed).withColumns(fields)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` applied to `value`, which is computed once however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def concat_bytes(pieces: Column) -> Column:
     """An array of binary values end to end. Spark's casts to and from string keep every byte."""
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")

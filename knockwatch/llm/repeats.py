@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import with_pinned
+from knockwatch.functions.columns import let, with_pinned
 from knockwatch.llm.anchors import cut
 from knockwatch.llm.arrays import flat_bytes, owners_of, run_starts, slices
-from knockwatch.llm.corpus import document_key, let, text_bytes, whole_row
+from knockwatch.llm.corpus import document_key, text_bytes, whole_row
 from knockwatch.llm.suffix_array import permuted_common_prefixes, suffix_array
 from knockwatch.session import overridden
 from knockwatch.sources.scratch import stage, stage_measured, staged
