@@ -28,12 +28,13 @@ _ARRIVALS = (
     f"origin_id bigint, origin {_LOCATOR}, variant string"
 )
 
-# State lives on disk, and all stores of an executor together cache a fixed amount of it.
+# State lives on disk, without space reserved ahead, and an executor caches a fixed amount of it.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
