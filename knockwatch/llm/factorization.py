@@ -7,8 +7,8 @@ import numpy as np
 
 _BATCH_EXAMPLES = 256
 _LEARNING_RATE = 0.05
-_INITIAL_FACTOR_SCALE = 0.01
-_FACTOR_PENALTY = 2
+_INITIAL_FACTOR_SCALE = 0.05
+_FACTOR_PENALTY = 8
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ def fit(
     width: int,
     labels: np.ndarray,
     rank: int = 8,
-    sparsity: float = 0.5,
+    sparsity: float = 0.25,
     epochs: int = 8,
     min_steps: int = 400,
 ) -> FactorizationMachine:

@@ -19,7 +19,7 @@ from knockwatch.llm.corpus import valid_text, with_computed
 from knockwatch.llm.factorization import FactorizationMachine, fit
 from knockwatch.sources.scratch import staged
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 _SCORED_AT_ONCE = 512
 
 # A likelihood-ratio statistic that chance reaches for about one term in a thousand.
