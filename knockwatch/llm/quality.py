@@ -63,7 +63,11 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
+    Rule(
+        "symbols",
+        bad="n_symbols > 0.1 * n_words",
+        good="n_symbols < 0.02 * n_words AND n_lettered_words > 0.8 * n_words",
+    ),
     Rule("plain_words", bad="n_plain_words < 0.7 * n_words", good="n_plain_words > 0.8 * n_words"),
     Rule("sentences", bad="n_closed_lines < 0.12 * n_lines"),
     Rule("letters", bad="n_lettered_words < 0.8 * n_words"),
