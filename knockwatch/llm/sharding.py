@@ -3,7 +3,7 @@
 Equal texts form a group. Groups are placed largest first, each in the shard whose residual
 capacity has the highest dot product with the group's demand (Panigrahy et al., "Heuristics for
 Vector Bin Packing", 2011). To do that in parallel, groups are taken in tiers of similar size. A
-tier is dealt into lanes, every lane fills an equal slice of what the larger tiers have left, and
+tier is dealt into lanes, every lane fills its share of what the larger tiers have left, and
 only the shards' loads are gathered between tiers.
 """
 
@@ -24,6 +24,8 @@ DIMENSIONS = ("size", "n_tokens", "n_rows")
 
 # Where the dimensions conflict, as with many copies of a short text, equal bytes come first.
 DEFAULT_WEIGHTS = (512.0, 1.0, 1.0)
+# By this share of its bytes a shard may be overfilled for the sake of the other dimensions.
+_OVERFILL = 0.002
 
 # Sizes within a tier differ by less than this factor, so there are at most a handful of tiers.
 _TIER_SPAN = 64
@@ -79,11 +81,17 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def place_by_dot_product(
     demands: np.ndarray, residual: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """The bin of each demand vector, given one row of `residual` capacity per bin."""
+    """The bin of each demand vector, given one row of `residual` capacity per bin.
+
+    The first dimension is a limit: a demand goes to a bin in which it all but fits, or else to one
+    that it overfills least.
+    """
     residual, weighted = residual.copy(), demands * weights
-    bins = np.empty(len(demands), np.int32)
+    room, bins = residual[:, 0], np.empty(len(demands), np.int32)
+    slack = _OVERFILL * room.mean()
     for item in np.argsort(-(weighted * demands).sum(axis=1), kind="stable"):
-        bins[item] = best = (residual @ weighted[item]).argmax()
+        fits = room >= min(demands[item, 0] - slack, room.max())
+        bins[item] = best = np.where(fits, residual @ weighted[item], -np.inf).argmax()
         residual[best] -= demands[item]
     return bins
 
@@ -113,25 +121,27 @@ def _place_groups(
     in_average_rows = F.col("share") * float(capacity[-1])
     tier = F.greatest(F.floor(F.log(float(_TIER_SPAN), in_average_rows)), F.lit(0))
     groups = stage(groups.withColumn("tier", tier), "groups")
-    tier_sizes = dict(groups.groupBy("tier").count().collect()) or {0: 1}
+    tiers = groups.groupBy("tier").agg(F.count("*"), F.sum("size")).collect() or [(0, 1, 1)]
 
-    residual, tiers = np.ones((shards, len(DIMENSIONS))), []
-    for number, size in sorted(tier_sizes.items(), reverse=True):
-        lanes = ceil(size / (_LANE_GROUPS_PER_SHARD * shards))
+    residual, placed = np.ones((shards, len(DIMENSIONS))), []
+    for number, count, size in sorted(tiers, reverse=True):
         members = groups.where(F.col("tier") == number)
-        tiers.append(stage(_place_tier(members, lanes, capacity, residual, weights), "placed"))
-        for shard, *load in tiers[-1].groupBy("shard").agg(*_summed()).collect():
+        lanes = ceil(count / (_LANE_GROUPS_PER_SHARD * shards))
+        placed.append(stage(_place_tier(members, lanes, capacity, residual / size, weights), "tier"))
+        for shard, *load in placed[-1].groupBy("shard").agg(*_summed()).collect():
             residual[shard] -= load / capacity
-    return reduce(DataFrame.unionByName, tiers).select("group", "shard")
+    return reduce(DataFrame.unionByName, placed).select("group", "shard")
 
 
 def _place_tier(
-    groups: DataFrame, lanes: int, capacity: np.ndarray, residual: np.ndarray, weights: np.ndarray
+    groups: DataFrame, lanes: int, capacity: np.ndarray, per_byte: np.ndarray, weights: np.ndarray
 ) -> DataFrame:
+    """Each lane is allotted the residual capacity `per_byte` of its own groups."""
+
     def place_lane(lane: pa.Table) -> pa.Table:
         lane = lane.select(["group", *DIMENSIONS]).sort_by("group")
-        demands = np.column_stack([lane[name].to_numpy() for name in DIMENSIONS]) / capacity
-        shards = place_by_dot_product(demands, residual / lanes, weights)
+        demands = np.column_stack([lane[name].to_numpy() for name in DIMENSIONS])
+        shards = place_by_dot_product(demands / capacity, per_byte * demands[:, 0].sum(), weights)
         return lane.append_column("shard", pa.array(shards))
 
     schema = "group binary, size bigint, n_tokens bigint, n_rows bigint, shard int"
