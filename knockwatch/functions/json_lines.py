@@ -1,11 +1,16 @@
-"""Strict reading and faithful writing of one JSON object per line."""
+"""Strict reading and faithful writing of one JSON object per line.
 
+Whether a text is one object is decided with every value read as text, which cannot fail on valid
+JSON. Values are converted afterwards, so an odd one never spoils its line or another field.
+"""
+
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import with_pinned
+from knockwatch.functions.columns import let, named, with_pinned
 from knockwatch.functions.text import strip
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 
@@ -13,13 +18,17 @@ from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 CORE_FIELDS = ("producer_ts", "source_ip", "status")
 
 _COLUMN_OF = dict(zip(RECORD_FIELDS, RECORD_COLUMNS))
-_FRAME = "knockwatch_frame"
+_FRAME, _SEAL = (f"{part}_{secrets.token_hex(12)}" for part in ("frame", "seal"))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 
+# Put before the content of every JSON string, this tells "22" from 22 once both are read as text.
+_STRING_MARK = "_"
+
 # A plain record is one as senders write it: the six fields in order, and no escapes. The group is
 # its head, which runs from the start of the time to the end of the status.
 _TEXT = r'[^"\\\x00-\x1f]*'
@@ -27,57 +36,77 @@ _PLAIN_RECORD = (
     rf'\A\{{"producer_ts": ?"({_TEXT}", ?"source_ip": ?"{_TEXT}", ?"status": ?"{_TEXT})",'
     rf' ?"user": ?(?:null|"{_TEXT}"), ?"port": ?(?:null|[1-9]\d*), ?"host": ?"{_TEXT}"\}}\n?\z'
 )
-_CUTS_OF_HEAD = {
-    "producer_ts": """substring_index(_head, '"', 1)""",
-    "source_ip": """substring_index(substring_index(_head, '"', -5), '"', 1)""",
-    "status": """substring_index(_head, '"', -1)""",
-}
 
 
-def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
-    """Add `object`: `text` read as a struct or map type, null unless it is exactly one object.
+def decode_records(rows: DataFrame, text: str, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+    """Add `is_record` and the record `fields` found in column `text`; `user` becomes `user_name`.
 
-    Spark's parser stops after the first value, so it accepts run-on lines and trailing junk. The
-    text is therefore framed as the first item of a list whose second item closes it: only a
-    single well-formed value leaves the frame whole.
+    Text that is not exactly one JSON object gives null fields. A missing field is null, and so is
+    a port that is no 64-bit integer. Other non-string values read as their JSON text. Plain
+    records, which are nearly all, skip the slower JSON parser.
     """
-    bare = text.startswith("{") & (text.endswith("}") | text.endswith("}\n"))
-    framed = F.concat(
-        F.lit(f'{{"{_FRAME}":['),
-        F.when(bare, text).otherwise(strip(text)),
-        F.lit(f',null],"{_FRAME}_end":true}}'),
+    line, head = F.col(text), F.col("_head")
+    parsed = (
+        rows.withColumn("_head", _plain_head(line))
+        .withColumn("_frame", F.when(head == "", _parse_framed(line, fields)))
+        .withColumn("_object", _sole_object(F.col("_frame")))
     )
-    schema = f"{_FRAME} array<{data_type}>, {_FRAME}_end boolean, broken string"
-    whole = F.expr(f"_frame.broken IS NULL AND _frame.{_FRAME}_end AND size(_frame.{_FRAME}) = 2")
+    values = _record(line, head, F.col("_object"), fields)
+    return with_pinned(parsed, **values).drop("_head", "_frame", "_object")
+
+
+def decoded_record(line: Column, fields: Sequence[str] = CORE_FIELDS) -> Column:
+    """What `decode_records` adds, as one struct, for use on the items of an array."""
+
+    def with_head(head: Column) -> Column:
+        found = F.when(head == "", let(_parse_framed(line, fields), _sole_object))
+        return let(found, lambda found: F.struct(*named(**_record(line, head, found, fields))))
+
+    return let(_plain_head(line), with_head)
+
+
+def with_json_values(rows: DataFrame, text: Column, fields: Sequence[str] = ()) -> DataFrame:
+    """Add `object`, null unless `text` is exactly one, for the `json_` functions to look into.
+
+    It has the given `fields`, or without any it is a map of all.
+    """
+    marked_fields = [_STRING_MARK + field for field in fields]
+    framed = rows.withColumn("object", _parse_framed(_mark_strings(text), marked_fields))
+    return framed.withColumn("object", _sole_object(F.col("object")))
+
+
+def json_field(name: str) -> Column:
+    """The value of a field of `object`."""
+    return F.col("object")[_STRING_MARK + name]
+
+
+def json_type(value: Column) -> Column:
+    """The JSON name of the type of a value."""
+    first = F.left(value, F.lit(1))
     return (
-        rows.withColumn("_frame", F.from_json(framed, schema, _STRICT))
-        .withColumn("object", F.when(whole, F.get(f"_frame.{_FRAME}", 0)))
-        .drop("_frame")
+        F.when(first == _STRING_MARK, "string")
+        .when(value.isNull(), "null")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .otherwise("number")
     )
 
 
-def decode_records(rows: DataFrame, text: str, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
-    """Add `is_record` and the record `fields` found in column `text`; `user` becomes `user_name`.
+def json_text(value: Column) -> Column:
+    """The content of a string or a field name; any other value as its JSON text."""
+    unmarked = F.regexp_replace(value, rf'"{_STRING_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(unmarked)
 
-    Text that is not exactly one JSON object gives null fields. A missing field is null, and so is
-    a port that is no 64-bit integer. Other non-string values read as their JSON text. If only
-    core fields are wanted, plain records, which are nearly all, skip the slower JSON parser.
-    """
-    head = F.regexp_extract(text, _PLAIN_RECORD, 1) if {*fields} <= {*CORE_FIELDS} else F.lit("")
-    is_plain = F.expr("coalesce(_head <> '', false)")
-    types = ", ".join(f"{name}: {'variant' if name == 'port' else 'string'}" for name in fields)
-    sorted_out = rows.withColumn("_head", head).withColumn("_other", F.when(~is_plain, F.col(text)))
-    parsed = with_json_object(sorted_out, F.col("_other"), f"struct<{types}>")
 
-    def value(field: str) -> Column:
-        found = F.col(f"object.{field}")
-        if field in _CUTS_OF_HEAD:
-            return F.when(is_plain, F.expr(_CUTS_OF_HEAD[field])).otherwise(found)
-        return json_integer(found) if field == "port" else found
+def json_integer(value: Column) -> Column:
+    """A value as a bigint if it is written as a 64-bit integer, else null."""
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("bigint"))
+
 
-    values = {_COLUMN_OF[field]: value(field) for field in fields}
-    is_record = is_plain | F.col("object").isNotNull()
-    return with_pinned(parsed, is_record=is_record, **values).drop("_head", "_other", "object")
+def json_number(value: Column) -> Column:
+    """A value as a double if it is a number, else null."""
+    return F.when(json_type(value) == "number", F.btrim(value, F.lit('"')).try_cast("double"))
 
 
 def encode_record() -> Column:
@@ -91,24 +120,53 @@ def on_one_line(text: Column) -> Column:
     return F.regexp_replace(text, r"[\r\n]", "\t")
 
 
-def json_type(variant_schema: Column) -> Column:
-    """The JSON name of the type that `schema_of_variant` reported."""
-    return (
-        F.when(variant_schema == "STRING", "string")
-        .when(variant_schema.isNull() | (variant_schema == "VOID"), "null")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema.startswith("OBJECT"), "object")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+def _parse_framed(text: Column, fields: Sequence[str]) -> Column:
+    """Spark's parser stops after the first value, so it accepts run-on lines and trailing junk.
+
+    The text is therefore parsed as the first item of a list whose second item is a seal. The names
+    of list and seal are random, so a sender can neither close the list early nor forge the seal.
+    """
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), strip(text), F.lit(f',{{"{_SEAL}":""}}]}}'))
+    types = ", ".join(f"{name}: string" for name in (*fields, _SEAL))
+    item = f"struct<{types}>" if fields else "map<string, string>"
+    return F.from_json(framed, f"{_FRAME} array<{item}>, broken string", _STRICT)
+
+
+def _sole_object(frame: Column) -> Column:
+    is_sealed = frame["broken"].isNull() & F.get(frame[_FRAME], 1)[_SEAL].isNotNull()
+    return F.when(is_sealed, F.get(frame[_FRAME], 0))
+
+
+def _mark_strings(text: Column) -> Column:
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_STRING_MARK}$1')
+
+
+def _plain_head(line: Column) -> Column:
+    return F.regexp_extract(line, _PLAIN_RECORD, 1)
+
+
+def _record(line: Column, head: Column, found: Column, fields: Sequence[str]) -> dict[str, Column]:
+    """The columns of a record, cut out of a plain `line` or else taken from the object `found`."""
 
+    def between(text: Column, before: str, after: str, skipped: int = 1) -> Column:
+        return F.substring_index(F.substring_index(text, before, -skipped), after, 1)
 
-def json_integer(variant: Column) -> Column:
-    """A JSON value as a bigint if it is written as a 64-bit integer, else null."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("bigint"))
+    user = between(line, '"user":', '"port":')
+    plain = {
+        "producer_ts": F.substring_index(head, '"', 1),
+        "source_ip": between(head, '"', '"', 5),
+        "status": F.substring_index(head, '"', -1),
+        "user": F.when(user.contains('"'), between(user, '"', '"', 2)),
+        "port": json_integer(F.ltrim(between(line, '"port":', ","))),
+        "host": between(line, '"', '"', 2),
+    }
 
+    def parsed(field: str) -> Column:
+        if field != "port":
+            return found[field]
+        marked = F.from_json(_mark_strings(strip(line)), f"{_STRING_MARK}port string", _STRICT)
+        return F.when(found[field].isNotNull(), json_integer(marked[f"{_STRING_MARK}port"]))
 
-def json_number(variant: Column) -> Column:
-    """A JSON value as a double if it is a number, else null."""
-    numeric = F.substring_index(F.schema_of_variant(variant), "(", 1)
-    return F.when(numeric.isin("BIGINT", "DECIMAL", "DOUBLE"), variant.try_cast("double"))
+    is_plain = F.coalesce(head != "", F.lit(False))
+    values = {_COLUMN_OF[f]: F.when(is_plain, plain[f]).otherwise(parsed(f)) for f in fields}
+    return {"is_record": is_plain | found.isNotNull(), **values}

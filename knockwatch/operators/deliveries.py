@@ -8,15 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import leader, with_pinned
-from knockwatch.functions.json_lines import CORE_FIELDS, decode_records
+from knockwatch.functions.columns import leader, let, with_pinned
+from knockwatch.functions.json_lines import CORE_FIELDS, decode_records, decoded_record
 from knockwatch.functions.text import is_padded_base64, lenient_base64
-from knockwatch.functions.times import HOUR, floor_to, record_millis, record_time
+from knockwatch.functions.times import HOUR, floor_to, period_start, record_millis, record_time
 from knockwatch.operators.alerts import bucket_ages, bucket_of, window_start, with_window_counts
 from knockwatch.operators.ranking import nearest_rank
 from knockwatch.operators.windows import with_running_max, with_running_sum
 from knockwatch.settings import DEFAULT_RULE, AlertRule
 
+# The lag figures of a batch's summary, and the percentile that each is.
+LAG_PERCENTS = {"lag_ms_p50": 50, "lag_ms_p95": 95, "lag_ms_max": 100}
+
 
 def listed_records(batches: DataFrame) -> DataFrame:
     """One row per listed record, with its batch's columns and its `record_no`, from 1."""
@@ -48,8 +51,7 @@ def decoded_records(batches: DataFrame, fields: Sequence[str] = CORE_FIELDS) ->
 
 def marked_failures(batches: DataFrame) -> DataFrame:
     """`decoded_records` with `ms` set on the failures that have a source and a valid time."""
-    is_failure = F.expr("status = 'failed' AND source_ip <> ''")
-    millis = F.when(is_failure, record_millis(F.col("producer_ts")))
+    millis = _failure_millis(*map(F.col, CORE_FIELDS))
     return with_pinned(decoded_records(batches), ms=millis)
 
 
@@ -58,9 +60,9 @@ def stream_failures(batches: DataFrame) -> DataFrame:
     return marked_failures(batches).where("ms IS NOT NULL")
 
 
-def lag_ms() -> Column:
-    """How old a failure was when its batch was handled."""
-    return F.expr("(unix_micros(handled_at) - ms * 1000) / 1000")
+def lag_ms(millis: Column | None = None) -> Column:
+    """How old a failure, by default that of the column `ms`, was when its batch was handled."""
+    return (F.unix_micros("handled_at") - (F.col("ms") if millis is None else millis) * 1000) / 1000
 
 
 def payload_digest() -> Column:
@@ -71,32 +73,31 @@ def payload_digest() -> Column:
 def batch_summaries(batches: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Per batch: records, failures, store calls with and without batching, and lag percentiles.
 
-    The failures gathered per batch came in as one row, so they fit in one.
+    A batch is one row, so it is summed up where it lies and nothing is shuffled.
     """
-    failure = F.struct(lag_ms().alias("lag"), F.struct("source_ip", bucket_of(rule)).alias("key"))
-    found = stream_failures(batches).select("batch_id", failure.alias("failure"))
-    sizes = batches.select("batch_id", F.size("records").alias("processed"))
-    gathered = (
-        found.unionByName(sizes, allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(
-            F.sum("processed").alias("processed"),
-            F.sort_array(F.collect_list("failure")).alias("failures"),
-        )
-    )
+
+    def failure(record: Column) -> Column:
+        def described(millis: Column) -> Column:
+            bucket = period_start(millis, rule.bucket_seconds)
+            key = F.struct(record["source_ip"].alias("source_ip"), bucket).alias("key")
+            return F.when(millis.isNotNull(), F.struct(lag_ms(millis).alias("lag"), key))
+
+        return let(_failure_millis(*[record[field] for field in CORE_FIELDS]), described)
+
+    records = F.transform(F.transform("records.payload", _text_of), lambda t: decoded_record(t))
+    failures = F.sort_array(F.array_compact(F.transform(records, failure)))
     counted = F.size("failures").cast("bigint")
     updates = F.size(F.array_distinct("failures.key"))
     lookups = F.size(F.array_distinct("failures.key.source_ip"))
-    percents = {"lag_ms_p50": 50, "lag_ms_p95": 95, "lag_ms_max": 100}
-    return gathered.select(
+    return with_pinned(batches, failures=failures).select(
         "batch_id",
-        "processed",
+        F.size("records").cast("bigint").alias("processed"),
         counted.alias("counted_failed"),
         (updates + lookups).cast("bigint").alias("store_calls"),
         (counted * 2).alias("store_calls_unbatched"),
         *[
             F.get("failures.lag", nearest_rank(percent, counted).cast("int")).alias(name)
-            for name, percent in percents.items()
+            for name, percent in LAG_PERCENTS.items()
         ],
     )
 
@@ -187,7 +188,7 @@ def disorder(failures: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     order = ["handled_at", "batch_id", "record_no"]
     lateness = F.col("running") - F.col("ms")
     return (
-        with_running_max(failures, ["source_ip"], order, _delivery_block(), "ms")
+        with_running_max(failures, ["source_ip"], order, _delivery_block(), "ms", tiers=2)
         .groupBy("source_ip")
         .agg(
             F.count("*").alias("failures"),
@@ -216,6 +217,15 @@ def shard_loads(batches: DataFrame) -> DataFrame:
     )
 
 
+def _text_of(payload: Column) -> Column:
+    content = let(lenient_base64(payload), lambda c: F.when(is_padded_base64(payload, c), c))
+    return F.try_validate_utf8(content.cast("string"))
+
+
+def _failure_millis(producer_ts: Column, source_ip: Column, status: Column) -> Column:
+    return F.when((status == "failed") & (source_ip != ""), record_millis(producer_ts))
+
+
 def _window_progress(additions: DataFrame, rule: AlertRule) -> DataFrame:
     """Each addition to the newest bucket of a due window, with the window's `running` total then.
 

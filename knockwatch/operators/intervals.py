@@ -1,6 +1,6 @@
 """Interval joins and counts, expressed through equality joins and running sums."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.times import MINUTE, floor_div
@@ -15,19 +15,20 @@ _CELLS_PER_INTERVAL = 16.0
 def with_each(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row with `name` running from `first` to `last`; drop it if `last` is lower.
 
-    The range unfolds in chunks, so even one of centuries never becomes one huge array.
+    The range unfolds in chunks that are dealt out first, so even one of centuries burdens no task.
     """
     chunks = F.when(first <= last, F.sequence(first, last, F.lit(_CHUNK)))
     chunk = F.col("_chunk")
     return (
         rows.withColumn("_chunk", F.explode(chunks))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_chunk")
         .withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + (_CHUNK - 1), last))))
         .drop("_chunk")
     )
 
 
-def join_intervals(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """Match points (`at`) to the intervals (`since` <= `at` < `until`) of their `key`.
+class IntervalIndex:
+    """Matches points (`at`) to the intervals (`since` <= `at` < `until`) of their `key`.
 
     Intervals are listed under every clock cell that they overlap. A point then meets only the
     intervals of its own cell, and a hot key is spread over as many tasks as it has cells. Cells
@@ -35,21 +36,40 @@ def join_intervals(points: DataFrame, intervals: DataFrame, key: str) -> DataFra
     only a few times. Points are looked up once per width in use, of which there are at most nine.
     """
 
-    def cell(time: str) -> Column:
-        return floor_div(F.unix_seconds(time), F.col("_width"))
-
-    minutes = F.greatest((F.unix_seconds("until") - F.unix_seconds("since")) / MINUTE, F.lit(1))
-    width = F.pow(_CELLS_PER_INTERVAL, F.floor(F.log(_CELLS_PER_INTERVAL, minutes))) * MINUTE
-    sized = intervals.where("since < until").withColumn("_width", width.cast("bigint"))
-    in_use = F.lit(sized.agg(F.collect_set("_width")).first()[0]).cast("array<bigint>")
-    listed = sized.withColumn("_cell", F.explode(F.sequence(cell("since"), cell("until"))))
-    return (
-        points.withColumn("_width", F.explode(in_use))
-        .withColumn("_cell", cell("at"))
-        .join(listed, [key, "_width", "_cell"])
-        .where("since <= at AND at < until")
-        .drop("_width", "_cell")
-    )
+    def __init__(self, intervals: DataFrame, key: str):
+        minutes = F.greatest((F.unix_seconds("until") - F.unix_seconds("since")) / MINUTE, F.lit(1))
+        width = F.pow(_CELLS_PER_INTERVAL, F.floor(F.log(_CELLS_PER_INTERVAL, minutes))) * MINUTE
+        self._key = key
+        self._sized = intervals.where("since < until").withColumn("_width", width.cast("bigint"))
+        self._widths = self._sized.agg(F.collect_set("_width")).first()[0]
+
+    def join(self, points: DataFrame) -> DataFrame:
+        """One row for each point and interval that holds it."""
+        cells = F.explode(F.sequence(_cell("since"), _cell("until")))
+        return (
+            points.withColumn("_width", F.explode(F.lit(self._widths).cast("array<bigint>")))
+            .withColumn("_cell", _cell("at"))
+            .join(self._sized.withColumn("_cell", cells), [self._key, "_width", "_cell"])
+            .where("since <= at AND at < until")
+            .drop("_width", "_cell")
+        )
+
+    def reduce(self, points: DataFrame, by: str, *aggregates: Column) -> DataFrame:
+        """Aggregate points per key, `by` and stretch of a clock minute that no interval cuts.
+
+        The results are points in just the same intervals, but their number is bounded by the clock.
+        """
+        edges = self._sized.select(self._key, F.explode(F.array("since", "until")).alias("at"))
+        events = points.unionByName(edges.selectExpr("*", "at AS _edge"), allowMissingColumns=True)
+        in_minute = Window.partitionBy(self._key, "_minute").orderBy("at")
+        return (
+            events.withColumn("_minute", floor_div(F.unix_seconds("at"), MINUTE))
+            .withColumn("_stretch", F.max("_edge").over(in_minute))
+            .where("_edge IS NULL")
+            .groupBy(self._key, "_minute", "_stretch", by)
+            .agg(F.min("at").alias("at"), *aggregates)
+            .drop("_minute", "_stretch")
+        )
 
 
 def active_timeline(spans: DataFrame, key: str) -> DataFrame:
@@ -71,6 +91,10 @@ def with_active_count(probes: DataFrame, spans: DataFrame, key: str) -> DataFram
     return _with_active(events, key).where("change IS NULL").select(*probes.columns, "active")
 
 
+def _cell(time: str) -> Column:
+    return floor_div(F.unix_seconds(time), F.col("_width"))
+
+
 def _edges(spans: DataFrame, key: str) -> DataFrame:
     lasting = spans.where("since IS NOT NULL AND (until IS NULL OR until > since)")
     return lasting.selectExpr(key, "stack(2, since, 1, until, -1) AS (at, change)").dropna()

@@ -1,14 +1,12 @@
 """Load tests of the stream consumer: throughput, backlog and latency per tier of steady load."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import is_finite, sum_or_zero, with_pinned
-from knockwatch.functions.json_lines import json_integer, json_number, with_json_object
+from knockwatch.functions.json_lines import json_field, json_integer, json_number, with_json_values
 from knockwatch.functions.times import MINUTE, floor_to
-from knockwatch.operators.intervals import join_intervals
+from knockwatch.operators.intervals import IntervalIndex
 from knockwatch.operators.ranking import nearest_rank, value_ranks
 
 # Measurements are published late, so a tier also takes those from a little before and after it.
@@ -46,12 +44,12 @@ SUMMARY_COUNTS = {
 }
 
 
-def minute_statistics(points: DataFrame, keys: Sequence[str] = ("deployment_id",)) -> DataFrame:
-    """Count, sum, mean and maximum of the finite values per `keys`, metric and clock minute."""
+def minute_statistics(points: DataFrame) -> DataFrame:
+    """Count, sum, mean and maximum of the finite values per deployment, metric and clock minute."""
     minute_start = floor_to(F.unix_seconds("observed_at"), MINUTE).alias("minute_start")
     return (
         points.where(is_finite(F.col("metric_value")))
-        .groupBy(*keys, "metric_name", minute_start)
+        .groupBy("deployment_id", "metric_name", minute_start)
         .agg(
             F.count("*").alias("points"),
             F.sum("metric_value").alias("value_sum"),
@@ -63,7 +61,7 @@ def minute_statistics(points: DataFrame, keys: Sequence[str] = ("deployment_id",
 
 def batch_lags(logs: DataFrame) -> DataFrame:
     """The lag figures of every logged batch summary that has a median lag."""
-    lags = {field: json_number(F.col(f"object.{field}")) for field, _ in TIER_LAGS.values()}
+    lags = {field: json_number(json_field(field)) for field, _ in TIER_LAGS.values()}
     summaries = with_pinned(_with_fields(logs, *lags), **lags).where("lag_ms_p50 IS NOT NULL")
     return summaries.select("deployment_id", "logged_at", *lags)
 
@@ -72,9 +70,10 @@ def tier_report(tiers: DataFrame, points: DataFrame, lags: DataFrame) -> DataFra
     """Each tier's `TIER_FIGURES`, and its `TIER_LAGS` from `batch_lags`; null without values."""
     incoming, *other_figures = TIER_FIGURES
     shown = [incoming, "achieved_rate", *other_figures, *TIER_LAGS]
+    periods = _periods(tiers)
     return (
-        _with_figures(tiers, points, *TIER_FIGURES)
-        .join(_tier_lags(tiers, lags), _PERIOD, "left")
+        _with_figures(tiers, periods, points, *TIER_FIGURES)
+        .join(_tier_lags(periods, lags), _PERIOD, "left")
         .select("tier_id", "target_rate", "hold_seconds", *shown)
     )
 
@@ -82,7 +81,7 @@ def tier_report(tiers: DataFrame, points: DataFrame, lags: DataFrame) -> DataFra
 def saturation(tiers: DataFrame, points: DataFrame) -> DataFrame:
     """Per deployment: the lowest rate it missed, the highest without backlog, and its best."""
     return (
-        _with_figures(tiers, points, "incoming_records", "iterator_age_max_ms")
+        _with_figures(tiers, _periods(tiers), points, "incoming_records", "iterator_age_max_ms")
         .groupBy("deployment_id")
         .agg(
             F.expr("min(target_rate) FILTER (WHERE achieved_rate < target_rate) AS knee_rate"),
@@ -94,7 +93,7 @@ def saturation(tiers: DataFrame, points: DataFrame) -> DataFrame:
 
 def call_savings(logs: DataFrame) -> DataFrame:
     """Per deployment, the store calls that its consumer made against those without batching."""
-    counts = {name: json_integer(F.col("object")[field]) for name, field in SUMMARY_COUNTS.items()}
+    counts = {name: json_integer(json_field(field)) for name, field in SUMMARY_COUNTS.items()}
     is_summary = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in counts))
     return (
         with_pinned(_with_fields(logs, *SUMMARY_COUNTS.values()), **counts)
@@ -109,11 +108,10 @@ def call_savings(logs: DataFrame) -> DataFrame:
 
 
 def _with_fields(logs: DataFrame, *fields: str) -> DataFrame:
-    types = ", ".join(f"{field}: variant" for field in fields)
-    return with_json_object(logs, F.col("message"), f"struct<{types}>")
+    return with_json_values(logs, F.col("message"), fields)
 
 
-def _in_tiers(rows: DataFrame, time: str, tiers: DataFrame) -> DataFrame:
+def _periods(tiers: DataFrame) -> IntervalIndex:
     def shifted(edge: str, seconds: int) -> Column:
         return F.timestamp_micros(F.unix_micros(edge) + seconds * 1_000_000)
 
@@ -121,11 +119,13 @@ def _in_tiers(rows: DataFrame, time: str, tiers: DataFrame) -> DataFrame:
         *_PERIOD,
         shifted("started_at", -LEAD_SECONDS).alias("since"),
         shifted("ended_at", TAIL_SECONDS).alias("until"),
-    ).distinct()
-    return join_intervals(rows.withColumn("at", F.col(time)), periods, "deployment_id")
+    )
+    return IntervalIndex(periods.distinct(), "deployment_id")
 
 
-def _with_figures(tiers: DataFrame, points: DataFrame, *names: str) -> DataFrame:
+def _with_figures(
+    tiers: DataFrame, periods: IntervalIndex, points: DataFrame, *names: str
+) -> DataFrame:
     """The tiers with the named `TIER_FIGURES` and their `achieved_rate`."""
     wanted = {name: TIER_FIGURES[name] for name in names}
     relevant = points.where(F.col("metric_name").isin([metric for metric, _, _ in wanted.values()]))
@@ -133,17 +133,30 @@ def _with_figures(tiers: DataFrame, points: DataFrame, *names: str) -> DataFrame
         F.expr(f"{combine}({statistic}) FILTER (WHERE metric_name = '{metric}') AS {name}")
         for name, (metric, statistic, combine) in wanted.items()
     ]
-    minutes = minute_statistics(_in_tiers(relevant, "observed_at", tiers), _PERIOD)
+    stretches = periods.reduce(
+        relevant.where(is_finite(F.col("metric_value"))).withColumnRenamed("observed_at", "at"),
+        "metric_name",
+        *[F.expr(f"{name}(metric_value) AS {name}") for name in ("count", "sum", "max")],
+    )
+    minutes = (
+        periods.join(stretches)
+        .groupBy(*_PERIOD, "metric_name", floor_to(F.unix_seconds("at"), MINUTE))
+        .agg(
+            F.sum("sum").alias("value_sum"),
+            (F.sum("sum") / F.sum("count")).alias("value_avg"),
+            F.max("max").alias("value_max"),
+        )
+    )
     achieved = F.expr("try_divide(nullif(incoming_records, 0), hold_seconds)")
     measured = minutes.groupBy(*_PERIOD).agg(*figures)
     return tiers.join(measured, _PERIOD, "left").withColumn("achieved_rate", achieved)
 
 
-def _tier_lags(tiers: DataFrame, lags: DataFrame) -> DataFrame:
+def _tier_lags(periods: IntervalIndex, lags: DataFrame) -> DataFrame:
     """Exact percentiles over the batches' own percentiles, per period of a tier."""
     stacked = ", ".join(f"{percent}, {field}" for field, percent in TIER_LAGS.values())
     samples = (
-        _in_tiers(lags, "logged_at", tiers)
+        periods.join(lags.withColumnRenamed("logged_at", "at"))
         .selectExpr(*_PERIOD, f"stack({len(TIER_LAGS)}, {stacked}) AS (percent, lag)")
         .where(is_finite(F.col("lag")))
     )

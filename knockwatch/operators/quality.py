@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero, with_pinned
-from knockwatch.functions.json_lines import CORE_FIELDS, decode_records, json_type, with_json_object
+from knockwatch.functions.json_lines import (
+    CORE_FIELDS,
+    decode_records,
+    json_field,
+    json_text,
+    json_type,
+    with_json_values,
+)
 from knockwatch.functions.text import strip
 from knockwatch.functions.times import record_millis
 from knockwatch.operators.reputation import status_counts
@@ -91,16 +98,13 @@ def record_shapes(lines: DataFrame) -> DataFrame:
 
     The count is also broken down by `status` and, for failures, by `source_ip`.
     """
-
-    def text_of(field: str) -> Column:
-        return F.col("object")[field].try_cast("string")
-
+    status = json_text(json_field("status"))
     shapes = with_pinned(
-        with_json_object(lines, F.col("line"), "map<string, variant>"),
-        names=F.map_keys("object"),
-        types=F.transform(F.map_values("object"), F.schema_of_variant),
-        status=text_of("status"),
-        source_ip=F.when(text_of("status") == "failed", text_of("source_ip")),
+        with_json_values(lines, F.col("line")),
+        names=F.transform(F.map_keys("object"), json_text),
+        types=F.transform(F.map_values("object"), json_type),
+        status=status,
+        source_ip=F.when(status == "failed", json_text(json_field("source_ip"))),
     )
     return shapes.dropna(subset="names").groupBy("names", "types", "status", "source_ip").count()
 
@@ -114,7 +118,7 @@ def field_types(shapes: DataFrame) -> DataFrame:
     return (
         shapes.select("*", F.posexplode("names").alias("place", "field_name"))
         .where("array_position(reverse(names), field_name) = size(names) - place")
-        .groupBy("field_name", json_type(F.expr("types[place]")).alias("json_type"))
+        .groupBy("field_name", F.expr("types[place] AS json_type"))
         .agg(F.sum("count").alias("lines"))
         .withColumn("expected", F.concat_ws(" ", "json_type", "field_name").isin(allowed))
     )

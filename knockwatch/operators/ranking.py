@@ -12,8 +12,8 @@ from knockwatch.sources.scratch import stage
 # `monotonically_increasing_id` keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
-# Values are scanned in bins that each span about 3% of their magnitude.
-_BINS_PER_E_FOLD = 32
+# Values are scanned in bins that each span a four-thousandth of their magnitude.
+_BINS_PER_E_FOLD = 4096
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

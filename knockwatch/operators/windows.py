@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import named
 from knockwatch.functions.times import floor_div
 
+# In a further tier of a running total, this many blocks of the tier below form one block.
+_BLOCKS_PER_TIER = 4096
+
 
 def in_time_blocks(rows: DataFrame, time: str, reach: int, width: int) -> DataFrame:
     """Add `block`, a stretch of `width` in `time`, lending each block the `reach` before it.
@@ -60,10 +63,15 @@ def with_running_sum(
 
 
 def with_running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: str,
+    tiers: int = 1,
 ) -> DataFrame:
-    """Like `with_running_sum`, for the greatest `value`."""
-    return _with_running(rows, keys, order, block, value, F.max)
+    """Like `with_running_sum`, for the greatest `value`. Millions of blocks need two `tiers`."""
+    return _with_running(rows, keys, order, block, value, F.max, tiers)
 
 
 def merge_spans(
@@ -92,27 +100,33 @@ def _with_running(
     block: Column,
     value: str,
     aggregate: Callable[[str], Column],
+    tiers: int = 1,
+    before_row: bool = False,
 ) -> DataFrame:
-    """Scan each block on its own, led by one extra row that carries all the blocks before it."""
-    blocked = rows.withColumns({"_block": block, "_is_data": F.lit(True)})
-    across = Window.partitionBy(*keys).orderBy("_block")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = (
-        blocked.groupBy(*keys, "_block")
-        .agg(aggregate(value).alias("_own"))
-        .select(
-            *keys,
-            "_block",
-            aggregate("_own").over(earlier).alias(value),
-            aggregate("_own").over(everything).alias("overall"),
-        )
-    )
-    within = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_is_data"), *order)
-    scans = {"running": aggregate(value).over(within), "overall": F.max("overall").over(within)}
+    """Scan each block on its own, led by one extra row that carries all the blocks before it.
+
+    The carries are themselves a running total, of one tier less, that stops before each row.
+    """
+
+    def so_far(ordered: WindowSpec) -> Column:
+        frame = ordered.rowsBetween(Window.unboundedPreceding, -1) if before_row else ordered
+        return aggregate(value).over(frame)
+
+    if not tiers:
+        across = Window.partitionBy(*keys).orderBy(*order)
+        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns({"running": so_far(across), "overall": aggregate(value).over(whole)})
+
+    number = f"_block_{tiers}"
+    blocked = rows.withColumns({number: block, "_is_data": F.lit(True)})
+    totals = blocked.groupBy(*keys, number).agg(aggregate(value).alias(value))
+    coarser = floor_div(F.col(number), _BLOCKS_PER_TIER)
+    scanned = _with_running(totals, keys, [number], coarser, value, aggregate, tiers - 1, True)
+    carries = scanned.select(*keys, number, F.col("running").alias(value), "overall")
+    within = Window.partitionBy(*keys, number).orderBy(F.asc_nulls_first("_is_data"), *order)
     return (
         blocked.unionByName(carries, allowMissingColumns=True)
-        .withColumns(scans)
+        .withColumns({"running": so_far(within), "overall": F.max("overall").over(within)})
         .where("_is_data")
-        .drop("_block", "_is_data")
+        .drop(number, "_is_data")
     )

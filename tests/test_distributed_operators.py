@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,9 +43,11 @@ def test_running_sums_and_maxima(scattered, points):
     assert rows_of(windows.with_running_sum(*arguments, "value"), "id", "running", "overall") == [
         (number, sum(so_far[number]), sum(values_of(points, key))) for number, key, *_ in points
     ]
-    assert rows_of(windows.with_running_max(*arguments, "value"), "id", "running") == [
-        (number, max(values, default=None)) for number, values in so_far.items()
-    ]
+    maxima = [(number, max(values, default=None)) for number, values in so_far.items()]
+    with patch.object(windows, "_BLOCKS_PER_TIER", 3):
+        for tiers in (1, 2):
+            found = windows.with_running_max(*arguments, "value", tiers)
+            assert rows_of(found, "id", "running") == maxima
 
 
 def test_a_hot_key_is_shared_among_tasks(scattered):
@@ -99,7 +102,7 @@ def test_interval_joins_and_counts(scattered):
         frame(scattered, probes, "probe int, key int, at timestamp"),
         frame(scattered, spans, "span int, key int, since timestamp, until timestamp"),
     )
-    assert rows_of(intervals.join_intervals(*sides, "key"), "probe", "span") == pairs
+    assert rows_of(intervals.IntervalIndex(sides[1], "key").join(sides[0]), "probe", "span") == pairs
     assert rows_of(intervals.with_active_count(*sides, "key"), "probe", "active") == [
         (probe, sum(pair[0] == probe for pair in pairs)) for probe, *_ in probes
     ]
@@ -111,6 +114,23 @@ def test_long_ranges_unfold_completely(spark):
     assert rows_of(unfolded, "n") == [(number,) for number in range(-5, 9001)]
 
 
+def test_a_range_of_decades_is_shared_among_tasks(spark):
+    hours = intervals.with_each(spark.range(1), "n", F.lit(0), F.lit(490_000))
+    assert max(count for _, count in hours.groupBy(F.spark_partition_id()).count().collect()) < 300_000
+
+
+def test_overlapping_intervals_meet_no_more_rows_when_points_get_denser(spark):
+    edges = "timestamp_seconds(id % 50) AS since", "timestamp_seconds(100 + id div 10) AS until"
+    index = intervals.IntervalIndex(spark.range(1000).selectExpr("0 AS key", *edges), "key")
+    joined = []
+    for per_second in (1, 200):
+        at = f"timestamp_millis(id * 1000 div {per_second}) AS at"
+        points = spark.range(200 * per_second).selectExpr("0 AS key", "'m' AS metric", at)
+        pairs = index.join(index.reduce(points, "metric", F.count("*").alias("points")))
+        joined.append(pairs.selectExpr("count(*)", f"sum(points) / {per_second}").first())
+    assert joined[0] == joined[1] and joined[0][1] == 125_000
+
+
 @pytest.mark.parametrize("local_contraction", [True, False])
 def test_components_of_a_chain_a_hub_and_a_random_graph(scattered, monkeypatch, local_contraction):
     if not local_contraction:
