@@ -8,35 +8,37 @@ from knockwatch.functions.times import DAY, HOUR, floor_div, period_start
 WINDOW_SECONDS = 300
 
 
-def host_windows(failures: DataFrame) -> DataFrame:
-    """`failures` per host and five-minute window that has any."""
+def host_windows(records: DataFrame) -> DataFrame:
+    """`failures`, which may be 0, per host and five-minute window that has any timed record."""
     window_start = period_start(F.col("ms"), WINDOW_SECONDS).alias("window_start")
-    return failures.groupBy("host", window_start).agg(F.count("*").alias("failures"))
+    return records.groupBy("host", window_start).agg(F.expr("count_if(status = 'failed') failures"))
 
 
-def days_covered() -> Column:
-    """Aggregate over `host_windows`: the UTC days from the first window's to the last's."""
-    day = floor_div(F.col("window_start"), DAY)
-    return F.coalesce(F.max(day) - F.min(day) + 1, F.lit(0))
-
-
-def rate_scores(windows: DataFrame, days: int, alarm_score: float = 4.0) -> DataFrame:
-    """Score `host_windows` against the same host and hour on the other of the `days`.
+def rate_scores(windows: DataFrame, alarm_score: float = 4.0) -> DataFrame:
+    """Score the `host_windows` with failures against the same host and hour on its other days.
 
     The score counts standard deviations of the Anscombe-transformed count. On that scale chance
     variation has variance 1 at any rate, which is also the floor, and earlier attacks weigh less.
-    Windows without failures count as zeros. A window's own day stays out of its baseline, so an
-    attack cannot pass for normal by lasting long. A host and hour has twelve rows a day at most.
+    A host's days are those on which it has a record, from its first hour to its last, so neither
+    other hosts nor a stray stamp dilute its baseline. Their windows without failures are zeros.
+    A window's own day stays out of its baseline, so an attack cannot pass for normal by lasting
+    long; only an hour that a host has had just once is its own baseline. A host has at most 288
+    rows a day.
     """
     zero = 2 * (3 / 8) ** 0.5
     hour = floor_div(F.col("window_start"), HOUR)
+    same_host = Window.partitionBy("host")
     same_hour = Window.partitionBy("host", "hour_of_day")
     same_day = Window.partitionBy("host", "hour_of_day", "hour")
-    other_windows = max(days - 1, 1) * (HOUR // WINDOW_SECONDS)
+    days = F.size(F.collect_set(floor_div(F.col("window_start"), DAY)).over(same_host))
+    first, last = (F.pmod(edge("hour").over(same_host), F.lit(24)) for edge in (F.min, F.max))
+    unwatched = (F.col("hour_of_day") < first).cast("int") + (F.col("hour_of_day") > last).cast("int")
 
     def usual(value: Column) -> Column:
-        elsewhere = F.sum(value).over(same_hour) - F.sum(value).over(same_day)
-        return F.greatest(elsewhere / other_windows, F.lit(0.0))
+        own, other_days = F.sum(value).over(same_day), F.col("other_days")
+        elsewhere = F.greatest(F.sum(value).over(same_hour) - own, F.lit(0.0))
+        per_hour = F.when(other_days > 0, elsewhere / other_days).otherwise(own)
+        return per_hour / (HOUR // WINDOW_SECONDS)
 
     level, mean = F.col("level"), F.col("mean")
     spread = F.sqrt(F.greatest(F.col("mean_square") - mean * mean, F.lit(1.0)))
@@ -48,6 +50,8 @@ def rate_scores(windows: DataFrame, days: int, alarm_score: float = 4.0) -> Data
                 "level": 2 * F.sqrt(F.col("failures") + 3 / 8) - zero,
             }
         )
+        .withColumn("other_days", days - unwatched - 1)
+        .where("failures > 0")
         .withColumns({"mean": usual(level), "mean_square": usual(level * level)})
         .select(
             *windows.columns,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators import anomalies, learning, sketches
-from knockwatch.operators.alerts import timed_failures
+from knockwatch.operators.alerts import timed_failures, timed_records
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, publish
 from knockwatch.sources.scratch import stage_measured
@@ -35,6 +35,6 @@ def group_sources(records: DataFrame, groups: int = 5) -> JobResult:
 
 def score_host_rates(records: DataFrame, alarm_score: float = 4.0) -> JobResult:
     """Score every five-minute window of every host against its usual rate at that time of day."""
-    counted = anomalies.host_windows(timed_failures(records))
-    windows, figures = stage_measured(counted, "host_windows", days=anomalies.days_covered())
-    return JobResult(anomalies.rate_scores(windows, figures["days"], alarm_score), figures)
+    counted, scored = anomalies.host_windows(timed_records(records)), F.expr("count_if(failures > 0)")
+    windows, figures = stage_measured(counted, "host_windows", windows=scored)
+    return JobResult(anomalies.rate_scores(windows, alarm_score), figures)

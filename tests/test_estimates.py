@@ -16,7 +16,7 @@ from knockwatch.queries.snapshot import HELD_OUT_FROM
 from knockwatch.schemas import TABLES
 from knockwatch.sources.tables import load
 from tests.builders import EPOCH, event, frame, moment, rows_of
-from tests.comparison import duckdb_over
+from tests.comparison import assert_same_table, duckdb_over
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -185,3 +185,15 @@ def test_a_burst_is_anomalous_only_where_it_is_not_the_habit(spark):
     events += [event(second, host=host) for host, second in planted for _ in range(50)]
     scores = models.score_host_rates(frame(spark, events, TABLES["auth_events"])).table
     assert rows_of(scores.where("anomalous"), "host", F.col("window_start") - EPOCH) == planted
+
+
+def test_a_baseline_depends_on_no_other_host_and_suits_a_host_added_late(spark):
+    def scores_of(events):
+        return models.score_host_rates(frame(spark, events, TABLES["auth_events"])).table
+
+    day = 86400
+    old = [event(second, host="old") for second in range(0, 10 * day, 200)]
+    late = [event(second, host="late") for second in range(8 * day + 45_600, 10 * day, 15)]
+    scores = scores_of([*old, *late, event(-EPOCH, host="stray")])
+    assert_same_table(scores.where("host = 'old'").toArrow(), scores_of(old).toArrow())
+    assert scores.where("anomalous").isEmpty()
