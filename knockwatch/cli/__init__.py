@@ -16,6 +16,7 @@ from knockwatch.cli.options import Command, UsageError
 from knockwatch.session import build_session
 from knockwatch.sources.landing import LandingError
 from knockwatch.sources.outputs import OverlapError
+from knockwatch.sources.tables import FormatError
 
 COMMANDS = [
     item
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         report, passed = result.report, result.passed
     except LandingError as error:
         report, passed = {"error": error}, False
-    except (UsageError, OverlapError, FileExistsError, FileNotFoundError) as error:
+    except (UsageError, OverlapError, FormatError, FileExistsError, FileNotFoundError) as error:
         parser.error(str(error))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.cli.options import OUTPUT, RECORDS, TOP, command, number, option
 from knockwatch.plans import measurements, models
-from knockwatch.plans.inputs import read_records
+from knockwatch.plans.inputs import read_consumer_log, read_records
 from knockwatch.plans.result import JobResult
 from knockwatch.queries.catalog import named_queries
 from knockwatch.sources.outputs import publish, require_apart
@@ -83,16 +83,18 @@ def summarize_runs(spark: SparkSession, args: Namespace) -> JobResult:
 @command(
     option("tiers", "Parquet table of load tiers"),
     option("points", "Parquet table of metric points"),
-    option("logs", "Parquet table of the consumer's log"),
+    option("logs", "Parquet table of handler logs, or the log files of an alerts consumer"),
     OUTPUT,
+    number("--deployment", "id of the deployment that log files are from", 0),
     TOP,
 )
 def load_report(spark: SparkSession, args: Namespace) -> JobResult:
     """Write throughput, backlog and latency per load tier, as CSV."""
-    inputs = {"load_tiers": args.tiers, "metric_points": args.points, "handler_logs": args.logs}
-    require_apart(spark, *inputs.values(), args.output)
-    tables = [read_table(spark, path, table) for table, path in inputs.items()]
-    report = measurements.report_load_test(*tables, args.output)
+    require_apart(spark, args.tiers, args.points, args.logs, args.output)
+    tiers = read_table(spark, args.tiers, "load_tiers")
+    points = read_table(spark, args.points, "metric_points")
+    logs = read_consumer_log(spark, args.logs, args.deployment)
+    report = measurements.report_load_test(tiers, points, logs, args.output)
     return report.showing("first tiers", args.top, "tier_id")
 
 

@@ -25,7 +25,8 @@ from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans import growing_view, ingest, landing, offender_table, views
 from knockwatch.plans.inputs import POLICIES, read_records
 from knockwatch.plans.result import JobResult, listing
-from knockwatch.sources.outputs import require_apart
+from knockwatch.sources.filesystem import join
+from knockwatch.sources.outputs import publish, require_apart
 from knockwatch.sources.text_files import read_log_lines
 from knockwatch.sources.views import read_view
 
@@ -78,7 +79,7 @@ def batch_view(spark: SparkSession, args: Namespace) -> JobResult:
 
 
 @command(
-    option("input", "logs or landed JSON: a file, a folder tree or a .parquet table of lines"),
+    option("input", "logs or landed JSON: a file, a folder tree or a Parquet table of lines"),
     OUTPUT,
     option("--format", "what the input is", choices=views.INPUT_FORMATS, default="log"),
     number("--top", "offenders to report", 10),
@@ -107,10 +108,15 @@ def compare(spark: SparkSession, args: Namespace) -> JobResult:
     return views.compare_views(view, views.read_counts_csv(spark, args.csv), ("view", "csv"))
 
 
-@command(ZONE)
+@command(ZONE, option("--output", "folder for the whole lists of fields and statuses, as Parquet"))
 def smoke_check(spark: SparkSession, args: Namespace) -> JobResult:
     """Check that the landed records have the agreed fields and types."""
-    return landing.smoke_check(spark, args.zone)
+    require_apart(spark, args.zone, args.output)
+    checked = landing.smoke_check(spark, args.zone)
+    if args.output:
+        for name, table in {"fields": checked.table, **checked.side_tables}.items():
+            publish(table, join(args.output, name))
+    return checked
 
 
 @command(ZONE, OUTPUT, DAY)
@@ -158,8 +164,14 @@ def start_view(spark: SparkSession, args: Namespace) -> JobResult:
     return growing_view.start(read_records(spark, args.records), args.view)
 
 
-@command(RECORDS, option("view", "folder of the growing view"), THE_DAY)
+@command(
+    RECORDS,
+    option("view", "folder of the growing view"),
+    THE_DAY,
+    number("--earlier-days", "days before it whose late records are taken in too", 1),
+)
 def merge_day(spark: SparkSession, args: Namespace) -> JobResult:
     """Fold one day of records into a growing view."""
     require_apart(spark, args.records, args.view)
-    return growing_view.merge_day(read_records(spark, args.records), args.view, args.day)
+    records = read_records(spark, args.records)
+    return growing_view.merge_day(records, args.view, args.day, args.earlier_days)

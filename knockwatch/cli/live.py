@@ -2,6 +2,7 @@
 
 import time
 from argparse import Namespace
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from knockwatch.cli.options import (
     option,
     present,
 )
+from knockwatch.functions.times import DAY
 from knockwatch.operators.serving import current_windows
 from knockwatch.plans import alerts, end_to_end, serving
 from knockwatch.plans.inputs import open_consumer, read_records, read_state
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.settings import PANEL_ROWS, AlertRule
+from knockwatch.sources.filesystem import FileSystem
 from knockwatch.sources.messages import STREAM_FORMATS, stream_batches
 from knockwatch.sources.outputs import publish, require_apart
 from knockwatch.sources.tables import read_table
@@ -40,7 +43,12 @@ from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, Expi
 from knockwatch.streaming.landing import RawLanding
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
-from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
+from knockwatch.streaming.watermarked import (
+    CLOCK_SKEW_SECONDS,
+    ClosedBucketCounts,
+    ClosedWindowAlerts,
+    Watermarked,
+)
 
 CONSUMERS = {
     "landing": RawLanding,
@@ -67,6 +75,8 @@ CONSUMERS = {
     option("folder", "folder for the consumer's checkpoint and tables"),
     option("--format", "what the input is", choices=STREAM_FORMATS, default="batches"),
     number("--every", "keep running with this many seconds between micro-batches"),
+    number("--keep", "with --every, seconds that expired state stays for late records", DAY),
+    number("--clock-skew", "seconds that closed- consumers let a stamp be ahead", CLOCK_SKEW_SECONDS),
     number("--files-per-trigger", "most input files per micro-batch"),
     option("--inherit", "Parquet export of a keyed store, for stored-counts and stored-alerts"),
     option("--view", "batch view that priority takes reputation from"),
@@ -84,7 +94,10 @@ def stream(spark: SparkSession, args: Namespace) -> JobResult:
         rows = stream_log_lines(spark, args.input, args.files_per_trigger, args.clock, args.year)
     else:
         rows = stream_batches(spark, args.input, args.format, args.files_per_trigger)
-    consumer.start(rows, args.every).awaitTermination()
+    if args.every is None:
+        consumer.drain(rows)
+    else:
+        consumer.expiring(args.keep).start(rows, args.every).awaitTermination()
     if args.output:
         publish(consumer.result(), args.output)
     return JobResult(consumer.result(), {"folder": args.folder})
@@ -98,7 +111,7 @@ def backfill(spark: SparkSession, args: Namespace) -> JobResult:
     return alerts.backfill_alerts(records, args.alerts, AlertRule(args.threshold))
 
 
-@command(option("folder", "folder of a stopped consumer that keeps a store or alerts"), NOW)
+@command(option("folder", "folder of a stopped consumer"), NOW)
 def purge(spark: SparkSession, args: Namespace) -> JobResult:
     """Delete the expired state of a consumer."""
     consumer = open_consumer(spark, args.folder)
@@ -153,13 +166,14 @@ def serve(spark: SparkSession, args: Namespace) -> JobResult:
 def dashboard(spark: SparkSession, args: Namespace) -> JobResult:
     """Write the data of every dashboard panel as JSON."""
     require_apart(spark, args.view, args.state, args.output)
-    while True:
-        now = present(args)
-        view, state = read_view(spark, args.view), read_state(spark, args.state, now)
-        result = serving.refresh_panels(view, state, now, args.output, args.min_failed, args.rows)
-        if args.every is None:
-            return result
-        time.sleep(args.every)
+    with closing(serving.Dashboard(spark, args.output, args.min_failed, args.rows)) as panels:
+        while True:
+            now = present(args)
+            view, state = read_view(spark, args.view), read_state(spark, args.state, now)
+            result = panels.refresh(view, state, now)
+            if args.every is None:
+                return result
+            time.sleep(args.every)
 
 
 @command(
@@ -167,7 +181,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> JobResult:
     OUTPUT,
     NOW,
     number("--last-batch-run", "epoch second up to which the view reaches, if not the present"),
-    option("--load-id", "name under which these logs land, once", default="logs"),
+    option("--feed", "name under which each line of these logs lands once, if not their path"),
     THRESHOLD,
     BAR,
     clock("log"),
@@ -178,8 +192,9 @@ def run_all(spark: SparkSession, args: Namespace) -> JobResult:
     require_apart(spark, args.logs, args.output)
     lines, now = read_log_lines(spark, args.logs, args.clock, args.year), present(args)
     settled = now if args.last_batch_run is None else args.last_batch_run
+    feed = args.feed or FileSystem(spark, args.logs).uri(args.logs)
     return end_to_end.run_all_layers(
-        lines, args.output, now, settled, args.load_id, AlertRule(args.threshold), args.min_failed
+        lines, args.output, now, settled, feed, AlertRule(args.threshold), args.min_failed
     )
 
 
@@ -193,6 +208,8 @@ def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
         raise UsageError(f"{args.consumer} needs sequence numbers, which plain records lack")
     if kind is LivePriority:
         return LivePriority(spark, args.folder, args.view, rule, args.min_failed)
+    if issubclass(kind, Watermarked):
+        return kind(spark, args.folder, rule, args.clock_skew)
     consumer = kind(spark, args.folder, rule)
     if args.inherit:
         consumer.inherit(read_table(spark, args.inherit, "speed_state"))

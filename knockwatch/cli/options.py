@@ -57,11 +57,11 @@ def present(args: Namespace) -> int:
     return int(time.time()) if args.now is None else args.now
 
 
-LOGS = option("logs", "log file or folder tree, plain or gzip, or a .parquet table of lines")
-ZONE = option("zone", "landing zone, a folder in one, or a .parquet table of landed lines")
-RECORDS = option("records", "landing zone, compacted zone, or a .parquet table of records")
+LOGS = option("logs", "log file or folder tree, plain or gzip, or a Parquet table of lines")
+ZONE = option("zone", "landing zone, a folder in one, or a Parquet table of landed lines")
+RECORDS = option("records", "landing zone, compacted zone, or a Parquet table of records")
 VIEW = option("view", "folder of the batch view")
-STATE = option("state", "folder of a consumer or of backfilled alerts, or a .parquet store export")
+STATE = option("state", "folder of a consumer or of backfilled alerts, or a Parquet store export")
 OUTPUT = option("output", "folder to write to")
 DAY = option("--day", "only this day's folders, as yyyy-mm-dd", type=date.fromisoformat)
 THE_DAY = option("day", "the day, as yyyy-mm-dd", type=date.fromisoformat)

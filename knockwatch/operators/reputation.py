@@ -29,7 +29,7 @@ def source_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("source_ip").agg(*status_counts(), F.count("*").alias("total"))
 
 
-def batch_view(records: DataFrame) -> DataFrame:
+def batch_view(records: DataFrame, *more_keys: str) -> DataFrame:
     """`source_counts` with the least and the greatest `producer_ts` as text, valid or not.
 
     Spark takes the minimum of a text only by sorting all records, which spills on large splits.
@@ -43,9 +43,9 @@ def batch_view(records: DataFrame) -> DataFrame:
 
     return (
         records.withColumn("ms", record_millis(F.col("producer_ts")))
-        .groupBy("source_ip", invalid_time)
+        .groupBy("source_ip", *more_keys, invalid_time)
         .agg(*status_counts(), *named(total=F.count("*"), first=F.min("ms"), last=F.max("ms")))
-        .groupBy("source_ip")
+        .groupBy("source_ip", *more_keys)
         .agg(
             *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
             F.min(as_text("first")).alias("first_seen"),

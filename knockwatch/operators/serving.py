@@ -93,14 +93,14 @@ def with_true_history(
     )
 
 
-def headline_figures(merged: DataFrame) -> DataFrame:
-    """The dashboard's one row of counts over `merge_offenders`."""
+def headline_figures(merged: DataFrame, repeat_offenders: int) -> DataFrame:
+    """The dashboard's one row of counts, over at least the alerting part of `merge_offenders`."""
     category = F.col("category")
     return merged.agg(
         F.count_if("spiking_now").alias("spiking_now"),
         F.count_if(category == PRIORITY).alias("priority_offenders"),
         F.count_if(category == SPIKING_NEW).alias("new_attackers"),
-        F.count_if(category != SPIKING_NEW).alias("repeat_offenders"),
+        F.lit(repeat_offenders).cast("bigint").alias("repeat_offenders"),
         sum_or_zero("alert_rows").alias("live_alerts"),
     )
 

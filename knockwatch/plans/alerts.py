@@ -6,17 +6,35 @@ from pyspark.sql import functions as F
 from knockwatch.operators.alerts import due_alerts, timed_failures, window_counts
 from knockwatch.plans.result import JobResult
 from knockwatch.settings import DEFAULT_RULE, AlertRule
-from knockwatch.sources.filesystem import FileSystem
 from knockwatch.sources.outputs import observed
 from knockwatch.sources.tables import read_alerts
+from knockwatch.sources.versions import Versions
 
 
 def backfill_alerts(records: DataFrame, location: str, rule: AlertRule = DEFAULT_RULE) -> JobResult:
-    """Append to the Parquet table at `location` every alert of `records` that it does not hold."""
-    spark = records.sparkSession
+    """Bring the alert table at `location` up to date with the history in `records`.
+
+    The table keeps one row per source and window. A stored alert is revised if its window has
+    gained failures, and stays if `records` no longer reach back to it.
+    """
+    spark, versions = records.sparkSession, Versions(records.sparkSession, location)
     due = due_alerts(window_counts(timed_failures(records), rule), rule)
-    if FileSystem(spark, location).names(location):
-        due = due.join(read_alerts(spark, location), ["source_ip", "window_start"], "left_anti")
-    watched, read_figures = observed(due, {"added": F.count("*")})
-    watched.write.mode("append").parquet(location)
-    return JobResult(read_alerts(spark, location), {"alerts added": read_figures()["added"]})
+    merged = due.withColumn("stored_count", F.lit(None).cast("bigint"))
+    if versions.current():
+        stored = read_alerts(spark, location).withColumn("stored_count", F.col("window_count"))
+        merged = (
+            merged.unionByName(stored)
+            .groupBy("source_ip", "window_start")
+            .agg(
+                F.min("first_seen_ts").alias("first_seen_ts"),
+                *[F.max(name).alias(name) for name in ("window_count", "ttl", "stored_count")],
+            )
+        )
+    figures = {
+        "alerts added": F.expr("count_if(stored_count IS NULL)"),
+        "alerts revised": F.expr("count_if(window_count > stored_count)"),
+    }
+    watched, read_figures = observed(merged, figures)
+    with versions.new() as folder:
+        watched.select(*due.columns).write.parquet(folder)
+    return JobResult(read_alerts(spark, location), dict(read_figures()))

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
-from knockwatch.functions.json_lines import CORE_FIELDS
 from knockwatch.functions.times import record_time
 from knockwatch.operators import quality, serving
 from knockwatch.operators.alerts import as_store_rows, timed_failures
-from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans.alerts import backfill_alerts
+from knockwatch.plans.loads import LogLoads
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.plans.views import store_view
 from knockwatch.session import side_by_side
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, PANEL_ROWS, AlertRule
 from knockwatch.sources.filesystem import join
-from knockwatch.sources.landing import land_records, read_landing
+from knockwatch.sources.landing import read_landing
 from knockwatch.sources.outputs import publish
-from knockwatch.sources.scratch import stage, stage_measured
+from knockwatch.sources.scratch import stage_measured
 from knockwatch.streaming.consumer import drain_together
 from knockwatch.streaming.counts import BucketCounts
 from knockwatch.streaming.landing import JsonLinesLanding
@@ -30,23 +29,24 @@ def run_all_layers(
     folder: str,
     now: int,
     last_batch_run: int,
-    load_id: str = "logs",
+    feed: str = "logs",
     rule: AlertRule = DEFAULT_RULE,
     min_failed: int = MIN_FAILED,
 ) -> JobResult:
     """Land log lines under `folder`, build the view and the alerts from them, and merge the two.
 
-    The view covers what was read before epoch second `last_batch_run`. Lines land once per
-    `load_id`, so a rerun changes nothing, and further logs need an id of their own.
+    The view covers what was read before epoch second `last_batch_run`. Only the lines that
+    `feed` has not brought before land, so a rerun changes nothing and grown logs add just the rest.
     """
     spark, zone = lines.sparkSession, join(folder, "landing")
-    land_records(parse_records(lines), zone, load_id)
-    landed = stage(quality.landed_records(read_landing(spark, zone)).select(*CORE_FIELDS), "landed")
+    loads = LogLoads(spark, join(folder, "loads"), zone)
+    new_records = loads.land_new(lines, feed)
+    landed = quality.landed_records(read_landing(spark, zone))
     settled = landed.where(F.col("producer_ts") < record_time(F.lit(last_batch_run * 1000)))
     (view, totals), alerts = side_by_side(
         spark,
         partial(store_view, settled, join(folder, "view")),
-        partial(backfill_alerts, landed, join(folder, "alerts"), rule),
+        partial(backfill_alerts, loads.records(), join(folder, "alerts"), rule),
     )
     live = serving.live_alerts(as_store_rows(alerts.table), now)
     merged = serving.merge_offenders(view, serving.newest_alerts(live), min_failed)
@@ -55,6 +55,7 @@ def run_all_layers(
     figures = publish(listed, output, figures={"offenders": F.count("*")})
     stored = spark.read.schema(listed.schema).parquet(output)
     report = {
+        "records landed": new_records,
         "records in the view": totals["records"],
         **alerts.report,
         **figures,

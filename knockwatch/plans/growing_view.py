@@ -1,24 +1,26 @@
-"""A batch view that takes in one day at a time, so that the history is never read again."""
+"""A batch view that takes in one day at a time, so that the history is never read again.
 
-from datetime import date
+Beside the view lies a ledger of what it has counted per source and day. A merge adds only what the
+ledger lacks, so no record counts twice, and one that comes late counts as soon as it is offered.
+"""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knockwatch.functions.columns import sum_or_zero
+from knockwatch.functions.times import DAY
 from knockwatch.operators.reputation import batch_view
 from knockwatch.plans.result import JobResult
-from knockwatch.sources.increments import IncrementalTable, Layout
+from knockwatch.schemas import COUNT_COLUMNS
+from knockwatch.sources.filesystem import join
+from knockwatch.sources.increments import SLOT_SECONDS, IncrementalTable, Layout
+from knockwatch.sources.scratch import stage_measured
 from knockwatch.sources.views import VIEW
 
-# A day's step is its ordinal number; the history comes before them all.
-_HISTORY_STEP = 0
-
-# The view with the steps that first and last touched each row.
-_STEPS = ("first_step", "last_step")
-GROWING_VIEW = Layout(
-    f"{VIEW.schema}, first_step bigint, last_step bigint",
-    keys=VIEW.keys,
-    combine={**VIEW.combine, "first_step": F.min, "last_step": F.max},
+LEDGER = Layout(
+    f"{VIEW.schema}, day_start bigint", ("source_ip", "day_start"), VIEW.combine, "day_start"
 )
 
 
@@ -28,28 +30,85 @@ def is_stamped_on(day: date) -> Column:
 
 def start(history: DataFrame, location: str) -> JobResult:
     """Store the view of `history` as the base for `merge_day`, unless there is a view already."""
-    view = IncrementalTable(history.sparkSession, location, GROWING_VIEW)
-    sources = _add(view, history, _HISTORY_STEP) if view.is_new() else 0
-    return JobResult(view.read().drop(*_STEPS), {"sources stored": sources})
+    stored = _StoredView(history.sparkSession, location)
+    sources = stored.add(_by_day(history)) if stored.view.is_new() else 0
+    return JobResult(stored.view.read(), {"sources stored": sources})
 
 
-def merge_day(records: DataFrame, location: str, day: date) -> JobResult:
-    """Fold the records stamped on `day` into the stored view, once, however often it is called.
+def merge_day(records: DataFrame, location: str, day: date, earlier_days: int = 1) -> JobResult:
+    """Fold in the records stamped on `day`, and latecomers of so many `earlier_days` before it.
 
-    New days must come in order. Readers see the view either without the day or with all of it.
-    The table is the whole view with what the day, if it is the latest, did to each row.
+    Days may come in any order and again. Of each of them, `records` must hold everything so far or
+    nothing; the job does not pass if it finds fewer records of a source than it has merged before.
+    Readers see the view before or after the merge. The table is the whole view, and says of each
+    source whether it occurs only on `day` (inserted), also on it (updated) or not on it.
     """
-    view, step = IncrementalTable(records.sparkSession, location, GROWING_VIEW), day.toordinal()
-    sources = 0 if view.has(step) else _add(view, records.where(is_stamped_on(day)), step)
-    action = (
-        F.when(F.col("first_step") == step, "inserted")
-        .when(F.col("last_step") == step, "updated")
-        .otherwise("unchanged")
+    stored = _StoredView(records.sparkSession, location)
+    days = [day - timedelta(back) for back in range(earlier_days + 1)]
+    stamps = F.col("producer_ts")
+    in_range = (stamps >= days[-1].isoformat()) & (stamps < (day + timedelta(1)).isoformat())
+    offered = _by_day(records.where(in_range)).dropna(subset="day_start").alias("offered")
+    same_key = "offered.source_ip <=> known.source_ip AND offered.day_start = known.day_start"
+    differences = offered.join(stored.days(days).alias("known"), F.expr(same_key), "left").selectExpr(
+        *[f"offered.{name}" for name in ("source_ip", "day_start", "first_seen", "last_seen")],
+        *[f"offered.{name} - coalesce(known.{name}, 0) AS {name}" for name in COUNT_COLUMNS],
     )
-    merged = view.read().withColumn("merge_action", action).drop(*_STEPS)
-    return JobResult(merged, {"day": day.isoformat(), "sources merged": sources})
+    changes, found = stage_measured(
+        differences.where("total <> 0"),
+        "changes",
+        added=sum_or_zero(F.expr("greatest(total, 0)")),
+        missing=sum_or_zero(F.expr("greatest(-total, 0)")),
+    )
+    report = {
+        "day": day.isoformat(),
+        "sources merged": stored.add(changes.where("total > 0")) if found["added"] else 0,
+        "records merged": found["added"],
+        "records merged before but not offered": found["missing"],
+    }
+    return JobResult(_with_actions(stored, day), report, passed=not found["missing"])
+
+
+class _StoredView:
+    """Each change goes to the ledger first; a view that a stop has left behind it catches up."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.view = IncrementalTable(spark, location, VIEW)
+        self._ledger = IncrementalTable(spark, join(location, "ledger"), LEDGER)
+        if self.view.next_step() > self._ledger.next_step():
+            raise FileExistsError(f"{location} holds a view without a ledger of its days")
+        if self.view.next_step() < self._ledger.next_step():
+            self._follow_ledger()
 
+    def days(self, days: list[date]) -> DataFrame:
+        starts = ((day - date(1970, 1, 1)).days * DAY for day in days)
+        return self._ledger.read([start // SLOT_SECONDS for start in starts])
 
-def _add(view: IncrementalTable, records: DataFrame, step: int) -> int:
-    steps = dict.fromkeys(_STEPS, F.lit(step))
-    return view.add(batch_view(records).withColumns(steps), step).size
+    def add(self, changes: DataFrame) -> int:
+        step = self._ledger.next_step()
+        for table in (self._ledger, self.view):
+            table.roll_up(step)
+        self._ledger.add(changes, step)
+        return self._follow_ledger()
+
+    def _follow_ledger(self) -> int:
+        step = self.view.next_step()
+        return self.view.add(VIEW.combined(self._ledger.rows_of(step)), step).size
+
+
+def _by_day(records: DataFrame) -> DataFrame:
+    """The view per source and `day_start`, which is null for a stamp that starts with no date."""
+    prefix = F.left("producer_ts", F.lit(10))
+    day = F.when(prefix.rlike(r"\d{4}-\d\d-\d\d"), prefix.try_cast("date"))
+    dated = records.withColumn("day_start", F.unix_date(day).cast("bigint") * DAY)
+    return batch_view(dated, "day_start")
+
+
+def _with_actions(stored: _StoredView, day: date) -> DataFrame:
+    of_day = stored.days([day]).selectExpr("source_ip AS active", "total AS on_day")
+    action = (
+        F.when(F.col("on_day") == F.col("total"), "inserted")
+        .when(F.col("on_day") > 0, "updated")
+        .otherwise("unchanged")
+    )
+    compared = stored.view.read().join(of_day, F.expr("source_ip <=> active"), "left")
+    return compared.withColumn("merge_action", action).drop(*of_day.columns)

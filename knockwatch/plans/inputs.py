@@ -1,19 +1,35 @@
 """Readers that let a job start from the output of any job before it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knockwatch.operators import quality
 from knockwatch.operators.alerts import as_store_rows
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from knockwatch.sources.filesystem import FileSystem, join
-from knockwatch.sources.landing import LandingError, read_landing
+from knockwatch.sources.landing import LandingError, is_zone, read_landing
 from knockwatch.sources.tables import is_table, read_alerts, read_table
+from knockwatch.sources.text_files import read_lines
+from knockwatch.sources.versions import Versions
 from knockwatch.streaming.alerts import WindowAlerts
+from knockwatch.streaming.consumer import Consumer
+from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
 from knockwatch.streaming.store import StoredCounts
+from knockwatch.streaming.views import AttackSessions
 
 # What to do with a faulty landed line: count it as it reads, leave it out, or stop the job.
 POLICIES = ("keep", "drop", "fail")
 
+# The kinds of consumer with state that expires, by the first of these tables that a folder has.
+_CONSUMER_BY_TABLE = {
+    "store": StoredCounts,
+    "alerts": WindowAlerts,
+    "seen": DistinctBucketCounts,
+    "live": ExpiringCounts,
+    "bursts": AttackSessions,
+    "counts": BucketCounts,
+}
+
 
 def countable_records(lines: DataFrame, on_fault: str) -> DataFrame:
     """Decode landed lines under one of the `POLICIES`; `fail` names the first faulty line."""
@@ -29,24 +45,42 @@ def countable_records(lines: DataFrame, on_fault: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Typed records with a source, from a Parquet table, a compacted zone or a landing zone."""
-    if is_table(path):
-        return read_table(spark, path, "auth_events")
+    """Typed records with a source, from a Parquet table, a compacted zone or a landing zone.
+
+    Input that has lines but not one record is refused, so that it cannot pass for a quiet time.
+    """
     compacted = join(path, "kind=records")
     if FileSystem(spark, path).exists(compacted):
-        return read_table(spark, compacted, "auth_events").select(*RECORD_COLUMNS)
+        path = compacted
+    if not is_zone(spark, path) and is_table(spark, path):
+        return read_table(spark, path, "auth_events").select(*RECORD_COLUMNS)
     landed = quality.landed_records(read_landing(spark, path), RECORD_FIELDS)
-    return landed.where(quality.has_source()).select(*RECORD_COLUMNS)
+    records = landed.where(quality.has_source()).select(*RECORD_COLUMNS)
+    if records.isEmpty() and not landed.isEmpty():
+        raise LandingError(f"{path} has lines, but none of them is a record")
+    return records
 
 
-def open_consumer(spark: SparkSession, folder: str) -> StoredCounts | WindowAlerts:
-    """The keyed store or the alerts that a consumer keeps in `folder`."""
+def read_consumer_log(spark: SparkSession, path: str, deployment_id: int) -> DataFrame:
+    """A table of handler logs, or the summaries in a consumer's own log as those of a deployment."""
+    if is_table(spark, path):
+        return read_table(spark, path, "handler_logs")
+    message = F.regexp_extract("line", r"\{.*", 0)
+    seconds = F.get_json_object(message, "$.logged_at").try_cast("double")
+    return read_lines(spark, path).select(
+        F.lit(deployment_id).cast("bigint").alias("deployment_id"),
+        F.timestamp_seconds(seconds).alias("logged_at"),
+        message.alias("message"),
+    )
+
+
+def open_consumer(spark: SparkSession, folder: str) -> Consumer:
+    """A consumer that can read and purge the state in `folder`."""
     tables = FileSystem(spark, folder).names(folder)
-    if "store" in tables:
-        return StoredCounts(spark, folder)
-    if "alerts" in tables:
-        return WindowAlerts(spark, folder)
-    raise FileNotFoundError(f"{folder} holds neither a store nor alerts")
+    for table, kind in _CONSUMER_BY_TABLE.items():
+        if table in tables:
+            return kind(spark, folder)
+    raise FileNotFoundError(f"{folder} holds neither a store nor alerts, counts or sessions")
 
 
 def read_state(spark: SparkSession, path: str, now: int) -> DataFrame:
@@ -55,9 +89,13 @@ def read_state(spark: SparkSession, path: str, now: int) -> DataFrame:
     Rows that have expired by `now` may or may not be among them. A consumer may be running: the
     rows are those of its last complete micro-batch.
     """
-    if is_table(path):
-        return read_table(spark, path, "speed_state")
-    if any(map(is_table, FileSystem(spark, path).names(path))):
+    if Versions(spark, path).current():
         return as_store_rows(read_alerts(spark, path)).selectExpr("*", "bigint(NULL) AS fail_count")
-    consumer = open_consumer(spark, path)
-    return consumer.rows() if isinstance(consumer, StoredCounts) else consumer.unexpired(now)
+    tables = FileSystem(spark, path).names(path)
+    if "store" in tables:
+        return StoredCounts(spark, path).rows()
+    if "alerts" in tables:
+        return WindowAlerts(spark, path).unexpired(now)
+    if is_table(spark, path):
+        return read_table(spark, path, "speed_state")
+    raise FileNotFoundError(f"{path} holds neither a store nor alerts")

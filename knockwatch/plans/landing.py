@@ -16,7 +16,7 @@ from knockwatch.sources.landing import RAW, LandingError, land_records, numbered
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, in_few_files, publish, require_apart
 from knockwatch.sources.scratch import stage_measured
 
-# Reports list at most this many field types or statuses; the tables hold all of them.
+# A report lists at most this many field types or statuses, and says so if there are more.
 _REPORT_ROWS = 100
 
 _KINDS = ("records", "rejected")
@@ -26,7 +26,10 @@ _LINES_PER_PIECE = 1000
 
 
 def smoke_check(spark: SparkSession, landing: str) -> JobResult:
-    """Discover the fields and types of the landed records; passes if all are the agreed ones."""
+    """Discover the fields and types of the landed records; passes if all are the agreed ones.
+
+    The table lists every field and type, and the side table `statuses` every status.
+    """
     if not landing:
         raise ValueError("no input path was given")
     shapes = quality.record_shapes(read_landing(spark, landing))
@@ -44,8 +47,11 @@ def smoke_check(spark: SparkSession, landing: str) -> JobResult:
         "top failed sources": failing.orderBy(*reputation.worst_first()).limit(10),
         "status distribution": statuses.orderBy(F.desc("records"), "status"),
     }
-    report = {**found, "unexpected fields": schema["unexpected"], **listings(shown, _REPORT_ROWS)}
-    return JobResult(fields, report, passed=not schema["unexpected"])
+    report = {**found, "unexpected fields": schema["unexpected"]}
+    for title, rows in listings(shown, _REPORT_ROWS + 1).items():
+        cut = f" (first {_REPORT_ROWS} of {shown[title].count()})" if rows[_REPORT_ROWS:] else ""
+        report[title + cut] = rows[:_REPORT_ROWS]
+    return JobResult(fields, report, not schema["unexpected"], {"statuses": statuses})
 
 
 def validate(spark: SparkSession, landing: str, output: str, day: date | None = None) -> JobResult:

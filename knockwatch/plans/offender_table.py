@@ -7,6 +7,7 @@ from knockwatch.operators import ranking, reputation
 from knockwatch.schemas import BATCH_VIEW
 from knockwatch.settings import MIN_FAILED
 from knockwatch.sources.filesystem import FileSystem
+from knockwatch.sources.views import view_folder
 
 DATABASE, TABLE = "knockwatch", "batch_view"
 
@@ -20,21 +21,23 @@ def register_view(
 ) -> str:
     """Declare an external table over a view that was written whole, and return its full name.
 
-    A database or table that exists is left as it is, but the table must lie at `location`. A new
-    database goes to `database_location`, or else to the warehouse.
+    An existing table must belong to the view at `location`, and is moved on to its current version.
+    A new database goes to `database_location`, or else to the warehouse.
     """
     files = FileSystem(spark, location)
-    folder, name = files.uri(location), f"{_identifier(database)}.{_identifier(table)}"
-    if not any(entry.endswith(".parquet") for entry in files.names(folder)):
-        raise FileNotFoundError(f"{folder} holds no Parquet files")
+    folder = files.uri(view_folder(spark, location))
+    name = f"{_identifier(database)}.{_identifier(table)}"
     placement = f"LOCATION {_literal(database_location)}" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {placement}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, folder, "parquet", StructType.fromDDL(BATCH_VIEW))
         return name
     declared = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-    if declared is None or files.uri(declared.data_type) != folder:
-        raise ValueError(f"{name} already exists and does not lie at {folder}")
+    place = files.uri(declared.data_type) if declared else ""
+    if files.uri(location) not in (place, place.rpartition("/")[0]):
+        raise ValueError(f"{name} already exists and does not lie at {location}")
+    if place != folder:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
     spark.catalog.refreshTable(name)
     return name
 

@@ -20,11 +20,13 @@ class JobResult:
     """A job's main `table`, still distributed, a short `report`, and whether its checks `passed`.
 
     The report is also logged, so that it is not lost on a caller that only takes the table.
+    `side_tables` are the whole of any other results of which the report shows the beginning.
     """
 
     table: DataFrame
     report: dict[str, Any] = field(default_factory=dict)
     passed: bool = True
+    side_tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         log.info("report: %s", self.report)

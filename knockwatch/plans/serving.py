@@ -1,19 +1,21 @@
 """Jobs that merge the batch view with live alerts, for the offender list and the dashboard."""
 
 import time
+from contextlib import closing
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from knockwatch.operators import serving
+from knockwatch.operators import reputation, serving
 from knockwatch.operators.ranking import rank_all
 from knockwatch.plans.result import JobResult, listing
 from knockwatch.session import side_by_side
-from knockwatch.settings import MIN_FAILED, PANEL_ROWS, SPIKING_NEW
+from knockwatch.settings import MIN_FAILED, PANEL_ROWS
 from knockwatch.sources.filesystem import join
 from knockwatch.sources.outputs import JSON, publish
 from knockwatch.sources.scratch import staged
+from knockwatch.sources.versions import Versions
+from knockwatch.sources.views import SourceIndex
 
 _ALERT_COLUMNS = ("spiking_now", "window_start", "window_count")
 _MERGED_COLUMNS = ("category", "source_ip", *serving.HISTORY_COLUMNS, *_ALERT_COLUMNS)
@@ -41,6 +43,58 @@ def serve_offenders(
     return JobResult(ranked, report)
 
 
+class Dashboard:
+    """Writes all panels as JSON into one new version of `output` at each refresh.
+
+    The store is read once per refresh, so all panels show the same alerts. What comes from history
+    is worked out once per version of the view; a refresh looks up only the alerting sources.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, min_failed: int = MIN_FAILED, rows: int = PANEL_ROWS
+    ):
+        self._spark, self._min_failed, self._rows = spark, min_failed, rows
+        self._versions = Versions(spark, output)
+        self._offenders = SourceIndex(partial(reputation.offenders, min_failed=min_failed))
+
+    def refresh(self, view: DataFrame, state: DataFrame, now: int) -> JobResult:
+        """Publish the panels for the stored `view` and the alerts live at `now`."""
+        if self._offenders.follow(view):
+            offenders = self._offenders.rows
+            worst = serving.all_time_panel(offenders, self._min_failed, self._rows)
+            self._count, self._all_time = side_by_side(self._spark, offenders.count, worst.toArrow)
+        with staged(serving.live_alerts(state, now), "live_alerts") as alerts:
+            known, newest = self._offenders.rows_of(alerts), serving.newest_alerts(alerts)
+            with staged(serving.merge_offenders(known, newest, self._min_failed), "active") as active:
+                panels = self._panels(alerts, active)
+                folder = self._publish(panels)
+        headline = self._spark.read.schema(panels["headline"].schema).json(join(folder, "headline"))
+        return JobResult(headline, {"panels": ", ".join(panels), "output": folder})
+
+    def close(self) -> None:
+        """Remove the scratch copy of the offenders."""
+        self._offenders.close()
+
+    def _panels(self, alerts: DataFrame, active: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "headline": serving.headline_figures(active, self._count),
+            "priority": serving.priority_panel(active, self._rows),
+            "spiking_now": serving.spiking_panel(active, self._rows),
+            "live_alerts": serving.alert_history(alerts),
+            "alert_volume": serving.volume_panel(alerts),
+            "all_time": self._spark.createDataFrame(self._all_time),
+        }
+
+    def _publish(self, panels: dict[str, DataFrame]) -> str:
+        with self._versions.new() as folder:
+            writes = [
+                partial(publish, panel, join(folder, name), "json", JSON)
+                for name, panel in panels.items()
+            ]
+            side_by_side(self._spark, *writes)
+        return folder
+
+
 def refresh_panels(
     view: DataFrame,
     state: DataFrame,
@@ -49,34 +103,6 @@ def refresh_panels(
     min_failed: int = MIN_FAILED,
     rows: int = PANEL_ROWS,
 ) -> JobResult:
-    """Write every dashboard panel as JSON under `output`; the table is the headline row.
-
-    The store is read once, so all panels show the same alerts. The stored `view` is only read,
-    which keeps a refresh cheap enough to repeat every few seconds.
-    """
-    spark = view.sparkSession
-    with staged(serving.live_alerts(state, now), "live_alerts") as alerts:
-        offenders = serving.merge_offenders(view, serving.newest_alerts(alerts), min_failed)
-        with staged(offenders, "merged") as merged:
-            panels = _panels(alerts, merged, min_failed, rows)
-            writes = [
-                partial(publish, panel, join(output, name), "json", JSON)
-                for name, panel in panels.items()
-            ]
-            side_by_side(spark, *writes)
-    headline = spark.read.schema(panels["headline"].schema).json(join(output, "headline"))
-    return JobResult(headline, {"panels": ", ".join(panels), "output": output})
-
-
-def _panels(
-    alerts: DataFrame, merged: DataFrame, min_failed: int, rows: int
-) -> dict[str, DataFrame]:
-    offenders = merged.where(F.col("category") != SPIKING_NEW)
-    return {
-        "headline": serving.headline_figures(merged),
-        "priority": serving.priority_panel(merged, rows),
-        "spiking_now": serving.spiking_panel(merged.where("spiking_now"), rows),
-        "live_alerts": serving.alert_history(alerts),
-        "alert_volume": serving.volume_panel(alerts),
-        "all_time": serving.all_time_panel(offenders, min_failed, rows),
-    }
+    """Refresh a `Dashboard` once; the table is the headline row."""
+    with closing(Dashboard(view.sparkSession, output, min_failed, rows)) as dashboard:
+        return dashboard.refresh(view, state, now)

@@ -21,6 +21,7 @@ from knockwatch.sources.landing import LandingError, read_landing
 from knockwatch.sources.outputs import CSV, TSV, in_few_files, publish, read_csv, require_apart
 from knockwatch.sources.scratch import stage_measured
 from knockwatch.sources.text_files import read_log_lines
+from knockwatch.sources.versions import Versions
 from knockwatch.sources.views import read_view
 
 INPUT_FORMATS = ("log", "json")
@@ -37,8 +38,8 @@ def build_view(
 ) -> JobResult:
     """Aggregate the landing zone, or one `day` of it, and replace the view at `output`.
 
-    Finding no record nearly always means a wrong path or day. The job then does not pass, and it
-    refuses to replace an earlier view.
+    Readers get the earlier view until the new one is complete. Finding no record nearly always
+    means a wrong path or day; the job then does not pass, and refuses to replace an earlier view.
     """
     require_apart(spark, landing, output, csv_output)
     started = time.perf_counter()
@@ -50,13 +51,16 @@ def build_view(
     if csv_output:
         publish(view.orderBy(*reputation.worst_first()), csv_output, "csv", CSV)
     report = {**_view_report(view, totals, top), "ELAPSED_SECONDS": round(elapsed, 3)}
+    if outdated := Versions(spark, output).outdated():
+        report["safe to delete"] = [{"path": path} for path in outdated]
     return JobResult(view, report, passed=totals["records"] > 0)
 
 
 def store_view(records: DataFrame, output: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Write the view of `records` as Parquet; return it as stored, and its `view_totals`."""
-    view = reputation.batch_view(records)
-    totals = publish(in_few_files(view), output, figures=reputation.view_totals())
+    """Write the view of `records` as a new version; return it as stored, and its `view_totals`."""
+    view = in_few_files(reputation.batch_view(records))
+    with Versions(records.sparkSession, output).new() as folder:
+        totals = publish(view, folder, figures=reputation.view_totals())
     return read_view(records.sparkSession, output), totals
 
 

@@ -1,6 +1,7 @@
 """Reputation queries over the full history of login records."""
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,8 @@ from knockwatch.operators.deliveries import stream_failures
 from knockwatch.plans import growing_view, offender_table, views
 from knockwatch.queries.snapshot import LAST_DAY
 from knockwatch.settings import MIN_FAILED
-from knockwatch.sources.filesystem import join
-from knockwatch.sources.scratch import scratch_folder
+from knockwatch.sources.filesystem import FileSystem, join
+from knockwatch.sources.scratch import scratch_folder, shared_folder
 from knockwatch.sources.tables import load
 
 
@@ -80,13 +81,14 @@ def publish_offender_table(
 ) -> DataFrame:
     """Expose the view as an external table and serve the worst offenders from it.
 
-    The table lies over the view's files, so SQL users see a rebuilt view without any copying. Here
-    both go to a scratch database; the `offenders` command registers a lasting one.
+    The table lies over the view's files, so SQL users reach it without any copying. Each data folder
+    has one lasting table, kept in the shared folder, which a rerun leaves with the same rows.
     """
-    folder = scratch_folder(spark, "view")
-    database, location = folder.rpartition("/")[2], join(folder, "rows")
+    name = "batch_view_" + sha256(FileSystem(spark, data_dir).uri(data_dir).encode()).hexdigest()[:16]
+    folder = join(shared_folder(spark), f"{offender_table.DATABASE}.db")
+    location = join(folder, name)
     views.store_view(load(spark, data_dir, "auth_events"), location)
-    table = offender_table.register_view(spark, location, database, database_location=folder)
+    table = offender_table.register_view(spark, location, table=name, database_location=folder)
     return offender_table.worst_offenders(spark, table, min_failed, limit)
 
 
@@ -98,7 +100,7 @@ def incremental_view_merge(spark: SparkSession, data_dir: str, day: date = LAST_
     """
     records, location = load(spark, data_dir, "auth_events"), scratch_folder(spark, "growing_view")
     growing_view.start(records.where(~growing_view.is_stamped_on(day)), location)
-    return growing_view.merge_day(records, location, day).table
+    return growing_view.merge_day(records, location, day, earlier_days=0).table
 
 
 def fresh_failure_totals(

@@ -66,10 +66,10 @@ def stream_early_alerts(
 def stream_closed_window_alerts(
     spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Publish each alert once, with its final count, when a watermark has closed its window.
+    """Keep one alert per source and window, and mark those that a watermark has made final.
 
-    State stays small, at a price: failures more than six minutes behind no longer count, and the
-    last windows of a stream stay open until newer failures come.
+    A `closed` alert never changes, so failures more than six minutes behind the newest no longer
+    count, nor do those stamped over a minute ahead; the consumer sets both aside with the reason.
     """
     consumer = ClosedWindowAlerts(spark, scratch_folder(spark, "closed_alerts"), rule)
     return _consume(consumer, data_dir)
@@ -120,10 +120,10 @@ def stream_dedup_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each bucket's count once, without redeliveries, when a watermark has closed it.
+    """Keep bucket counts without redeliveries, and mark those that a watermark has made final.
 
-    Unlike `stream_dedup_bucket_counts` it remembers records for minutes and not for ever. Whatever
-    comes later than that is dropped, be it a repeat or not.
+    Every failure is accounted for: `set_aside` counts the deliveries that came after their bucket
+    was `closed`, or were stamped over a minute ahead of their handling.
     """
     return _consume(ClosedBucketCounts(spark, scratch_folder(spark, "closed_counts")), data_dir)
 

@@ -27,24 +27,20 @@ FROM alerts"""
 STREAM_LOGS_TO_ALERTS = f"""
 WITH {LOG_FAILURES}, {ALERTS} SELECT source_ip, window_start, window_count FROM alerts"""
 
-# These hold if nothing is dropped as late: the stream is taken in as one micro-batch, and no time
-# in it lies before 1970, where a watermark starts.
-_PLAUSIBLE_FAILURES = f"""
-failures AS (
-    WITH {STREAM_FAILURES}
-    SELECT * FROM failures WHERE ms * 1000 <= epoch_us(handled_at) + 60000000)"""
-_CLOSED = "(bucket + 30) * 1000 <= (SELECT max(ms) - 360000 FROM failures)"
+# These hold if the stream is taken in as one micro-batch, so that nothing is behind the watermark.
+_PLAUSIBLE = "ms * 1000 <= epoch_us(handled_at) + 60000000"
+_CLOSED = f"(bucket + 390) * 1000 <= (SELECT max(ms) FROM failures WHERE {_PLAUSIBLE}) AS closed"
 
 STREAM_CLOSED_WINDOW_ALERTS = f"""
-WITH {_PLAUSIBLE_FAILURES}, {ALERTS}
-SELECT source_ip, window_start, window_count, first_seen_ts, window_start + 3600 AS ttl
-FROM alerts WHERE {_CLOSED}"""
+WITH failures AS (WITH {STREAM_FAILURES} SELECT * FROM failures WHERE {_PLAUSIBLE}), {ALERTS}
+SELECT source_ip, window_start, window_count, first_seen_ts, window_start + 3600 AS ttl, {_CLOSED}
+FROM alerts"""
 
 STREAM_CLOSED_BUCKET_COUNTS = f"""
-WITH {_PLAUSIBLE_FAILURES}
-SELECT source_ip, bucket, count(*) AS fail_count
-FROM (SELECT DISTINCT source_ip, bucket, sequence_no, payload FROM failures)
-WHERE {_CLOSED} GROUP BY ALL"""
+WITH {STREAM_FAILURES}
+SELECT source_ip, bucket, count(DISTINCT (sequence_no, payload)) FILTER ({_PLAUSIBLE}) AS fail_count,
+    count(*) FILTER (NOT {_PLAUSIBLE}) AS set_aside, {_CLOSED}
+FROM failures GROUP BY source_ip, bucket"""
 
 STREAM_LIVE_PRIORITY = f"""
 WITH {STREAM_FAILURES}, {ALERTS}, {HISTORY_VIEW}

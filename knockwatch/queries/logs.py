@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knockwatch.operators import log_lines
 from knockwatch.plans import end_to_end, ingest, views
 from knockwatch.queries.snapshot import LAST_BATCH_RUN, NOW
-from knockwatch.sources.scratch import scratch_folder, stage
+from knockwatch.sources.scratch import scratch_folder
 from knockwatch.sources.tables import table_path
 from knockwatch.sources.text_files import read_log_lines
 
@@ -16,7 +16,7 @@ def ingest_sshd_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     Every other job starts from these records. There is one per line that names an address, timed by
     when it was read; PAM echoes and folded repeats are left out so that no login counts twice.
     """
-    records = stage(log_lines.parse_records(_lines(spark, data_dir), "line_id"), "parsed")
+    records = log_lines.parse_records(_lines(spark, data_dir), "line_id")
     return ingest.send_records(records, scratch_folder(spark, "records")).table
 
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,8 +37,17 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def file_size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """How the file at `path` begins, or any one under it that Spark would read."""
+        if self.is_file(path):
+            with closing(self._fs.open(self._path(path))) as stream:
+                return bytes(stream.readNBytes(count))
+        entries = self.exists(path) and self._fs.listStatusIterator(self._path(path))
+        while entries and entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not _HIDDEN.fullmatch(name) and (start := self.first_bytes(join(path, name), count)):
+                return start
+        return b""
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted entries of `folder` that match a glob `pattern` and that Spark would read."""
@@ -57,20 +67,14 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def read_marker(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_marker(self, folder: str, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if it exists."""
         draft = join(folder, f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.move(draft, join(folder, name))
 
     def claim(self, folder: str) -> str:
@@ -87,6 +91,7 @@ class FileSystem:
         """Remove a folder that this very object claimed. Any other path is left alone."""
         if folder in self._made:
             self._made.remove(folder)
+            self._fs.cancelDeleteOnExit(self._path(folder))
             self._fs.delete(self._path(folder), True)
 
     def discard_at_exit(self, folder: str) -> None:

@@ -4,10 +4,12 @@ Plain Parquet has no MERGE. A change is therefore stored as partial aggregates a
 the aggregation, so a write costs as much as the change and not as much as the table. A folder
 counts once Spark has marked it complete: readers never see half a change, and a step that is
 offered again is not written twice. A table has one writer at a time and any number of readers.
+Rolling up and expiring touch only finished steps, so the writer may do that in another thread.
 """
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ from knockwatch.sources.outputs import in_few_files, observed
 # Timed rows carry the number of their slot of this length, by which a read skips files and pages.
 SLOT_SECONDS = 300
 
-# Every so many steps, their small folders are rolled up into one, and so on for the roll-ups.
+# So many steps are rolled up into one folder, and so many of those into one that then stays as it is.
 ROLL_UP_STEPS = 16
 
 # Whatever the cluster's defaults: clear an unfinished attempt, and mark a finished one.
@@ -56,6 +58,11 @@ class Layout:
     combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     time: str | None = None
 
+    def combined(self, changes: DataFrame) -> DataFrame:
+        """One row for each key of `changes`."""
+        rules = [rule(name).alias(name) for name, rule in self.combine.items()]
+        return changes.groupBy(*self.keys).agg(*rules)
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -79,6 +86,10 @@ class _Folder(NamedTuple):
         _, first, _, last, _, revision = name.split("-")
         return cls(int(last), int(revision), int(first))
 
+    @classmethod
+    def covering(cls, folders: "list[_Folder]") -> "_Folder":
+        return cls(folders[-1].last, folders[-1].revision + 1, folders[0].first)
+
     @property
     def name(self) -> str:
         return f"steps-{self.first}-to-{self.last}-rev-{self.revision}"
@@ -92,6 +103,9 @@ class IncrementalTable:
         self._schema = StructType.fromDDL(layout.schema)
         self._files = FileSystem(spark, path)
         self._marked: set[str] = set()
+        # A complete folder never changes, so what has been looked up about it stays true.
+        self._days: dict[_Folder, set[str]] = {}
+        self._deadlines: dict[_Folder, int | None] = {}
 
     def read(self, slots: Collection[int] | None = None) -> DataFrame:
         """The current rows, one per key; with `slots`, only those timed in one of them."""
@@ -101,9 +115,13 @@ class IncrementalTable:
         """Whether no step has been stored yet."""
         return not self._complete()
 
-    def has(self, step: int) -> bool:
-        """Whether the folder of that very step is there."""
-        return any(folder.last == step for folder in self._complete())
+    def next_step(self) -> int:
+        """The step after the last one stored."""
+        return max((folder.last + 1 for folder in self._complete()), default=0)
+
+    def rows_of(self, step: int) -> DataFrame:
+        """What the latest `step` added."""
+        return self._rows([_Folder(step, 0, step)])
 
     def has_before(self, step: int) -> bool:
         """Whether any earlier step has been stored."""
@@ -115,7 +133,6 @@ class IncrementalTable:
 
     def add(self, rows: DataFrame, step: int, **figures: Column) -> Increment:
         """Update or insert `rows`, which hold each key once, unless `step` is already in."""
-        self._roll_up_before(step)
         return self._write_once(rows, _Folder(step, 0, step), figures)
 
     def add_absent(self, rows: DataFrame, step: int, slots: Collection[int]) -> Increment:
@@ -132,43 +149,76 @@ class IncrementalTable:
         return self._write_once(rows, _Folder(step, 0, 0), {})
 
     def retain(self, condition: Column) -> int:
-        """Delete the rows that do not meet `condition`, and return how many remain."""
+        """Delete the rows that do not meet `condition`, if any, and return how many remain."""
         folders = self._current()
-        return self._rewrite(folders, condition).size if folders else 0
+        size, remaining = self._rows(folders).agg(F.count("*"), F.count_if(condition)).first()
+        if remaining < size:
+            self._rewrite(folders, condition)
+            self._discard_superseded()
+        return remaining
+
+    def expire(self, deadline: Column, now: int, before_step: int) -> None:
+        """Give up each earlier folder whose rows are all past their `deadline`; copy nothing."""
+
+        def is_spent(folder: _Folder) -> bool:
+            if folder not in self._deadlines:
+                self._deadlines[folder] = self._rows([folder]).agg(F.max(deadline)).first()[0]
+            return (self._deadlines[folder] or 0) <= now
+
+        earlier = [folder for folder in self._current() if folder.last < before_step]
+        for spent, folders in [(key, list(run)) for key, run in groupby(earlier, is_spent)]:
+            if spent and any(self._deadlines[folder] is not None for folder in folders):
+                empty = _Folder.covering(folders)
+                self._deadlines[empty] = None
+                self._files.write_marker(self._files.claim(self._path_of(empty)), "_SUCCESS", "")
+
+    def roll_up(self, before_step: int) -> None:
+        """Combine the folders of each finished run of steps. A row is copied twice at most."""
+        self._discard_superseded()
+        for span in (ROLL_UP_STEPS**2, ROLL_UP_STEPS):
+            runs = groupby(self._current(), lambda item: (item.first // span, item.last // span))
+            for (_, number), folders in [(key, list(run)) for key, run in runs]:
+                if len(folders) > 1 and (number + 1) * span <= before_step:
+                    self._rewrite(folders, F.lit(True))
 
     def superseded(self) -> list[str]:
         """The paths of the folders that a later one covers, and that are no longer read."""
-        current = self._current()
-        return [join(self.path, old.name) for old in self._complete() if old not in current]
+        complete = self._complete()
+        current = set(_uncovered(complete))
+        return [self._path_of(folder) for folder in complete if folder not in current]
+
+    def _path_of(self, folder: _Folder) -> str:
+        return join(self.path, folder.name)
 
     def _complete(self) -> list[_Folder]:
         """The marked folders. A marker is looked up only until it has been found once."""
-        self._marked = {
+        marked = self._marked = {
             name
             for name in self._files.names(self.path, "steps-*")
             if name in self._marked or self._files.exists(join(self.path, name, "_SUCCESS"))
         }
-        return sorted(map(_Folder.parse, self._marked))
+        return sorted(map(_Folder.parse, marked))
 
     def _current(self) -> list[_Folder]:
-        """The complete folders that no later one covers."""
-        current: list[_Folder] = []
-        for folder in self._complete():
-            current = [*(earlier for earlier in current if earlier.last < folder.first), folder]
-        return current
+        return _uncovered(self._complete())
+
+    def _days_in(self, folder: _Folder) -> set[str]:
+        if (days := self._days.get(folder)) is None:
+            days = self._days[folder] = set(self._files.names(self._path_of(folder)))
+        return days
 
     def _rows(self, folders: list[_Folder], slots: Collection[int] | None = None) -> DataFrame:
-        paths = [join(self.path, folder.name) for folder in folders]
+        paths = list(map(self._path_of, folders))
         if slots is not None:
             days = {f"_day={slot * SLOT_SECONDS // DAY}" for slot in slots}
-            paths = [join(path, day) for path in paths for day in days & {*self._files.names(path)}]
+            present = ((path, days & self._days_in(folder)) for path, folder in zip(paths, folders))
+            paths = [join(path, day) for path, found in present for day in found]
         reader = self.spark.read.schema(f"{self.layout.schema}, _step bigint, _slot bigint")
         rows = reader.parquet(*paths, recursiveFileLookup=True)
         if slots:
-            rows = rows.where(f"_slot IN ({', '.join(map(str, sorted(slots)))})")
+            rows = rows.where(_in_ranges(slots))
         if len(folders) > 1 and self.layout.combine:
-            rules = [rule(name).alias(name) for name, rule in self.layout.combine.items()]
-            rows = rows.groupBy(*self.layout.keys).agg(*rules)
+            rows = self.layout.combined(rows)
         return rows.select(*self._schema.names)
 
     def _write_once(
@@ -192,7 +242,7 @@ class IncrementalTable:
             periods = {"_day": self._period(DAY), "_slot": self._period(SLOT_SECONDS)}
             rows = rows.withColumns(periods).sortWithinPartitions(*periods)
         watched, read_figures = observed(rows, figures)
-        path = self._files.claim(join(self.path, folder.name))
+        path = self._files.claim(self._path_of(folder))
         writer = watched.write.options(**_WRITE_OPTIONS).mode("overwrite")
         writer.parquet(path, partitionBy="_day" if self.layout.time else None)
         return dict(read_figures())
@@ -204,23 +254,31 @@ class IncrementalTable:
         """There are 288 to a day, however many rows there are."""
         return F.collect_set(self._period(SLOT_SECONDS))
 
-    def _roll_up_before(self, step: int) -> None:
-        """Combine the last 16 steps before every 16th, the last 256 before every 256th, etc."""
-        span = 1
-        while step and step % (span * ROLL_UP_STEPS) == 0:
-            span *= ROLL_UP_STEPS
-        due = [folder for folder in self._current() if step - span <= folder.first < step]
-        if len(due) > 1 and not self.has(step):
-            self._rewrite(due, F.lit(True))
-
-    def _rewrite(self, folders: list[_Folder], condition: Column) -> Increment:
-        self._discard_superseded()
+    def _rewrite(self, folders: list[_Folder], condition: Column) -> None:
         rows = self._rows(folders).where(condition).withColumn("_day", self._period(DAY))
         arranged = in_few_files(rows, "_day") if self.layout.time else in_few_files(rows)
-        covering = _Folder(folders[-1].last, folders[-1].revision + 1, folders[0].first)
-        return self._write_once(arranged, covering, {})
+        self._write(arranged, _Folder.covering(folders), {})
 
     def _discard_superseded(self) -> None:
-        """Remove the folders of this run that the last rewrite covered; readers have had time."""
+        """Remove the covered folders that this run wrote, and forget what is known of all."""
         for path in self.superseded():
             self._files.discard(path)
+            for known in (self._days, self._deadlines):
+                known.pop(_Folder.parse(path.rpartition("/")[2]), None)
+
+
+def _uncovered(folders: list[_Folder]) -> list[_Folder]:
+    """Those of the sorted `folders` that no later one covers."""
+    current: list[_Folder] = []
+    for folder in folders:
+        while current and current[-1].last >= folder.first:
+            current.pop()
+        current.append(folder)
+    return current
+
+
+def _in_ranges(slots: Collection[int]) -> str:
+    """A filter on `slots` with one term for each run of consecutive ones."""
+    runs = groupby(enumerate(sorted(slots)), lambda numbered: numbered[1] - numbered[0])
+    ranges = ([slot for _, slot in run] for _, run in runs)
+    return " OR ".join(f"_slot >= {run[0]} AND _slot <= {run[-1]}" for run in ranges)

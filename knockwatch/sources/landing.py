@@ -41,6 +41,11 @@ def is_leftover() -> Column:
     return F.left(name, F.lit(1)).isin(".", "_") | F.col("object_key").endswith(FOLDER_MARKER)
 
 
+def is_zone(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is the top of a landing zone, whatever else may lie there."""
+    return any(FileSystem(spark, path).exists(join(path, name)) for name in (RAW, _LOADS))
+
+
 def read_landing(
     spark: SparkSession, path: str, day: date | None = None, with_leftovers: bool = False
 ) -> DataFrame:
@@ -51,7 +56,7 @@ def read_landing(
     lists hidden files.
     """
     folder = f"{RAW}/{day:%Y/%m/%d}/" if day else RAW
-    if is_table(path):
+    if not is_zone(spark, path) and is_table(spark, path):
         lines = read_table(spark, path, "landing_lines")
         lines = lines.where(F.lit(with_leftovers) | ~is_leftover())
         lines = lines.selectExpr("*", "0L AS split", "line_no AS position")
@@ -118,8 +123,7 @@ def _read_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     start = files.uri(path)
     zone = _INSIDE_ZONE.sub("", start)
     wanted = join(zone, folder)
-    is_zone = files.exists(join(zone, RAW)) or files.exists(join(zone, _LOADS))
-    if is_zone and wanted.startswith(f"{start}/"):
+    if is_zone(spark, zone) and wanted.startswith(f"{start}/"):
         if not files.exists(wanted):
             nothing = spark.read.schema(f"{TABLES['landing_lines']}, split bigint, position bigint")
             return nothing.parquet()

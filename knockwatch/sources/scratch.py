@@ -55,6 +55,7 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     path = files.claim_unique(parent, f"knockwatch_{label}")
     try:
         rows.write.parquet(path)
+        files.discard_at_exit(path)
         yield rows.sparkSession.read.schema(rows.schema).parquet(path)
     finally:
         files.discard(path)

@@ -5,45 +5,47 @@ from pyspark.sql.streaming import DataStreamReader
 
 from knockwatch.schemas import ALERTS, TABLES
 from knockwatch.sources.filesystem import FileSystem, join
+from knockwatch.sources.versions import Versions
 
-_MEBIBYTE = 1 << 20
-_TRIGGER_BYTES_PER_CORE = 512 * _MEBIBYTE
+_PARQUET_MAGIC = b"PAR1"
+_TRIGGER_BYTES_PER_CORE = 512 << 20
 
 # By default a stream ignores a file that is a week older than the newest, such as a rotated log.
 _ANY_FILE_AGE = "36500d"
 
-# Tables whose rows cost far more to parse than to read: the columns that tell rows apart, and the
-# file size per core from which row groups are numerous enough to keep all cores busy.
-_PARSED_TABLES = {
-    "sshd_lines": (["line_id"], 2 * _MEBIBYTE),
-    "landing_lines": (["object_key", "line_no"], 2 * _MEBIBYTE),
-    "handler_logs": (["deployment_id", "logged_at"], 2 * _MEBIBYTE),
-    "stream_batches": (["batch_id"], 16 * _MEBIBYTE),
-}
+
+class FormatError(ValueError):
+    """An input is not of the kind that a job needs."""
 
 
 def table_path(data_dir: str, table: str) -> str:
     return join(data_dir, f"{table}.parquet")
 
 
-def is_table(path: str) -> bool:
-    """Whether `path` names a Parquet table, as opposed to text files."""
-    return path.rstrip("/").endswith(".parquet")
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds Parquet and not text. Its name decides only while it has no files."""
+    start = FileSystem(spark, path).first_bytes(path, len(_PARQUET_MAGIC))
+    return start == _PARQUET_MAGIC if start else path.rstrip("/").endswith(".parquet")
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the named table of a data folder."""
-    return read_table(spark, table_path(data_dir, table), table)
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a Parquet file or folder under the schema of `table`."""
-    return _spread(spark.read.schema(TABLES[table]).parquet(path), path, table)
+    """Read a Parquet file or folder as `table`, unless it lacks any of that table's columns."""
+    rows = spark.read.schema(TABLES[table]).parquet(path)
+    if FileSystem(spark, path).first_bytes(path, 1):
+        found = spark.read.parquet(path).columns
+        if missing := [name for name in rows.columns if name not in found]:
+            raise FormatError(f"{path} is no table of {table}: it lacks {', '.join(missing)}")
+    return rows
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of backfilled alerts."""
-    return spark.read.schema(ALERTS).parquet(path)
+    """Read the current version of a table of backfilled alerts."""
+    return spark.read.schema(ALERTS).parquet(Versions(spark, path).current() or path)
 
 
 def stream_table(
@@ -51,7 +53,7 @@ def stream_table(
 ) -> DataFrame:
     """Follow a Parquet file or a growing folder under the schema of `table`."""
     reader = paced_reader(spark, files_per_trigger).schema(TABLES[table])
-    return _spread(reader.parquet(as_stream_path(spark, path)), path, table)
+    return reader.parquet(as_stream_path(spark, path))
 
 
 def paced_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
@@ -70,15 +72,3 @@ def as_stream_path(spark: SparkSession, path: str) -> str:
         return path
     folder, _, name = files.uri(path).rpartition("/")
     return f"{folder}/{{{name}}}"
-
-
-def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
-    """Share a lone modest file among all cores; it has too few row groups to split by itself."""
-    if table not in _PARSED_TABLES:
-        return rows
-    files = FileSystem(rows.sparkSession, path)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.file_size(path) if files.is_file(path) else 0
-    columns, enough_per_core = _PARSED_TABLES[table]
-    is_modest = _MEBIBYTE <= size < cores * enough_per_core
-    return rows.repartition(cores, *columns) if is_modest else rows

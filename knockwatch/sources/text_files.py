@@ -30,7 +30,7 @@ def read_log_lines(
     modification time, or the line's own stamp, which replays an old log at its pace. A stamp has
     no year; unless `year` gives one, it gets the latest that does not put it after its file.
     """
-    if tables.is_table(path):
+    if tables.is_table(spark, path):
         return tables.read_table(spark, path, "sshd_lines")
     return _as_log_lines(read_lines(spark, path), clock, year)
 
@@ -49,7 +49,7 @@ def stream_log_lines(
     year: int | None = None,
 ) -> DataFrame:
     """`read_log_lines` as a stream."""
-    if tables.is_table(path):
+    if tables.is_table(spark, path):
         return tables.stream_table(spark, path, "sshd_lines", files_per_trigger)
     return _as_log_lines(stream_lines(spark, path, files_per_trigger), clock, year)
 

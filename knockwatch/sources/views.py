@@ -1,10 +1,16 @@
-"""The stored per-source view, whether it was written whole or grows step by step."""
+"""The stored per-source view, whether it is rebuilt whole or grows step by step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.schemas import BATCH_VIEW, COUNT_COLUMNS
+from knockwatch.sources.filesystem import FileSystem
 from knockwatch.sources.increments import IncrementalTable, Layout
+from knockwatch.sources.scratch import staged
+from knockwatch.sources.versions import Versions
 
 VIEW = Layout(
     BATCH_VIEW,
@@ -12,8 +18,55 @@ VIEW = Layout(
     combine={**dict.fromkeys(COUNT_COLUMNS, F.sum), "first_seen": F.min, "last_seen": F.max},
 )
 
+# An index is sorted into this many shelves, and a lookup reads only the pages of those it needs.
+_SHELVES = 4096
+
 
 def read_view(spark: SparkSession, path: str) -> DataFrame:
-    """One row per source of the view at `path`."""
+    """One row per source of the view at `path`, as it is now; later rebuilds do not disturb it."""
     growing = IncrementalTable(spark, path, VIEW)
-    return spark.read.schema(BATCH_VIEW).parquet(path) if growing.is_new() else growing.read()
+    if not growing.is_new():
+        return growing.read()
+    return spark.read.schema(BATCH_VIEW).parquet(view_folder(spark, path))
+
+
+def view_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the files of a view that is written whole: its current version, or `path`."""
+    folder = Versions(spark, path).current() or path
+    if not FileSystem(spark, folder).names(folder, "*.parquet"):
+        raise FileNotFoundError(f"{path} holds no complete view")
+    return folder
+
+
+class SourceIndex:
+    """A copy of the `wanted` part of a view, laid out by source and made once per version."""
+
+    def __init__(self, wanted: Callable[[DataFrame], DataFrame]):
+        self._wanted = wanted
+        self._copy = ExitStack()
+        self._files: set[str] | None = None
+
+    def follow(self, view: DataFrame) -> bool:
+        """Make `rows` the copy of `view`, and tell whether that is a new version."""
+        files = set(view.inputFiles())
+        if files and files == self._files:
+            return False
+        self.close()
+        shelved = self._wanted(view).withColumn("shelf", _shelf()).orderBy("shelf")
+        self.rows, self._files = self._copy.enter_context(staged(shelved, "index")), files
+        return True
+
+    def rows_of(self, sources: DataFrame) -> DataFrame:
+        """The copied rows of the `source_ip` values in `sources`."""
+        shelves = sources.agg(F.collect_set(_shelf())).first()[0]
+        nearby = self.rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
+        return nearby.join(sources, "source_ip", "left_semi").drop("shelf")
+
+    def close(self) -> None:
+        """Remove the copy."""
+        self._files = None
+        self._copy.close()
+
+
+def _shelf() -> Column:
+    return F.pmod(F.hash("source_ip"), F.lit(_SHELVES))

@@ -2,18 +2,18 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import sum_or_zero
+from knockwatch.functions.columns import named, sum_or_zero
 from knockwatch.operators import alerts
-from knockwatch.operators.deliveries import marked_failures, stream_failures
+from knockwatch.operators.deliveries import LAG_PERCENTS, lag_ms, marked_failures, stream_failures
 from knockwatch.operators.log_lines import failures_by_read_time
 from knockwatch.schemas import ALERTS
 from knockwatch.settings import DEFAULT_RULE, MIN_FAILED, AlertRule
-from knockwatch.sources.increments import Increment, Layout, newest, slots_around
+from knockwatch.sources.increments import Increment, IncrementalTable, Layout, newest, slots_around
 from knockwatch.sources.scratch import cached
-from knockwatch.sources.views import read_view
+from knockwatch.sources.views import SourceIndex, read_view
 from knockwatch.streaming.consumer import Consumer
 
 BUCKET_COUNTS = Layout(
@@ -56,6 +56,8 @@ def affected_slots(slots: list[int], rule: AlertRule, offset: int = 0) -> set[in
 class WindowAlerts(Consumer):
     """Keeps exactly one alert per source and window, revised as late failures come in."""
 
+    alert_layout = REVISED_ALERTS
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream_failures(stream).select("source_ip", "ms")
 
@@ -74,10 +76,10 @@ class WindowAlerts(Consumer):
     def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
         """Store the alerts that this step found `due`; their windows all start in `slots`."""
         stamped = due.withColumns(dict.fromkeys(("raised_in", "revised_in"), F.lit(step)))
-        return self.table("alerts", REVISED_ALERTS).add(stamped, step)
+        return self.table("alerts", self.alert_layout).add(stamped, step)
 
     def result(self) -> DataFrame:
-        return self.table("alerts", REVISED_ALERTS).read().drop("raised_in", "revised_in")
+        return self.table("alerts", self.alert_layout).read().drop("raised_in", "revised_in")
 
     def counts(self) -> DataFrame:
         """The failures per source and bucket, with the `ttl` of each count."""
@@ -92,29 +94,36 @@ class WindowAlerts(Consumer):
         counts = self.counts().where(F.col("bucket") > now - self.rule.count_ttl_seconds)
         return alerts.as_store_rows(raised).unionByName(counts, allowMissingColumns=True)
 
-    def purge(self, now: int) -> int:
-        """Delete the counts whose `ttl` has come, while no query runs; return how many remain.
-
-        Failures that arrive later still count, but no longer together with the deleted ones.
-        """
-        return self.table("counts", BUCKET_COUNTS).retain(F.col("ttl") > now)
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        tables = self.table("counts", BUCKET_COUNTS), self.table("alerts", self.alert_layout)
+        return dict.fromkeys(tables, F.col("ttl"))
 
 
 class SpeedLayer(WindowAlerts):
-    """`WindowAlerts` that also accounts for every record and sets the unreadable ones aside."""
+    """`WindowAlerts` that also accounts for every record and sets the unreadable ones aside.
+
+    Its log has the lag from each failure's stamp to its handling, exact up to thousands of failures
+    per micro-batch and beyond that within a ten-thousandth of the rank.
+    """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         described = F.struct("batch_id", "record_no", "sequence_no", "outcome", "payload")
         unreadable = F.when(F.col("outcome") != "ok", described).alias("unreadable")
         failing_source = F.when(F.col("ms").isNotNull(), F.col("source_ip")).alias("source_ip")
-        return marked_failures(stream).select(failing_source, "ms", unreadable)
+        return marked_failures(stream).select(failing_source, "ms", "handled_at", unreadable)
 
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         with cached(rows):
             unreadable = rows.where("unreadable IS NOT NULL").select("unreadable.*")
             set_aside = self.table("unreadable", UNREADABLE_RECORDS).add(unreadable, step)
             figures = super().absorb(rows.where("ms IS NOT NULL"), step)
-            return {"processed": rows.count(), "unreadable": set_aside.size, **figures}
+            # Just above the fraction, so that the median of 1 to 100 is 51, as in `nearest_rank`.
+            lags = {
+                name: F.percentile_approx(lag_ms(), min(percent / 100 + 1e-9, 1.0))
+                for name, percent in LAG_PERCENTS.items()
+            }
+            summary = rows.agg(*named(processed=F.count("*"), **lags)).first().asDict()
+        return {**summary, "unreadable": set_aside.size, **figures}
 
     def unreadable(self) -> DataFrame:
         """The records that were set aside, with the reason and their payload."""
@@ -131,17 +140,17 @@ class LogAlerts(WindowAlerts):
 class EarlyAlerts(WindowAlerts):
     """Publishes an alert in the micro-batch that completes it, and never changes it afterwards."""
 
-    def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
-        return self.table("alerts", PUBLISHED_ALERTS).add_absent(due, step, slots)
+    alert_layout = PUBLISHED_ALERTS
 
-    def result(self) -> DataFrame:
-        return self.table("alerts", PUBLISHED_ALERTS).read()
+    def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
+        return self.table("alerts", self.alert_layout).add_absent(due, step, slots)
 
 
 class LivePriority(WindowAlerts):
     """Keeps one row per alerting source, labelled by the batch view stored at `view`.
 
-    The view is opened anew for each micro-batch, so a rebuilt one takes effect without a restart.
+    A rebuilt view takes effect without a restart. Each version is read once, into a two-column index
+    in which a micro-batch looks up only its alerting sources.
     """
 
     def __init__(
@@ -154,14 +163,14 @@ class LivePriority(WindowAlerts):
     ):
         super().__init__(spark, folder, rule)
         self.view, self.min_failed = view, min_failed
+        self._history = SourceIndex(lambda v: v.select("source_ip", "failed").where("failed > 0"))
 
     def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
         written = super().store_alerts(due, step, slots)
-        # Spark broadcasts these sources if they are few enough; the view is then only scanned.
-        alerting = written.rows.select("source_ip").distinct()
-        history = read_view(self.spark, self.view).join(alerting, "source_ip", "left_semi")
+        self._history.follow(read_view(self.spark, self.view))
+        history = self._history.rows_of(written.rows)
         sources = (
-            self.table("alerts", REVISED_ALERTS)
+            self.table("alerts", self.alert_layout)
             .read(written.slots)
             .where(F.col("revised_in") == step)
             .groupBy("source_ip")

@@ -1,16 +1,22 @@
 """What every stream consumer shares: a folder, its own progress, and a way to run."""
 
+import json
 import logging
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from threading import Thread
 from typing import Any, Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch.settings import DEFAULT_RULE, AlertRule
+from knockwatch.sources import increments
 from knockwatch.sources.filesystem import join
 from knockwatch.sources.increments import IncrementalTable, Layout
+from knockwatch.streaming.clock import RisingClock
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +29,16 @@ class Consumer(ABC):
 
     Spark hands a micro-batch over again if it is stopped half-way, and every table knows which
     ones it has taken in. A new consumer on the same folder therefore carries on without losing or
-    recounting anything. Where state lies in tables and not behind a watermark, a record counts
-    however late it comes, and a micro-batch reads only the state near its own times.
+    recounting anything. A micro-batch reads only the state near its own times and writes only its
+    own changes; rolling up and expiring old state happens in a thread beside the stream.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE):
         self.spark, self.folder, self.rule = spark, folder, rule
+        self.clock = RisingClock(spark, join(folder, "_clock"))
         self._tables: dict[str, IncrementalTable] = {}
+        self._horizon: Callable[[], int] | None = None
+        self._upkeep: Thread | None = None
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,6 +52,22 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say so far. It may be called while the query runs."""
 
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        """The tables whose rows expire, each with the epoch second at which a row does."""
+        return {}
+
+    def expiring(self, grace_seconds: int, present: Callable[[], float] = time.time) -> Self:
+        """Let state go by itself, while the query runs, once it is that long past its deadline.
+
+        Records that come later still count, but no longer together with what has gone.
+        """
+        self._horizon = lambda: int(present()) - grace_seconds
+        return self
+
+    def purge(self, now: int) -> int:
+        """Delete the rows whose deadline has come, while no query runs; return how many remain."""
+        return sum(table.retain(deadline > now) for table, deadline in self.deadlines().items())
+
     def table(self, name: str, layout: Layout) -> IncrementalTable:
         """The table of that name in this consumer's folder."""
         if name not in self._tables:
@@ -66,9 +91,30 @@ class Consumer(ABC):
         drain_together(stream, self)
         return self
 
+    def await_upkeep(self) -> None:
+        """Wait for any rolling up and expiring that is under way."""
+        if self._upkeep:
+            self._upkeep.join()
+
     def _handle(self, rows: DataFrame, batch: int) -> None:
-        figures = self.absorb(rows, INITIAL_STEP + 1 + batch)
-        log.info("%s took in micro-batch %d: %s", type(self).__name__, batch, figures)
+        step, started = INITIAL_STEP + 1 + batch, time.time()
+        figures = self.absorb(rows, step)
+        timing = {"logged_at": time.time(), "duration_ms": round(1000 * (time.time() - started))}
+        log.info(json.dumps({"consumer": type(self).__name__, "batch": batch, **figures, **timing}))
+        if step % increments.ROLL_UP_STEPS == 0 and not (self._upkeep and self._upkeep.is_alive()):
+            self._upkeep = Thread(target=self._tidy, args=(step,), name="knockwatch-upkeep")
+            self._upkeep.start()
+
+    def _tidy(self, step: int) -> None:
+        """A failure here must not stop the alerts; the next attempt catches up."""
+        try:
+            for table in list(self._tables.values()):
+                table.roll_up(step)
+            if self._horizon:
+                for table, deadline in self.deadlines().items():
+                    table.expire(deadline, self._horizon(), step)
+        except Exception:
+            log.exception("could not tidy %s before step %d", self.folder, step)
 
 
 def drain_together(stream: DataFrame, *consumers: Consumer) -> None:
@@ -82,5 +128,7 @@ def drain_together(stream: DataFrame, *consumers: Consumer) -> None:
             query.awaitTermination()
         except StreamingQueryException as error:
             errors.append(error)
+    for consumer in consumers:
+        consumer.await_upkeep()
     if errors:
         raise errors[0]

@@ -2,13 +2,13 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
 from knockwatch.operators.alerts import bucket_of, expiring_counts
 from knockwatch.operators.deliveries import payload_digest, stream_failures
-from knockwatch.sources.increments import Layout
+from knockwatch.sources.increments import IncrementalTable, Layout
 from knockwatch.sources.scratch import cached
 from knockwatch.streaming.alerts import BUCKET_COUNTS
 from knockwatch.streaming.consumer import Consumer
@@ -19,9 +19,9 @@ SEEN_FAILURES = Layout(
     time="bucket",
 )
 TIMELY_AND_LATE_COUNTS = Layout(
-    "source_ip string, bucket bigint, fail_count bigint, too_late bigint, last_handled bigint",
+    "source_ip string, bucket bigint, fail_count bigint, too_late bigint",
     keys=("source_ip", "bucket"),
-    combine={"fail_count": F.sum, "too_late": F.sum, "last_handled": F.max},
+    combine={"fail_count": F.sum, "too_late": F.sum},
     time="bucket",
 )
 LIVE_COUNTS = Layout("source_ip string, bucket bigint, fail_count bigint, ttl bigint")
@@ -45,6 +45,9 @@ class BucketCounts(Consumer):
         counts = self.table("counts", BUCKET_COUNTS).read()
         return counts.select("source_ip", "bucket", "fail_count")
 
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        return {self.table("counts", BUCKET_COUNTS): F.col("ttl")}
+
 
 class DistinctBucketCounts(BucketCounts):
     """Counts records of equal sequence number and payload once, however late the repeat comes.
@@ -60,47 +63,51 @@ class DistinctBucketCounts(BucketCounts):
 
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         seen = self.table("seen", SEEN_FAILURES)
-        with cached(rows):
-            first_sightings = seen.add_absent(rows.distinct(), step, seen.slots_of(rows))
+        with cached(rows.select("source_ip", "bucket", "ms", *SEEN_FAILURES.keys)) as failures:
+            first_sightings = seen.add_absent(failures.distinct(), step, seen.slots_of(failures))
         return super().absorb(first_sightings.rows, step)
 
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        ttl = F.col("bucket") + self.rule.count_ttl_seconds
+        return {**super().deadlines(), self.table("seen", SEEN_FAILURES): ttl}
+
 
 class ExpiringCounts(Consumer):
     """Keeps live counts that expire, and sets aside failures whose bucket had already expired.
 
     A failure is judged by the time at which its own batch was handled, never by what was read
-    before it. Each micro-batch expires the live state by its latest such time, so expired buckets
-    remain only in the result.
+    before it. The live state follows the latest such time of any batch so far, with failures or
+    without, so an expired bucket remains only in the result and never comes back to life.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         handled = F.unix_seconds("handled_at")
         expired = handled >= bucket_of(self.rule) + self.rule.count_ttl_seconds
         described = F.struct("batch_id", "record_no", "sequence_no", "handled_at", "payload")
-        return stream_failures(stream).select(
-            "source_ip",
-            bucket_of(self.rule),
-            handled.alias("handled"),
-            F.when(expired, described).alias("late"),
+        failures = stream_failures(stream).select(
+            "source_ip", bucket_of(self.rule), F.when(expired, described).alias("late")
         )
+        return failures.unionByName(stream.select(handled.alias("clock")), allowMissingColumns=True)
 
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
         with cached(rows):
+            clock = self.clock.advance(step, rows.agg(F.max("clock")).first()[0])
             late = rows.where("late IS NOT NULL").select("late.*")
             set_aside = self.table("late", LATE_RECORDS).add(late, step)
-            additions = rows.groupBy("source_ip", "bucket").agg(
-                F.expr("count_if(late IS NULL) AS fail_count"),
-                F.count("late").alias("too_late"),
-                F.max("handled").alias("last_handled"),
+            additions = (
+                rows.where("bucket IS NOT NULL")
+                .groupBy("source_ip", "bucket")
+                .agg(F.expr("count_if(late IS NULL) AS fail_count"), F.expr("count(late) too_late"))
             )
-            output = self.table("counts", TIMELY_AND_LATE_COUNTS)
-            counted = output.add(additions, step, clock=F.coalesce(F.max("last_handled"), F.lit(0)))
-        alive = self._alive(counted.rows, counted.figures["clock"])
-        live = self.table("live", LIVE_COUNTS).replace(alive, step)
-        return {**counted.figures, "too_late": set_aside.size, "live_buckets": live.size}
+            counted = self.table("counts", TIMELY_AND_LATE_COUNTS).add(additions, step)
+        live = self.table("live", LIVE_COUNTS).replace(self._alive(counted.rows, clock or 0), step)
+        return {"clock": clock, "too_late": set_aside.size, "live_buckets": live.size}
+
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        return {self.table("live", LIVE_COUNTS): F.col("ttl")}
 
     def result(self) -> DataFrame:
-        return self.table("counts", TIMELY_AND_LATE_COUNTS).read().drop("last_handled")
+        return self.table("counts", TIMELY_AND_LATE_COUNTS).read()
 
     def live_state(self) -> DataFrame:
         """The counts that have not expired."""

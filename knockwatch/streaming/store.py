@@ -2,7 +2,7 @@
 
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
@@ -48,9 +48,8 @@ class StoredCounts(Consumer):
             self.store.add(state.withColumn("inherited", F.lit(True)), INITIAL_STEP)
         return self
 
-    def purge(self, now: int) -> int:
-        """Delete the rows whose `ttl` has come, while no query runs; return how many remain."""
-        return self.store.retain(F.col("ttl") > now)
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        return {self.store: F.col("ttl")}
 
     def rows(self) -> DataFrame:
         """Everything in the store, in the columns of its export."""

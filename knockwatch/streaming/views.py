@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
@@ -11,7 +11,7 @@ from knockwatch.operators.deliveries import decoded_records, stream_failures
 from knockwatch.operators.quality import has_source
 from knockwatch.operators.reputation import batch_view
 from knockwatch.operators.windows import merge_spans
-from knockwatch.sources.increments import Layout
+from knockwatch.sources.increments import IncrementalTable, Layout
 from knockwatch.sources.views import VIEW
 from knockwatch.streaming.consumer import Consumer
 
@@ -82,6 +82,10 @@ class AttackSessions(Consumer):
             "failures",
         )
 
+    def deadlines(self) -> dict[IncrementalTable, Column]:
+        """A period lasts as long as an alert; a longer session is then listed from what is left."""
+        return {self.table("bursts", BURSTS): F.col("period") + self.rule.alert_ttl_seconds}
+
 
 class LagMonitor(Consumer):
     """Per shard and minute: batches, records, and the age of the records when they were handled."""

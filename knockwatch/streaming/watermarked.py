@@ -1,91 +1,92 @@
-"""Consumers whose state lies in Spark's state store, where a watermark expires it.
+"""Consumers whose results become final once a watermark has passed them.
 
-Each result is written once, when it can no longer change, and only minutes of state are held. The
-price is that failures older than the watermark, which trails the newest failure by the rule's
-`count_ttl_seconds`, no longer count. Failures stamped well after the handling of their batch are
-left out too: one sender with a wrong clock would otherwise close everybody's windows early.
+The watermark trails the newest counted failure by the rule's `count_ttl_seconds`. A failure whose
+bucket it has closed no longer counts. Nor does one stamped well after the handling of its batch,
+since one sender with a wrong clock would otherwise close everybody's windows early. Both kinds are
+set aside with their reason, and results that are still open are shown as such, so closed, open and
+set-aside failures always add up to the input.
 """
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.operators.alerts import due_alerts
+from knockwatch.functions.columns import named, sum_or_zero
+from knockwatch.operators.alerts import bucket_of
 from knockwatch.operators.deliveries import payload_digest, stream_failures
-from knockwatch.settings import AlertRule
-from knockwatch.sources.increments import IncrementalTable, Layout
-from knockwatch.streaming.alerts import PUBLISHED_ALERTS
+from knockwatch.settings import DEFAULT_RULE, AlertRule
+from knockwatch.sources.increments import Layout
+from knockwatch.sources.scratch import cached
+from knockwatch.streaming.alerts import WindowAlerts
 from knockwatch.streaming.consumer import Consumer
+from knockwatch.streaming.counts import DistinctBucketCounts
 
-# How far a sender's clock may run ahead of the consumer's.
+# How far a sender's clock may run ahead of the consumer's, unless another tolerance is given.
 CLOCK_SKEW_SECONDS = 60
 
-CLOSED_COUNTS = Layout("source_ip string, bucket bigint, fail_count bigint", time="bucket")
+EXCLUDED_FAILURES = Layout(
+    "batch_id bigint, record_no bigint, sequence_no bigint, handled_at timestamp, "
+    "source_ip string, ms bigint, reason string, payload string"
+)
 
 
-def watermarked_failures(stream: DataFrame, rule: AlertRule, *more: Column | str) -> DataFrame:
-    """The stream's failures with their `event_time` under a watermark, and any `more` columns."""
-    plausible = F.col("ms") <= F.unix_millis("handled_at") + CLOCK_SKEW_SECONDS * 1000
-    return (
-        stream_failures(stream)
-        .where(plausible)
-        .select("source_ip", "ms", *more)
-        .withColumn("event_time", F.timestamp_millis("ms"))
-        .withWatermark("event_time", f"{rule.count_ttl_seconds} seconds")
-    )
+class Watermarked(Consumer):
+    """Puts a watermark in front of the counting consumer that a subclass also derives from."""
 
-
-def pane_counts(failures: DataFrame, rule: AlertRule) -> DataFrame:
-    """`fail_count` and `first_ms` of `watermarked_failures` per source and bucket (`pane`)."""
-    pane = F.window("event_time", f"{rule.bucket_seconds} seconds").alias("pane")
-    return failures.groupBy("source_ip", pane).agg(
-        F.count("*").alias("fail_count"), F.min("ms").alias("first_ms")
-    )
-
-
-class ClosedBucketCounts(Consumer):
-    """Appends a bucket's count, without redeliveries, once the watermark has passed the bucket."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: AlertRule = DEFAULT_RULE,
+        clock_skew_seconds: int = CLOCK_SKEW_SECONDS,
+    ):
+        super().__init__(spark, folder, rule)
+        self.clock_skew_seconds = clock_skew_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delivered = watermarked_failures(stream, self.rule, "sequence_no", payload_digest())
-        # The payload fixes the time, but naming the time is what lets the watermark drop old keys.
-        failures = delivered.dropDuplicates(["sequence_no", "digest", "event_time"])
-        return pane_counts(failures, self.rule).withColumn("bucket", F.unix_seconds("pane.start"))
+        return stream_failures(stream).select("*", bucket_of(self.rule), payload_digest())
 
     def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
-        return {"buckets_closed": _store(self.table("counts", CLOSED_COUNTS), rows, step)}
+        is_ahead = F.col("ms") > F.unix_millis("handled_at") + self.clock_skew_seconds * 1000
+        is_late = self._is_closed(F.col("bucket"), step)
+        reason = F.when(is_ahead, "ahead_of_clock").when(is_late, "behind_watermark")
+        with cached(rows.withColumn("reason", reason)) as judged:
+            counted = judged.where("reason IS NULL")
+            figures = super().absorb(counted, step)
+            self.clock.advance(step, counted.agg(F.max("ms")).first()[0])
+            excluded = judged.where("reason IS NOT NULL")
+            set_aside = self.table("excluded", EXCLUDED_FAILURES).add(excluded, step)
+        return {**figures, "set_aside": set_aside.size}
+
+    def excluded(self) -> DataFrame:
+        """The failures that were not counted, each with its `reason` and its payload."""
+        return self.table("excluded", EXCLUDED_FAILURES).read()
+
+    def closed_now(self, bucket: Column) -> Column:
+        """Whether the watermark of the last complete micro-batch has passed a bucket."""
+        return self._is_closed(bucket, self.table("excluded", EXCLUDED_FAILURES).next_step())
+
+    def _is_closed(self, bucket: Column, step: int) -> Column:
+        newest_ms = self.clock.before(step)
+        closing = bucket + self.rule.bucket_seconds + self.rule.count_ttl_seconds
+        return F.lit(False) if newest_ms is None else closing * 1000 <= newest_ms
+
+
+class ClosedBucketCounts(Watermarked, DistinctBucketCounts):
+    """Per bucket: its count without redeliveries, final if `closed`, and what was `set_aside`."""
 
     def result(self) -> DataFrame:
-        return self.table("counts", CLOSED_COUNTS).read()
+        closed = self.closed_now(F.col("bucket"))
+        excluded = self.excluded().select("source_ip", bucket_of(self.rule), "reason")
+        both = super().result().unionByName(excluded, allowMissingColumns=True)
+        counts = named(fail_count=sum_or_zero("fail_count"), set_aside=F.count("reason"))
+        return both.groupBy("source_ip", "bucket").agg(*counts).withColumn("closed", closed)
 
 
-class ClosedWindowAlerts(Consumer):
-    """Appends an alert, with its final count, once the watermark has passed its window."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        bucket = f"{self.rule.bucket_seconds} seconds"
-        window = f"{self.rule.window_seconds} seconds"
-        # Sliding over bucket counts copies each bucket ten times, not each failure.
-        buckets = pane_counts(watermarked_failures(stream, self.rule), self.rule)
-        windows = buckets.groupBy("source_ip", F.window("pane", window, bucket)).agg(
-            F.sum("fail_count").alias("window_count"),
-            F.max(F.unix_seconds("pane.start")).alias("bucket"),
-            F.max("first_ms").alias("first_ms"),
-        )
-        # Windows that only trail an attack that has stopped raise no alert.
-        last_bucket = F.unix_seconds("window.end") - self.rule.bucket_seconds
-        return due_alerts(windows.where(F.col("bucket") == last_bucket), self.rule)
-
-    def absorb(self, rows: DataFrame, step: int) -> dict[str, Any]:
-        return {"alerts": _store(self.table("alerts", PUBLISHED_ALERTS), rows, step)}
+class ClosedWindowAlerts(Watermarked, WindowAlerts):
+    """One alert per source and window; those marked `closed` never change again."""
 
     def result(self) -> DataFrame:
-        return self.table("alerts", PUBLISHED_ALERTS).read()
-
-
-def _store(table: IncrementalTable, rows: DataFrame, step: int) -> int:
-    if table.has(step):
-        # Spark commits the state only while it computes the rows, so a repeat cannot be skipped.
-        rows.write.format("noop").mode("append").save()
-    return table.add(rows, step).size
+        closed = self.closed_now(F.col("window_start") + self.rule.reach_seconds)
+        return super().result().withColumn("closed", closed)

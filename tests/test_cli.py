@@ -57,9 +57,9 @@ def test_from_log_files_to_the_dashboard(run, logs, tmp_path):
     assert re.findall("category='(.*?)'", served) == ["PRIORITY", "HISTORIC"]
     assert "window_count=60" in run(f"lookup ~/speed 192.0.2.1 {now}")
     run(f"dashboard ~/view ~/speed ~/panels {now}")
-    assert '"priority_offenders":1' in written_lines(tmp_path / "panels/headline")[0]
+    assert '"priority_offenders":1' in written_lines(*tmp_path.glob("panels/*/headline"))[0]
     purged = run(f"purge ~/speed {now}")
-    assert "rows remaining: 1" in purged and "counts/steps-1-to-1-rev-0" in purged
+    assert "rows remaining: 2" in purged and "counts/steps-1-to-1-rev-0" in purged
 
 
 def test_one_command_runs_all_layers_and_others_carry_on_from_there(run, logs):
@@ -130,7 +130,7 @@ def test_scaling_runs_are_recovered_and_then_summarized(run):
         ("load-report @load_tiers @metric_points @handler_logs ~/out", "tiers: 26"),
         (f"score-sources @auth_events @source_verdicts ~/out {EPOCH + 500_000}", "area_under_roc"),
         ("group-sources @auth_events ~/out --groups 6", "group_no=5"),
-        ("score-rates @auth_events ~/out", "days: "),
+        ("score-rates @auth_events ~/out", "windows: "),
         ("sketch-days @auth_events ~/out --top 1", "period='all'"),
     ],
 )

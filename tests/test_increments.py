@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from knockwatch.sources import increments
-from knockwatch.sources.increments import IncrementalTable, Layout, slots_around, newest
-from tests.builders import frame, rows_of
+from knockwatch.sources.increments import IncrementalTable, Layout, newest, slots_around
+from tests.builders import fingerprint, frame, rows_of
 
 LAYOUT = Layout(
     "at bigint, amount bigint, note string",
@@ -92,14 +92,43 @@ def test_roll_ups_keep_the_rows_and_bound_the_folders(table, tmp_path, monkeypat
         at = rng.choice([0, 1, 7200])
         for _ in range(rng.choice([1, 2])):
             table.add(change(table, (at, step, str(step))), step)
+            table.roll_up(step)
         amounts[at] += step
         notes[at] = str(step)
         assert rows_of(table.read()) == [(at, amounts[at], notes[at]) for at in sorted(amounts)]
     folders = {file.split("/")[-3] for file in table.read().inputFiles()}
-    assert folders == {"steps-1-to-26-rev-1", "steps-27-to-27-rev-0", "steps-28-to-28-rev-0"}
+    spans = ["1-to-8-rev-1", "9-to-17-rev-1", "18-to-26-rev-1", "27-to-27-rev-0", "28-to-28-rev-0"]
+    assert folders == {f"steps-{span}" for span in spans}
     assert len(list(tmp_path.iterdir())) < 12
 
 
+def test_deleting_shrinks_the_table_and_deleting_again_writes_nothing(table):
+    table.add(change(table, *[(at, at, str(at)) for at in range(5000)]), 0)
+    before = fingerprint(table.path)
+    assert table.retain(F.col("at") >= 4900) == 100
+    after = fingerprint(table.path)
+    assert sum(map(len, after.values())) < sum(map(len, before.values())) / 10
+    assert table.retain(F.col("at") >= 4900) == 100 and fingerprint(table.path) == after
+
+
+def test_expiry_gives_up_whole_folders_and_copies_no_survivor(table, tmp_path):
+    for step, times in enumerate([[1], [2], [10**9], [3], [4, 50], [5]]):
+        table.add(change(table, *[(at, 1, None) for at in times]), step)
+    before = set(tmp_path.rglob("*.parquet"))
+    table.expire(F.col("at"), now=9, before_step=5)
+    assert rows_of(table.read(), "at") == [(4,), (5,), (50,), (10**9,)]
+    table.roll_up(5)
+    after = set(tmp_path.rglob("*.parquet"))
+    assert after < before and len(after) == 3 and table.next_step() == 6
+
+
+def test_a_long_backlog_is_read_by_ranges_of_slots(table):
+    table.add(change(table, (0, 1, None), (600, 1, None), (10**7, 1, None)), 0)
+    year = table.read(set(range(105_000)) - {2})
+    assert rows_of(year, "at") == [(0,), (10**7,)]
+    assert len(year._jdf.queryExecution().analyzed().toJSON()) < 20_000
+
+
 def test_folders_of_an_earlier_run_are_never_removed(spark, table, tmp_path):
     table.replace(change(table, (0, 1, None)), 0)
     earlier = set(tmp_path.iterdir())

@@ -1,6 +1,8 @@
 """What the batch jobs write and report. All input, sound or damaged, is made up for the tests."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import date
 
 import pytest
@@ -10,15 +12,17 @@ from knockwatch.operators.log_lines import parse_records
 from knockwatch.plans import alerts, end_to_end, growing_view, ingest, landing, measurements, views
 from knockwatch.plans.inputs import read_records
 from knockwatch.plans.offender_table import register_view, worst_offenders
-from knockwatch.plans.serving import refresh_panels
+from knockwatch.plans.serving import Dashboard, refresh_panels
+from knockwatch.queries.catalog import named_queries
 from knockwatch.schemas import TABLES
 from knockwatch.sources.landing import LandingError
-from knockwatch.sources.tables import load, table_path
+from knockwatch.sources.tables import FormatError, load, table_path
 from knockwatch.sources.text_files import read_log_lines
 from knockwatch.sources.views import read_view
 from tests import odd_tables
 from tests.builders import (
     EPOCH,
+    batch,
     event,
     failed_line,
     fingerprint,
@@ -213,12 +217,116 @@ def test_a_day_is_merged_once_and_a_failed_merge_leaves_the_view(spark, output):
     assert rows_of(read_view(spark, output), "total") == [(1,), (1,), (3,)]
 
 
-def test_a_backfill_adds_only_missing_alerts(spark, output):
-    burst = [event(0)] * 50
-    for events, added in ((burst, 1), (burst, 0), (burst * 2 + [event(30)], 1)):
+def test_late_records_are_merged_and_no_day_counts_twice(spark, output):
+    def total_after(day, *seconds):
+        merged = growing_view.merge_day(history(spark, *map(event, seconds)), output, day)
+        return merged.table.first().total, merged.passed
+
+    growing_view.start(history(spark, event(-999999), event(-5)), output)
+    assert total_after(DAY, -999999, -5) == (2, True)
+    assert total_after(DAY, -5, -4) == (3, True)
+    assert total_after(date(2026, 1, 5), -5, -4, -3, 5) == (5, True)
+    assert total_after(DAY, -5) == (5, False)
+
+
+def test_a_view_that_a_stop_left_behind_its_ledger_catches_up(spark, tmp_path, output):
+    growing_view.merge_day(history(spark, event(-5)), output, DAY)
+    next(tmp_path.glob("output/steps-*/_SUCCESS")).unlink()
+    merged = growing_view.merge_day(history(spark, event(-5), event(-4)), output, DAY)
+    assert rows_of(merged.table, "total") == [(2,)]
+
+
+def test_a_backfill_adds_missing_alerts_and_revises_those_that_have_grown(spark, output):
+    burst = [event(1)] * 50
+    grown = [*burst, *[event(0)] * 50, event(30)]
+    for events, added, revised in ((burst, 1, 0), (burst, 0, 0), (grown, 1, 1), ([], 0, 0)):
         result = alerts.backfill_alerts(history(spark, *events), output)
-        assert result.report == {"alerts added": added}
-    assert rows_of(result.table, "window_count") == [(50,), (101,)]
+        assert result.report == {"alerts added": added, "alerts revised": revised}
+    at_once = alerts.backfill_alerts(history(spark, *grown), output + "-at-once").table
+    assert rows_of(result.table) == rows_of(at_once)
+    assert rows_of(at_once, "window_count") == [(100,), (101,)]
+
+
+def test_logs_that_grow_and_rotate_give_the_results_of_one_load(spark, tmp_path, output):
+    def run(folder):
+        lines = read_log_lines(spark, str(tmp_path / "logs"), "log", 2026)
+        result = end_to_end.run_all_layers(lines, folder, EPOCH + 30, EPOCH + 30)
+        return result.report["records landed"], rows_of(result.table)
+
+    old, new = (failed_line(source, "Jan  5 00:00:01") for source in ("192.0.2.1", "192.0.2.2"))
+    write_lines(tmp_path / "logs/auth.log", [old] * 50)
+    assert run(output)[0] == 50
+    write_lines(tmp_path / "logs/auth.log.1.gz", [old] * 80)
+    write_lines(tmp_path / "logs/auth.log", [new] * 70)
+    landed, offenders = run(output)
+    assert landed == 100 and (150, offenders) == run(output + "-at-once")
+    assert [row[-1] for row in offenders] == [80, 70]
+
+
+def test_a_reader_gets_the_old_view_or_the_new_one_during_a_rebuild(spark, output):
+    def rebuild(times):
+        for size in times:
+            views.store_view(history(spark, *[event(0, str(n)) for n in range(size)]), output)
+
+    rebuild([3])
+    opened = read_view(spark, output)
+    with ThreadPoolExecutor(1) as pool:
+        rebuilding = pool.submit(rebuild, [5, 3, 5, 3, 5])
+        while not rebuilding.done():
+            assert read_view(spark, output).count() in (3, 5)
+        rebuilding.result()
+    assert (opened.count(), read_view(spark, output).count()) == (3, 5)
+
+
+def test_publishing_the_offender_table_twice_leaves_one_database_and_table(spark, odd_dir):
+    states = []
+    for _ in range(2):
+        rows = rows_of(named_queries()["publish_offender_table"](spark, odd_dir))
+        states.append((rows, spark.catalog.listDatabases(), spark.catalog.listTables("knockwatch")))
+    assert states[0] == states[1]
+
+
+def test_parquet_is_known_by_its_content_and_input_without_records_is_refused(spark, tmp_path):
+    history(spark, event(0), event(1)).write.parquet(str(tmp_path / "events"))
+    assert read_records(spark, str(tmp_path / "events")).count() == 2
+    assert read_records(spark, write_lines(tmp_path / "text.parquet", [record(0)])).count() == 1
+    spark.range(3).write.parquet(str(tmp_path / "other"))
+    with pytest.raises(FormatError, match="lacks producer_ts"):
+        read_records(spark, str(tmp_path / "other"))
+    with pytest.raises(LandingError, match="none of them is a record"):
+        read_records(spark, write_lines(tmp_path / "auth.log", [failed_line()]))
+
+
+def test_the_smoke_check_keeps_every_status_and_says_when_it_lists_fewer(spark, tmp_path):
+    lines = [record(0, status=str(number)) for number in range(130)]
+    checked = landing.smoke_check(spark, write_lines(tmp_path / "records", lines))
+    assert checked.side_tables["statuses"].count() == 130
+    assert len(checked.report["status distribution (first 100 of 130)"]) == 100
+
+
+def test_all_readers_agree_on_what_is_exactly_one_object(spark, tmp_path):
+    twice = '{"a":1,"a":2}'
+    lines = [
+        record(0) + ',null],"x":[{}',
+        record(0).replace(": 22", f": {twice}"),
+        record(0, host="g\\").replace(": 22", ": " + "7" * 1200),
+        record(0).replace("}", f', "extra": {twice}}}'),
+    ]
+    landed = [("raw/2026/01/05/00/a", number, line) for number, line in enumerate(lines, 1)]
+    tables = {"landing_lines": landed, "stream_batches": [batch(1, 5, *lines)]}
+    data_dir = odd_tables.write_tables(tmp_path, tables)
+
+    def result(name, *columns):
+        return rows_of(named_queries()[name](spark, data_dir), *columns)
+
+    assert result("validate_landing_strict", "line_no", "problem") == [(1, "bad_json")]
+    assert result("build_batch_view", "source_ip", "total") == [(None, 1), ("192.0.2.1", 3)]
+    assert result("landing_quality_counters", "skipped_bad_json", "good") == [(1, 3)]
+    assert result("compact_landing_zone", "records", "rejected", "with_port") == [(3, 1, 1)]
+    outcomes = [("bad_json", None), ("ok", None), ("ok", None), ("ok", 22)]
+    assert result("decode_stream_records", "outcome", "port") == outcomes
+    types = result("smoke_check_landing", "field_name", "json_type", "lines")
+    assert {("extra", "object", 1), ("port", "number", 2), ("port", "object", 1)} < set(types)
 
 
 def test_running_all_layers_again_gives_the_same_stored_results(spark, odd_dir, output):
@@ -232,7 +340,7 @@ def test_running_all_layers_again_gives_the_same_stored_results(spark, odd_dir,
 
 def test_the_dashboard_holds_every_panel(spark, odd_dir, output):
     view, _ = views.store_view(load(spark, odd_dir, "auth_events"), output + "-view")
-    refresh_panels(view, load(spark, odd_dir, "speed_state"), EPOCH, output)
+    folder = refresh_panels(view, load(spark, odd_dir, "speed_state"), EPOCH, output).report["output"]
     panels = {
         "headline": "refresh_dashboard",
         "priority": "panel_priority_offenders",
@@ -242,11 +350,21 @@ def test_the_dashboard_holds_every_panel(spark, odd_dir, output):
         "all_time": "panel_all_time_offenders",
     }
     for panel, name in panels.items():
-        written = map(json.loads, written_lines(f"{output}/{panel}"))
+        written = map(json.loads, written_lines(f"{folder}/{panel}"))
         expected = expected_table(name, odd_dir).to_pylist()
         assert sorted(written, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_refresh_does_not_read_an_unchanged_view_again(spark, odd_dir, tmp_path, output):
+    view, _ = views.store_view(load(spark, odd_dir, "auth_events"), output + "-view")
+    state = load(spark, odd_dir, "speed_state")
+    with closing(Dashboard(spark, output)) as dashboard:
+        first = rows_of(dashboard.refresh(view, state, EPOCH).table)
+        next(tmp_path.glob("output-view/*/*.parquet")).write_bytes(b"made unreadable")
+        assert [rows_of(dashboard.refresh(view, state, EPOCH).table) for _ in "ab"] == [first] * 2
+    assert len(list(tmp_path.glob("output/version-*"))) == 2
+
+
 def test_the_scaling_summary_is_rounded_and_leaves_out_untrusted_runs(spark, tmp_path, output):
     timings = [(3, 1, 3, 40), (3, 2, 2, 1), (1, 0, 1, 900), (1, 1, 1, 100.004), (1, 2, 1, 110)]
     rows = [

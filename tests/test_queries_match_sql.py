@@ -1,11 +1,13 @@
 """Every query with an exact result equals its DuckDB statement on ordinary, odd and no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
 from knockwatch.plans.landing import LandingError
 from knockwatch.queries.catalog import named_queries
+from knockwatch.sources.scratch import stage
 from tests.comparison import assert_same_table, expected_table, statement_of
 
 CASES = [
@@ -17,32 +19,51 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+    return rows
+
+
 @pytest.fixture(scope="module")
-def results(request, spark):
+def checked_writes(spark):
+    """Check the plan of everything that is written, where most jobs do their main work."""
+    frames = type(spark.range(0))
+    writer = frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda rows: writer(assert_scalable(rows))))
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, checked_writes):
     """The selected cases, started a few at a time, since one small query leaves most cores idle."""
 
     def run(name, data_dir):
-        rows = named_queries()[name](spark, data_dir)
-        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+        return assert_scalable(named_queries()[name](spark, data_dir)).toArrow()
 
     selected = [
         (item.callspec.params["folder"], item.callspec.params["name"])
         for item in request.session.items
         if item.function is test_query_equals_its_statement
     ]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (folder, name): pool.submit(run, name, request.getfixturevalue(folder))
-        for folder, name in selected
-    }
+    pool, started = ThreadPoolExecutor(4), {}
+    for folder, name in selected:
+        with suppress(pytest.skip.Exception):
+            started[folder, name] = pool.submit(run, name, request.getfixturevalue(folder))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("folder", "name"), CASES)
 def test_query_equals_its_statement(request, results, folder, name):
-    table, plan = results[folder, name].result()
-    assert_same_table(table, expected_table(name, request.getfixturevalue(folder)))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    expected = expected_table(name, request.getfixturevalue(folder))
+    assert_same_table(results[folder, name].result(), expected)
+
+
+def test_a_cross_join_cannot_hide_behind_a_scratch_table(spark, checked_writes):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other")), "hidden")
 
 
 def test_smoke_check_refuses_a_zone_without_records(spark, empty_dir):

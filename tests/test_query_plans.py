@@ -1,11 +1,14 @@
 """What Spark makes of the queries: what reaches the scan, what is shuffled, and how it spreads."""
 
+import random
 import re
 
 import pytest
 
 from knockwatch.queries.catalog import named_queries
 from knockwatch.sources.landing import land_lines
+from knockwatch.sources.tables import load
+from tests import odd_tables
 
 
 @pytest.fixture
@@ -39,6 +42,7 @@ def test_filters_and_columns_reach_the_scan(plan_of, name, pushed, columns):
     ("name", "shuffles"),
     [
         ("decode_stream_records", 0),
+        ("batch_handler_summary", 0),
         ("parse_report", 1),
         ("source_reputation_view", 2),
         ("top_failed_sources", 1),
@@ -54,6 +58,12 @@ def test_the_input_is_scanned_once_and_shuffled_no_more_than_needed(plan_of, nam
     assert plan.count("- Exchange") == shuffles
 
 
+def test_the_plan_does_not_depend_on_the_size_of_a_file(spark, tmp_path):
+    lines = [(number, "auth.log", None, random.randbytes(500).hex()) for number in range(1500)]
+    rows = load(spark, odd_tables.write_tables(tmp_path, {"sshd_lines": lines}), "sshd_lines")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_view_sorts_only_what_hashing_has_already_reduced(plan_of):
     before_any_shuffle = plan_of("source_reputation_view").rpartition("Exchange")[2]
     assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle

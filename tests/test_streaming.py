@@ -3,19 +3,23 @@
 The records, sound or damaged, are made up for the tests.
 """
 
+import json
 import logging
 import os
 import random
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from knockwatch import AlertRule
-from knockwatch.operators import alerts, deliveries
+from knockwatch.operators import alerts, deliveries, load_tests
 from knockwatch.plans.end_to_end import feed_both_layers
+from knockwatch.plans.inputs import open_consumer, read_consumer_log
 from knockwatch.plans.views import store_view
 from knockwatch.schemas import TABLES
 from knockwatch.settings import ALERT_KEY_OFFSET
@@ -33,8 +37,10 @@ from tests.builders import (
     EPOCH,
     arrow_table,
     batch,
+    event,
     failed_line,
     frame,
+    moment,
     payload,
     record,
     rows_of,
@@ -201,7 +207,8 @@ def test_redelivery_inflates_the_count_but_raises_one_alert(spark, feed, folder)
     assert rows_of(speed.result()) == [("192.0.2.1", EPOCH - 270, 300, stamp(0), EPOCH + 3330)]
     assert rows_of(speed.counts()) == [("192.0.2.1", EPOCH, 300, EPOCH + 360)]
     assert rows_of(distinct.result()) == [("192.0.2.1", EPOCH, 100)]
-    assert [speed.purge(EPOCH + 359), speed.purge(EPOCH + 360)] == [1, 0]
+    assert [speed.purge(EPOCH + later) for later in (359, 360, 3329, 3330)] == [2, 1, 1, 0]
+    assert [distinct.purge(EPOCH + later) for later in (359, 360)] == [101, 0]
 
 
 def test_unreadable_records_are_set_aside_and_logged(spark, feed, folder, caplog):
@@ -209,7 +216,62 @@ def test_unreadable_records_are_set_aside_and_logged(spark, feed, folder, caplog
     stream = feed.deliver(batch(1, 5, record(0), record(0, status="other"), "made-up junk"))
     consumer = SpeedLayer(spark, folder).drain(stream)
     assert rows_of(consumer.unreadable(), "record_no", "outcome") == [(3, "bad_json")]
-    assert "'processed': 3, 'unreadable': 1, 'counted_failed': 1" in caplog.text
+    summary = json.loads(caplog.messages[-1])
+    assert [summary[name] for name in ("processed", "unreadable", "counted_failed")] == [3, 1, 1]
+
+
+def test_the_load_report_reads_the_lags_in_the_consumers_own_log(spark, feed, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "knockwatch.streaming")
+    stream = feed.deliver(batch(1, 100, *map(record, range(100))))
+    SpeedLayer(spark, str(tmp_path / "speed")).drain(stream)
+    logs = read_consumer_log(spark, write_lines(tmp_path / "log", ["starting", caplog.text]), 7)
+    tiers = frame(spark, [(1, 7, 100, 60, moment(-EPOCH), moment(EPOCH))], TABLES["load_tiers"])
+    points = frame(spark, [], TABLES["metric_points"])
+    report = load_tests.tier_report(tiers, points, load_tests.batch_lags(logs))
+    assert rows_of(report, *load_tests.TIER_LAGS) == [(51_000, 96_000, 100_000)]
+
+
+def test_a_micro_batch_writes_only_its_own_change_and_old_state_goes_by_itself(
+    spark, feed, folder, monkeypatch
+):
+    monkeypatch.setattr(increments, "ROLL_UP_STEPS", 2)
+    write, written = increments.IncrementalTable._write, []
+
+    def measured_write(table, rows, target, figures):
+        found = write(table, rows, target, figures)
+        if threading.current_thread().name != "knockwatch-upkeep":
+            files = Path(table.path, target.name).rglob("*.parquet")
+            written.append(sum(file.stat().st_size for file in files))
+            consumer.await_upkeep()
+        return found
+
+    monkeypatch.setattr(increments.IncrementalTable, "_write", measured_write)
+    for number in range(1, 19):
+        stream = feed.deliver(batch(number, 600 * number, record(600 * number)))
+    consumer = BucketCounts(spark, folder).expiring(3000, lambda: EPOCH + 600 * len(written))
+    kept = rows_of(consumer.drain(stream).result(), "bucket")
+    assert len(written) == 18 and max(written) < 1.05 * min(written)
+    assert kept == [(EPOCH + 600 * number,) for number in range(12, 19)]
+    assert len(list(Path(folder).rglob("*.parquet"))) <= 6
+
+
+@pytest.mark.parametrize("kind", [BucketCounts, ExpiringCounts, AttackSessions])
+def test_any_consumer_with_expiring_state_can_be_purged(spark, feed, folder, kind):
+    kind(spark, folder).drain(feed.deliver(batch(1, 5, record(0))))
+    assert [open_consumer(spark, folder).purge(EPOCH + later) for later in (0, 3600)] == [1, 0]
+
+
+def test_the_view_is_indexed_once_per_version(spark, feed, folder):
+    def category_after(second):
+        consumer.drain(feed.deliver(batch(feed.files, second, *[record(second)] * 50)))
+        return consumer.result().first().category, consumer._history.rows.inputFiles()
+
+    store_view(frame(spark, [event(0)] * 49, TABLES["auth_events"]), folder + "-view")
+    consumer = LivePriority(spark, folder, folder + "-view")
+    first = category_after(0)
+    assert first[0] == "SPIKING NEW" and category_after(30) == first
+    store_view(frame(spark, [event(0)] * 50, TABLES["auth_events"]), folder + "-view")
+    assert category_after(60)[0] == "PRIORITY"
 
 
 def test_payloads_land_unchanged_and_end_with_a_line_feed(spark, feed, tmp_path):
@@ -249,6 +311,16 @@ def test_expired_buckets_leave_the_state_but_not_the_output(spark, feed, folder)
     assert rows_of(consumer.late_records(), "batch_id", "record_no") == [(2, 1)]
 
 
+def test_live_state_follows_a_clock_that_only_rises(spark, feed, folder):
+    def live_after(handled, *texts):
+        stream = feed.deliver(batch(feed.files, handled, *texts))
+        return rows_of(ExpiringCounts(spark, folder).drain(stream).live_state(), "bucket")
+
+    assert live_after(5, record(0)) == [(EPOCH,)]
+    assert live_after(5000) == []
+    assert live_after(6, record(1)) == []
+
+
 def test_a_late_failure_joins_two_sessions(spark, feed, folder):
     consumer = AttackSessions(spark, folder)
     consumer.drain(feed.deliver(batch(1, 600, *[record(0), record(500)] * 25)))
@@ -257,14 +329,24 @@ def test_a_late_failure_joins_two_sessions(spark, feed, folder):
     assert rows_of(consumer.result()) == [("192.0.2.1", stamp(0), stamp(500), 51)]
 
 
-def test_a_watermark_closes_windows_and_ignores_a_wrong_clock(spark, feed, folder):
-    def counts_after(handled, *texts):
-        stream = feed.deliver(batch(feed.files, handled, *texts))
-        return rows_of(ClosedWindowAlerts(spark, folder).drain(stream).result(), "window_count")
+def test_a_watermark_closes_windows_and_sets_aside_what_it_cannot_count(spark, feed, folder):
+    def alerts_after(handled, *texts):
+        consumer.drain(feed.deliver(batch(feed.files, handled, *texts)))
+        return rows_of(consumer.result(), "window_count", "closed")
+
+    consumer = ClosedWindowAlerts(spark, folder, clock_skew_seconds=10)
+    assert alerts_after(5, *[record(15)] * 50, record(15.001)) == [(50, False)]
+    assert alerts_after(400, record(1), record(390, "192.0.2.2")) == [(51, True)]
+    assert alerts_after(900, record(2), record(900, "192.0.2.2")) == [(51, True)]
+    reasons = rows_of(consumer.excluded(), "batch_id", "reason")
+    assert reasons == [(0, "ahead_of_clock"), (2, "behind_watermark")]
+
 
-    assert counts_after(5, *[record(0)] * 50, record(99999)) == []
-    assert counts_after(400, record(1), record(390, "192.0.2.2")) == [(51,)]
-    assert counts_after(900, *[record(2)] * 50, record(900, "192.0.2.2")) == [(51,)]
+def test_closed_open_and_set_aside_failures_add_up_in_any_order(spark, odd_dir, feed, folder):
+    consumer = ClosedWindowAlerts(spark, folder).drain(feed.deliver_shuffled(odd_dir, files=4))
+    counted = sum(count for count, in rows_of(consumer.counts(), "fail_count"))
+    failures = deliveries.stream_failures(load(spark, odd_dir, "stream_batches")).count()
+    assert 0 < counted < failures == counted + consumer.excluded().count()
 
 
 @pytest.mark.parametrize(
@@ -276,7 +358,7 @@ def test_watermarked_state_survives_crashes(spark, feed, folder, kind, column, e
     feed.deliver(redelivered)
     stream = feed.deliver(redelivered, batch(2, 400, record(1), record(390, "192.0.2.2")))
     consumer = drained_despite_crashes(partial(kind, spark, folder), stream)
-    assert rows_of(consumer.result(), column) == [(expected,)]
+    assert rows_of(consumer.result().where("closed"), column) == [(expected,)]
 
 
 def test_one_consumer_failing_does_not_hold_up_the_other(spark, feed, folder):
