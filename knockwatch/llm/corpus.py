@@ -1,11 +1,7 @@
 """The corpus tables, and the column expressions that all text operators share."""
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from knockwatch.sources.tables import table_path
 
@@ -49,18 +45,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def with_computed(
-    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], columns: str, text: Column
-) -> DataFrame:
-    """Add `columns`, given as DDL, from the structs that `compute` makes of a batch of texts."""
-    schema = StructType.fromDDL(columns)
-    # Spark would compute a deterministic function once more for each filter on its result.
-    computed = F.arrow_udf(compute, schema).asNondeterministic()(text)
-    holder = schema.names[0]
-    fields = {name: F.col(holder)[name] for name in schema.names}
-    return docs.withColumn(holder, computed).withColumns(fields)
-
-
 def concat_bytes(pieces: Column) -> Column:
     """An array of binary values end to end. Spark's casts to and from string keep every byte."""
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")

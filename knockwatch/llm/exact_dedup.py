@@ -36,8 +36,11 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query that only drains its input has no later micro-batch for which to keep stores open.
+_CLOSING_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def normalised_text() -> Column:
@@ -90,9 +93,10 @@ class ExactDeduplicator:
         both = arrivals.unionByName(retained, allowMissingColumns=True)
         writer = both.writeStream.outputMode("update").foreachBatch(self._absorb)
         writer = writer.option("checkpointLocation", join(self._folder, "_checkpoint"))
-        with overridden(self._spark, _STATE_STORE):
-            if every_seconds is None:
+        if every_seconds is None:
+            with overridden(self._spark, _STATE_STORE | _CLOSING_STORES):
                 return writer.trigger(availableNow=True).start()
+        with overridden(self._spark, _STATE_STORE):
             return writer.trigger(processingTime=f"{every_seconds} seconds").start()
 
     def drain(self, path: str, files_per_trigger: int | None = None) -> Self:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.llm.arrays import GOLDEN, by_slices, flat_letters, slices
-from knockwatch.llm.corpus import valid_text, with_computed
+from knockwatch.llm.corpus import valid_text
+from knockwatch.llm.workers import Batches, map_batches, with_computed
 from knockwatch.sources.scratch import staged
 
 UNDETERMINED = "und"
@@ -62,7 +63,7 @@ def train(docs: DataFrame, min_rate: float = 4e-6, min_lead: float = 0.25) -> La
     spread it. A filter thus holds at most 1 / `min_rate` n-grams, whatever the size of the corpus.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", valid_text().alias("text"))
-    partial = labelled.mapInArrow(_count_grams, "lang string, gram bigint, uses bigint")
+    partial = map_batches(labelled, _count_grams, "lang string, gram bigint, uses bigint")
     with staged(partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "grams") as grams:
         sizes = grams.groupBy("lang").agg(F.sum("uses").alias("total"), F.count("*").alias("kinds"))
         sizes = sizes.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
@@ -120,7 +121,7 @@ def _cells(grams: np.ndarray, cells: int) -> list[np.ndarray]:
     return [(grams * multiplier >> shift).view(np.int64) for multiplier in multipliers]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Batches) -> Batches:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))

@@ -6,7 +6,6 @@ its number among the pieces of its length. The result is that of packing all pie
 """
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +18,12 @@ from knockwatch.llm.bin_plan import Placement, plan_bins
 from knockwatch.llm.corpus import concat_bytes, valid_text, whole_row
 from knockwatch.llm.skew import with_position
 from knockwatch.llm.tokens import BatchTokenizer
+from knockwatch.llm.workers import Batches, map_batches
 from knockwatch.sources.scratch import stage
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_TYPE = np.dtype("<u4")
-_TOKENIZED_BYTES_AT_ONCE = 1 << 22
+_TOKENIZED_BYTES_AT_ONCE = 1 << 21
 
 
 def token_pieces(
@@ -37,7 +37,7 @@ def token_pieces(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Batches) -> Batches:
         # A task has one core, which the tokenizer's own threads would only fight over.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = None
@@ -49,7 +49,7 @@ def token_pieces(
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    return map_batches(texts, tokenize, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

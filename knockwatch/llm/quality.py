@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.llm.arrays import by_slices
-from knockwatch.llm.corpus import valid_text, whole_row, with_computed
+from knockwatch.llm.corpus import valid_text, whole_row
+from knockwatch.llm.workers import with_computed
 
 MEASURES = {
     "n_words": "runs of characters other than ASCII white space",

@@ -14,7 +14,6 @@ An anchor with too many different segments for one shard, such as a line of boil
 through the same steps again with a longer anchor, at last the whole window.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -29,6 +28,7 @@ from knockwatch.llm.anchors import cut
 from knockwatch.llm.arrays import flat_bytes, owners_of, run_starts, slices
 from knockwatch.llm.corpus import document_key, text_bytes, whole_row
 from knockwatch.llm.suffix_array import permuted_common_prefixes, suffix_array
+from knockwatch.llm.workers import Batches, computed, map_batches
 from knockwatch.session import overridden
 from knockwatch.sources.scratch import stage, stage_measured, staged
 
@@ -93,9 +93,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
     marked = with_repeated_spans(docs.select("doc_id", "text", _other_columns()), min_bytes)
     is_cut = F.size("repeated_spans") > 0
-    rest = F.arrow_udf(whole_characters, "string").asNondeterministic()
-    shortened = with_pinned(marked, pieces=F.when(is_cut, kept_pieces()))
-    shortened = shortened.withColumn("rest", rest("pieces"))
+    pieces = with_pinned(marked, pieces=F.when(is_cut, kept_pieces()))
+    rest = computed(pieces, whole_characters, "string", F.col("pieces"))
+    shortened = pieces.withColumn("rest", rest)
     row = F.col("row").withField("text", F.when(is_cut, F.col("rest")).otherwise(F.col("text")))
     return shortened.where(~is_cut | (F.col("rest") != "")).select(row.alias("row")).select("row.*")
 
@@ -160,11 +160,11 @@ def _segments(
             columns["bytes"] = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
         return pa.record_batch(columns)
 
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_all(batches: Batches) -> Batches:
         return (segments_of(batch[part]) for batch in batches for part in slices(batch["bytes"]))
 
     schema = f"{_RUN}, base int, copies bigint, anchor bigint, uses bigint"
-    return passages.mapInArrow(cut_all, f"{schema}, bytes binary" if with_bytes else schema)
+    return map_batches(passages, cut_all, f"{schema}, bytes binary" if with_bytes else schema)
 
 
 def _lone_runs(segments: DataFrame) -> DataFrame:
@@ -227,13 +227,13 @@ def _folded(segments: DataFrame) -> DataFrame:
 def _index_shards(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of windows that are unique among the segments of their anchor."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Batches) -> Batches:
         return (_unique_in_shard(shard, min_bytes) for shard in _shards(batches))
 
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, _RUN)
+    return map_batches(segments.repartition("anchor").sortWithinPartitions("anchor"), index, _RUN)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Batches) -> Batches:
     """Cut segments that are sorted by anchor into shards, without parting an anchor."""
     rest = []
     for batch in batches:

@@ -7,7 +7,6 @@ several fields of the 64 bits, and their differences add up. A larger corpus get
 keeps the number of tiles that one tile meets from growing in step with the corpus.
 """
 
-from collections.abc import Iterator
 from itertools import batched, islice, pairwise, repeat
 from math import comb, prod
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.llm.corpus import document_key, text_bytes, whole_row
 from knockwatch.llm.skew import lookup, with_position
+from knockwatch.llm.workers import Batches, computed, map_batches
 from knockwatch.operators.components import as_stars, connected_components
 from knockwatch.sources.scratch import stage, stage_measured
 
@@ -32,8 +32,8 @@ _MAX_NEIGHBOURS = 4096
 _MAX_FIELDS = 16
 
 
-def fingerprint(text: Column, shingle_words: int = 3) -> Column:
-    """The SimHash of a binary text as a signed 64-bit number.
+def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Add `fingerprint`, the SimHash of the text as a signed 64-bit number.
 
     A to Z count as lower case, and words are parted by ASCII white space. A bit is set if it is set
     in the XXH64 of more than half of the shingles, repeats included. Fewer words than a shingle has
@@ -43,7 +43,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return F.arrow_udf(fingerprints, "bigint")(text)
+    return docs.withColumn("fingerprint", computed(docs, fingerprints, "bigint", text_bytes()))
 
 
 def near_copy_classes(
@@ -54,8 +54,8 @@ def near_copy_classes(
     Fingerprints that differ in at most `radius` bits are linked. A component is named by its least
     id, and by null only if it has no other. `is_first` marks the document that gave the name.
     """
-    hashed = fingerprint(text_bytes(), shingle_words).alias("fingerprint")
-    rows = stage(docs.select("doc_id", *document_key(), hashed), "fingerprints")
+    hashed = with_fingerprint(docs, shingle_words)
+    rows = stage(hashed.select("doc_id", *document_key(), "fingerprint"), "fingerprints")
     order = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "text_hash")
     nodes, figures = stage_measured(
         rows.groupBy("fingerprint").agg(F.min(order).alias("first")), "nodes", count=F.count("*")
@@ -102,12 +102,12 @@ def close_links(nodes: DataFrame, count: int, radius: int, tile_size: int) -> Da
     )
     meetings = visitors.join(tiles, "cell").where("step > 0 OR home_tile <= tile")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         for batch in batches:
             for left, right in zip(batch["visitors"], batch["members"]):
                 yield from _compare_tiles(left.values.to_numpy(), right.values.to_numpy(), radius)
 
-    return meetings.select("visitors", "members").mapInArrow(compare, "a bigint, b bigint")
+    return map_batches(meetings.select("visitors", "members"), compare, "a bigint, b bigint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -1,6 +1,7 @@
 """Token ids of many texts at once, by a `tokenizers` file."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from knockwatch.llm.arrays import SPACE, flat_bytes
 
 # Different words whose ids a task remembers, and words that go to the tokenizer as one text.
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 18
 _WORDS_PER_TEXT = 128
 
 _IDS = pa.large_list(pa.uint32())
@@ -68,8 +69,8 @@ class BatchTokenizer:
         return pa.LargeListArray.from_arrays(token_ends.searchsorted(borders, "right"), ids)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([text.ids for text in encoded], _IDS)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([np.uint32(encode([text])[0].ids) for text in texts.to_pylist()], _IDS)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.llm.arrays import SPACE, SpanHashes, by_slices, flat_letters, run_starts
-from knockwatch.llm.corpus import valid_text, with_computed
+from knockwatch.llm.corpus import valid_text
 from knockwatch.llm.factorization import FactorizationMachine, fit
+from knockwatch.llm.workers import computed, with_computed
 from knockwatch.sources.scratch import staged
 
 _STEM_BYTES = (4, 5, 6, 7)
@@ -59,7 +60,7 @@ def train(
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     by_id = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
     chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    hashed = F.arrow_udf(by_slices(_hashed_terms), "array<int>")(valid_text())
+    hashed = computed(docs, by_slices(_hashed_terms), "array<int>", valid_text())
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -137,7 +138,7 @@ def _as_bits(examples: DataFrame, terms: np.ndarray, limit: int) -> tuple[np.nda
     def pack(hashed: pa.Array) -> pa.Array:
         return pa.array(map(bytes, np.packbits(_presence(hashed, terms), axis=1)), pa.binary())
 
-    packed = examples.select(F.arrow_udf(pack, "binary")("terms").alias("bits"), "toxic")
-    rows = packed.orderBy(F.xxhash64("bits"), "toxic").limit(limit).collect()
+    packed = examples.withColumn("bits", computed(examples, pack, "binary", F.col("terms")))
+    rows = packed.drop("terms").orderBy(F.xxhash64("bits"), "toxic").limit(limit).collect()
     bits = np.array([np.frombuffer(row.bits, np.uint8) for row in rows])
     return bits, np.array([row.toxic for row in rows])
