@@ -44,7 +44,7 @@ def assign_shards(
 
     `size` is the text's bytes plus one; a null text is the same as an empty one. `tokens` counts a
     row's tokens, by default its words, and `weights` say how much each of the `DIMENSIONS` matters.
-    Slots number a shard's rows from 0 in a fixed shuffled order. Equal texts share a shard, except
+    Slots number a shard's rows from 0 in a repeatable shuffle. Equal texts share a shard, except
     that a group which outweighs a whole shard and has a row for every shard is placed row by row.
     """
     if shards < 1:

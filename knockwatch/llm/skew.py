@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from knockwatch.operators.windows import with_running_sum
 
-# A key's rows are numbered in this many blocks; fixed, so that numbers repeat on any cluster.
-_NUMBERING_BLOCKS = 4096
-
 
 def salt(rows: DataFrame, *columns: Column | str) -> Column:
     """A hash of `columns` with as many values as the session has shuffle partitions."""
@@ -31,9 +28,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str) -> Data
 def with_position(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """Add `position`, which numbers the rows of each `key` from 0 without gaps.
 
-    The order is a fixed shuffle by the `identity` columns; rows equal in those are interchangeable.
+    The order is a shuffle by the `identity` columns, the same for the same number of shuffle
+    partitions; rows that are equal in those columns are interchangeable.
     """
-    block = F.pmod(F.xxhash64(*identity), F.lit(_NUMBERING_BLOCKS))
+    block = salt(rows, *identity)
     counted = rows.withColumns({"one": F.lit(1), "tie": F.monotonically_increasing_id()})
     numbered = with_running_sum(counted, [key], [*identity, "tie"], block, "one")
     return numbered.select(*rows.columns, (F.col("running") - 1).alias("position"))
