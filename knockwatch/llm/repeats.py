@@ -1,4 +1,4 @@
-"""Removing every long string that a corpus has twice (Lee et al., 2022), with sharded suffix arrays.
+"""Removing every long string that a corpus has twice (Lee et al., 2022), by sharded suffix arrays.
 
 The job proves windows of `min_bytes` unique, and whatever it cannot prove is repeated. A unique
 window has one location, so no result is ever joined back to the many copies of a common passage.

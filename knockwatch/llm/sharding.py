@@ -127,7 +127,8 @@ def _place_groups(
     for number, count, size in sorted(tiers, reverse=True):
         members = groups.where(F.col("tier") == number)
         lanes = ceil(count / (_LANE_GROUPS_PER_SHARD * shards))
-        placed.append(stage(_place_tier(members, lanes, capacity, residual / size, weights), "tier"))
+        with_shards = _place_tier(members, lanes, capacity, residual / size, weights)
+        placed.append(stage(with_shards, "tier"))
         for shard, *load in placed[-1].groupBy("shard").agg(*_summed()).collect():
             residual[shard] -= load / capacity
     return reduce(DataFrame.unionByName, placed).select("group", "shard")

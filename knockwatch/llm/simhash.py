@@ -132,7 +132,7 @@ def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> list[pa.
 
 
 def _fields(count: int, radius: int, tile_size: int) -> list[range]:
-    """The fewest ranges of bits whose counts put a typical one of `count` fingerprints in a tile."""
+    """The fewest ranges of bits with which a typical cell of `count` fingerprints fits a tile."""
     for number in range(1, _MAX_FIELDS + 1):
         borders = (BITS * place // number for place in range(number + 1))
         fields = [range(low, high) for low, high in pairwise(borders)]

@@ -137,7 +137,7 @@ def _next_slots(heads: np.ndarray, buckets: np.ndarray) -> np.ndarray:
 
 
 def _common_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many bytes the suffixes at `left` and `right` share, compared a machine word at a time."""
+    """How many bytes the suffixes at `left` and `right` share, compared eight at a time."""
     padded = np.pad(data, (0, _WORD_BYTES))
     words = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
     limits = len(data) - np.maximum(left, right)

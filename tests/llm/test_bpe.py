@@ -43,7 +43,8 @@ def test_words_outside_the_dictionary_are_folded_alike(spark, tokenizer_dir, nam
     texts += [b"".join(rng.choices(vocabulary.tokens, k=30)).decode(errors="ignore") for _ in texts]
     texts += ["=" * 100_001, "".join(rng.choices("etaoin", k=3000))]
 
-    encoded = bpe.encode(with_clashes(corpus(spark, list(enumerate(texts))), "ids"), vocabulary, words)
+    docs = with_clashes(corpus(spark, list(enumerate(texts))), "ids")
+    encoded = bpe.encode(docs, vocabulary, words)
     found = rows_of(encoded, "doc_id", "ids", bpe.decode(F.col("ids"), vocabulary))
     assert found == [(doc_id, encode(text), text.encode()) for doc_id, text in enumerate(texts)]
 

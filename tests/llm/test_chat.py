@@ -48,8 +48,8 @@ def test_any_turns_come_back_from_the_parser(spark, template):
         return "".join(rng.choices(bits, k=rng.randrange(5)))
 
     sources = [
-        [(rng.choice(["user", "assistant", garbled()]), garbled()) for _ in range(rng.randint(1, 4))]
-        for _ in range(1500)
+        [(rng.choice(["user", "assistant", garbled()]), garbled()) for _ in range(size)]
+        for size in rng.choices(range(1, 5), k=1500)
     ]
     rows = [(key, at, *turn) for key, turns in enumerate(sources) for at, turn in enumerate(turns)]
     formatted = chat.format_conversations(turns_of(spark, rng.sample(rows, len(rows))), template)

@@ -55,14 +55,13 @@ def test_the_plan_equals_packing_item_by_item():
     for _ in range(400):
         capacity = rng.randint(1, 40)
         lengths = rng.choices(rng.choices(range(1, capacity + 1), k=8), k=rng.randrange(150))
-        plan = plan_bins(Counter(lengths), capacity)
-        items = [(row, item) for row in plan for item in range(row.end_item - row.first_item)]
-        numbers = sorted((row.length, row.first_item + item) for row, item in items)
-        assert numbers == sorted((key, n) for key, all in Counter(lengths).items() for n in range(all))
-        places = [
-            (row.first_bin + n // row.per_bin, row.first_offset + n % row.per_bin * row.length, row.length)
-            for row, n in items
-        ]
+        numbers, places = Counter(), []
+        for length, first, end, per_bin, first_bin, offset in plan_bins(Counter(lengths), capacity):
+            assert first == numbers[length]
+            numbers[length] = end
+            spots = (divmod(item, per_bin) for item in range(end - first))
+            places += [(first_bin + further, offset + n * length, length) for further, n in spots]
+        assert numbers == Counter(lengths)
         assert fills(places, capacity) == packed_one_by_one(lengths, capacity)
 
 
@@ -77,9 +76,9 @@ def test_texts_in_a_batch_get_the_ids_that_each_gets_alone(tokenizer_dir, name):
     tokenizer, encode = BatchTokenizer(path.read_text("utf-8")), plain_encoder(path)
     bits = [*"    \n\n\ta1.é漢\x85\xa0　\x1f", "'s", "the", "<|endoftext|>"]
     for size in (1, 1, 2, 1500, 1500):
-        texts = ["".join(rng.choices(bits, k=rng.randrange(size.bit_length()))) for _ in range(size)]
+        texts = ["".join(rng.choices(bits, k=k)) for k in rng.choices(range(12)[:size], k=size)]
         ids, offsets = tokenizer.encode(pa.array(texts))
-        assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [*map(encode, texts)]
+        assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(encode, texts))
 
 
 def test_the_layout_holds_every_token_once(spark, tokenizer_dir, data_dir, documents):

@@ -40,13 +40,15 @@ def test_the_components_equal_brute_force(spark, data_dir, documents):
 
 
 @pytest.mark.parametrize(
-    ("planned_for", "radius", "tile_size"), [(1, 3, 16), (10**4, 5, 4), (10**11, 3, 1024), (9, 0, 9)]
+    ("planned_for", "radius", "tile_size"),
+    [(1, 3, 16), (10**4, 5, 4), (10**11, 3, 1024), (9, 0, 9)],
 )
 def test_skipped_tiles_hold_no_link_at_any_corpus_size(scattered, planned_for, radius, tile_size):
     rng = random.Random(11)
     walk = [0, 2**64 - 1, 2**63, *(rng.getrandbits(64) for _ in range(20))]
     for _ in range(700):
-        walk.append(rng.choice(walk) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 6))))
+        flips = rng.sample(range(64), rng.randint(1, 6))
+        walk.append(rng.choice(walk) ^ sum(1 << bit for bit in flips))
     nodes = {value - 2**64 if value >= 2**63 else value for value in walk}
     table = frame(scattered, [(node,) for node in nodes], "fingerprint bigint")
     links = rows_of(simhash.close_links(table, planned_for, radius, tile_size))
