@@ -76,7 +76,7 @@ CONSUMERS = {
     option("--format", "what the input is", choices=STREAM_FORMATS, default="batches"),
     number("--every", "keep running with this many seconds between micro-batches"),
     number("--keep", "with --every, seconds that expired state stays for late records", DAY),
-    number("--clock-skew", "seconds that closed- consumers let a stamp be ahead", CLOCK_SKEW_SECONDS),
+    number("--clock-skew", "seconds a stamp may be ahead, for closed-*", CLOCK_SKEW_SECONDS),
     number("--files-per-trigger", "most input files per micro-batch"),
     option("--inherit", "Parquet export of a keyed store, for stored-counts and stored-alerts"),
     option("--view", "batch view that priority takes reputation from"),

@@ -32,7 +32,8 @@ def rate_scores(windows: DataFrame, alarm_score: float = 4.0) -> DataFrame:
     same_day = Window.partitionBy("host", "hour_of_day", "hour")
     days = F.size(F.collect_set(floor_div(F.col("window_start"), DAY)).over(same_host))
     first, last = (F.pmod(edge("hour").over(same_host), F.lit(24)) for edge in (F.min, F.max))
-    unwatched = (F.col("hour_of_day") < first).cast("int") + (F.col("hour_of_day") > last).cast("int")
+    hour_of_day = F.pmod(hour, F.lit(24))
+    unwatched = (hour_of_day < first).cast("int") + (hour_of_day > last).cast("int")
 
     def usual(value: Column) -> Column:
         own, other_days = F.sum(value).over(same_day), F.col("other_days")
@@ -46,7 +47,7 @@ def rate_scores(windows: DataFrame, alarm_score: float = 4.0) -> DataFrame:
         windows.withColumns(
             {
                 "hour": hour,
-                "hour_of_day": F.pmod(hour, F.lit(24)),
+                "hour_of_day": hour_of_day,
                 "level": 2 * F.sqrt(F.col("failures") + 3 / 8) - zero,
             }
         )

@@ -115,7 +115,8 @@ def _with_running(
     if not tiers:
         across = Window.partitionBy(*keys).orderBy(*order)
         whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"running": so_far(across), "overall": aggregate(value).over(whole)})
+        overall = aggregate(value).over(whole)
+        return rows.withColumns({"running": so_far(across), "overall": overall})
 
     number = f"_block_{tiers}"
     blocked = rows.withColumns({number: block, "_is_data": F.lit(True)})

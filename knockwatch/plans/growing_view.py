@@ -49,7 +49,8 @@ def merge_day(records: DataFrame, location: str, day: date, earlier_days: int =
     in_range = (stamps >= days[-1].isoformat()) & (stamps < (day + timedelta(1)).isoformat())
     offered = _by_day(records.where(in_range)).dropna(subset="day_start").alias("offered")
     same_key = "offered.source_ip <=> known.source_ip AND offered.day_start = known.day_start"
-    differences = offered.join(stored.days(days).alias("known"), F.expr(same_key), "left").selectExpr(
+    known = stored.days(days).alias("known")
+    differences = offered.join(known, F.expr(same_key), "left").selectExpr(
         *[f"offered.{name}" for name in ("source_ip", "day_start", "first_seen", "last_seen")],
         *[f"offered.{name} - coalesce(known.{name}, 0) AS {name}" for name in COUNT_COLUMNS],
     )

@@ -62,7 +62,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_consumer_log(spark: SparkSession, path: str, deployment_id: int) -> DataFrame:
-    """A table of handler logs, or the summaries in a consumer's own log as those of a deployment."""
+    """A table of handler logs, or the summaries in a consumer's own log under a deployment's id."""
     if is_table(spark, path):
         return read_table(spark, path, "handler_logs")
     message = F.regexp_extract("line", r"\{.*", 0)

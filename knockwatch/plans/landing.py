@@ -14,7 +14,7 @@ from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.landing import RAW, LandingError, land_records, numbered_lines, read_landing
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, in_few_files, publish, require_apart
-from knockwatch.sources.scratch import stage_measured
+from knockwatch.sources.scratch import stage, stage_measured
 
 # A report lists at most this many field types or statuses, and says so if there are more.
 _REPORT_ROWS = 100
@@ -139,8 +139,10 @@ def _sorted_out(lines: DataFrame) -> DataFrame:
     if "line_no" in lines.columns:
         rows = decoded.where(kept | rejected)
     else:
-        numbered = numbered_lines(decode_records(lines, "line"), rejected, "line")
-        rows = decoded.where(kept).unionByName(numbered, allowMissingColumns=True)
+        # Files are read and decoded once; numbering the rejected lines needs a second look.
+        typed = stage(decoded.withColumn("line", F.when(rejected, F.col("line"))), "decoded")
+        numbered = numbered_lines(typed, F.col("line").isNotNull(), "line")
+        rows = typed.where(kept).unionByName(numbered, allowMissingColumns=True)
     folder = F.regexp_extract("object_key", rf"\A{RAW}/(\d{{4}}/\d\d/\d\d)", 1)
     day = F.nullif(F.replace(folder, F.lit("/"), F.lit("-")), F.lit(""))
     return rows.select(

@@ -35,6 +35,7 @@ def group_sources(records: DataFrame, groups: int = 5) -> JobResult:
 
 def score_host_rates(records: DataFrame, alarm_score: float = 4.0) -> JobResult:
     """Score every five-minute window of every host against its usual rate at that time of day."""
-    counted, scored = anomalies.host_windows(timed_records(records)), F.expr("count_if(failures > 0)")
+    counted = anomalies.host_windows(timed_records(records))
+    scored = F.expr("count_if(failures > 0)")
     windows, figures = stage_measured(counted, "host_windows", windows=scored)
     return JobResult(anomalies.rate_scores(windows, alarm_score), figures)

@@ -65,7 +65,8 @@ class Dashboard:
             self._count, self._all_time = side_by_side(self._spark, offenders.count, worst.toArrow)
         with staged(serving.live_alerts(state, now), "live_alerts") as alerts:
             known, newest = self._offenders.rows_of(alerts), serving.newest_alerts(alerts)
-            with staged(serving.merge_offenders(known, newest, self._min_failed), "active") as active:
+            merged = serving.merge_offenders(known, newest, self._min_failed)
+            with staged(merged, "active") as active:
                 panels = self._panels(alerts, active)
                 folder = self._publish(panels)
         headline = self._spark.read.schema(panels["headline"].schema).json(join(folder, "headline"))

@@ -81,10 +81,11 @@ def publish_offender_table(
 ) -> DataFrame:
     """Expose the view as an external table and serve the worst offenders from it.
 
-    The table lies over the view's files, so SQL users reach it without any copying. Each data folder
+    The table lies over the view's files, so SQL users reach it without copying. Each data folder
     has one lasting table, kept in the shared folder, which a rerun leaves with the same rows.
     """
-    name = "batch_view_" + sha256(FileSystem(spark, data_dir).uri(data_dir).encode()).hexdigest()[:16]
+    source = FileSystem(spark, data_dir).uri(data_dir)
+    name = f"{offender_table.TABLE}_{sha256(source.encode()).hexdigest()[:16]}"
     folder = join(shared_folder(spark), f"{offender_table.DATABASE}.db")
     location = join(folder, name)
     views.store_view(load(spark, data_dir, "auth_events"), location)

@@ -38,7 +38,8 @@ FROM alerts"""
 
 STREAM_CLOSED_BUCKET_COUNTS = f"""
 WITH {STREAM_FAILURES}
-SELECT source_ip, bucket, count(DISTINCT (sequence_no, payload)) FILTER ({_PLAUSIBLE}) AS fail_count,
+SELECT source_ip, bucket,
+    count(DISTINCT (sequence_no, payload)) FILTER ({_PLAUSIBLE}) AS fail_count,
     count(*) FILTER (NOT {_PLAUSIBLE}) AS set_aside, {_CLOSED}
 FROM failures GROUP BY source_ip, bucket"""
 

@@ -24,7 +24,7 @@ from knockwatch.sources.outputs import in_few_files, observed
 # Timed rows carry the number of their slot of this length, by which a read skips files and pages.
 SLOT_SECONDS = 300
 
-# So many steps are rolled up into one folder, and so many of those into one that then stays as it is.
+# So many steps are rolled up into one folder, and so many of those into one that stays as it is.
 ROLL_UP_STEPS = 16
 
 # Whatever the cluster's defaults: clear an unfinished attempt, and mark a finished one.

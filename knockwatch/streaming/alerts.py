@@ -149,8 +149,8 @@ class EarlyAlerts(WindowAlerts):
 class LivePriority(WindowAlerts):
     """Keeps one row per alerting source, labelled by the batch view stored at `view`.
 
-    A rebuilt view takes effect without a restart. Each version is read once, into a two-column index
-    in which a micro-batch looks up only its alerting sources.
+    A rebuilt view takes effect without a restart. Each version is read once, into a two-column
+    index in which a micro-batch looks up only its alerting sources.
     """
 
     def __init__(

@@ -39,7 +39,7 @@ def scattered(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample data"))
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no samples"))
 
 
 @pytest.fixture(scope="session")

@@ -102,7 +102,8 @@ def test_interval_joins_and_counts(scattered):
         frame(scattered, probes, "probe int, key int, at timestamp"),
         frame(scattered, spans, "span int, key int, since timestamp, until timestamp"),
     )
-    assert rows_of(intervals.IntervalIndex(sides[1], "key").join(sides[0]), "probe", "span") == pairs
+    index = intervals.IntervalIndex(sides[1], "key")
+    assert rows_of(index.join(sides[0]), "probe", "span") == pairs
     assert rows_of(intervals.with_active_count(*sides, "key"), "probe", "active") == [
         (probe, sum(pair[0] == probe for pair in pairs)) for probe, *_ in probes
     ]
@@ -116,7 +117,8 @@ def test_long_ranges_unfold_completely(spark):
 
 def test_a_range_of_decades_is_shared_among_tasks(spark):
     hours = intervals.with_each(spark.range(1), "n", F.lit(0), F.lit(490_000))
-    assert max(count for _, count in hours.groupBy(F.spark_partition_id()).count().collect()) < 300_000
+    loads = hours.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in loads.collect()) < 300_000
 
 
 def test_overlapping_intervals_meet_no_more_rows_when_points_get_denser(spark):

@@ -102,7 +102,7 @@ def test_records_decode_as_a_strict_json_parser_reads_them(spark, fields):
     lines |= {f"{record(1)},{record(2)}", f"{record(1)},", f"{record(1)}]}}", f"\u2003{record(1)}"}
     lines |= {record(1, user=letter * 1_000_000) for letter in 'x"'}
     lines |= {mutated(rng, rng.choice(originals), snippets) for _ in range(6000)}
-    closers = [",null", ",{}", "]", "}", ',"x":', "[", "{", "{}", ',"seal":""', '"frame":[', "\u2003"]
+    closers = [*"[]{}", ",null", ",{}", ',"x":', "{}", ',"seal":""', '"frame":[', "\u2003"]
     lines |= {record(1) + "".join(rng.choices(closers, k=rng.randrange(7))) for _ in range(3000)}
     lines |= {record(1) + ',null],"x":[{}', record(1, user="port", host="user"), record(1, user="")}
     rows = frame(spark, [(line,) for line in lines], "line string")

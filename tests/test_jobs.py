@@ -340,7 +340,8 @@ def test_running_all_layers_again_gives_the_same_stored_results(spark, odd_dir,
 
 def test_the_dashboard_holds_every_panel(spark, odd_dir, output):
     view, _ = views.store_view(load(spark, odd_dir, "auth_events"), output + "-view")
-    folder = refresh_panels(view, load(spark, odd_dir, "speed_state"), EPOCH, output).report["output"]
+    state = load(spark, odd_dir, "speed_state")
+    folder = refresh_panels(view, state, EPOCH, output).report["output"]
     panels = {
         "headline": "refresh_dashboard",
         "priority": "panel_priority_offenders",
