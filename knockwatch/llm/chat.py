@@ -7,7 +7,7 @@ A formatted text follows this grammar, in which no body holds a control string:
 
 Turns are first rendered as they are. If the parser then recovers anything but the same turns, they
 are rendered again with one more kind of content escaped, until the two are identical. An escape is
-a numeric character reference, such as `&#91;INST]`, so ordinary text is never touched.
+a numeric entity, such as `&#91;INST]`, so ordinary text is never touched.
 """
 
 import re
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import let
 
 # What is escaped from each level on; level 0 escapes nothing.
-_CONTROL_STRINGS, _REFERENCES = 1, 2
+_CONTROL_STRINGS, _ENTITIES = 1, 2
 
 _ATTEMPT = (
     "struct<escape_level: int, text: string, "
@@ -116,7 +116,7 @@ def _proven(source: Column, template: ChatTemplate, trained_roles: Sequence[str]
         return let(rendered, checked).cast(_ATTEMPT)
 
     return F.aggregate(
-        F.sequence(F.lit(0), F.lit(_REFERENCES)),
+        F.sequence(F.lit(0), F.lit(_ENTITIES)),
         F.lit(None).cast(_ATTEMPT),
         lambda found, level: F.coalesce(found, attempt(level)),
         lambda found: F.coalesce(found, F.raise_error("the chat template is ambiguous")),
@@ -178,7 +178,7 @@ def _loss_spans(blocks: Column) -> Column:
     return F.aggregate(F.reverse(blocks), end, prepend)["spans"]
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 
@@ -186,11 +186,11 @@ def _escaped(text: Column, level: Column, controls: Sequence[str]) -> Column:
     def without(strings: Sequence[str]) -> Column:
         result = text
         for string in strings:
-            result = F.replace(result, F.lit(string), F.lit(_reference(string[0]) + string[1:]))
+            result = F.replace(result, F.lit(string), F.lit(_entity(string[0]) + string[1:]))
         return result
 
     return (
-        F.when(level >= _REFERENCES, without(["&#", *controls]))
+        F.when(level >= _ENTITIES, without(["&#", *controls]))
         .when(level >= _CONTROL_STRINGS, without(controls))
         .otherwise(text)
     )
@@ -199,7 +199,7 @@ def _escaped(text: Column, level: Column, controls: Sequence[str]) -> Column:
 def _unescaped(text: Column, template: ChatTemplate) -> Column:
     result = text
     for character in [*sorted({control[0] for control in template.controls}), "\n", "&"]:
-        result = F.replace(result, F.lit(_reference(character)), F.lit(character))
+        result = F.replace(result, F.lit(_entity(character)), F.lit(character))
     return F.when(text.contains("&#"), result).otherwise(text)
 
 

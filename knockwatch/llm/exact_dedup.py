@@ -39,7 +39,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A query that only drains its input has no later micro-batch for which to keep stores open.
+# A query that takes all of its input in one micro-batch need not keep its stores open.
 _CLOSING_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
@@ -93,10 +93,10 @@ class ExactDeduplicator:
         both = arrivals.unionByName(retained, allowMissingColumns=True)
         writer = both.writeStream.outputMode("update").foreachBatch(self._absorb)
         writer = writer.option("checkpointLocation", join(self._folder, "_checkpoint"))
-        if every_seconds is None:
-            with overridden(self._spark, _STATE_STORE | _CLOSING_STORES):
+        is_one_batch = every_seconds is None and not files_per_trigger
+        with overridden(self._spark, _STATE_STORE | (_CLOSING_STORES if is_one_batch else {})):
+            if every_seconds is None:
                 return writer.trigger(availableNow=True).start()
-        with overridden(self._spark, _STATE_STORE):
             return writer.trigger(processingTime=f"{every_seconds} seconds").start()
 
     def drain(self, path: str, files_per_trigger: int | None = None) -> Self:

@@ -57,13 +57,10 @@ def train(
     and the commonest ones, which may matter only in pairs. Unless both labels occur, it gives every
     text the smoothed share of toxic examples, which is 0.5 without any.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    by_id = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     hashed = computed(docs, by_slices(_hashed_terms), "array<int>", valid_text())
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(_sample(labels, max_examples)), "doc_id")
         .select(F.array_distinct(hashed).alias("terms"), "toxic")
         .groupBy("terms")
         .agg(F.bool_or("toxic").alias("toxic"))
@@ -89,6 +86,16 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """One label each for the `size` ids with the least hashes."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    # Ids far beyond the cut go first, so that the task that makes it gets a bounded number.
+    share = 4 * size / max(known.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    contenders = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    by_id = contenders.groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
+    return by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+
+
 def _hashed_terms(texts: pa.Array) -> pa.Array:
     """For each text, 32-bit hashes of every word and of its first few bytes."""
     data, offsets = flat_letters(texts)
