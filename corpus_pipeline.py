@@ -5,9 +5,12 @@ search for repeated passages reads less, and whole copies go before that search,
 otherwise erase every copy of a text instead of leaving one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knockwatch import build_session
 from knockwatch.llm.corpus import load
 from knockwatch.llm.exact_dedup import drop_exact_copies
 from knockwatch.llm.quality import drop_low_quality
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = results.stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
