@@ -55,7 +55,7 @@ class Dashboard:
     ):
         self._spark, self._min_failed, self._rows = spark, min_failed, rows
         self._versions = Versions(spark, output)
-        self._offenders = SourceIndex(partial(reputation.offenders, min_failed=min_failed))
+        self._offenders = SourceIndex(spark, partial(reputation.offenders, min_failed=min_failed))
 
     def refresh(self, view: DataFrame, state: DataFrame, now: int) -> JobResult:
         """Publish the panels for the stored `view` and the alerts live at `now`."""

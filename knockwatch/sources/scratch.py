@@ -55,7 +55,6 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     path = files.claim_unique(parent, f"knockwatch_{label}")
     try:
         rows.write.parquet(path)
-        files.discard_at_exit(path)
         yield rows.sparkSession.read.schema(rows.schema).parquet(path)
     finally:
         files.discard(path)
@@ -65,18 +64,23 @@ class Successive:
     """Scratch tables of an iteration: each goes as soon as the next one is written."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._folder = scratch_folder(spark, label)
-        self._files = FileSystem(spark, self._folder)
+        self._parent, self._label = shared_folder(spark), f"knockwatch_{label}"
+        self._files = FileSystem(spark, self._parent)
         self._latest = ""
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Like the function `stage`; `rows` may be computed from the previous table."""
-        path = self._files.claim_unique(self._folder, "pass")
+        path = self._files.claim_unique(self._parent, self._label)
         rows.write.parquet(path)
-        self._files.discard(self._latest)
+        self._files.discard_at_exit(path)
+        self.close()
         self._latest = path
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def close(self) -> None:
+        """Remove the latest table now, and not only when the application ends."""
+        self._files.discard(self._latest)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -1,7 +1,6 @@
 """The stored per-source view, whether it is rebuilt whole or grows step by step."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from knockwatch.schemas import BATCH_VIEW, COUNT_COLUMNS
 from knockwatch.sources.filesystem import FileSystem
 from knockwatch.sources.increments import IncrementalTable, Layout
-from knockwatch.sources.scratch import staged
+from knockwatch.sources.scratch import Successive
 from knockwatch.sources.versions import Versions
 
 VIEW = Layout(
@@ -41,9 +40,9 @@ def view_folder(spark: SparkSession, path: str) -> str:
 class SourceIndex:
     """A copy of the `wanted` part of a view, laid out by source and made once per version."""
 
-    def __init__(self, wanted: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, wanted: Callable[[DataFrame], DataFrame]):
         self._wanted = wanted
-        self._copy = ExitStack()
+        self._copies = Successive(spark, "index")
         self._files: set[str] | None = None
 
     def follow(self, view: DataFrame) -> bool:
@@ -51,9 +50,8 @@ class SourceIndex:
         files = set(view.inputFiles())
         if files and files == self._files:
             return False
-        self.close()
         shelved = self._wanted(view).withColumn("shelf", _shelf()).orderBy("shelf")
-        self.rows, self._files = self._copy.enter_context(staged(shelved, "index")), files
+        self.rows, self._files = self._copies.stage(shelved), files
         return True
 
     def rows_of(self, sources: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ class SourceIndex:
     def close(self) -> None:
         """Remove the copy."""
         self._files = None
-        self._copy.close()
+        self._copies.close()
 
 
 def _shelf() -> Column:

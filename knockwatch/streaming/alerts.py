@@ -163,7 +163,7 @@ class LivePriority(WindowAlerts):
     ):
         super().__init__(spark, folder, rule)
         self.view, self.min_failed = view, min_failed
-        self._history = SourceIndex(lambda v: v.select("source_ip", "failed").where("failed > 0"))
+        self._history = SourceIndex(spark, lambda view: view.select("source_ip", "failed"))
 
     def store_alerts(self, due: DataFrame, step: int, slots: set[int]) -> Increment:
         written = super().store_alerts(due, step, slots)
