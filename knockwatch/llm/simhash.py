@@ -55,7 +55,8 @@ def near_copy_classes(
     id, and by null only if it has no other. `is_first` marks the document that gave the name.
     """
     hashed = with_fingerprint(docs, shingle_words)
-    rows = stage(hashed.select("doc_id", *document_key(), "fingerprint"), "fingerprints")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = stage(hashed.select("doc_id", *document_key(), "fingerprint", row_no), "fingerprints")
     order = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "text_hash")
     nodes, figures = stage_measured(
         rows.groupBy("fingerprint").agg(F.min(order).alias("first")), "nodes", count=F.count("*")
@@ -66,8 +67,8 @@ def near_copy_classes(
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
     named = lookup(linked.drop("first"), firsts, "root", "fingerprint").drop("root")
     classes = nodes.unionByName(named).groupBy("fingerprint").agg(F.min("first").alias("first"))
-    return lookup(rows, classes, "fingerprint", "id").select(
-        *rows.columns,
+    return lookup(rows, classes, "fingerprint", "row_no").select(
+        *rows.drop("row_no").columns,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first") == order).alias("is_first"),
     )
