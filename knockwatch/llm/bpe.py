@@ -8,8 +8,9 @@ bounded size that every task gets; any other word is folded where it stands. No
 import base64
 import json
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
 from typing import Self
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import let
 from knockwatch.llm.corpus import concat_bytes, whole_text
+from knockwatch.sources.scratch import stage
 
 # The word pattern of GPT-2: contractions, letters, digits, other signs and white space.
 WORD_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -25,6 +27,12 @@ WORD_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 # With the number of its words, this bounds the size of the dictionary.
 _LONGEST_DICTIONARY_WORD = 32
 
+# A fold cannot stop early, so its steps come in batches that double from this size and are skipped.
+_FIRST_STEPS = 16
+
+# The rank of the piece of a word between two cuts.
+_Rank = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,7 +56,7 @@ class Vocabulary:
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 1 << 18) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 320_000) -> DataFrame:
     """Add `ids`, the tokens of `text` without special ones; none for a null or empty text.
 
     The size of the dictionary changes the speed but never the result.
@@ -62,7 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 1 <<
         return F.transform(words, lambda w: F.coalesce(_find(dictionary, w), _fold(w, ranks)))
 
     # A subquery may not be written inside a lambda, but Spark moves it there from a column.
-    with_dictionary = docs.withColumn("ids", _as_one_map(folded, dictionary_words // 2 + 1))
+    with_dictionary = docs.withColumn("ids", _as_one_map(folded, dictionary_words // 3 + 1))
     per_word = let(F.col("ids"), lambda known: let(ranks, lambda ranks: ids(known, ranks)))
     return with_dictionary.withColumn("ids", F.flatten(per_word))
 
@@ -75,59 +83,71 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _fold(word: Column, ranks: Column) -> Column:
-    """The ids of one word. Its pieces are held as the `cuts` around them in its hex digits."""
+    """The ids of one word.
+
+    The state is the `cuts` around its pieces, as places in its hex digits, and for each cut the
+    rank `across` it: that of the two pieces beside it together, or null.
+    """
 
     def fold(digits: Column) -> Column:
         def rank(start: Column, end: Column) -> Column:
             return _find(ranks, digits.substr(start + 1, end - start))
 
-        def merge_once(state: Column, _: Column) -> Column:
-            cuts = state["cuts"]
-            across = F.transform(
-                F.slice(cuts, 3, F.size(cuts)), lambda end, n: rank(cuts[n], end)
-            )
-            merged = let(across, lambda across: _merge_best(cuts, across))
-            return F.when(state["is_final"], state).otherwise(merged)
+        def merge(state: Column, _: Column) -> Column:
+            place = F.array_position(state["across"], F.array_min(state["across"])).cast("int") - 1
+            return let(place, lambda n: F.when(n > 0, _merged(state, n, rank)).otherwise(state))
+
+        def merge_batch(state: Column, number: Column) -> Column:
+            steps = F.least(F.size(state["cuts"]) - 2, F.pow(2, number) * _FIRST_STEPS).cast("int")
+            merged = F.aggregate(F.array_repeat(number, steps), state, merge)
+            return F.when(F.array_min(state["across"]).isNull(), state).otherwise(merged)
 
         def piece_ranks(state: Column) -> Column:
             cuts = state["cuts"]
             return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, n: rank(cuts[n], end))
 
         single_bytes = F.sequence(F.lit(0), F.octet_length(digits), F.lit(2))
-        return F.aggregate(single_bytes, _state(single_bytes, False), merge_once, piece_ranks)
+        batches = F.sequence(F.lit(0), F.log2(1 + F.octet_length(word) / _FIRST_STEPS).cast("int"))
+        return F.aggregate(batches, _ranked(single_bytes, rank), merge_batch, piece_ranks)
 
     return let(F.hex(word).cast("binary"), fold)
 
 
-def _merge_best(cuts: Column, across: Column) -> Column:
-    """Remove the inner cuts with the lowest rank `across` them, from left to right.
+def _ranked(cuts: Column, rank: _Rank) -> Column:
+    def with_ranks(cuts: Column) -> Column:
+        across = F.transform(cuts, lambda _, n: rank(F.get(cuts, n - 1), F.get(cuts, n + 1)))
+        return F.struct(cuts.alias("cuts"), across.alias("across"))
+
+    return let(cuts, with_ranks)
+
+
+def _merged(state: Column, place: Column, rank: _Rank) -> Column:
+    """The state without the cut at `place`, which changes only the two ranks beside it.
 
-    Doing all of them at once lets a long word take no more steps than it uses different merges.
+    If further cuts have the same rank, all go at once, so that a long word takes no more steps than
+    it has different merges.
     """
+    cuts, across = state["cuts"], state["across"]
 
-    def without(best: Column, length: Column) -> Column:
-        # Among equal pieces in a row, every merge uses up the cut after it.
-        firsts = F.filter(best, lambda cut, n: (n == 0) | (cut - best[n - 1] >= length))
-        lasts = F.filter(best, lambda cut, n: (n + 1 == F.size(best)) | (best[n + 1] - cut >= length))
-        removed = F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last, length))
-        return F.array_except(cuts, F.flatten(removed))
+    def cut(shift: int) -> Column:
+        return F.get(cuts, place + shift)
 
-    def merge(lowest: Column) -> Column:
-        place = F.array_position(across, lowest).cast("int")
-        length = cuts[place + 1] - cuts[place - 1]
-        fewer = let(
-            F.filter(cuts, lambda _, n: F.get(across, n - 1) == lowest),
-            lambda best: F.when(F.size(best) == 1, F.array_remove(cuts, best[0])).otherwise(
-                let(length, lambda length: without(best, length))
-            ),
-        )
-        return F.when(lowest.isNull(), _state(cuts, True)).otherwise(_state(fewer, False))
+    beside = F.array(rank(cut(-2), cut(1)), rank(cut(-1), cut(2)))
+    before, after = F.slice(across, 1, place - 1), F.slice(across, place + 3, F.size(cuts))
+    patched = F.concat(before, beside, after)
+    without_one = F.struct(F.array_remove(cuts, cuts[place]).alias("cuts"), patched.alias("across"))
 
-    return let(F.array_min(across), merge)
+    equals = F.filter(cuts, lambda _, n: across[n] == across[place])
+    without_all = F.array_except(cuts, let(equals, lambda equals: _apart(equals, cut(1) - cut(-1))))
+    is_alone = F.size(F.array_remove(across, across[place])) + 1 == F.size(cuts)
+    return F.when(is_alone, without_one).otherwise(_ranked(without_all, rank))
 
 
-def _state(cuts: Column, is_final: bool) -> Column:
-    return F.struct(cuts.alias("cuts"), F.lit(is_final).alias("is_final"))
+def _apart(cuts: Column, length: Column) -> Column:
+    """From left to right, the `cuts` whose merges of that `length` do not overlap."""
+    firsts = F.filter(cuts, lambda cut, n: (n == 0) | (cut - cuts[n - 1] >= length))
+    lasts = F.filter(cuts, lambda cut, n: (n + 1 == F.size(cuts)) | (cuts[n + 1] - cut >= length))
+    return F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last, length)))
 
 
 def _find(buckets: Column, key: Column) -> Column:
@@ -146,9 +166,14 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 
 
 def _frequent_words(words: DataFrame, count: int) -> DataFrame:
-    uses = words.where(F.octet_length("word") <= _LONGEST_DICTIONARY_WORD).groupBy("word").count()
-    frequent = uses.orderBy(F.desc("count"), "word").limit(count).select("word")
-    return frequent.repartition(words.sparkSession.sparkContext.defaultParallelism)
+    """The words used so often that there are at most `count` of them."""
+    short = words.where(F.octet_length("word") <= _LONGEST_DICTIONARY_WORD)
+    used = stage(short.groupBy("word").agg(F.count("*").alias("uses")), "words")
+    histogram = used.groupBy("uses").count().orderBy(F.desc("uses")).take(count + 1)
+    totals = accumulate(row["count"] for row in histogram)
+    too_rare = next((row["uses"] for row, total in zip(histogram, totals) if total > count), 0)
+    frequent = used.where(F.col("uses") > too_rare).select("word")
+    return frequent.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
 
 
 def _as_one_map(entries: DataFrame, buckets: int) -> Column:
