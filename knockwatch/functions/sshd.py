@@ -34,9 +34,14 @@ FOLD = r"^message repeated (\d{1,9}) times"
 
 # A line's own stamp, which has no year; only distances between such times matter.
 STAMP = r"^\w{3}\s+\d+\s\d+:\d+:\d+(?=\s)"
+STRICT_STAMP = r"^\w{3}\s+[0-9]+\s[0-9]{2}:[0-9]{2}:[0-9]{2}(?=\s)"
 MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 NOMINAL_YEAR = 2018
 
+# The start of any line of sshd's, whatever its message (stamp, host).
+ORIGIN = r"^(\w{3}\s+\d+\s[\d:]+)\s(\S+)\ssshd\[\d+\]:\s"
+ORIGIN_HOST_GROUP = 2
+
 # Unicode character classes, and only a line feed ends a line.
 _FLAGS = "(?Ud)"
 
@@ -51,9 +56,9 @@ def capture(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(text, _FLAGS + pattern, group)
 
 
-def stamp_parts(line: Column) -> Column:
+def stamp_parts(line: Column, pattern: str = STAMP) -> Column:
     """Month name, day, hour, minute and second of a line's stamp, as an array of text."""
-    return F.split(capture(line, STAMP, 0), _FLAGS + r"[\s:]+")
+    return F.split(capture(line, pattern, 0), _FLAGS + r"[\s:]+")
 
 
 def stamp_time(parts: Column, year: Column | int = NOMINAL_YEAR) -> Column:

@@ -47,14 +47,18 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return placed.select(rank.alias("rank_no"), *rows.columns)
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Each group's distinct non-null values, for use with `value_at`.
 
     `running` counts the group's rows up to and including the value and `overall` all its rows.
-    Unlike Spark's exact percentile, no task has to hold a whole group.
+    Unlike Spark's exact percentile, no task has to hold a whole group. `weight` names a column
+    that says how many rows each one stands for.
     """
     number = F.col(value)
-    histogram = rows.where(number.isNotNull()).groupBy(*keys, value).count()
+    size = F.sum(weight) if weight else F.count("*")
+    histogram = rows.where(number.isNotNull()).groupBy(*keys, value).agg(size.alias("count"))
     magnitude = F.floor(F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
     signed = F.when(number < 0, -magnitude).otherwise(magnitude)
     return with_running_sum(histogram, keys, [value], signed, "count")

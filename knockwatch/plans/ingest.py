@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import sum_or_zero
 from knockwatch.functions.json_lines import encode_record
-from knockwatch.operators import log_lines
+from knockwatch.operators import feeds, log_lines
 from knockwatch.plans.result import JobResult, listings
 from knockwatch.sources.outputs import in_few_files, observed
 from knockwatch.sources.scratch import stage_measured
@@ -41,3 +41,9 @@ def study_threshold(lines: DataFrame, window_seconds: int = 300, top: int = 15)
     }
     totals = {"failures": figures["failures"], "distinct source-window pairs": figures["pairs"]}
     return JobResult(peaks, {**totals, **listings(rankings, top)})
+
+
+def audit_feeds(lines: DataFrame, now: int) -> JobResult:
+    """Check each host's feed for silences up to `now` and for a wrong clock, parsing it once."""
+    seen, figures = stage_measured(feeds.readings(lines), "readings", lines=sum_or_zero("lines"))
+    return JobResult(feeds.audit(seen, now), {"lines of sshd": figures["lines"]})

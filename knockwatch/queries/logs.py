@@ -83,6 +83,15 @@ def highest_log_peaks(spark: SparkSession, data_dir: str, count: int = 15) -> Da
     return log_lines.highest_peaks(peaks, count)
 
 
+def audit_log_feeds(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
+    """Audit each host's log feed for silences and a wrong clock.
+
+    Missing or misdated lines look like calm. `clock_offset_seconds` is the median by which a host's
+    stamps are ahead of their reading, and a silence may also run from its last line to `now`.
+    """
+    return ingest.audit_feeds(_lines(spark, data_dir), now).table
+
+
 def logs_to_priority_list(
     spark: SparkSession, data_dir: str, now: int = NOW, last_batch_run: int = LAST_BATCH_RUN
 ) -> DataFrame:

@@ -89,3 +89,23 @@ SELECT source_ip,
         AS category,
     coalesce(n, 0) AS failed, window_start, window_count
 FROM offenders FULL JOIN live USING (source_ip)"""
+
+AUDIT_LOG_FEEDS = rf"""
+WITH headed AS (
+    SELECT regexp_extract(line, '^(\w{{3}}\s+\d+\s[\d:]+)\s(\S+)\ssshd\[\d+\]:\s',
+            ['stamp', 'host']) AS head,
+        epoch_us(date_trunc('second', read_at)) // 1000000 AS read_time,
+        year(make_timestamp(epoch_us(read_at))) AS read_year
+    FROM sshd_lines),
+timed AS (
+    SELECT head.host AS host, read_time,
+        read_time - lag(read_time) OVER (PARTITION BY head.host ORDER BY read_time) AS step,
+        [epoch(try_strptime(y || ' ' || head.stamp, '%Y %b %d %H:%M:%S')) - read_time
+            FOR y IN range(read_year - 1, read_year + 2)
+            IF regexp_matches(head.stamp, '^[A-Z][a-z][a-z].*\s\d\d:\d\d:[0-5]\d$')] AS shifts,
+        list_min([[abs(s), s] FOR s IN shifts IF s IS NOT NULL])[2] AS shift
+    FROM headed WHERE head.host <> '')
+SELECT host, count(*) AS lines, count(*) - count(shift) AS bad_stamps,
+    median(shift) AS clock_offset_seconds, max(read_time) AS last_read,
+    greatest(max(step), {NOW} - last_read, 0) AS longest_silence_seconds
+FROM timed GROUP BY host"""
