@@ -38,9 +38,11 @@ from knockwatch.sources.tables import read_table
 from knockwatch.sources.text_files import read_log_lines, stream_log_lines
 from knockwatch.sources.views import read_view
 from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
+from knockwatch.streaming.batch_log import SummarizedAlerts
 from knockwatch.streaming.consumer import Consumer
 from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
 from knockwatch.streaming.landing import RawLanding
+from knockwatch.streaming.self_expiring import SelfExpiringStore
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
 from knockwatch.streaming.watermarked import (
@@ -53,6 +55,8 @@ from knockwatch.streaming.watermarked import (
 CONSUMERS = {
     "landing": RawLanding,
     "alerts": SpeedLayer,
+    "summarized-alerts": SummarizedAlerts,
+    "self-expiring": SelfExpiringStore,
     "log-alerts": LogAlerts,
     "early-alerts": EarlyAlerts,
     "closed-alerts": ClosedWindowAlerts,

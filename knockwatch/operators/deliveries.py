@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import leader, let, with_pinned
+from knockwatch.functions.columns import leader, let, named, with_pinned
 from knockwatch.functions.json_lines import CORE_FIELDS, decode_records, decoded_record
 from knockwatch.functions.text import is_padded_base64, lenient_base64
 from knockwatch.functions.times import HOUR, floor_to, period_start, record_millis, record_time
@@ -70,31 +70,31 @@ def payload_digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("digest")
 
 
-def batch_summaries(batches: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """Per batch: records, failures, store calls with and without batching, and lag percentiles.
+def summarized_batches(batches: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Per batch: `processed`, `counted_failed`, lag percentiles, and the `failures` themselves.
 
-    A batch is one row, so it is summed up where it lies and nothing is shuffled.
+    Each failure has its `lag`, its store `key` of source and bucket, and its `ms`. A batch is one
+    row, so it is summed up where it lies and nothing is shuffled.
     """
 
     def failure(record: Column) -> Column:
         def described(millis: Column) -> Column:
             bucket = period_start(millis, rule.bucket_seconds)
-            key = F.struct(record["source_ip"].alias("source_ip"), bucket).alias("key")
-            return F.when(millis.isNotNull(), F.struct(lag_ms(millis).alias("lag"), key))
+            key = F.struct(*named(source_ip=record["source_ip"], bucket=bucket))
+            fields = named(lag=lag_ms(millis), key=key, ms=millis)
+            return F.when(millis.isNotNull(), F.struct(*fields))
 
         return let(_failure_millis(*[record[field] for field in CORE_FIELDS]), described)
 
     records = F.transform(F.transform("records.payload", _text_of), lambda t: decoded_record(t))
     failures = F.sort_array(F.array_compact(F.transform(records, failure)))
     counted = F.size("failures").cast("bigint")
-    updates = F.size(F.array_distinct("failures.key"))
-    lookups = F.size(F.array_distinct("failures.key.source_ip"))
     return with_pinned(batches, failures=failures).select(
         "batch_id",
+        "handled_at",
+        "failures",
         F.size("records").cast("bigint").alias("processed"),
         counted.alias("counted_failed"),
-        (updates + lookups).cast("bigint").alias("store_calls"),
-        (counted * 2).alias("store_calls_unbatched"),
         *[
             F.get("failures.lag", nearest_rank(percent, counted).cast("int")).alias(name)
             for name, percent in LAG_PERCENTS.items()
@@ -102,6 +102,20 @@ def batch_summaries(batches: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataF
     )
 
 
+def batch_summaries(batches: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Per batch: records, failures, store calls with and without batching, and lag percentiles."""
+    updates = F.size(F.array_distinct("failures.key"))
+    lookups = F.size(F.array_distinct("failures.key.source_ip"))
+    return summarized_batches(batches, rule).select(
+        "batch_id",
+        "processed",
+        "counted_failed",
+        (updates + lookups).cast("bigint").alias("store_calls"),
+        (F.col("counted_failed") * 2).alias("store_calls_unbatched"),
+        *LAG_PERCENTS,
+    )
+
+
 def batch_buckets(failures: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """What each batch adds per source and bucket, and whether that `is_newest` for the source.
 

@@ -61,19 +61,35 @@ def minute_statistics(points: DataFrame) -> DataFrame:
 
 def batch_lags(logs: DataFrame) -> DataFrame:
     """The lag figures of every logged batch summary that has a median lag."""
-    lags = {field: json_number(json_field(field)) for field, _ in TIER_LAGS.values()}
+    lags = _logged_lags()
     summaries = with_pinned(_with_fields(logs, *lags), **lags).where("lag_ms_p50 IS NOT NULL")
     return summaries.select("deployment_id", "logged_at", *lags)
 
 
+def latency_by_minute(logs: DataFrame) -> DataFrame:
+    """Per clock minute with logged batch summaries: their number, totals and `TIER_LAGS`."""
+    counts = {field: json_integer(json_field(field)) for field in ("processed", "counted_failed")}
+    lags = _logged_lags()
+    summaries = (
+        with_pinned(_with_fields(logs, *counts, *lags), **counts, **lags)
+        .dropna(subset=list(counts))
+        .withColumn("minute_start", floor_to(F.unix_seconds("logged_at"), MINUTE))
+    )
+    totals = summaries.groupBy("minute_start").agg(
+        F.count("*").alias("summaries"), *[F.sum(field).alias(field) for field in counts]
+    )
+    return totals.join(_lag_percentiles(summaries, "minute_start"), "minute_start", "left")
+
+
 def tier_report(tiers: DataFrame, points: DataFrame, lags: DataFrame) -> DataFrame:
     """Each tier's `TIER_FIGURES`, and its `TIER_LAGS` from `batch_lags`; null without values."""
     incoming, *other_figures = TIER_FIGURES
     shown = [incoming, "achieved_rate", *other_figures, *TIER_LAGS]
     periods = _periods(tiers)
+    period_lags = periods.join(lags.withColumnRenamed("logged_at", "at"))
     return (
         _with_figures(tiers, periods, points, *TIER_FIGURES)
-        .join(_tier_lags(periods, lags), _PERIOD, "left")
+        .join(_lag_percentiles(period_lags, *_PERIOD), _PERIOD, "left")
         .select("tier_id", "target_rate", "hold_seconds", *shown)
     )
 
@@ -111,6 +127,10 @@ def _with_fields(logs: DataFrame, *fields: str) -> DataFrame:
     return with_json_values(logs, F.col("message"), fields)
 
 
+def _logged_lags() -> dict[str, Column]:
+    return {field: json_number(json_field(field)) for field, _ in TIER_LAGS.values()}
+
+
 def _periods(tiers: DataFrame) -> IntervalIndex:
     def shifted(edge: str, seconds: int) -> Column:
         return F.timestamp_micros(F.unix_micros(edge) + seconds * 1_000_000)
@@ -152,18 +172,14 @@ def _with_figures(
     return tiers.join(measured, _PERIOD, "left").withColumn("achieved_rate", achieved)
 
 
-def _tier_lags(periods: IntervalIndex, lags: DataFrame) -> DataFrame:
-    """Exact percentiles over the batches' own percentiles, per period of a tier."""
+def _lag_percentiles(lags: DataFrame, *keys: str) -> DataFrame:
+    """The `TIER_LAGS` per group: exact percentiles over the batches' own percentiles."""
     stacked = ", ".join(f"{percent}, {field}" for field, percent in TIER_LAGS.values())
-    samples = (
-        periods.join(lags.withColumnRenamed("logged_at", "at"))
-        .selectExpr(*_PERIOD, f"stack({len(TIER_LAGS)}, {stacked}) AS (percent, lag)")
-        .where(is_finite(F.col("lag")))
-    )
+    samples = lags.selectExpr(*keys, f"stack({len(TIER_LAGS)}, {stacked}) AS (percent, lag)")
     reached = F.col("running") > nearest_rank(F.col("percent"), F.col("overall"))
     picks = [
         F.expr(f"min(lag) FILTER (WHERE percent = {percent}) AS {name}")
         for name, (_, percent) in TIER_LAGS.items()
     ]
-    ranked = value_ranks(samples, [*_PERIOD, "percent"], "lag")
-    return ranked.where(reached).groupBy(*_PERIOD).agg(*picks)
+    ranked = value_ranks(samples.where(is_finite(F.col("lag"))), [*keys, "percent"], "lag")
+    return ranked.where(reached).groupBy(*keys).agg(*picks)

@@ -12,6 +12,7 @@ from knockwatch.sources.tables import is_table, read_alerts, read_table
 from knockwatch.sources.text_files import read_lines
 from knockwatch.sources.versions import Versions
 from knockwatch.streaming.alerts import WindowAlerts
+from knockwatch.streaming.batch_log import LOG_TABLE, SummarizedAlerts
 from knockwatch.streaming.consumer import Consumer
 from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
 from knockwatch.streaming.store import StoredCounts
@@ -62,7 +63,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_consumer_log(spark: SparkSession, path: str, deployment_id: int) -> DataFrame:
-    """A table of handler logs, or the summaries in a consumer's own log under a deployment's id."""
+    """A table of handler logs, or under a deployment's id a consumer's folder or its text log."""
+    if FileSystem(spark, path).exists(join(path, LOG_TABLE)):
+        return SummarizedAlerts(spark, path).log(deployment_id)
     if is_table(spark, path):
         return read_table(spark, path, "handler_logs")
     message = F.regexp_extract("line", r"\{.*", 0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from knockwatch.operators.load_tests import latency_by_minute
 from knockwatch.operators.reputation import failure_counts
 from knockwatch.plans.end_to_end import feed_both_layers
 from knockwatch.settings import DEFAULT_RULE, AlertRule
@@ -10,9 +11,11 @@ from knockwatch.sources.scratch import scratch_folder
 from knockwatch.sources.tables import load, stream_table, table_path
 from knockwatch.sources.text_files import stream_log_lines
 from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
+from knockwatch.streaming.batch_log import SummarizedAlerts
 from knockwatch.streaming.consumer import Consumer
 from knockwatch.streaming.counts import DistinctBucketCounts, ExpiringCounts
 from knockwatch.streaming.landing import RawLanding
+from knockwatch.streaming.self_expiring import SelfExpiringStore
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
 from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
@@ -136,6 +139,28 @@ def stream_expiring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(ExpiringCounts(spark, scratch_folder(spark, "expiring_counts")), data_dir)
 
 
+def stream_self_expiring_store(
+    spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
+    """Alert from a store that deletes old counts and alerts by itself, and list all that it holds.
+
+    A row goes once any batch is handled an hour after its start. Counts stay as long as alerts do,
+    so that late failures still complete every live alert.
+    """
+    consumer = SelfExpiringStore(spark, scratch_folder(spark, "self_expiring"), rule)
+    return _consume(consumer, data_dir)
+
+
+def stream_latency_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have the alerting consumer log each batch, and report its latency per minute from that log.
+
+    A lag runs from a failure's stamp to its handling. The figures are percentiles of the batches'
+    own percentiles, and null for a minute without failures.
+    """
+    consumer = SummarizedAlerts(spark, scratch_folder(spark, "summarized_alerts"))
+    return latency_by_minute(consumer.drain(_batches(spark, data_dir)).log())
+
+
 def stream_dual_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and count one stream independently, and compare the failures that each side saw.
 

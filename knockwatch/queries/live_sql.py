@@ -1,5 +1,6 @@
 """DuckDB statements of what the stream consumers hold once the stream has been consumed."""
 
+from knockwatch.queries.deliveries_sql import BATCH_HANDLER_SUMMARY
 from knockwatch.queries.shared_sql import (
     ALERTS,
     HISTORY_VIEW,
@@ -108,3 +109,22 @@ SELECT b.shard, {floored("epoch(b.handled_at)", 60)} AS minute_start,
     avg(epoch_us(b.handled_at) - epoch_us(arrived_at)) / 1000 AS age_avg_ms,
     max(epoch_us(b.handled_at) - epoch_us(arrived_at)) / 1000 AS age_max_ms
 FROM stream_batches b LEFT JOIN listed USING (batch_id) GROUP BY ALL"""
+
+STREAM_SELF_EXPIRING_STORE = f"""
+WITH {STREAM_FAILURES}, {ALERTS},
+written AS (
+    SELECT source_ip, 'count' AS kind, bucket AS start_second, fail_count AS failures,
+        bucket + 360 AS ttl
+    FROM buckets
+    UNION ALL
+    SELECT source_ip, 'alert', window_start, window_count, window_start + 3600 FROM alerts)
+SELECT * FROM written
+WHERE (start_second + 3600) * 1000000 > (SELECT max(epoch_us(handled_at)) FROM stream_batches)"""
+
+STREAM_LATENCY_LOG_REPORT = f"""
+SELECT {floored("epoch(handled_at)", 60)} AS minute_start, count(*) AS summaries,
+    sum(processed)::BIGINT AS processed, sum(counted_failed)::BIGINT AS counted_failed,
+    list(lag_ms_p50 ORDER BY lag_ms_p50)[50 * count(lag_ms_p50) // 100 + 1] AS batch_lag_p50_ms,
+    list(lag_ms_p95 ORDER BY lag_ms_p95)[95 * count(lag_ms_p95) // 100 + 1] AS batch_lag_p95_ms,
+    max(lag_ms_max) AS batch_lag_max_ms
+FROM ({BATCH_HANDLER_SUMMARY}) JOIN stream_batches USING (batch_id) GROUP BY minute_start"""

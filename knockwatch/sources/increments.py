@@ -106,6 +106,7 @@ class IncrementalTable:
         # A complete folder never changes, so what has been looked up about it stays true.
         self._days: dict[_Folder, set[str]] = {}
         self._deadlines: dict[_Folder, int | None] = {}
+        self._earliest: dict[_Folder, int | None] = {}
 
     def read(self, slots: Collection[int] | None = None) -> DataFrame:
         """The current rows, one per key; with `slots`, only those timed in one of them."""
@@ -172,6 +173,25 @@ class IncrementalTable:
                 self._deadlines[empty] = None
                 self._files.write_marker(self._files.claim(self._path_of(empty)), "_SUCCESS", "")
 
+    def trim(self, since: int, before_step: int) -> None:
+        """Delete every row of earlier steps that is timed before `since`, and free its storage.
+
+        The folders after the last one that holds such a row are left alone.
+        """
+
+        def is_stale(folder: _Folder) -> bool:
+            if folder not in self._earliest:
+                (self._earliest[folder],) = self._rows([folder]).agg(F.min(time)).first()
+            return self._earliest[folder] is not None and self._earliest[folder] < since
+
+        time = F.col(self.layout.time)
+        earlier = [folder for folder in self._current() if folder.last < before_step]
+        while earlier and not is_stale(earlier[-1]):
+            earlier.pop()
+        if earlier:
+            self._rewrite(earlier, time >= since)
+        self._discard_superseded()
+
     def roll_up(self, before_step: int) -> None:
         """Combine the folders of each finished run of steps. A row is copied twice at most."""
         self._discard_superseded()
@@ -263,7 +283,7 @@ class IncrementalTable:
         """Remove the covered folders that this run wrote, and forget what is known of all."""
         for path in self.superseded():
             self._files.discard(path)
-            for known in (self._days, self._deadlines):
+            for known in (self._days, self._deadlines, self._earliest):
                 known.pop(_Folder.parse(path.rpartition("/")[2]), None)
 
 

@@ -27,9 +27,11 @@ from knockwatch.sources import increments
 from knockwatch.sources.tables import load, stream_table, table_path
 from knockwatch.sources.text_files import stream_log_lines
 from knockwatch.streaming.alerts import EarlyAlerts, LivePriority, LogAlerts, SpeedLayer
+from knockwatch.streaming.batch_log import SummarizedAlerts
 from knockwatch.streaming.consumer import drain_together
 from knockwatch.streaming.counts import BucketCounts, DistinctBucketCounts, ExpiringCounts
 from knockwatch.streaming.landing import JsonLinesLanding, RawLanding
+from knockwatch.streaming.self_expiring import SelfExpiringStore
 from knockwatch.streaming.store import StoredAlerts, StoredCounts
 from knockwatch.streaming.views import AttackSessions, LagMonitor, RunningView
 from knockwatch.streaming.watermarked import ClosedBucketCounts, ClosedWindowAlerts
@@ -53,6 +55,7 @@ CONSUMERS = {
     "speed_layer_alerts": SpeedLayer,
     "stream_live_priority": LivePriority,
     "stream_expiring_counts": ExpiringCounts,
+    "stream_self_expiring_store": SelfExpiringStore,
     "stream_logs_to_alerts": LogAlerts,
     "stream_dedup_bucket_counts": DistinctBucketCounts,
     "resume_alerts_from_state": StoredAlerts,
@@ -144,7 +147,7 @@ def survivors(spark, odd_dir, tmp_path_factory):
         stream = feed.deliver_shuffled(odd_dir, files=3)
         return drained_despite_crashes(partial(make, kind, str(folder / "consumer")), stream)
 
-    kinds = [*CONSUMERS.values(), EarlyAlerts]
+    kinds = [SummarizedAlerts, *CONSUMERS.values(), EarlyAlerts]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         patch.setattr(increments, "ROLL_UP_STEPS", 3)
         return {kind: pool.submit(run, kind, tmp_path_factory.mktemp("stream")) for kind in kinds}
@@ -166,6 +169,13 @@ def test_early_alerts_are_the_final_ones_with_the_count_known_then(survivors, od
     assert all(50 <= alert[2] <= finals[alert[:2]] for alert in early)
 
 
+def test_crashes_neither_lose_nor_repeat_a_logged_summary(survivors, odd_dir):
+    consumer = survivors[SummarizedAlerts].result()
+    report = load_tests.latency_by_minute(consumer.log())
+    assert_same_table(report.toArrow(), expected_table("stream_latency_log_report", odd_dir))
+    assert_same_table(consumer.result().toArrow(), expected_table("speed_layer_alerts", odd_dir))
+
+
 def test_the_stream_equals_the_batch_under_another_rule(spark, odd_dir, feed, folder):
     rule = AlertRule(threshold=70, bucket_seconds=700, window_buckets=6)
     live = SpeedLayer(spark, folder, rule).drain(feed.deliver_shuffled(odd_dir, files=4))
@@ -231,6 +241,44 @@ def test_the_load_report_reads_the_lags_in_the_consumers_own_log(spark, feed, tm
     assert rows_of(report, *load_tests.TIER_LAGS) == [(51_000, 96_000, 100_000)]
 
 
+def test_every_batch_is_summarized_in_the_form_that_the_load_report_reads(spark, feed, folder):
+    stream = feed.deliver(batch(1, 100, *map(record, range(100))), batch(2, 130))
+    SummarizedAlerts(spark, folder).drain(stream)
+    logs = read_consumer_log(spark, folder, 7)
+    _, (empty,) = rows_of(logs, "message")
+    assert json.loads(empty) == {"batch_id": 2, "processed": 0, "counted_failed": 0}
+    assert rows_of(load_tests.batch_lags(logs).drop("logged_at")) == [(7, 51_000, 96_000, 100_000)]
+    assert rows_of(load_tests.latency_by_minute(logs)) == [
+        (EPOCH + 60, 1, 100, 100, 51_000, 96_000, 100_000),
+        (EPOCH + 120, 1, 0, 0, None, None, None),
+    ]
+
+
+def test_a_self_expiring_store_completes_live_alerts_and_frees_its_storage(spark, feed, folder):
+    def stored_after(handled, *texts):
+        consumer.drain(feed.deliver(batch(feed.files, handled, *texts)))
+        rows = rows_of(consumer.result(), "kind", "start_second", "failures")
+        files = Path(folder).rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == len(rows)
+        return [(kind, start - EPOCH, failures) for kind, start, failures in rows]
+
+    consumer = SelfExpiringStore(spark, folder, AlertRule(threshold=3))
+    assert stored_after(280, record(270), record(271)) == [("count", 270, 2)]
+    assert stored_after(3599.9, record(0)) == [("alert", 0, 3), ("count", 0, 1), ("count", 270, 2)]
+    assert stored_after(3600) == [("count", 270, 2)]
+    assert stored_after(300, record(1), *[record(30)] * 3) == [("count", 30, 3), ("count", 270, 2)]
+    assert stored_after(3870) == []
+
+
+def test_a_self_expiring_store_survives_a_crash_while_it_deletes(spark, feed, folder):
+    for second in (0, 1800, 3700):
+        stream = feed.deliver(batch(feed.files, second, *[record(second), record(1000)] * 50))
+    consumer = drained_despite_crashes(partial(SelfExpiringStore, spark, folder), stream)
+    counts = [("count", EPOCH + start, n) for start, n in ((990, 150), (1800, 50), (3690, 50))]
+    expected = [("alert", start - 270, n) for _, start, n in counts] + counts
+    assert rows_of(consumer.result(), "kind", "start_second", "failures") == expected
+
+
 def test_a_micro_batch_writes_only_its_own_change_and_old_state_goes_by_itself(
     spark, feed, folder, monkeypatch
 ):
