@@ -270,6 +270,16 @@ def test_a_self_expiring_store_completes_live_alerts_and_frees_its_storage(spark
     assert stored_after(3870) == []
 
 
+def test_a_self_expiring_store_stays_small_while_it_is_rolled_up(spark, feed, folder, monkeypatch):
+    monkeypatch.setattr(increments, "ROLL_UP_STEPS", 2)
+    for second in range(0, 10_800, 1200):
+        stream = feed.deliver(batch(feed.files, second, record(second), record(second - 1200)))
+    consumer = SelfExpiringStore(spark, folder).drain(stream)
+    expected = [(EPOCH + 7200, 2), (EPOCH + 8400, 2), (EPOCH + 9600, 1)]
+    assert rows_of(consumer.result(), "start_second", "failures") == expected
+    assert sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")) <= 5
+
+
 def test_a_self_expiring_store_survives_a_crash_while_it_deletes(spark, feed, folder):
     for second in (0, 1800, 3700):
         stream = feed.deliver(batch(feed.files, second, *[record(second), record(1000)] * 50))
