@@ -1,6 +1,8 @@
 """Jobs that check, compact and copy the landing zone. None of them changes it."""
 
 from datetime import date
+from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from knockwatch.functions.times import floor_div
 from knockwatch.operators import quality, reputation
 from knockwatch.plans.result import JobResult, listings
 from knockwatch.schemas import RECORD_COLUMNS, RECORD_FIELDS
+from knockwatch.session import overridden
 from knockwatch.sources.filesystem import FileSystem, join
 from knockwatch.sources.landing import RAW, LandingError, land_records, numbered_lines, read_landing
 from knockwatch.sources.outputs import ONLY_WRITTEN_PARTITIONS, in_few_files, publish, require_apart
@@ -24,6 +27,9 @@ _KINDS = ("records", "rejected")
 # Lines travel in pieces of at most this many while they are being multiplied.
 _LINES_PER_PIECE = 1000
 
+# Pieces are large rows, of which Spark's usual batch would take hundreds of megabytes.
+_PIECES_PER_BATCH = 32
+
 
 def smoke_check(spark: SparkSession, landing: str) -> JobResult:
     """Discover the fields and types of the landed records; passes if all are the agreed ones.
@@ -101,9 +107,7 @@ def replicate(
     pieces, original = stage_measured(
         _in_pieces(read_landing(spark, landing, day)), "pieces", records=sum_or_zero("records")
     )
-    copy = F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")
-    multiplied = in_few_files(pieces.select("piece", copy), "copy")
-    publish(multiplied, output, "text", {"compression": compression}, ["copy"])
+    _write_copies(pieces, output, copies, compression)
 
     copied = quality.landed_records(read_landing(spark, output)).where(quality.has_source())
     counted = reputation.source_counts(copied)
@@ -180,3 +184,25 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
         )
         .select("piece", "records")
     )
+
+
+def _write_copies(pieces: DataFrame, output: str, copies: int, compression: str) -> None:
+    """Stream every piece into each folder `copy=N`, so that no copy is shuffled or sorted.
+
+    The pieces are scanned once per group of copies, and a task keeps a file open for each copy of
+    its group. Groups of the square root of `copies` keep both the scans and the open files few.
+    """
+    size = isqrt(copies)
+
+    def group(first: int) -> DataFrame:
+        numbers = F.sequence(F.lit(first), F.lit(min(first + size - 1, copies)))
+        return pieces.select("piece", F.explode(numbers).alias("copy"))
+
+    multiplied = reduce(DataFrame.union, map(group, range(1, copies + 1, size)))
+    settings = {
+        # A task sorts the rest of its rows as soon as it has this many files open.
+        "spark.sql.maxConcurrentOutputFileWriters": str(size + 1),
+        "spark.sql.parquet.columnarReaderBatchSize": str(_PIECES_PER_BATCH),
+    }
+    with overridden(pieces.sparkSession, settings):
+        publish(multiplied, output, "text", {"compression": compression}, ["copy"])

@@ -177,6 +177,27 @@ def test_copies_are_whole_and_never_go_into_the_zone(spark, tmp_path, zone, outp
         landing.replicate(spark, zone, f"{zone}/raw/copies", DAY)
 
 
+@pytest.mark.parametrize("copies", [1, 11])
+def test_copies_reach_their_files_without_a_shuffle_or_a_sort(
+    spark, tmp_path, monkeypatch, zone, output, copies
+):
+    def checked_publish(rows, *arguments):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        files = rows.selectExpr("spark_partition_id() AS task", "copy").distinct()
+        most_open = max(row["count"] for row in files.groupBy("task").count().collect())
+        assert most_open < int(spark.conf.get(writers))
+        return publish(rows, *arguments)
+
+    publish, writers = landing.publish, "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(writers)
+    monkeypatch.setattr(landing, "publish", checked_publish)
+    landing.replicate(spark, zone, output, date(2026, 1, 3), copies)
+    original = (tmp_path / "zone/raw/2026/01/03/23/a").read_text().splitlines()
+    written = {folder.name: written_lines(folder) for folder in tmp_path.glob("output/copy=*")}
+    assert written == {f"copy={number + 1}": original for number in range(copies)}
+    assert spark.conf.get(writers) == earlier
+
+
 def test_a_line_break_inside_a_line_does_not_split_its_copies(spark, tmp_path, output):
     lines = [record(0).replace(", ", ",\r"), f"{record(1)}\n{record(2)}"]
     rows = [("raw/2026/01/04/00/a", number, line) for number, line in enumerate(lines, 1)]
