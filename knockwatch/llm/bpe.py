@@ -7,17 +7,17 @@ bounded size that every task gets; any other word is folded where it stands. No
 
 import base64
 import json
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import inf
 from pathlib import Path
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import let
 from knockwatch.llm.corpus import concat_bytes, whole_text
 from knockwatch.sources.scratch import stage
 
@@ -30,8 +30,17 @@ _LONGEST_DICTIONARY_WORD = 32
 # A fold cannot stop early, so its steps come in batches that double from this size and are skipped.
 _FIRST_STEPS = 16
 
-# The rank of the piece of a word between two cuts.
-_Rank = Callable[[Column, Column], Column]
+# Up to this many bytes, it costs more to batch steps and to look for equal merges than it saves.
+_SHORT_WORD = 32
+
+# Taken off the rank of a merge, so that merges are negative and can share an array with ids.
+_PENDING = 1 << 30
+
+# Most merges join low ids; this stride for the left one spreads them over all buckets.
+_STRIDE = 251
+
+# The pending merge of a left and a right id, or null.
+_Merge = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -62,17 +71,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = 320_
     The size of the dictionary changes the speed but never the result.
     """
     words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
-    ranks = _rank_map(vocabulary)
+    merges = _merge_table(docs.sparkSession, vocabulary)
+    buckets = dictionary_words // 3 + 1
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), dictionary_words)
-    folded = frequent.withColumn("ids", let(ranks, lambda ranks: _fold(F.col("word"), ranks)))
-
-    def ids(dictionary: Column, ranks: Column) -> Column:
-        return F.transform(words, lambda w: F.coalesce(_find(dictionary, w), _fold(w, ranks)))
 
     # A subquery may not be written inside a lambda, but Spark moves it there from a column.
-    with_dictionary = docs.withColumn("ids", _as_one_map(folded, dictionary_words // 3 + 1))
-    per_word = let(F.col("ids"), lambda known: let(ranks, lambda ranks: ids(known, ranks)))
-    return with_dictionary.withColumn("ids", F.flatten(per_word))
+    word_ids = _bind(F.col("ids"), lambda merges: _fold(F.col("word"), merges, vocabulary))
+    folded = frequent.withColumn("ids", merges).withColumn("ids", word_ids)
+    tables = F.struct(_as_one_map(folded, buckets).alias("known"), merges.alias("merges"))
+
+    def text_ids(tables: Column) -> Column:
+        def ids(word: Column) -> Column:
+            known = tables["known"][_word_bucket(word, buckets)][word]
+            return F.coalesce(known, _fold(word, tables["merges"], vocabulary))
+
+        return F.flatten(F.transform(words, ids))
+
+    return docs.withColumn("ids", tables).withColumn("ids", _bind(F.col("ids"), text_ids))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -82,65 +97,86 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return concat_bytes(F.transform(ids, lambda rank: tokens[rank]))
 
 
-def _fold(word: Column, ranks: Column) -> Column:
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` applied to `value`, which is computed once, as the finish of a fold over nothing.
+
+    Unlike `let`, this does not copy the result, which matters for arrays made in every step.
+    """
+    return F.aggregate(F.array().cast("array<int>"), value, lambda bound, _: bound, body)
+
+
+def _fold(word: Column, merges: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one word.
 
-    The state is the `cuts` around its pieces, as places in its hex digits, and for each cut the
-    rank `across` it: that of the two pieces beside it together, or null.
+    The state is one array: the ids of the pieces, and on either side of each the pending merge with
+    its neighbour, or null. Its least item is thus the next merge, and the rank of that the new id.
     """
 
-    def fold(digits: Column) -> Column:
-        def rank(start: Column, end: Column) -> Column:
-            return _find(ranks, digits.substr(start + 1, end - start))
+    def merge_of(left: Column, right: Column) -> Column:
+        return merges[(left * _STRIDE + right) % len(vocabulary.tokens)][left]
 
-        def merge(state: Column, _: Column) -> Column:
-            place = F.array_position(state["across"], F.array_min(state["across"])).cast("int") - 1
-            return let(place, lambda n: F.when(n > 0, _merged(state, n, rank)).otherwise(state))
+    def steps(state: Column, count: Column, merged: Callable[..., Column]) -> Column:
+        def step(state: Column, _: Column) -> Column:
+            def at(place: Column) -> Column:
+                is_pending = F.element_at(state, place) < 0
+                return F.when(is_pending, merged(state, place, merge_of)).otherwise(state)
 
-        def merge_batch(state: Column, number: Column) -> Column:
-            steps = F.least(F.size(state["cuts"]) - 2, F.pow(2, number) * _FIRST_STEPS).cast("int")
-            merged = F.aggregate(F.array_repeat(number, steps), state, merge)
-            return F.when(F.array_min(state["across"]).isNull(), state).otherwise(merged)
+            return _bind(F.array_position(state, F.array_min(state)).cast("int"), at)
 
-        def piece_ranks(state: Column) -> Column:
-            cuts = state["cuts"]
-            return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, n: rank(cuts[n], end))
+        return F.aggregate(F.array_repeat(F.lit(0), count), state, step)
 
-        single_bytes = F.sequence(F.lit(0), F.octet_length(digits), F.lit(2))
-        batches = F.sequence(F.lit(0), F.log2(1 + F.octet_length(word) / _FIRST_STEPS).cast("int"))
-        return F.aggregate(batches, _ranked(single_bytes, rank), merge_batch, piece_ranks)
+    def batch(state: Column, number: Column) -> Column:
+        count = F.least(F.size(state) / 2, F.pow(2, number) * _FIRST_STEPS).cast("int")
+        return F.when(F.array_min(state) < 0, steps(state, count, _all_merged)).otherwise(state)
 
-    return let(F.hex(word).cast("binary"), fold)
+    length = F.octet_length(word)
+    start = _with_merges(_byte_ids(word, vocabulary), merge_of)
+    batches = F.sequence(F.lit(0), F.log2(1 + length / _FIRST_STEPS).cast("int"))
+    one_by_one = F.when(length <= _SHORT_WORD, steps(start, length - 1, _merged))
+    return F.filter(one_by_one.otherwise(F.aggregate(batches, start, batch)), lambda n: n >= 0)
 
 
-def _ranked(cuts: Column, rank: _Rank) -> Column:
-    def with_ranks(cuts: Column) -> Column:
-        across = F.transform(cuts, lambda _, n: rank(F.get(cuts, n - 1), F.get(cuts, n + 1)))
-        return F.struct(cuts.alias("cuts"), across.alias("across"))
+def _byte_ids(word: Column, vocabulary: Vocabulary) -> Column:
+    """The id of each byte of a word. Latin-1 has one character for every byte."""
+    ranks = {token[0]: rank for rank, token in enumerate(vocabulary.tokens) if len(token) == 1}
+    ids = F.from_json(F.lit(json.dumps([ranks[byte] for byte in range(256)])), "array<int>")
+    characters = F.array_remove(F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), "")
+    return F.transform(characters, lambda character: ids[F.ascii(character)])
 
-    return let(cuts, with_ranks)
 
+def _with_merges(ids: Column, merge_of: _Merge) -> Column:
+    """The state of a fold whose pieces have these `ids`."""
 
-def _merged(state: Column, place: Column, rank: _Rank) -> Column:
-    """The state without the cut at `place`, which changes only the two ranks beside it.
+    def pairs(ids: Column) -> Column:
+        lefts = F.array_insert(ids, 1, F.lit(None).cast("int"))
+        return F.zip_with(lefts, ids, lambda left, right: F.array(merge_of(left, right), right))
 
-    If further cuts have the same rank, all go at once, so that a long word takes no more steps than
-    it has different merges.
-    """
-    cuts, across = state["cuts"], state["across"]
+    return F.flatten(_bind(ids, pairs))
 
-    def cut(shift: int) -> Column:
-        return F.get(cuts, place + shift)
 
-    beside = F.array(rank(cut(-2), cut(1)), rank(cut(-1), cut(2)))
-    before, after = F.slice(across, 1, place - 1), F.slice(across, place + 3, F.size(cuts))
-    patched = F.concat(before, beside, after)
-    without_one = F.struct(F.array_remove(cuts, cuts[place]).alias("cuts"), patched.alias("across"))
+def _merged(state: Column, place: Column, merge_of: _Merge) -> Column:
+    """The state after the merge at `place`, from 1, which changes only the two merges beside it."""
+    joined = F.element_at(state, place) + _PENDING
+    left, right = F.get(state, place - 4), F.get(state, place + 2)
+    patch = F.array(merge_of(left, joined), joined, merge_of(joined, right))
+    before, after = F.slice(state, 1, place - 3), F.slice(state, place + 3, F.size(state))
+    return F.flatten(F.array(before, patch, after))
 
-    equals = F.filter(cuts, lambda _, n: across[n] == across[place])
-    without_all = F.array_except(cuts, let(equals, lambda equals: _apart(equals, cut(1) - cut(-1))))
-    is_alone = F.size(F.array_remove(across, across[place])) + 1 == F.size(cuts)
-    return F.when(is_alone, without_one).otherwise(_ranked(without_all, rank))
+
+def _all_merged(state: Column, place: Column, merge_of: _Merge) -> Column:
+    """Like `_merged`, but all merges of that rank go at once.
+
+    A long word therefore takes no more steps than it has different merges.
+    """
+    merge = F.element_at(state, place)
+    pieces = F.sequence(F.lit(1), F.size(state) - 3, F.lit(2))
+    rights = F.filter(pieces, lambda n: state[n - 1] == merge)
+    kept = F.array_except(pieces, _bind(rights, lambda rights: _apart(rights, F.lit(4))))
+    ids = F.transform(
+        kept, lambda n: F.when(state[n + 1] == merge, merge + _PENDING).otherwise(state[n])
+    )
+    is_alone = F.size(F.array_remove(state, merge)) + 1 == F.size(state)
+    return F.when(is_alone, _merged(state, place, merge_of)).otherwise(_with_merges(ids, merge_of))
 
 
 def _apart(cuts: Column, length: Column) -> Column:
@@ -150,37 +186,63 @@ def _apart(cuts: Column, length: Column) -> Column:
     return F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last, length)))
 
 
-def _find(buckets: Column, key: Column) -> Column:
-    """Spark searches a map from end to end, so large ones are arrays of small maps by checksum."""
-    bucket = (F.crc32(key.cast("binary")) % F.size(buckets)).cast("int")
-    return buckets[bucket][key.cast("string")]
+def _merge_table(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """A subquery with the pending merge of every pair of ids that has one.
+
+    Spark searches a map from end to end, so this is an array of small maps. Their key is the left
+    id, which together with the bucket determines the right one.
+    """
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
+    buckets: list[list[tuple[int, int]]] = [[] for _ in vocabulary.tokens]
+    for token, rank in ranks.items():
+        if len(parts := _last_parts(token, ranks)) == 2:
+            left, right = (ranks[part] for part in parts)
+            buckets[(left * _STRIDE + right) % len(buckets)].append((left, rank - _PENDING))
+    filled = [bucket or None for bucket in buckets]
+    merges = pa.array([filled], pa.list_(pa.map_(pa.int32(), pa.int32())))
+    return spark.createDataFrame(pa.table({"merges": merges})).scalar()
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """A literal for `_find` from each token's hex digits to its rank."""
-    buckets: list[dict[str, int]] = [{} for _ in range(len(vocabulary.tokens) // 3)]
-    for rank, token in enumerate(vocabulary.tokens):
-        digits = token.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % len(buckets)][digits] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+def _last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The pieces of a token before its last merge; more than two if no merges lead to it.
+
+    Merges within a token come in the same order in every word, so no other two pieces ever form it.
+    """
+    parts = [token[n : n + 1] for n in range(len(token))]
+    while len(parts) > 2:
+        across = [ranks.get(left + right, inf) for left, right in pairwise(parts)]
+        if (lowest := min(across)) == inf:
+            break
+        n = across.index(lowest)
+        parts[n : n + 2] = [parts[n] + parts[n + 1]]
+    return parts
 
 
 def _frequent_words(words: DataFrame, count: int) -> DataFrame:
-    """The words used so often that there are at most `count` of them."""
+    """The words used so often that there are at most `count` of them, with their `uses`."""
     short = words.where(F.octet_length("word") <= _LONGEST_DICTIONARY_WORD)
     used = stage(short.groupBy("word").agg(F.count("*").alias("uses")), "words")
     histogram = used.groupBy("uses").count().orderBy(F.desc("uses")).take(count + 1)
     totals = accumulate(row["count"] for row in histogram)
     too_rare = next((row["uses"] for row, total in zip(histogram, totals) if total > count), 0)
-    frequent = used.where(F.col("uses") > too_rare).select("word")
+    frequent = used.where(F.col("uses") > too_rare)
     return frequent.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
 
 
+def _word_bucket(word: Column, buckets: int) -> Column:
+    return F.crc32(word.cast("binary")) % buckets
+
+
 def _as_one_map(entries: DataFrame, buckets: int) -> Column:
-    """A subquery for `_find` from the `word` of each entry to its `ids`."""
-    bucket = (F.crc32(F.col("word").cast("binary")) % buckets).alias("id")
-    filled = entries.select(bucket, F.struct("word", "ids").alias("entry"))
+    """A subquery from the `word` of each entry to its `ids`, as one small map per bucket.
+
+    The words with the most `uses` come first in each, so that most searches end at the first key.
+    """
+    bucket = _word_bucket(F.col("word"), buckets).alias("id")
+    entry = F.struct("uses", F.struct("word", "ids").alias("pair"))
+    filled = entries.select(bucket, entry.alias("entry"))
     every = filled.unionByName(entries.sparkSession.range(buckets), allowMissingColumns=True)
-    lists = every.groupBy("id").agg(F.collect_list("entry").alias("entries"))
+    by_uses = F.sort_array(F.collect_list("entry"), asc=False)["pair"]
+    lists = every.groupBy("id").agg(by_uses.alias("entries"))
     ordered = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
     return lists.select(F.transform(ordered, lambda found: F.map_from_entries(found))).scalar()

@@ -13,6 +13,7 @@ from tests.builders import ordered, rows_of
 from tests.llm.builders import corpus, with_clashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTES = [bytes([byte]) for byte in range(256)]
 
 
 def load(folder, name):
@@ -57,6 +58,27 @@ def test_the_dictionary_is_no_column_and_no_text_is_shuffled(spark, tokenizer_di
     assert plan.nodeName().startswith("Scan parquet")
 
 
+def test_a_fold_step_hashes_no_text_and_the_plan_holds_no_vocabulary(spark):
+    pairs = [bytes([left, right]) for left in range(128) for right in range(128)]
+    encoded = bpe.encode(corpus(spark, [(1, "abc")]), bpe.Vocabulary([*BYTES, *pairs]), 0)
+    projection = encoded._jdf.queryExecution().optimizedPlan().projectList().mkString()
+    assert projection.count("crc32(") == 1
+    assert len(projection) < 50_000
+
+
+def test_short_and_long_words_merge_by_rank_and_from_the_left(spark):
+    # "abc" has two splits into tokens, no merges lead to "ccc", and one rank is unused.
+    tokens = [*BYTES[::-1], b"bc", b"ab", b"aa", b"", b"abc", b"aaa", b"abab", b"aaaa", b"ccc"]
+    ranks = {token: rank for rank, token in enumerate(tokens) if token}
+    encoding = tiktoken.Encoding("abc", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    texts = [(unit * 70)[:length] for unit in ("a", "ab", "abc", "\0é") for length in range(70)]
+    texts += ["".join(rng.choices("aabc", k=length)) for length in range(4, 200)]
+
+    encoded = bpe.encode(corpus(spark, list(enumerate(texts))), bpe.Vocabulary(tokens, r"\S*"), 0)
+    assert rows_of(encoded, "doc_id", "ids") == list(enumerate(map(encoding.encode, texts)))
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         bpe.Vocabulary([b"a", b"b", b"ab"])
