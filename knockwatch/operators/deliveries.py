Halve the shuffle of missed_alerts_by_batching

Symptom: missed_alerts_by_batching wrote 122 MB of shuffle and read 125 MB for 31 MB of input.
Evidence: What a batch added to a bucket was copied into as many as ten windows and sent through the running sum. The join that made the copies ran twice, for 1,876,216 rows from 356,377 additions.
Fix: Follow a window only from the first delivery to its newest bucket, and join those rows once; what it held before is the rest of its total. replay_batch_alerts and batch_alert_attempts share this step. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 364 s, shuffle 1.61 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 80 MB; at 6 GB of input CPU 1505 -> 846 s, shuffle 9.77 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.25 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 772 -> 252 MB; with hot keys, at 1 GB of input CPU 390 -> 356 s, shuffle 1.62 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 201 -> 80 MB.

@@ -16,10 +16,14 @@ from knockwatch.operators.alerts import bucket_ages, bucket_of, window_start, wi
 from knockwatch.operators.ranking import nearest_rank
 from knockwatch.operators.windows import with_running_max, with_running_sum
 from knockwatch.settings import DEFAULT_RULE, AlertRule
+from knockwatch.sources.scratch import stage
 
 # The lag figures of a batch's summary, and the percentile that each is.
 LAG_PERCENTS = {"lag_ms_p50": 50, "lag_ms_p95": 95, "lag_ms_max": 100}
 
+# A batch without a time sorts first, as if it had been handled in this epoch second.
+_BEFORE_ALL = -(2**63)
+
 
 def listed_records(batches: DataFrame) -> DataFrame:
     """One row per listed record, with its batch's columns and its `record_no`, from 1."""
@@ -140,7 +144,7 @@ def checked_windows(additions: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Dat
         _window_progress(additions, rule)
         .groupBy("source_ip", "window_start")
         .agg(
-            F.max("overall").alias("window_count"),
+            F.max("window_count").alias("window_count"),
             F.bool_or("is_newest").alias("checked"),
             F.min(F.when(F.col("found_full"), look)).alias("raised"),
         )
@@ -243,21 +247,30 @@ def _failure_millis(producer_ts: Column, source_ip: Column, status: Column) -> C
 def _window_progress(additions: DataFrame, rule: AlertRule) -> DataFrame:
     """Each addition to the newest bucket of a due window, with the window's `running` total then.
 
-    Only windows that end up due are followed batch by batch, and an addition feeds no more of
-    them than a window has buckets.
+    Only windows that end up due are followed batch by batch, from the second in which their newest
+    bucket is `opened`. What a window held before is the rest of its `window_count`, so an addition
+    feeds a window besides its own only if it comes out of order.
     """
-    counts = additions.groupBy("source_ip", "bucket").agg(F.sum("fail_count").alias("fail_count"))
+    delivered = F.coalesce(_delivery_block(), F.lit(_BEFORE_ALL))
+    counts = additions.groupBy("source_ip", "bucket").agg(
+        F.sum("fail_count").alias("fail_count"), F.min(delivered).alias("opened")
+    )
     members = (
         with_window_counts(counts, rule)
         .where(F.col("window_count") >= rule.threshold)
-        .select("source_ip", window_start(rule), "bucket", bucket_ages(rule))
+        .select("*", window_start(rule), bucket_ages(rule))
         .withColumn("bucket", F.expr("bucket - age"))
+        .drop("fail_count")
     )
-    feeding = additions.join(members, ["source_ip", "bucket"])
+    followed = additions.join(members, ["source_ip", "bucket"]).where(delivered >= F.col("opened"))
+    # A running sum reads its rows twice, which would repeat the join and its shuffles.
+    feeding = stage(followed.drop("bucket", "opened"), "window_additions")
     window, order = ["source_ip", "window_start"], ["handled_at", "batch_id"]
+    held_before = F.col("window_count") - F.col("overall")
     return (
         with_running_sum(feeding, window, order, _delivery_block(), "fail_count")
         .where("age = 0")
+        .withColumn("running", held_before + F.col("running"))
         .withColumn("found_full", F.col("is_newest") & (F.col("running") >= rule.threshold))
     )
 

@@ -1,6 +1,7 @@
 """The alert rule and the offender list on cases small enough to work out by hand."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,13 +9,18 @@ from knockwatch import AlertRule
 from knockwatch.operators import alerts, attacks, deliveries, reputation, serving
 from knockwatch.plans.serving import serve_offenders
 from knockwatch.schemas import ALERTS, TABLES
-from tests.builders import EPOCH, batch, event, frame, record, rows_of, stamp
+from tests.builders import EPOCH, batch, event, frame, ordered, record, rows_of, stamp
 
 
 def failures_of(spark, events):
     return alerts.timed_failures(frame(spark, events, TABLES["auth_events"]))
 
 
+def additions_of(spark, batches, rule):
+    failures = deliveries.stream_failures(frame(spark, batches, TABLES["stream_batches"]))
+    return deliveries.batch_buckets(failures, rule)
+
+
 @pytest.mark.parametrize(
     ("seconds", "expected"),
     [
@@ -87,6 +93,72 @@ def test_a_consumer_that_checks_only_the_newest_bucket_misses_a_burst(spark):
     assert rows_of(missed) == [("192.0.2.1", EPOCH - 270, 60, "never_checked")]
 
 
+def test_only_a_late_addition_is_followed_in_several_windows(spark, monkeypatch):
+    def watched_sum(rows, *arguments):
+        followed.update(batch_id for (batch_id,) in rows_of(rows, "batch_id"))
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return running_sum(rows, *arguments)
+
+    running_sum, followed, plans = deliveries.with_running_sum, Counter(), []
+    monkeypatch.setattr(deliveries, "with_running_sum", watched_sum)
+    rule = AlertRule(threshold=1)
+    on_time = [batch(number, number * 30 + 1, record(number * 30)) for number in range(20)]
+    late = batch(20, 900, record(0))
+    deliveries.checked_windows(additions_of(spark, [*on_time, late], rule), rule)
+    assert followed == {**dict.fromkeys(range(20), 1), 20: rule.window_buckets}
+    assert not [plan for plan in plans if "Join" in plan]
+
+
+@pytest.mark.parametrize("rule", [AlertRule(14, 30, 10), AlertRule(3, 20, 2)])
+def test_checks_equal_a_replay_also_with_null_and_repeated_ids_and_times(scattered, rule):
+    rng, width, rows, failures = random.Random(3), rule.bucket_seconds, [], []
+    for number in range(120):
+        handled = number // 3 * 20 + rng.choice([0, 0, 0.5])
+        lags = rng.choices([-40, 0, 1, 2, 35, 200], k=rng.randrange(4))
+        listed = [(handled - lag, rng.choice(["a", "a", "b", "", None])) for lag in lags]
+        _, shard, at, records = batch(number, handled, *[record(*failure) for failure in listed])
+        batch_id = rng.choice([None, number // 2, *[number] * 8])
+        at = rng.choice([None, *[at] * 9])
+        for _ in range(rng.choice([1, 1, 1, 2])):
+            rows.append((batch_id, shard, at, records))
+            for second, source in listed:
+                if source:
+                    failures.append((at, batch_id, source, int(EPOCH + second) // width * width))
+
+    def total(seen, source, bucket):
+        return sum(ip == source and 0 <= bucket - b <= rule.reach_seconds for *_, ip, b in seen)
+
+    seen, checked, raised, attempts = [], set(), {}, Counter()
+    for at, batch_id in ordered({failure[:2] for failure in failures}):
+        delivered = [failure for failure in failures if failure[:2] == (at, batch_id)]
+        seen += delivered
+        for *_, source, bucket in set(delivered):
+            if bucket == max(b for _, id_, ip, b in failures if (id_, ip) == (batch_id, source)):
+                checked.add((source, bucket))
+                if (found := total(seen, source, bucket)) >= rule.threshold:
+                    raised.setdefault((source, bucket), (batch_id, found))
+                    attempts[batch_id] += 1
+    missed = [
+        (*key, total(seen, *key), "below_threshold" if key in checked else "never_checked")
+        for key in {failure[2:] for failure in failures} - set(raised)
+        if total(seen, *key) >= rule.threshold
+    ]
+    new = Counter(batch_id for batch_id, _ in raised.values())
+    assert raised and len({reason for *_, reason in missed}) == 2
+
+    additions = additions_of(scattered, rows, rule)
+    windows = deliveries.checked_windows(additions, rule)
+    key = "source_ip", windows.window_start + rule.reach_seconds
+    never_raised = deliveries.missed_alerts(windows)
+    assert rows_of(never_raised, *key, "window_count", "reason") == sorted(missed)
+    assert rows_of(deliveries.raised_alerts(windows), *key, "batch_id", "window_count") == ordered(
+        window + alert for window, alert in raised.items()
+    )
+    assert rows_of(deliveries.alert_attempts(additions, rule)) == ordered(
+        (batch_id, count, new[batch_id]) for batch_id, count in attempts.items()
+    )
+
+
 def test_batch_lags_are_taken_by_nearest_rank(spark):
     rows = [batch(1, 10, *[record(10 - lag / 1000) for lag in range(1, 101)]), batch(2, 10)]
     summaries = deliveries.batch_summaries(frame(spark, rows, TABLES["stream_batches"]))
