@@ -45,22 +45,30 @@ def decode_records(rows: DataFrame, text: str, fields: Sequence[str] = CORE_FIEL
     a port that is no 64-bit integer. Other non-string values read as their JSON text. Plain
     records, which are nearly all, skip the slower JSON parser.
     """
-    line, head = F.col(text), F.col("_head")
+    line, head, found = F.col(text), F.col("_head"), _sole_object(F.col("_frame"))
+    parts = {"_object": found, "_user": _plain_user(line)}
+    if "port" in fields:
+        # With this parse among the pinned columns, Spark would generate code for none of them.
+        parts["_port"] = _port_value(line, head, found)
     parsed = (
         rows.withColumn("_head", _plain_head(line))
         .withColumn("_frame", F.when(head == "", _parse_framed(line, fields)))
-        .withColumn("_object", _sole_object(F.col("_frame")))
+        .withColumns(parts)
     )
-    values = _record(line, head, F.col("_object"), fields)
-    return with_pinned(parsed, **values).drop("_head", "_frame", "_object")
+    values = _record(line, head, F.col("_object"), F.col("_user"), F.col("_port"), fields)
+    return with_pinned(parsed, **values).drop("_head", "_frame", *parts)
 
 
 def decoded_record(line: Column, fields: Sequence[str] = CORE_FIELDS) -> Column:
     """What `decode_records` adds, as one struct, for use on the items of an array."""
 
     def with_head(head: Column) -> Column:
+        def with_object(found: Column) -> Column:
+            user, port = _plain_user(line), _port_value(line, head, found)
+            return F.struct(*named(**_record(line, head, found, user, port, fields)))
+
         found = F.when(head == "", let(_parse_framed(line, fields), _sole_object))
-        return let(found, lambda found: F.struct(*named(**_record(line, head, found, fields))))
+        return let(found, with_object)
 
     return let(_plain_head(line), with_head)
 
@@ -145,28 +153,34 @@ def _plain_head(line: Column) -> Column:
     return F.regexp_extract(line, _PLAIN_RECORD, 1)
 
 
-def _record(line: Column, head: Column, found: Column, fields: Sequence[str]) -> dict[str, Column]:
-    """The columns of a record, cut out of a plain `line` or else taken from the object `found`."""
+def _between(text: Column, before: str, after: str, skipped: int = 1) -> Column:
+    return F.substring_index(F.substring_index(text, before, -skipped), after, 1)
+
+
+def _plain_user(line: Column) -> Column:
+    """The stretch of a plain line that holds its user: a quoted name, or the word null."""
+    return _between(line, '"user":', '"port":')
+
+
+def _port_value(line: Column, head: Column, found: Column) -> Column:
+    """The port as written, for `json_integer`. Only a second parse tells "22" from 22."""
+    marked = F.from_json(_mark_strings(strip(line)), f"{_STRING_MARK}port string", _STRICT)
+    parsed = F.when(found["port"].isNotNull(), marked[f"{_STRING_MARK}port"])
+    return F.when(head != "", F.ltrim(_between(line, '"port":', ","))).otherwise(parsed)
 
-    def between(text: Column, before: str, after: str, skipped: int = 1) -> Column:
-        return F.substring_index(F.substring_index(text, before, -skipped), after, 1)
 
-    user = between(line, '"user":', '"port":')
+def _record(
+    line: Column, head: Column, found: Column, user: Column, port: Column, fields: Sequence[str]
+) -> dict[str, Column]:
+    """The columns of a record, cut out of a plain `line` or else taken from the object `found`."""
+    is_plain = F.coalesce(head != "", F.lit(False))
     plain = {
         "producer_ts": F.substring_index(head, '"', 1),
-        "source_ip": between(head, '"', '"', 5),
+        "source_ip": _between(head, '"', '"', 5),
         "status": F.substring_index(head, '"', -1),
-        "user": F.when(user.contains('"'), between(user, '"', '"', 2)),
-        "port": json_integer(F.ltrim(between(line, '"port":', ","))),
-        "host": between(line, '"', '"', 2),
+        "user": F.when(user.contains('"'), _between(user, '"', '"', 2)),
+        "host": _between(line, '"', '"', 2),
     }
-
-    def parsed(field: str) -> Column:
-        if field != "port":
-            return found[field]
-        marked = F.from_json(_mark_strings(strip(line)), f"{_STRING_MARK}port string", _STRICT)
-        return F.when(found[field].isNotNull(), json_integer(marked[f"{_STRING_MARK}port"]))
-
-    is_plain = F.coalesce(head != "", F.lit(False))
-    values = {_COLUMN_OF[f]: F.when(is_plain, plain[f]).otherwise(parsed(f)) for f in fields}
-    return {"is_record": is_plain | found.isNotNull(), **values}
+    values = {field: F.when(is_plain, cut).otherwise(found[field]) for field, cut in plain.items()}
+    values["port"] = json_integer(port)
+    return {"is_record": is_plain | found.isNotNull(), **{_COLUMN_OF[f]: values[f] for f in fields}}

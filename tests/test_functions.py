@@ -111,6 +111,18 @@ def test_records_decode_as_a_strict_json_parser_reads_them(spark, fields):
         assert tuple(found) == as_struct == record_by_hand(line)[: len(fields) + 1], line
 
 
+@pytest.mark.parametrize("fields", [("user",), ("port",), ("port", "user")])
+def test_odd_users_and_ports_read_alike_in_plain_and_other_lines(spark, fields):
+    users = [None, "", "null", "user", "port", ":", "a, b", '"port": 1,', "ä"]
+    ports = [None, 0, -1, 22, "22", "", 2.5, True, [22], 2**63 - 1, 2**63]
+    whole = [record(0, user=user, port=port) for user in users for port in ports]
+    lines = [None, "", "{}", *[form for line in whole for form in (line, f" {line}", line[:-1])]]
+    rows = frame(spark, [(line,) for line in lines], "line string")
+    for line, *found in json_lines.decode_records(rows, "line", fields).collect():
+        is_record, *values = record_by_hand(line or "")
+        assert found == [is_record, *[values[RECORD_FIELDS.index(name)] for name in fields]], line
+
+
 def test_records_encode_with_all_six_fields_in_order(spark):
     rows = [("", "192.0.2.1", "other", name, None, "gate") for name in NAMES]
     records = frame(spark, rows, TABLES["auth_events"])

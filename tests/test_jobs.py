@@ -27,6 +27,7 @@ from tests.builders import (
     failed_line,
     fingerprint,
     frame,
+    ordered,
     record,
     rows_of,
     stamp,
@@ -211,6 +212,13 @@ def test_a_round_trip_notices_a_record_too_many(spark, tmp_path):
         landing.prove_round_trip(history(spark, event(0)), str(tmp_path))
 
 
+def test_a_round_trip_keeps_null_empty_and_repeated_records_apart(spark, tmp_path):
+    odd = [(None,) * 6, ("", "", "", "", 0, ""), (stamp(0), "null", "null", "null", -1, "null")]
+    events = [*odd, *[event(0, user=name) for name in (None, "", "null", '"port": 1,')]]
+    returned = landing.prove_round_trip(history(spark, *events, *odd), str(tmp_path)).table
+    assert rows_of(returned) == ordered((*row, 1 + (row in odd)) for row in events)
+
+
 def test_publishing_again_changes_nothing_and_never_takes_over_a_table(spark, output):
     records = history(spark, event(0), event(1), event(2, "192.0.2.2"))
     for _ in range(2):

@@ -5,10 +5,13 @@ import re
 
 import pytest
 
+from knockwatch.operators.quality import landed_records
 from knockwatch.queries.catalog import named_queries
-from knockwatch.sources.landing import land_lines
+from knockwatch.schemas import RECORD_FIELDS
+from knockwatch.sources.landing import land_lines, read_landing
 from knockwatch.sources.tables import load
 from tests import odd_tables
+from tests.builders import record, write_lines
 
 
 @pytest.fixture
@@ -75,6 +78,14 @@ def test_filters_do_not_multiply_the_parsing(plan_of, name):
     assert plan.count("from_json(") == plan.count("regexp_extract(line") == 1
 
 
+def test_a_whole_record_is_cut_up_once_and_in_generated_code(spark, tmp_path):
+    lines = read_landing(spark, write_lines(tmp_path / "lines", [record(0)]))
+    plan = landed_records(lines, RECORD_FIELDS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count('"user":, -1') == plan.count('"port":, -1') == 1
+    assert plan.count("from_json(StructField(_port,") == 1
+    assert re.search(r"\*\(\d+\) Generate", plan)
+
+
 def test_a_hot_landing_folder_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
